@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -17,6 +18,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of a statement on a data folder."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows as plain tuples, in the frame's order."""
     return [tuple(row) for row in frame.collect()]

@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column's name wherever a column is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def evaluated_once(value: Column) -> Column:
+    """Keep Spark from copying a costly expression into every later filter that refers to its column."""
+    return F.explode(F.array(value))

@@ -8,7 +8,7 @@ doesn't tell how many fields a line had or whether a quote was left open.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillsight.functions import ColumnOrName
+from tillsight.functions import ColumnOrName, as_column
 from tillsight.functions.parsing import matches_whole
 
 # Possessive repetition keeps matching linear and off the stack, however long a field is.
@@ -18,7 +18,8 @@ _COMMA_AND_FIELD = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
 
 def split_fields(line: ColumnOrName) -> Column:
     """The line's fields as an array, each still in its quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    return F.when(as_column(line).contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
 def field_value(field: Column) -> Column:

@@ -36,7 +36,8 @@ def trading_hour_segments(purchases: DataFrame, segments: int = 6, min_purchases
     if profiles.isEmpty():
         return profiles.select("merchant_id", "transactions", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
-    assigned = KMeans(k=segments, seed=seed, predictionCol="segment").fit(profiles).transform(profiles)
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than segments.
+    assigned = KMeans(k=segments, seed=seed, solver="row", predictionCol="segment").fit(profiles).transform(profiles)
     # The model's centres lag one step behind its assignment, so the means are taken anew: one row per segment.
     means = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("profile", "mean", lambda share, mean: (share - mean) ** 2)

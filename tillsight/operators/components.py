@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     edges = materialize(_without_loops_and_repeats(edges))
     while not edges.isEmpty():
-        leaders = materialize(_choose_leaders(edges, seed=len(steps)))
+        leaders = materialize(_choose_leaders(edges, step=len(steps)))
         steps.append(leaders)
         edges = materialize(_without_loops_and_repeats(_follow(_follow(edges, "a", leaders), "b", leaders)))
 
@@ -35,8 +35,10 @@ def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("order"), F.col(end).alias("id")) for end in ("a", "b")]
+def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    # The first step goes by the ids themselves, which at once collapses every star around a group's smallest member.
+    orders = {end: F.xxhash64(F.lit(step), end) if step else F.lit(0) for end in ("a", "b")}
+    ends = [F.struct(order.alias("order"), F.col(end).alias("id")) for end, order in orders.items()]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer").getField("id").alias("component"))
 

@@ -41,8 +41,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """Left-join a ``lookup`` that has one row per ``key``, keeping each of ``rows`` exactly once.
 
     A small lookup is broadcast. Otherwise the rows of hot keys and of the null key stay where they are and meet a
-    broadcast of their few lookup rows, and only the evenly spread rest is shuffled. That reads ``rows`` three times,
-    so they should come straight from storage. Aggregated rows have no hot keys and are better off with a plain join.
+    broadcast of their few lookup rows. Only the rest is shuffled, against the stored lookup, so that adaptive execution
+    can split whatever skew is left. That reads ``rows`` three times, so they should come straight from storage.
+    Aggregated rows have no hot keys and are better off with a plain join.
     """
     lookup = _measured(lookup)
     if fits_broadcast(lookup):

@@ -13,7 +13,7 @@ from tillsight.sources.tables import read_merchants, read_purchases
 
 def merchant_habits(sales: DataFrame) -> DataFrame:
     """Each non-null merchant id with its most frequent city, null included, its most frequent category, and counts."""
-    # Both rankings and their join work on this one partitioning by merchant.
+    # Each branch is shuffled by merchant once, and that serves its sums, its ranking and the join.
     cells = merge_totals(sales, "merchant_id", "city_id", "category").repartition("merchant_id")
 
     def favourite(value: str, name: str) -> DataFrame:

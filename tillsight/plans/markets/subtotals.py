@@ -2,18 +2,18 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import money, ratio
-from tillsight.operators.totals import merge_totals, sales_totals
-from tillsight.plans.cleaning.purchases import prepared
+from tillsight.operators.joins import join_null_safe
+from tillsight.operators.totals import average_ticket, merge_totals, sales_totals
+from tillsight.plans.cleaning.purchases import having, prepared
 from tillsight.sources.tables import read_purchases
 
 DIMENSIONS = {"state": "state_id", "city": "city_id", "month": "month_start", "category": "category"}
-GRAINS = [
-    ",".join(filter(None, parts)) or "total"
-    for parts in product(("", "state", "state,city"), ("", "month"), ("", "category"))
+LEVELS = [
+    (*place, *time, *kind)
+    for place, time, kind in product([(), ("state",), ("state", "city")], [(), ("month",)], [(), ("category",)])
 ]
 
 
@@ -22,27 +22,35 @@ def sales_subtotals(purchases: DataFrame) -> DataFrame:
 
     A dimension outside a row's level is null, and so is one that the purchases lack; ``grain`` tells the two apart.
 
-    Grouping sets with a distinct count would shuffle twelve copies of the data. Here each merchant's cells, whose
-    number the dimensions bound, meet in one task, which reduces them to one row per level and group. Those rows are
-    then simply counted.
+    Grouping sets with a distinct count would shuffle twelve copies of the data. Here the sums are rolled up from the
+    finest level. For the merchants, each one's cells, whose number the dimensions bound, meet in one task, which
+    reduces them to one row per level and group; those rows are then simply counted.
     """
     columns = list(DIMENSIONS.values())
-    cells = sales_totals(prepared(purchases), "merchant_id", *columns).repartition("merchant_id")
-    at_every_level = cells.withColumn("grain", F.explode(F.lit(GRAINS))).withColumns(
-        {column: F.when(F.col("grain").contains(name), F.col(column)) for name, column in DIMENSIONS.items()}
-    )
-    return (
-        merge_totals(at_every_level, "merchant_id", "grain", *columns)
-        .groupBy("grain", *columns)
-        .agg(
-            F.sum("transactions").alias("transactions"),
-            F.count("merchant_id").alias("merchants"),
-            money(F.sum("revenue")).alias("revenue"),
-            ratio(F.sum("revenue"), F.sum("priced")).alias("avg_ticket"),
-        )
+    purchases = prepared(purchases)
+    sums = merge_totals(_at_every_level(sales_totals(purchases, *columns)), "level", *columns)
+    cells = having(purchases, "merchant_id").select("merchant_id", *columns).distinct().repartition("merchant_id")
+    merchants = _at_every_level(cells).distinct().groupBy("level", *columns).count()
+    return join_null_safe(sums, merchants, ["level", *columns], "left").select(
+        F.get(F.lit([",".join(level) or "total" for level in LEVELS]), "level").alias("grain"),
+        *columns,
+        "transactions",
+        F.zeroifnull("count").alias("merchants"),
+        "revenue",
+        average_ticket().alias("avg_ticket"),
     )
 
 
+def _at_every_level(cells: DataFrame) -> DataFrame:
+    """Repeat each cell for every ``level``, blanking the dimensions that the level doesn't have."""
+
+    def has(name: str) -> Column:
+        return F.col("level").isin([number for number, level in enumerate(LEVELS) if name in level])
+
+    repeated = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(LEVELS) - 1))))
+    return repeated.withColumns({column: F.when(has(name), F.col(column)) for name, column in DIMENSIONS.items()})
+
+
 def query_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``sales_subtotals`` on a data folder."""
     return sales_subtotals(read_purchases(spark, data_dir))

@@ -10,8 +10,7 @@ from tillsight.functions.numbers import money, money_or_zero, sum_where
 from tillsight.operators.ranking import best_first, top_n_per_group
 from tillsight.operators.totals import merge_totals
 from tillsight.plans.cleaning.purchases import as_sales, having, prepared
-from tillsight.plans.reports.catalog import standard_reports
-from tillsight.plans.reports.figures import time_and_category_rollup
+from tillsight.plans.reports.catalog import TIME_GRAIN, standard_reports
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_purchases
 
@@ -28,13 +27,13 @@ SUMMARY_REPORTS = (
 def report_totals_check(purchases: DataFrame) -> DataFrame:
     """For each summary report, what its rounded figures add up to and how far that is from the purchases."""
     sales = as_sales(purchases)
-    rollup = materialize(time_and_category_rollup(sales))
+    rollup = materialize(merge_totals(sales, *TIME_GRAIN))
     actual = merge_totals(rollup).first()
     reports = standard_reports()
 
     def shown_in(name: str) -> DataFrame:
         report = reports[name]
-        return report.compute(rollup if report.time_and_category_only else sales).agg(
+        return report.compute(rollup if report.grain == TIME_GRAIN else sales).agg(
             F.lit(name).alias("report"),
             F.count("*").alias("report_rows"),
             F.coalesce(F.sum("transactions"), F.lit(0)).alias("shown_transactions"),

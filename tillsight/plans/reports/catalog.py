@@ -14,6 +14,11 @@ from tillsight.sources import report_csv
 from tillsight.sources.scratch import scratch_dir
 from tillsight.sources.tables import read_merchants, read_purchases
 
+# The rollups that reports can share. The first has a few thousand rows, and the second a few per merchant. One that
+# also had each merchant's months would be nearly half as long as the purchases, and not worth storing.
+TIME_GRAIN = ("month_start", "hour", "category", "in_installments")
+MERCHANT_GRAIN = ("merchant_id", "state_id", "city_id", "category")
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -50,15 +55,15 @@ class Report:
     Attributes:
         figures: Computes the typed result from sales, and from the directory too if ``shows_names``.
         layout: The published form.
+        grain: The dimensions of a rollup that is enough to compute it.
         shows_names: Whether the report needs the merchant directory.
-        time_and_category_only: Whether it needs no more than month, hour, category and the installment flag.
         write: Writes the result in its layout to a folder.
     """
 
     figures: Callable[..., DataFrame]
     layout: Layout
+    grain: tuple[str, ...]
     shows_names: bool = False
-    time_and_category_only: bool = False
     write: Callable[[DataFrame, Layout, str], None] = report_csv.write_single_file
 
     def compute(self, sales: DataFrame, merchants: DataFrame | None = None) -> DataFrame:
@@ -73,31 +78,28 @@ def standard_reports(settings: ReportSettings = STANDARD_SETTINGS) -> dict[str,
         "q1_top_merchants": Report(
             partial(figures.top_merchants, places=settings.top_merchants),
             months(layouts.TOP_MERCHANTS),
+            ("merchant_id", "city_id", "month_start"),
             shows_names=True,
         ),
         "q2_avg_by_state": Report(
             partial(figures.average_by_state, pool_namesakes=settings.pool_namesakes),
             layouts.AVERAGE_BY_STATE,
+            MERCHANT_GRAIN,
             shows_names=True,
             write=partial(report_csv.write_by_size, max_rows=settings.max_single_file_rows),
         ),
-        "q3_top_hours": Report(
-            partial(figures.top_hours, places=settings.top_hours), layouts.TOP_HOURS, time_and_category_only=True
-        ),
+        "q3_top_hours": Report(partial(figures.top_hours, places=settings.top_hours), layouts.TOP_HOURS, TIME_GRAIN),
         "q4_correlation_analysis": Report(
             partial(figures.category_fit, places=settings.busiest_merchants, rank_missing_id=settings.rank_missing_id),
             layouts.CATEGORY_FIT,
+            MERCHANT_GRAIN,
         ),
-        "q5_cities_analysis": Report(figures.city_summary, layouts.CITY_SUMMARY),
-        "q5_recommended_categories": Report(
-            figures.category_summary, layouts.CATEGORY_SUMMARY, time_and_category_only=True
-        ),
-        "q5_seasonality": Report(figures.month_summary, months(layouts.MONTH_SUMMARY), time_and_category_only=True),
-        "q5_recommended_hours": Report(figures.hour_summary, layouts.HOUR_SUMMARY, time_and_category_only=True),
+        "q5_cities_analysis": Report(figures.city_summary, layouts.CITY_SUMMARY, MERCHANT_GRAIN),
+        "q5_recommended_categories": Report(figures.category_summary, layouts.CATEGORY_SUMMARY, TIME_GRAIN),
+        "q5_seasonality": Report(figures.month_summary, months(layouts.MONTH_SUMMARY), TIME_GRAIN),
+        "q5_recommended_hours": Report(figures.hour_summary, layouts.HOUR_SUMMARY, TIME_GRAIN),
         "q5_installment_analysis": Report(
-            partial(figures.installment_summary, rates=settings.rates),
-            layouts.INSTALLMENT_SUMMARY,
-            time_and_category_only=True,
+            partial(figures.installment_summary, rates=settings.rates), layouts.INSTALLMENT_SUMMARY, TIME_GRAIN
         ),
     }
 

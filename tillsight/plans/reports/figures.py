@@ -18,11 +18,6 @@ from tillsight.plans.cleaning.directory import with_merchant_name
 from tillsight.plans.cleaning.purchases import having
 
 
-def time_and_category_rollup(sales: DataFrame) -> DataFrame:
-    """The few thousand rows from which all reports follow that need neither merchants nor places."""
-    return merge_totals(sales, "month_start", "hour", "category", "in_installments")
-
-
 def monthly_leaders(sales: DataFrame, places: int = 5) -> DataFrame:
     """The merchant ids with the highest revenue in each month and city, numbered in ``revenue_rank``."""
     market = ["month_start", "city_id"]

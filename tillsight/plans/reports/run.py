@@ -2,19 +2,20 @@
 
 import datetime as dt
 import logging
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections import Counter
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.summaries import scalar
 from tillsight.operators.totals import merge_totals
 from tillsight.plans.cleaning.directory import merchant_names
 from tillsight.plans.cleaning.purchases import as_sales
-from tillsight.plans.reports.catalog import Report, standard_reports
-from tillsight.plans.reports.figures import time_and_category_rollup
+from tillsight.plans.reports.catalog import TIME_GRAIN, Report, standard_reports
 from tillsight.sources import merchant_csv, report_csv
 from tillsight.sources.scratch import materialize, scratch_dir
 from tillsight.sources.tables import read_merchant_lines, read_merchants, read_purchases, scan_purchases
@@ -46,7 +47,9 @@ def run_reports(
 
     A missing input column stops the run before anything is written. Each report replaces whatever its folder held.
     With ``resume``, the reports that an earlier attempt at the same run finished are kept and all others are redone.
-    The reports are submitted side by side, so that the short last stages of one don't leave the cluster idle.
+
+    Reports of the same grain share one stored rollup, so the standard nine read the purchases three times. All are
+    submitted side by side, so that the short last stages of one don't leave the cluster idle.
     """
     spark = purchases.sparkSession
     sales, names = as_sales(purchases), merchant_names(merchants)
@@ -58,18 +61,25 @@ def run_reports(
     }
     log.info("writing %d reports to %s", len(pending), folder)
 
-    with ThreadPoolExecutor(len(pending) + 2) as pool:
-        # One pass over the purchases serves the record count and five of the reports.
-        stored_rollup = pool.submit(inheritable_thread_target(spark)(materialize), time_and_category_rollup(sales))
-        stored_names = pool.submit(inheritable_thread_target(spark)(materialize), names)
+    # The record count is one more reader of the smallest rollup.
+    readers = Counter([TIME_GRAIN, *(report.grain for report in pending.values())])
+    shared = [grain for grain, count in readers.items() if count > 1]
+    with ThreadPoolExecutor(len(shared) + len(pending) + 1) as pool:
+
+        def submit(task: Callable, *arguments) -> Future:
+            return pool.submit(inheritable_thread_target(spark)(task), *arguments)
+
+        def sales_at(grain: tuple[str, ...]) -> DataFrame:
+            return rollups[grain].result() if grain in rollups else sales
 
         def write(name: str, report: Report) -> None:
-            source = stored_rollup.result() if report.time_and_category_only else sales
-            result = report.compute(source, stored_names.result() if report.shows_names else None)
+            result = report.compute(sales_at(report.grain), stored_names.result() if report.shows_names else None)
             report.write(result, report.layout, f"{folder}/{name}")
 
-        writes = [pool.submit(inheritable_thread_target(spark)(write), *entry) for entry in pending.items()]
-        records_loaded = merge_totals(stored_rollup.result()).first().transactions or 0
+        stored_names = submit(materialize, names) if any(report.shows_names for report in pending.values()) else None
+        rollups = {grain: submit(materialize, merge_totals(sales, *grain)) for grain in shared}
+        writes = [submit(write, name, report) for name, report in pending.items()]
+        records_loaded = scalar(sales_at(TIME_GRAIN), F.sum("transactions")) or 0
         log.info("loaded %s purchases", f"{records_loaded:,}")
         for finished in writes:
             finished.result()
@@ -87,8 +97,7 @@ def run_reports_on_files(
     reports: Mapping[str, Report] | None = None,
 ) -> FinishedRun:
     """``run_reports`` on purchases in Parquet and a merchant directory in headered CSV files."""
-    purchases = scan_purchases(spark, purchases_path)
-    merchants = merchant_csv.load_merchants(merchant_csv.scan_lines(spark, merchants_path))
+    purchases, merchants = scan_purchases(spark, purchases_path), merchant_csv.scan_merchants(spark, merchants_path)
     return run_reports(purchases, merchants, output_root, run_time, resume=resume, reports=reports)
 
 

@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression takes longer than running the smaller reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report run or a streaming batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With one class loader for all sessions, the copies that a stream makes of its session share that cache.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -10,10 +10,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions import evaluated_once
 from tillsight.functions.csv_fields import field_value, has_unclosed_quote, split_fields
 from tillsight.functions.parsing import matches_whole, parse_day
 from tillsight.operators.joins import join_lookup
-from tillsight.schemas import MERCHANT_COLUMNS, MissingColumnsError
+from tillsight.schemas import MERCHANT_COLUMNS, TEXT_LINE_COLUMNS, MissingColumnsError
 from tillsight.sources.file_order import number_records
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_merchant_lines
@@ -22,12 +23,20 @@ log = logging.getLogger(__name__)
 
 _WHOLE_NUMBER = "[+-]?[0-9]++"
 _NUMBER = _WHOLE_NUMBER + r"(\.[0-9]++)?([eE][+-]?[0-9]++)?"
+# The column types short of string, narrowest first, each with the types of the values that it can hold.
+_TYPES_HELD = {
+    "int": ["int"],
+    "bigint": ["int", "bigint"],
+    "double": ["int", "bigint", "double"],
+    "date": ["date"],
+    "boolean": ["boolean"],
+}
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, or a directory of them, as numbered lines. They are stored, being read more than once."""
     numbered = number_records(spark.read.text(path), "line_no", per_file=True)
-    return materialize(numbered.withColumnsRenamed({"file_path": "file_name", "value": "line"}))
+    return materialize(numbered.toDF(*TEXT_LINE_COLUMNS))
 
 
 def parse_merchants(lines: DataFrame) -> DataFrame:
@@ -72,6 +81,11 @@ def load_merchants(lines: DataFrame) -> DataFrame:
     return parse_merchants(lines)
 
 
+def scan_merchants(spark: SparkSession, path: str) -> DataFrame:
+    """``load_merchants`` from a headered CSV file, or a directory of them."""
+    return load_merchants(scan_lines(spark, path))
+
+
 def infer_column_types(lines: DataFrame) -> DataFrame:
     """For each column of the export, its number of values and the narrowest type that fits every one of them.
 
@@ -85,19 +99,28 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
     declared = _headers(lines).select(F.explode("column_names").alias("column_name"))
 
-    value = F.col("value")
-    fits = {
-        "int": matches_whole(value, _WHOLE_NUMBER) & value.try_cast("int").isNotNull(),
-        "bigint": matches_whole(value, _WHOLE_NUMBER) & value.try_cast("bigint").isNotNull(),
-        "double": matches_whole(value, _NUMBER),
-        "date": parse_day(value).isNotNull(),
-        "boolean": matches_whole(value, "(?i)true|false"),
-    }
-    candidates = [F.when(F.bool_and(F.when(value.isNotNull(), fit)), name) for name, fit in fits.items()]
+    value, seen = F.col("value"), F.col("types")
+    whole_number = (
+        F.when(value.try_cast("int").isNotNull(), "int")
+        .when(value.try_cast("bigint").isNotNull(), "bigint")
+        .otherwise("double")
+    )
+    narrowest = (
+        F.when(matches_whole(value, _WHOLE_NUMBER), whole_number)
+        .when(matches_whole(value, _NUMBER), "double")
+        .when(parse_day(value).isNotNull(), "date")
+        .when(matches_whole(value, "(?i)true|false"), "boolean")
+        .when(value.isNotNull(), "string")
+    )
+    fitting = [F.when(F.size(F.array_except(seen, F.lit(held))) == 0, name) for name, held in _TYPES_HELD.items()]
+    inferred = F.when(F.col("filled") > 0, F.coalesce(*fitting))
     return (
         cells.unionByName(declared, allowMissingColumns=True)
+        .groupBy("column_name", narrowest.alias("type"))
+        .agg(F.count(value).alias("filled"))
         .groupBy("column_name")
-        .agg(F.count(value).alias("filled"), F.coalesce(*candidates, F.lit("string")).alias("inferred_type"))
+        .agg(F.sum("filled").alias("filled"), F.collect_list("type").alias("types"))
+        .select("column_name", "filled", F.coalesce(inferred, F.lit("string")).alias("inferred_type"))
     )
 
 
@@ -111,7 +134,7 @@ def _records(lines: DataFrame) -> DataFrame:
     return (
         join_lookup(lines.filter(F.col("line") != ""), _headers(lines), "file_name")
         .filter(F.col("line") != F.col("header"))
-        .withColumn("fields", split_fields("line"))
+        .withColumn("fields", evaluated_once(split_fields("line")))
         .withColumn("well_formed", (F.size("fields") == F.size("column_names")) & ~has_unclosed_quote("fields"))
     )
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.sources.files import Folder
-from tillsight.sources.scratch import cached
 
 _PARTITION = "part"
 
@@ -96,15 +95,11 @@ class StoredTable:
         latest = self._latest()
         if latest.includes(load):
             return False
-        changes = self._combined(changes)
+        changes = changes.to(self.schema)
         full = {name for name, folders in latest.layers.items() if len(folders) >= self._max_layers}
-        if not full:
-            self._commit(latest, load, changes, replaced=())
-            return True
-        with cached(changes):
-            rewritten = full.intersection(self.partitions_of(changes))
-            stored = self._scan([latest.layers[name] for name in rewritten])
-            self._commit(latest, load, self._combined(stored.union(changes)), rewritten)
+        rewritten = full.intersection(self.partitions_of(changes)) if full else set()
+        stored = self._scan([latest.layers[name] for name in rewritten])
+        self._commit(latest, load, self._combined(stored.union(changes)), rewritten)
         return True
 
     def replace(self, load: Load, partitions: Collection[str], rows: DataFrame) -> bool:

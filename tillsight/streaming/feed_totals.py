@@ -7,6 +7,7 @@ from tillsight.functions.dates import month_start
 from tillsight.maintenance.purchase_feed import FeedRecords, latest_versions, record_versions
 from tillsight.operators.totals import merge_totals
 from tillsight.plans.cleaning.purchases import as_sales
+from tillsight.schemas import PURCHASE_FEED
 from tillsight.sources.scratch import cached
 from tillsight.sources.stored_table import Load, StoredTable
 from tillsight.streaming.job import STREAM_LAYERS, StreamingJob
@@ -19,6 +20,7 @@ class FeedTotals(StreamingJob):
     version that is older than the stored one therefore cancels out.
     """
 
+    INPUT_SCHEMA = PURCHASE_FEED
     SCHEMA = "sales_day date, category string, transactions bigint, priced bigint, revenue decimal(28,2)"
 
     def __init__(self, spark: SparkSession, path: str):

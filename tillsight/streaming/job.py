@@ -1,10 +1,9 @@
-"""What all streaming jobs share: the file sources, and a batch loop that applies every batch exactly once."""
+"""What all streaming jobs share: a file source, and a batch loop that applies every batch exactly once."""
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillsight import schemas
 from tillsight.sources.stored_table import Load
@@ -14,27 +13,15 @@ MAX_FILES_PER_BATCH = 1000
 STREAM_LAYERS = 16
 
 
-def purchase_stream(spark: SparkSession, landing_dir: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The purchases in the Parquet files that arrive in a folder."""
-    return _file_stream(spark, landing_dir, schemas.PURCHASES, max_files_per_batch)
-
-
-def feed_stream(spark: SparkSession, landing_dir: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The feed rows, with amount and date as text, in the Parquet files that arrive in a folder."""
-    return _file_stream(spark, landing_dir, schemas.PURCHASE_FEED, max_files_per_batch)
-
-
-def _file_stream(spark: SparkSession, landing_dir: str, schema: StructType, max_files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch).parquet(landing_dir)
-
-
 class StreamingJob(ABC):
-    """A job that folds each batch of a stream into stored tables.
+    """A job that reads the Parquet files arriving in a folder, and folds each batch of them into stored tables.
 
     The tables and the stream's checkpoint lie together in ``path``. After a stop, Spark offers the unfinished batch
     again under the same number, and each table skips it if it already holds that number.
     """
 
+    INPUT_SCHEMA = schemas.PURCHASES
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
@@ -47,15 +34,21 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The result over all batches applied so far."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume the job. It looks for files at an interval like ``5 minutes``, or else ends when caught up."""
+    def start(
+        self, landing_dir: str, every: str | None = None, max_files_per_batch: int = MAX_FILES_PER_BATCH
+    ) -> StreamingQuery:
+        """Start or resume the job. It looks for files at an interval like ``5 minutes``, or else ends once caught up."""
+        source = self.spark.readStream.schema(self.INPUT_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch)
         return (
-            stream.writeStream.foreachBatch(lambda batch, number: self.apply(Load("stream", number), batch))
+            # By default, Spark would silently pass over a file whose modification time is a week behind the newest.
+            source.option("maxFileAge", "36500d")
+            .parquet(landing_dir)
+            .writeStream.foreachBatch(lambda batch, number: self.apply(Load("stream", number), batch))
             .option("checkpointLocation", f"{self.path}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, landing_dir: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> None:
         """Process everything that has arrived since the job last ran, and return."""
-        self.start(stream).awaitTermination()
+        self.start(landing_dir, max_files_per_batch=max_files_per_batch).awaitTermination()
