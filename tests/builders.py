@@ -94,9 +94,10 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     """A data folder full of nulls, ties, repeats, odd text and odd times, with one merchant in a third of the rows."""
     choose = random.Random(seed).choice
     ids = [None, "", " ", "M1", "m1 ", "é", "～", "\U0001f600", *(f"m{n}" for n in range(18)), *["hot"] * 13]
-    names = [None, "", "  ", "NULL", "Acme", "acme ", 'a "b", c', "back\\slash\\", "two\nlines", "～", "\U0001f600", "m3"]
+    names = [None, "", "  ", "NULL", "Acme", "acme ", "m3"]
+    names += ['a "b", c', "back\\slash\\", "two\nlines", "～", "\U0001f600"]
     categories = [None, "", "a", "B ", "Unknown category", *"AAAABBBC"]
-    amounts = [None, 0, "0.5", "1.5", "-0.4", "-100", "0.07", "1234.5", "-250000", "99999999.99", *[100] * 6, *[200] * 6]
+    amounts = [None, 0, "0.5", "1.5", "-0.4", "-100", "0.07", "1234.5", "-250000", "99999999.99", *[100, 200] * 6]
     times = [
         None,
         "2024-03-10 02:30",
@@ -134,7 +135,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         *[purchase("nowhere", city=None)] * 60,
     ]
 
-    amount_texts = [None, "", "1", " 12.5 ", "-0.01", "1.234", "1.", ".5", "+1", "1e3", "1,5", "9" * 16, "9" * 17, "1\n", "٣"]
+    amount_texts = [None, "1", " 12.5 ", "-0.01", "9" * 16]
+    amount_texts += ["", "1.234", "1.", ".5", "+1", "1e3", "1,5", "9" * 17, "1\n", "٣"]
     date_texts = [None, "", "2025-03-01", " 2025-03-02T01:02:03 ", "2025-03-09 02:30:00", "2025-02-30", "2024-02-29"]
     date_texts += ["2025-03-01 24:00:00", "2025-03-01 10:00:60", "2025-3-1", "2025-03-01 10:00", "0000-01-01"]
     feed = [
@@ -144,17 +146,19 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     ]
 
     updates = [(n, choose(ids), choose(names), choose([True, False, False]), at(choose(times[1:]))) for n in range(150)]
+    other_header = 'SIZE,"Merchant_Name",MERCHANT_ID'
     files = {
         "a.csv": ["merchant_id,merchant_name,size,since,web,fax", 'm1,"A, \\"B\\"",1,2020-01-01,TRUE,', "", "m2,NULL"],
-        "b.csv": ['SIZE,"Merchant_Name",MERCHANT_ID', '3000000000,"",m3', 'SIZE,"Merchant_Name",MERCHANT_ID', '1,"cut,m4'],
+        "b.csv": [other_header, '3000000000,"",m3', other_header, '1,"cut,m4'],
         "c.csv": ["merchant_id,area", " m5 ,1e3", "m6,7,surplus", ",-2", 'hot,"8'],
         "d.csv": ["merchant_id,merchant_name,unused"],
     }
     lines = [(name, number, line) for name, text in files.items() for number, line in enumerate(text, 1)]
+    listed = [(choose(ids[:-18] + ["hot", "idle"]), choose(names)) for _ in range(35)]
     return write_tables(
         folder,
         purchases=purchases + purchases[::40],
-        merchants=[(choose(ids[:-18] + ["hot", "idle"]), choose(names)) for _ in range(35)] + [("m17", None)],
+        merchants=[*listed, ("m17", None), ("M16 ", "Misspelled")],
         merchant_lines=[*lines, ("headless.csv", 2, "m7,Lost")],
         purchase_feed=feed + feed[::9],
         merchant_updates=updates + updates[::9],

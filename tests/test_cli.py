@@ -49,7 +49,15 @@ def test_list_and_query(cli, spark, tmp_path, small_dir):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
 
 
-@pytest.mark.parametrize("kind, source", [("feed-records", "feed"), ("sales-rollup", "purchases"), ("monthly-purchases", "purchases")])
+@pytest.mark.parametrize(
+    "kind, source",
+    [
+        ("typed-feed", "feed"),
+        ("feed-records", "feed"),
+        ("sales-rollup", "purchases"),
+        ("monthly-purchases", "purchases"),
+    ],
+)
 def test_a_load_is_applied_once(cli, kind, source):
     command = f"load {kind} --input @/{source} --table @/table --load-id monday --merchants @/merchants.csv"
     assert "load monday applied" in cli(command)[1]
@@ -59,12 +67,14 @@ def test_a_load_is_applied_once(cli, kind, source):
 def test_typed_feed_loads_lie_side_by_side(cli, spark, tmp_path):
     for load_id in ("monday", "tuesday", "monday"):
         cli(f"load typed-feed --input @/feed --table @/table --load-id {load_id}")
-    assert sorted(row.load_id for row in spark.read.parquet(f"{tmp_path}/table/purchases").collect()) == ["monday", "tuesday"]
+    stored = spark.read.parquet(f"{tmp_path}/table/purchases")
+    assert sorted(row.load_id for row in stored.collect()) == ["monday", "tuesday"]
 
 
 def test_directory_load(cli, spark, tmp_path):
     cli("load merchant-directory --input @/updates --table @/table --load-id monday --merchants @/merchants.csv")
-    assert {row.merchant_name for row in MerchantDirectory(spark, f"{tmp_path}/table").current().collect()} == {"Acme", "New"}
+    listed = MerchantDirectory(spark, f"{tmp_path}/table").current()
+    assert {row.merchant_name for row in listed.collect()} == {"Acme", "New"}
 
 
 def test_stream(cli):

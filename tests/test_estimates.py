@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from tests.builders import purchase, table
 from tests.comparison import assert_same_rows, duckdb_over, rows_of, sql_frame
 from tillsight.plans.estimates import active_merchants, market_guide, sample
+from tillsight.sources.scratch import scratch_dir
 
 BOTH = pytest.mark.parametrize("data", ["medium_dir", "awkward_dir"])
 
@@ -28,13 +29,14 @@ def test_small_numbers_of_merchants_are_exact_at_every_level(spark, request, dat
     assert_same_rows(rows_of(active_merchants.query_active_merchants(spark, data_dir)), exact.fetchall())
 
 
-def test_large_numbers_of_merchants_are_close_and_ignore_repeats(spark, tmp_path):
+def test_large_numbers_of_merchants_are_close_and_ignore_repeats(spark):
     purchases = many_purchases(spark, 100_000, merchant_id=F.col("n").cast("string"), city_id=F.col("n") % 2)
 
     def estimates(rows):
-        sketches = active_merchants.store_merchant_sketches(rows, str(tmp_path))
+        sketches = active_merchants.store_merchant_sketches(rows, scratch_dir(spark, "sketches"))
         assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 66_000
-        return {(row.grain, row.city_id): row.merchants for row in active_merchants.active_merchants(sketches).collect()}
+        levels = active_merchants.active_merchants(sketches)
+        return {(row.grain, row.city_id): row.merchants for row in levels.collect()}
 
     once = estimates(purchases)
     assert once == pytest.approx({key: 100_000 if key[1] is None else 50_000 for key in once}, rel=0.05)
@@ -58,7 +60,8 @@ def test_busiest_merchants_of_each_state(spark, request, data):
         FROM purchases WHERE merchant_id IS NOT NULL AND state_id IS NOT NULL GROUP BY state_id, merchant_id
     """).fetchall()
     found = set(rows_of(market_guide.query_approx_busiest_merchants(spark, data_dir)))
-    assert {row for row in exact if row[2] >= 0.01 * row[3]} <= found <= {row for row in exact if row[2] >= 0.008 * row[3]}
+    required, allowed = ({row for row in exact if row[2] >= share * row[3]} for share in (0.01, 0.008))
+    assert required <= found <= allowed
 
 
 @BOTH
@@ -84,7 +87,7 @@ def test_ticket_quantiles_keep_every_digit(spark):
 
 
 def test_the_sample_stands_in_for_the_purchases(spark, medium_dir):
-    purchases = sql_frame("SELECT * REPLACE (coalesce(category, 'Unknown category') AS category) FROM purchases", medium_dir)
+    purchases = sql_frame("FROM purchases", medium_dir).fillna({"category": "Unknown category"})
     drawn = sample.query_stratified_purchase_sample(spark, medium_dir).toPandas()
 
     def stratum_sizes(rows):

@@ -15,8 +15,9 @@ def assert_maps(spark, kind: str, function, cases: dict) -> None:
 
 
 def test_thousands_round_half_to_even(spark):
-    cases = {"1234.5": "1,234", "1235.5": "1,236", "-0.4": "-0", "999.5": "1,000", "9007199254740993": "9,007,199,254,740,993"}
-    assert_maps(spark, "decimal(18,2)", numbers.with_thousands, {None: None, **{Decimal(n): t for n, t in cases.items()}})
+    cases = {"1234.5": "1,234", "1235.5": "1,236", "-0.4": "-0", "9007199254740993": "9,007,199,254,740,993"}
+    amounts = {Decimal(amount): text for amount, text in cases.items()}
+    assert_maps(spark, "decimal(18,2)", numbers.with_thousands, {None: None, Decimal("999.5"): "1,000", **amounts})
 
 
 def test_exact_percent_rounds_ties_away_from_zero(spark):
@@ -61,7 +62,8 @@ def test_amounts_are_read_in_one_shape_only(spark):
 
 def test_times_are_read_in_one_shape_only(spark):
     readable = {text: at(text.strip()) for text in ["2024-02-29", " 2025-03-09T02:30:00 ", "1582-10-10 23:59:59"]}
-    unreadable = [None, "", "2025-02-30", "2025-3-1", "01/03/2025", "2025-03-01 24:00:00", "2025-03-01 10:00", "0000-01-01"]
+    unreadable = [None, "", "2025-02-30", "0000-01-01", "2025-3-1", "01/03/2025"]
+    unreadable += ["2025-03-01 24:00:00", "2025-03-01 10:00"]
     assert_maps(spark, "string", parsing.parse_time, {**readable, **dict.fromkeys(unreadable)})
 
 

@@ -59,7 +59,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
 
 
 def test_identity_groups_fold_only_spaces_and_ascii_case(spark):
-    listed = [("b", " ACME "), ("c", "acme"), ("d", "É"), ("e", "é"), ("f", " "), ("g", ""), ("h", "\tacme"), (None, "é")]
+    listed = zip([*"bcdefgh", None], [" ACME ", "acme", "É", "é", " ", "", "\tacme", "é"])
     updates = [(1, "c", "Zed", True, at("2024-01-01")), (2, "a", "zed", False, at("2024-01-01"))]
     result = merchant_identity_groups(table(spark, "merchants", listed), table(spark, "merchant_updates", updates))
     assert_same_rows(rows_of(result), [(name, "a", 3) for name in "abc"] + [(name, name, 1) for name in "defgh"])
@@ -67,7 +67,7 @@ def test_identity_groups_fold_only_spaces_and_ascii_case(spark):
 
 def test_identity_groups_of_the_sample_directory(spark, small_dir, as_on_large_data):
     mentions = sql_frame(
-        "SELECT merchant_id, merchant_name FROM merchants UNION SELECT merchant_id, merchant_name FROM merchant_updates",
+        "SELECT merchant_id, merchant_name FROM (FROM merchants UNION BY NAME FROM merchant_updates)",
         small_dir,
     ).dropna(subset="merchant_id")
     ties = [(owner, (name or "").strip(" ").encode().lower() or owner) for owner, name in mentions.to_numpy()]

@@ -8,7 +8,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tillsight.definitions import sql_definition
 from tillsight.maintenance.merchant_directory import MerchantDirectory
 from tillsight.maintenance.monthly_purchases import MonthlyPurchases
-from tillsight.maintenance.purchase_feed import FeedRecords, load_feed
+from tillsight.maintenance.purchase_feed import FeedRecords, TypedFeed
 from tillsight.maintenance.sales_rollup import SalesRollup
 from tillsight.plans.cleaning.directory import write_merchant_lookup
 from tillsight.plans.reports import figures, layouts
@@ -40,14 +40,16 @@ def test_the_lookup_table_replaces_the_previous_one(spark, tmp_path):
 class TestFeed:
     def test_unreadable_rows_are_kept_and_copied_with_their_text(self, spark, tmp_path):
         rows = [feed_row(1, 1), feed_row(2, 1, "n/a"), feed_row(3, 1, time=""), feed_row(4, 1, None, None)]
-        typed = load_feed(table(spark, "purchase_feed", rows), f"{tmp_path}/typed", f"{tmp_path}/bad")
-        quarantine = spark.read.parquet(f"{tmp_path}/bad").select("record_id", "amount_text", "date_text")
-        assert typed.count() == 4
+        stored = TypedFeed(spark, str(tmp_path))
+        for load_id, delivery in (("sound", rows[:1]), ("mixed", rows[1:]), ("mixed", rows[1:])):
+            stored.load(load_id, table(spark, "purchase_feed", delivery))
+        quarantine = stored.quarantine.rows().select("record_id", "amount_text", "date_text")
+        assert stored.purchases.rows().count() == 4
         assert_same_rows(rows_of(quarantine), [(2, "n/a", "2025-03-01"), (3, "10", "")])
 
     def test_a_missing_column_stops_the_load(self, spark, tmp_path):
         with pytest.raises(MissingColumnsError, match="batch_no"):
-            load_feed(table(spark, "purchase_feed", []).drop("batch_no"), f"{tmp_path}/typed", f"{tmp_path}/bad")
+            TypedFeed(spark, str(tmp_path)).load("first", table(spark, "purchase_feed", []).drop("batch_no"))
         assert not list(tmp_path.iterdir())
 
     @pytest.mark.parametrize("max_layers", [1, 2, 9])
@@ -72,11 +74,22 @@ class TestFeed:
 def test_the_directory_ends_the_same_in_any_order(spark, tmp_path, order):
     old, new = at("2024-01-01"), at("2024-06-01")
     loads = [
-        [(1, "gone", "x", True, new), (2, "renamed", None, False, new), (3, "tied", "first", False, new), (4, "back", "x", True, old)],
-        [(5, "gone", "x", False, old), (6, "renamed", "x", False, old), (7, "tied", "added", False, new), (8, "back", "y", False, new)],
+        [
+            (1, "gone", "x", True, new),
+            (2, "renamed", None, False, new),
+            (3, "tied", "first", False, new),
+            (4, "back", "x", True, old),
+        ],
+        [
+            (5, "gone", "x", False, old),
+            (6, "renamed", "x", False, old),
+            (7, "tied", "added", False, new),
+            (8, "back", "y", False, new),
+        ],
     ]
     directory = MerchantDirectory(spark, str(tmp_path), buckets=2)
-    directory.start_from(table(spark, "merchants", [("kept", "b"), ("kept", "a"), ("gone", "g"), ("renamed", "r"), (None, "n")]))
+    export = [("kept", "b"), ("kept", "a"), ("gone", "g"), ("renamed", "r"), (None, "n")]
+    directory.start_from(table(spark, "merchants", export))
     for number, load in enumerate(order):
         updates = table(spark, "merchant_updates", [*loads[load], (9, None, "x", False, new)])
         directory.apply_updates(Load("log", number), updates)
@@ -94,9 +107,11 @@ class TestRollup:
         stop_before_publishing(lambda: rollup.add_delivery(Load("second"), second))
 
         rollup = SalesRollup(spark, str(tmp_path))
-        assert [rollup.add_delivery(Load(name), second) for name in ("second", "second", "first")] == [True, False, False]
+        applied = [rollup.add_delivery(Load(name), second) for name in ("second", "second", "first")]
+        assert applied == [True, False, False]
         assert rollup.applied_loads() == [Load("first"), Load("second")]
-        assert_same_rows(rows_of(rollup.read()), [(None, None, None, 1, "A", 3, 2, 10), ("m1", JANUARY, 1, 1, "A", 1, 1, 10)])
+        expected = [(None, None, None, 1, "A", 3, 2, 10), ("m1", JANUARY, 1, 1, "A", 1, 1, 10)]
+        assert_same_rows(rows_of(rollup.read()), expected)
         assert [row.transactions for row in before.collect()] == [1, 1]
         (untouched,) = set(before.inputFiles()) & set(rollup.read().inputFiles())
         assert "2024-01-01" in untouched

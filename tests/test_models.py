@@ -34,7 +34,8 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 
 
 def altered_from(purchases, cutoff: dt.date, column: str, value):
-    return purchases.withColumn(column, F.when(F.col("purchase_date") >= midnight(cutoff), value).otherwise(F.col(column)))
+    is_later = F.col("purchase_date") >= midnight(cutoff)
+    return purchases.withColumn(column, F.when(is_later, value).otherwise(F.col(column)))
 
 
 def assert_same_predictions(first, second, *columns: str) -> None:
@@ -46,7 +47,7 @@ def assert_same_predictions(first, second, *columns: str) -> None:
 class TestCategory:
     def test_it_beats_the_most_frequent_category(self, spark, medium_dir):
         result = purchase_classes.query_unknown_category_model(spark, medium_dir).toPandas()
-        wanted = "FROM purchases WHERE category IS NULL OR category IN ('A', 'B', 'C') AND purchase_date >= '2025-01-01'"
+        wanted = "FROM purchases WHERE category IS NULL OR category IN ('A', 'B', 'C') AND year(purchase_date) >= 2025"
         assert len(result) == len(sql_frame(wanted, medium_dir))
         assert result.predicted_category.isin(["A", "B", "C"]).all() and result.confidence.between(1 / 3, 1).all()
         checked = result.dropna(subset="category")
@@ -98,7 +99,8 @@ class TestDropout:
 class TestForecast:
     def test_it_beats_repeating_the_last_month(self, spark, medium_dir):
         result = forecast.query_city_revenue_forecast(spark, medium_dir).toPandas()
-        sales = sql_frame("SELECT city_id, strftime(purchase_date, '%Y-%m') AS month, purchase_amount FROM purchases", medium_dir)
+        monthly = "SELECT city_id, strftime(purchase_date, '%Y-%m') AS month, purchase_amount FROM purchases"
+        sales = sql_frame(monthly, medium_dir)
         revenue = sales.dropna().groupby(["city_id", "month"]).purchase_amount.sum()
         actual = np.array([revenue.get((row.city_id, f"{row.month_start:%Y-%m}"), 0) for row in result.itertuples()])
         november = np.array([revenue.get((city, "2024-11"), 0) for city in result.city_id])
@@ -114,7 +116,7 @@ class TestForecast:
 
     def test_it_carries_season_and_growth_forward(self, spark):
         rows = [
-            purchase(amount=size * (year - 2022) * (5 if month == 12 else 1), time=dt.datetime(year, month, 1), city=size)
+            purchase("m", size * (year - 2022) * (5 if month == 12 else 1), dt.datetime(year, month, 1), city=size)
             for size in (1, 3)
             for year in (2023, 2024)
             for month in range(1, 13)
@@ -153,7 +155,8 @@ class TestNewMerchantRange:
     def test_it_never_sees_the_future(self, spark, small_dir):
         purchases, cutoff = read_purchases(spark, small_dir), first_quarter.BACKTEST_CUTOFF
         altered = altered_from(purchases, cutoff, "purchase_amount", F.col("purchase_amount") * 3)
-        results = (first_quarter.new_merchant_revenue_range(rows, cutoff, dt.date(2024, 11, 30)) for rows in (purchases, altered))
+        last_start = first_quarter.BACKTEST_LAST_START
+        results = (first_quarter.new_merchant_revenue_range(rows, cutoff, last_start) for rows in (purchases, altered))
         assert_same_predictions(*results, "low", "middle", "high")
 
     def test_without_any_history_the_range_is_zero(self, spark):
@@ -166,7 +169,8 @@ class TestSuggestions:
     @BOTH
     def test_they_are_new_cities_and_beat_the_most_popular_ones(self, spark, request, data):
         data_dir = request.getfixturevalue(data)
-        visits = sql_frame("SELECT DISTINCT merchant_id, city_id, purchase_date < '2024-09-01' AS early FROM purchases", data_dir)
+        seen = "SELECT DISTINCT merchant_id, city_id, purchase_date < '2024-09-01' AS early FROM purchases"
+        visits = sql_frame(seen, data_dir)
         history, later = (visits.dropna().query(f"early == {early}") for early in (True, False))
         popular = history.groupby("city_id").size().sort_values(ascending=False, kind="stable").index
         entered = later.groupby("merchant_id").city_id.agg(set)
@@ -188,7 +192,8 @@ class TestSuggestions:
     def test_they_never_see_the_future(self, spark, small_dir):
         purchases, cutoff = read_purchases(spark, small_dir), suggestions.BACKTEST_CUTOFF
         altered = altered_from(purchases, cutoff, "city_id", 1).repartition(3)
-        first, second = (suggestions.merchant_city_suggestions(rows, cutoff).drop("entered") for rows in (purchases, altered))
+        results = (suggestions.merchant_city_suggestions(rows, cutoff) for rows in (purchases, altered))
+        first, second = (result.drop("entered") for result in results)
         assert sorted(first.collect()) == sorted(second.collect())
 
 
@@ -197,7 +202,8 @@ class TestSegments:
         sales = sql_frame("SELECT merchant_id, hour(purchase_date) AS hour FROM purchases", medium_dir)
         counts = pd.crosstab(sales.merchant_id, sales.hour).loc[lambda hours: hours.sum(axis=1) >= 20]
         profiles = counts.div(counts.sum(axis=1), axis=0)
-        result = segments.query_trading_hour_segments(spark, medium_dir).toPandas().set_index("merchant_id").sort_index()
+        result = segments.query_trading_hour_segments(spark, medium_dir).toPandas()
+        result = result.set_index("merchant_id").sort_index()
         assert result.transactions.to_dict() == counts.sum(axis=1).to_dict()
         assert set(result.segment) == set(range(6))
 
@@ -209,7 +215,7 @@ class TestSegments:
 
     def test_identical_merchants_form_one_segment(self, spark):
         purchases = table(spark, "purchases", [purchase("a"), purchase("b")] * 20 + [purchase("small")] * 19)
-        assert sorted(map(tuple, segments.trading_hour_segments(purchases).collect())) == [("a", 20, 0, 0), ("b", 20, 0, 0)]
+        assert sorted(segments.trading_hour_segments(purchases).collect()) == [("a", 20, 0, 0), ("b", 20, 0, 0)]
 
 
 class TestSeasonality:
@@ -233,7 +239,8 @@ class TestSeasonality:
         assert seasonality.month_factors(np.array([10**7 + 1, 10**7 + 3]), by_span) == pytest.approx([0.5, 1.5])
 
     def test_months_that_nothing_links_still_get_finite_factors(self):
-        assert np.isfinite(seasonality.month_factors(np.array([2, 5, 1]), np.array([[0, 0, 3], [0, 5, 0], [0, 0, 0]]))).all()
+        by_span = np.array([[0, 0, 3], [0, 5, 0], [0, 0, 0]])
+        assert np.isfinite(seasonality.month_factors(np.array([2, 5, 1]), by_span)).all()
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
@@ -264,7 +271,8 @@ class TestAddedProfit:
             for month in range(1, 13):
                 time, on_credit = dt.datetime(2024, month, 5), merchant % 3 == 0 and month >= 7
                 cash = 2000 + 100 * month + chance.randint(-50, 50) + 1000 * (replaces_cash and not on_credit)
-                rows += [purchase(f"m{merchant}", cash, time), purchase(f"m{merchant}", 1000 * on_credit, time, installments=1 + on_credit)]
+                rows.append(purchase(f"m{merchant}", cash, time))
+                rows.append(purchase(f"m{merchant}", 1000 * on_credit, time, installments=1 + on_credit))
         return table(spark, "purchases", [*rows, purchase(None), purchase(amount=None), purchase(time=None)])
 
     @pytest.mark.parametrize("replaces_cash, true_effect", [(False, 664.125), (True, -85.875)])

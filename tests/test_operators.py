@@ -102,9 +102,10 @@ def test_percentiles_are_exact_from_cents_to_sixteen_digits(spark, resolution):
 
 def test_as_of_totals_with_several_changes_a_day(spark):
     chance = random.Random(2)
-    moments = [(key, time) for key in "ab" for time in [None, *(at("2024-01-01") + dt.timedelta(hours=3 * n) for n in range(80))]]
+    times = [None, *(at("2024-01-01") + dt.timedelta(hours=3 * n) for n in range(80))]
+    moments = [(key, time) for key in "ab" for time in times]
     sales = chance.sample(moments, 90)
-    changes = [(key, time, chance.choice("xyz")) for key, time in chance.sample(moments[1:], 35)] + [("a", None, "start")]
+    changes = [("a", None, "start"), *((*moment, chance.choice("xyz")) for moment in chance.sample(moments[1:], 35))]
 
     expected = Counter()
     for key, time in sales:
@@ -121,7 +122,8 @@ def test_a_pause_of_exactly_the_limit_keeps_a_session_open(spark):
     pause, times = dt.timedelta(hours=4), ["2024-03-09 23:00", "2024-03-10 03:00", "2024-03-10 07:00:00.000001"]
     purchases = table(spark, "purchases", [purchase(time=time) for time in [*times, times[0]]])
     sessions = merge_stretches(purchase_stretches(purchases, ["city_id"], pause), ["city_id"], pause)
-    assert_same_rows(rows_of(sessions), [(1, at(times[0]), at(times[1]), 3, 30), (1, at(times[2]), at(times[2]), 1, 10)])
+    first, second, third = map(at, times)
+    assert_same_rows(rows_of(sessions), [(1, first, second, 3, 30), (1, third, third, 1, 10)])
 
 
 def test_richest_window_may_pass_midnight_or_avoid_all_refunds(spark):
@@ -152,7 +154,7 @@ def test_neighbours_are_the_same_in_many_blocks_as_by_brute_force(spark):
 
 
 class TestStratifiedSample:
-    ROWS = [("copies", 0)] * 600 + [("copies", n) for n in range(1, 601)] + [(None, n) for n in range(101)] + [("one", None)]
+    ROWS = [("copies", max(n, 0)) for n in range(-599, 601)] + [(None, n) for n in range(101)] + [("one", None)]
 
     def draw(self, spark, rows=ROWS, seed=0, **options):
         return rows_of(sampling.stratified_sample(frame(spark, "s string, x int", rows), ["s"], 10, seed, **options))

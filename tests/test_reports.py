@@ -61,7 +61,8 @@ EXPECTED = {
         m3,1,2,1,Unknown category,1,B,2,NO - Different category
         m4,1,2,1,B,1,B,2,YES - Same category
         m5,1,2,1,C,1,B,2,NO - Different category""",
-    "q5_cities_analysis": """City,Revenue,Transactions,Avg_Ticket,Top_Category,Top_Category_Transactions,Top_Category_Revenue
+    "q5_cities_analysis": "City,Revenue,Transactions,Avg_Ticket,"
+    """Top_Category,Top_Category_Transactions,Top_Category_Revenue
         1,"1,934",4,484,A,3,"1,334"
         2,466,4,155,B,2,400""",
     "q5_recommended_categories": """Category,Revenue,Transactions,Avg_Ticket
@@ -105,7 +106,8 @@ def inputs(spark):
 def files_in(folder: str) -> dict[str, list[list[str]]]:
     """The lines of each CSV file of each report."""
     return {
-        report.name: [path.read_text().splitlines() for path in report.rglob("*.csv")] for report in Path(folder).iterdir()
+        report.name: [path.read_text().splitlines() for path in report.rglob("*.csv")]
+        for report in Path(folder).iterdir()
     }
 
 
@@ -196,7 +198,7 @@ def test_purchases_without_an_id_can_take_a_place_among_the_busiest(spark):
 def test_floating_point_amounts_and_text_dates_give_the_same_reports(inputs, tmp_path):
     purchases, merchants = inputs
     loosely_typed = purchases.withColumns(
-        {"purchase_amount": F.col("purchase_amount").cast("double"), "purchase_date": F.col("purchase_date").cast("string")}
+        {name: F.col(name).cast(kind) for name, kind in (("purchase_amount", "double"), ("purchase_date", "string"))}
     )
     assert files_in(run_reports(loosely_typed, merchants, str(tmp_path)).folder) == EXPECTED_FILES
 
@@ -204,7 +206,8 @@ def test_floating_point_amounts_and_text_dates_give_the_same_reports(inputs, tmp
 def test_enrichment_passes_extra_columns_through(inputs):
     purchases, merchants = inputs
     extended = purchases.withColumn("till.no", F.lit(4))
-    enriched = enrich_purchases(extended, merchants.toDF("MERCHANT_ID", "Merchant_Name").withColumn("city_id", F.lit(9)))
+    directory = merchants.toDF("MERCHANT_ID", "Merchant_Name").withColumn("city_id", F.lit(9))
+    enriched = enrich_purchases(extended, directory)
     assert enriched.columns == [*extended.columns, "merchant_name", "month_year", "hour"]
     assert sorted(row.city_id for row in enriched.collect()) == [1] * 4 + [2] * 4
 

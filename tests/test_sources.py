@@ -111,7 +111,8 @@ class TestScratch:
 
     def test_a_cluster_must_name_a_shared_folder(self):
         def session(settings: dict):
-            return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+            context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+            return SimpleNamespace(conf=settings, sparkContext=context)
 
         assert scratch.shared_dir(session({"spark.checkpoint.dir": "/shared"})) == "/shared"
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

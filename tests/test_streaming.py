@@ -52,7 +52,8 @@ def run_with_stop(spark, tmp_path):
 
 def test_enriched_purchases_are_stored_exactly_once(spark, run_with_stop):
     named, bare = purchase(category=None), purchase(None, None, None)
-    job = run_with_stop(EnrichedPurchases, [[named], [named, bare], []], table(spark, "merchants", [("m1", "Acme")] * 2))
+    merchants = table(spark, "merchants", [("m1", "Acme")] * 2)
+    job = run_with_stop(EnrichedPurchases, [[named], [named, bare], []], merchants)
     cleaned = (*purchase(category="Unknown category"), "Acme", "Jan 2024", 12)
     assert_same_rows(rows_of(job.result()), [cleaned, cleaned, (*bare, None, None, None)])
 
@@ -64,8 +65,9 @@ def test_hourly_figures_keep_late_purchases_apart(run_with_stop):
     only_late = purchase(time=hour + "00", received="2024-05-01", city=2)
     files = [[on_time, purchase(city=None)], [late, only_late, on_time], [purchase(amount=None, time=hour + "59")]]
     job = run_with_stop(CityHourlyKpis, files, commits_before_stop=1)
-    assert_same_rows(rows_of(job.result()), [(1, at(hour + "00"), 3, 8, 4.0, 1), (2, at(hour + "00"), 0, None, None, 1)])
-    assert_same_rows(rows_of(job.late_purchases.read().drop("month_start", "load_id")), [late, only_late])
+    start = at(hour + "00")
+    assert_same_rows(rows_of(job.result()), [(1, start, 3, 8, 4.0, 1), (2, start, 0, None, None, 1)])
+    assert_same_rows(rows_of(job.late_purchases.rows()), [late, only_late])
 
 
 def test_a_refund_brings_back_a_merchant_that_was_off_the_list(spark, run_with_stop):
@@ -75,7 +77,11 @@ def test_a_refund_brings_back_a_merchant_that_was_off_the_list(spark, run_with_s
     ]
     job = run_with_stop(TopMerchants, files, table(spark, "merchants", [("b", "Bee")]), 2, commits_before_stop=1)
     january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
-    expected = [(january, 1, 1, "b", "Bee", 20, 1), (january, 1, 2, "c", "c", 10, 1), (february, 1, 1, "a", "a", None, 1)]
+    expected = [
+        (january, 1, 1, "b", "Bee", 20, 1),
+        (january, 1, 2, "c", "c", 10, 1),
+        (february, 1, 1, "a", "a", None, 1),
+    ]
     assert_same_rows(rows_of(job.result()), expected)
 
 
@@ -95,14 +101,16 @@ def test_corrections_take_earlier_versions_out_of_the_feed_totals(run_with_stop,
 def test_a_late_purchase_unites_sessions_across_a_month_end(run_with_stop, monkeypatch, layers):
     monkeypatch.setattr(sessions, "STREAM_LAYERS", layers)
     times = ["2024-01-31 21:00", "2024-02-01 01:00", "2024-02-01 05:00", "2024-02-01 09:00:01"]
-    files = [[purchase(time=times[0]), purchase(time=times[2])], [purchase(amount=None, time=times[3])], [purchase(time=times[1])]]
+    evening, night, morning = (purchase(time=time) for time in times[:3])
+    files = [[evening, morning], [purchase(amount=None, time=times[3])], [night]]
     job = run_with_stop(sessions.TradingSessions, files)
     expected = [("m1", 1, at(times[0]), at(times[2]), 3, 30), ("m1", 1, at(times[3]), at(times[3]), 1, None)]
     assert_same_rows(rows_of(job.result()), expected)
 
 
 def test_each_installment_sale_lies_in_four_windows_from_monday(run_with_stop):
-    sunday, monday = purchase("m1", 100, "2024-01-28 23:59:59", installments=2), purchase("m1", 300, "2024-01-29", installments=9)
+    sunday = purchase("m1", 100, "2024-01-28 23:59:59", installments=2)
+    monday = purchase("m1", 300, "2024-01-29", installments=9)
     job = run_with_stop(InstallmentExposure, [[monday, purchase()], [sunday]])
     revenues = {1: (1, 100), 8: (2, 400), 15: (2, 400), 22: (2, 400), 29: (1, 300)}
     expected = [("m1", dt.date(2024, 1, day), n, revenue, revenue * 0.028625) for day, (n, revenue) in revenues.items()]

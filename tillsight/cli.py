@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.functions.profit import STANDARD_RATES, ProfitModel
 from tillsight.maintenance.merchant_directory import MerchantDirectory
 from tillsight.maintenance.monthly_purchases import MonthlyPurchases
-from tillsight.maintenance.purchase_feed import FeedRecords, load_feed
+from tillsight.maintenance.purchase_feed import FeedRecords, TypedFeed
 from tillsight.maintenance.sales_rollup import SalesRollup
 from tillsight.plans.reports.catalog import STANDARD_SETTINGS, ReportSettings, standard_reports
 from tillsight.plans.reports.run import RUN_ID_FORMAT, run_reports_on_files
@@ -99,8 +99,7 @@ def _run_load(options: argparse.Namespace) -> None:
     rows, path, load_id = spark.read.parquet(options.input), options.table, options.load_id
     match options.kind:
         case "typed-feed":
-            load_feed(rows, f"{path}/purchases/load_id={load_id}", f"{path}/quarantine/load_id={load_id}")
-            applied = True
+            applied = TypedFeed(spark, path).load(load_id, rows)
         case "feed-records":
             applied = FeedRecords(spark, path).upsert(Load(load_id), rows)
         case "merchant-directory":

@@ -48,6 +48,10 @@ class MonthlyPurchases:
         schema = StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
         return self.spark.read.schema(schema).parquet(self._folder.path)
 
+    def rows(self) -> DataFrame:
+        """All rows as they were appended, without the columns of the folder layout."""
+        return self.read().drop("month_start", "load_id")
+
     def load_summary(self, load_id: str) -> DataFrame:
         """For each month of cleaned purchases: its rows from other loads and from this one, its revenue and names."""
         added = F.col("load_id") == load_id

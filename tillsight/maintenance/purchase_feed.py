@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import parse_amount, parse_time
+from tillsight.maintenance.monthly_purchases import MonthlyPurchases
 from tillsight.schemas import PURCHASE_COLUMNS, PURCHASE_FEED, require_columns
 from tillsight.sources.scratch import scratch_dir
 from tillsight.sources.stored_table import Load, StoredTable
@@ -30,22 +31,25 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     )
 
 
-def load_feed(feed: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:
-    """Store all rows typed, and copies of the unreadable ones with their text, replacing an earlier load of the feed.
+class TypedFeed:
+    """Every delivered feed row in ``purchases``, and the unreadable ones again, with their text, in ``quarantine``."""
 
-    Returns the stored typed table.
-    """
-    parsed = parse_feed(feed)
-    typed = parsed.drop(*ORIGINAL_TEXT)
-    parsed.filter(F.col("bad_amount") | F.col("bad_date")).write.parquet(quarantine_path, mode="overwrite")
-    typed.write.parquet(table_path, mode="overwrite")
-    return feed.sparkSession.read.schema(typed.schema).parquet(table_path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.purchases = MonthlyPurchases(spark, f"{path}/purchases")
+        self.quarantine = MonthlyPurchases(spark, f"{path}/quarantine")
+
+    def load(self, load_id: str, feed: DataFrame) -> bool:
+        """Store one delivery. Only a missing column stops it. Returns False if it had been loaded before."""
+        parsed = parse_feed(feed)
+        self.quarantine.append(load_id, parsed.filter(F.col("bad_amount") | F.col("bad_date")))
+        return self.purchases.append(load_id, parsed.drop(*ORIGINAL_TEXT))
 
 
 def record_versions(feed: DataFrame) -> DataFrame:
     """Typed feed rows in the shape of ``FeedRecords``, each as a record seen in one batch only."""
     batch = F.col("batch_no")
-    return parse_feed(feed).select("record_id", batch.alias("first_batch"), batch.alias("last_batch"), *PURCHASE_COLUMNS)
+    seen_in = [batch.alias("first_batch"), batch.alias("last_batch")]
+    return parse_feed(feed).select("record_id", *seen_in, *PURCHASE_COLUMNS)
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
@@ -85,7 +89,17 @@ class FeedRecords(StoredTable):
         return self.merge(load, record_versions(feed))
 
 
+def _loaded_feed(spark: SparkSession, data_dir: str) -> TypedFeed:
+    stored = TypedFeed(spark, scratch_dir(spark, "feed"))
+    stored.load("all", read_purchase_feed(spark, data_dir))
+    return stored
+
+
 def query_purchase_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a data folder's feed into scratch space and return the typed table."""
-    folder = scratch_dir(spark, "feed")
-    return load_feed(read_purchase_feed(spark, data_dir), f"{folder}/purchases", f"{folder}/quarantine")
+    return _loaded_feed(spark, data_dir).purchases.rows()
+
+
+def query_purchase_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a data folder's feed into scratch space and return the unreadable rows with their text."""
+    return _loaded_feed(spark, data_dir).quarantine.rows()

@@ -8,11 +8,10 @@ remains around it gives the range.
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import money, sum_where
-from tillsight.operators.joins import broadcast_if_small
+from tillsight.operators.joins import broadcast_if_small, join_lookup
 from tillsight.operators.percentiles import exact_percentiles
 from tillsight.operators.summaries import from_pandas, scalar
 from tillsight.plans.cleaning.purchases import prepared
@@ -39,9 +38,11 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
         raise ValueError("the first days of all starters must lie within the year from the cutoff")
     counted = prepared(purchases, "merchant_id", "city_id", "purchase_date", "purchase_amount")
     day = F.col("day")
-    starters = _starters(counted, days).withColumn("day", F.datediff("start_day", F.lit(cutoff)))
+    first_days = counted.groupBy("merchant_id").agg(F.min("sales_day").alias("start_day"))
+    starts = first_days.withColumn("day", F.datediff("start_day", F.lit(cutoff))).filter(day.between(-YEAR, horizon))
     # The market table has a row for each day of two years.
-    starters = materialize(starters.join(F.broadcast(_market_volume(counted, cutoff, days)), "day"))
+    market = F.broadcast(_market_volume(counted, cutoff, days))
+    starters = materialize(_first_sales(counted, starts, days).join(market, "day"))
 
     relative_size = F.asinh(F.col("actual_revenue").cast("double") / F.col("market"))
     examples = starters.filter(day <= -days).withColumn("size", relative_size)
@@ -58,7 +59,7 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
 
     surprises = with_expected_size(examples).select((F.col("size") - F.col("expected")).alias("surprise"))
     spread = exact_percentiles(surprises, [], "surprise", RANGE_PERCENTS).first() or dict.fromkeys(RANGE_PERCENTS, 0.0)
-    return with_expected_size(starters.filter(day.between(0, horizon))).select(
+    return with_expected_size(starters.filter(day >= 0)).select(
         "merchant_id",
         "start_day",
         "city_id",
@@ -68,19 +69,17 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
     )
 
 
-def _starters(purchases: DataFrame, days: int) -> DataFrame:
-    """Each merchant's first day, city and category, and its ``actual_revenue`` in the ``days`` from then."""
-    daily = purchases.groupBy("merchant_id", "sales_day", "city_id", "category").agg(
-        F.min("purchase_date").alias("first_time"), F.sum("purchase_amount").alias("revenue")
-    )
+def _first_sales(purchases: DataFrame, starts: DataFrame, days: int) -> DataFrame:
+    """Add to each start the city and category of the first purchase, and the ``actual_revenue`` in the first days."""
     return (
-        daily.withColumn("start_day", F.min("sales_day").over(Window.partitionBy("merchant_id")))
-        .groupBy("merchant_id", "start_day")
+        join_lookup(purchases, starts, "merchant_id")
+        .filter(F.datediff("sales_day", "start_day") < days)
+        .groupBy(*starts.columns)
         .agg(
-            F.min(F.struct("first_time", "city_id", "category")).alias("first"),
-            money(sum_where(F.datediff("sales_day", "start_day") < days, "revenue")).alias("actual_revenue"),
+            F.min(F.struct("purchase_date", "city_id", "category")).alias("first"),
+            F.sum("purchase_amount").alias("actual_revenue"),
         )
-        .select("merchant_id", "start_day", "first.city_id", "first.category", "actual_revenue")
+        .select(*starts.columns, "first.city_id", "first.category", "actual_revenue")
     )
 
 

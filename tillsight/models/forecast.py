@@ -31,14 +31,16 @@ def city_revenue_forecast(purchases: DataFrame, cutoff: dt.date, months: int = 3
     first_month = month_start(F.lit(cutoff))
     # Months are counted from the first one to be forecast, so the history is negative.
     offset = (month_number("month_start") - month_number(first_month)).alias("offset")
-    monthly = materialize(sales_totals(prepared(purchases, "city_id", "purchase_date", "purchase_amount"), "city_id", offset))
+    counted = prepared(purchases, "city_id", "purchase_date", "purchase_amount")
+    monthly = materialize(sales_totals(counted, "city_id", offset))
     history = monthly.filter(F.col("offset") < 0)
 
     recent = F.col("offset") >= -HISTORY_MONTHS
     totals = history.filter(recent).groupBy("offset").agg(F.sum("revenue").cast("double")).collect()
     market = pd.Series(dict(totals), dtype=float).sort_index()
     weighted_market = sum(revenue * SHARE_DECAY**-month for month, revenue in market.items())
-    scale = [_market_forecast(market, month) / weighted_market if weighted_market > 0 else 0.0 for month in range(months)]
+    per_unit = 1 / weighted_market if weighted_market > 0 else 0.0
+    scale = [_market_forecast(market, month) * per_unit for month in range(months)]
 
     weighted = sum_where(recent, F.col("revenue").cast("double") * F.pow(F.lit(SHARE_DECAY), -F.col("offset")))
     return (

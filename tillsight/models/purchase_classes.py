@@ -63,10 +63,8 @@ def installment_propensity(purchases: DataFrame, cutoff: dt.date, categories: Se
 
 def classify_purchases(known: DataFrame, wanted: DataFrame, classes: int, traits: Mapping[str, Column]) -> DataFrame:
     """Learn ``label`` from the ``known`` purchases, and add the ``chances`` of each class to the ``wanted`` ones."""
-    examples = materialize(
-        known.groupBy("merchant_id", "city_id", "label", *(on_grid(trait).alias(name) for name, trait in traits.items()))
-        .agg(F.count("*").alias("weight"))
-    )
+    rounded = [on_grid(trait).alias(name) for name, trait in traits.items()]
+    examples = materialize(known.groupBy("merchant_id", "city_id", "label", *rounded).agg(F.count("*").alias("weight")))
     record = _TrackRecord(examples, classes)
     # An example must not see its own label in the record, or the model would trust the record far too much.
     training = record.attach(examples, leave_out=F.col("label"))
@@ -88,16 +86,19 @@ class _TrackRecord:
 
     def attach(self, rows: DataFrame, leave_out: Column) -> DataFrame:
         """Add the logarithm of each class's smoothed share, discounting one example of the class ``leave_out``."""
-        shares = self._market_shares
+        rows = (
+            join_lookup(rows, self._merchants, "merchant_id")
+            .join(broadcast_if_small(self._cities), "city_id", "left")
+            .withColumns({name: F.lit(share) for name, share in zip(self.features, self._market_shares)})
+        )
         for level, prior in (("city_counts", CITY_PRIOR), ("merchant_counts", MERCHANT_PRIOR)):
-            counts = [
-                F.coalesce(F.col(level)[label] - leave_out.eqNullSafe(label).cast("int"), F.lit(0))
-                for label in range(len(shares))
-            ]
-            total = sum(counts) + prior
-            shares = [(count + prior * share) / total for count, share in zip(counts, shares)]
-        joined = join_lookup(rows, self._merchants, "merchant_id").join(broadcast_if_small(self._cities), "city_id", "left")
-        return joined.withColumns({name: F.log(share) for name, share in zip(self.features, shares)})
+            counts = {
+                name: F.coalesce(F.col(level)[label] - leave_out.eqNullSafe(label).cast("int"), F.lit(0))
+                for label, name in enumerate(self.features)
+            }
+            smoothed = {name: (count + prior * F.col(name)) / F.col("_total") for name, count in counts.items()}
+            rows = rows.withColumn("_total", sum(counts.values()) + prior).withColumns(smoothed)
+        return rows.withColumns({name: F.log(name) for name in self.features})
 
 
 def _amount_traits() -> dict[str, Column]:

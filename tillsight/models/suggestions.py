@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import midnight
@@ -30,26 +30,14 @@ def merchant_city_suggestions(purchases: DataFrame, cutoff: dt.date, places: int
     only those are looked at.
     """
     early = F.col("purchase_date") < midnight(cutoff)
-    visits = (
-        prepared(purchases, "merchant_id", "city_id", "purchase_date")
-        .groupBy("merchant_id", "city_id")
-        .agg(F.count_if(early).alias("history"))
-    )
-    visits = materialize(visits)
+    counted = prepared(purchases, "merchant_id", "city_id", "purchase_date")
+    visits = materialize(counted.groupBy("merchant_id", "city_id").agg(F.count_if(early).alias("history")))
     known = visits.filter(F.col("history") > 0)
-    footprints = known.groupBy("merchant_id").agg(
-        F.collect_list(F.struct("city_id", "history")).alias("own"), F.sum("history").alias("total")
-    )
+    footprints = known.groupBy("merchant_id").agg(F.collect_list("city_id").alias("cities"))
+    lists = materialize(_proposal_lists(shared_merchant_links(footprints), known))
 
-    size = F.size("own")
-    own_cities = F.transform("own", lambda city: F.struct(city.city_id.alias("a"), (city.history / F.col("total")).alias("say")))
-    market = F.struct(F.lit(None).alias("a"), (MARKET_SAY + MARKET_SAY_PER_CITY * (size - 1)).alias("say"))
-    lookups = footprints.select("merchant_id", size.alias("size"), F.inline(F.concat(own_cities, F.array(market)))).withColumn(
-        "position", F.explode(F.sequence(F.lit(1), F.col("size") + places))
-    )
-    lists = _proposal_lists(shared_merchant_links(footprints.select(F.col("own.city_id").alias("cities"))), known)
     candidates = (
-        join_null_safe(lookups, broadcast_if_small(lists), ["a", "position"])
+        join_null_safe(_list_lookups(known, places), broadcast_if_small(lists), ["a", "position"])
         .groupBy("merchant_id", F.col("b").alias("city_id"))
         .agg(F.max(F.col("say") * F.col("strength")).alias("score"))
         .join(visits, ["merchant_id", "city_id"], "left")
@@ -59,6 +47,22 @@ def merchant_city_suggestions(purchases: DataFrame, cutoff: dt.date, places: int
     return best.select("merchant_id", "suggestion_rank", "city_id", F.isnotnull("history").alias("entered"))
 
 
+def _list_lookups(known: DataFrame, places: int) -> DataFrame:
+    """For each merchant, the ``position`` values to read in each list ``a``, and that list's ``say``."""
+    size = F.size("own")
+
+    def own_list(city: Column) -> Column:
+        return F.struct(city.city_id.alias("a"), (city.history / F.col("total")).alias("say"))
+
+    market_list = F.struct(F.lit(None).alias("a"), (MARKET_SAY + MARKET_SAY_PER_CITY * (size - 1)).alias("say"))
+    return (
+        known.groupBy("merchant_id")
+        .agg(F.collect_list(F.struct("city_id", "history")).alias("own"), F.sum("history").alias("total"))
+        .select("merchant_id", size.alias("k"), F.inline(F.concat(F.transform("own", own_list), F.array(market_list))))
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("k") + places)))
+    )
+
+
 def _proposal_lists(links: DataFrame, known: DataFrame) -> DataFrame:
     """For each city ``a``, and for the market as null, the cities ``b`` by ``position``, with their ``strength``."""
     popular = known.groupBy(F.col("city_id").alias("b")).agg(F.count("*").alias("weight"))

@@ -59,7 +59,8 @@ def ticket_effects(purchases: DataFrame) -> DataFrame:
         products.loc[a, b] = products.loc[b, a] = totals[name]
     names = list(terms)
     coefficients, *_ = np.linalg.lstsq(products.loc[names, names], products.loc[names, _TARGET], rcond=1e-12)
-    fitted = pd.DataFrame({"term": names, "transactions": [totals[name] for name in names], "coefficient": coefficients})
+    counts = [totals[name] for name in names]
+    fitted = pd.DataFrame({"term": names, "transactions": counts, "coefficient": coefficients})
     return from_pandas(purchases.sparkSession, fitted, "term string, transactions bigint, coefficient double")
 
 

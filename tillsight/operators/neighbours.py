@@ -16,7 +16,7 @@ TIE_DECIMALS = 9
 
 
 def nearest_by_cosine(cells: DataFrame, k: int, max_block_items: int = MAX_BLOCK_ITEMS) -> DataFrame:
-    """For each ``item``, the ``k`` others (``neighbour``) with the highest ``similarity`` above zero, and their ``rank``.
+    """For each ``item``, the ``k`` others (``neighbour``) of highest positive ``similarity``, and their ``rank``.
 
     ``cells`` holds sparse vectors, one ``weight`` per ``item`` and ``feature``. Similarities that agree to nine
     decimals are tied, and the smaller neighbour wins.

@@ -17,7 +17,7 @@ from tillsight.functions.numbers import money
 def purchase_stretches(purchases: DataFrame, keys: Sequence[str], max_pause: dt.timedelta) -> DataFrame:
     """Condense dated purchases into one stretch per key and slot of length ``max_pause``.
 
-    No pause within a slot can be too long, so nothing is lost, and the calendar bounds the rows of even the hottest key.
+    No pause within a slot can be too long, so nothing is lost, and the calendar bounds the rows of any key.
     """
     return (
         purchases.groupBy(*keys, time_slot("purchase_date", max_pause).alias("slot"))

@@ -42,7 +42,13 @@ def market_recommendations(purchases: DataFrame, cities: int = 3, categories: in
     )
     places = F.when(F.col("dimension") == "city", cities).otherwise(categories)
     return ranked.filter(F.col("revenue_rank") <= places).select(
-        "dimension", "revenue_rank", "city_id", "category", "revenue", "transactions", F.col("avg_ticket").cast("double")
+        "dimension",
+        "revenue_rank",
+        "city_id",
+        "category",
+        "revenue",
+        "transactions",
+        F.col("avg_ticket").cast("double"),
     )
 
 

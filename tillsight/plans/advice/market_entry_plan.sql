@@ -8,7 +8,8 @@ WITH counted AS (
 ), categories AS (
     SELECT DISTINCT ON (city_id) city_id, category, count(*) AS n FROM counted GROUP BY ALL ORDER BY n DESC, category
 ), months AS (
-    SELECT DISTINCT ON (city_id) city_id, date_trunc('month', purchase_date)::DATE AS peak_month, sum(purchase_amount) AS total
+    SELECT DISTINCT ON (city_id)
+        city_id, date_trunc('month', purchase_date)::DATE AS peak_month, sum(purchase_amount) AS total
     FROM counted GROUP BY ALL ORDER BY total DESC, peak_month
 ), windows AS (
     SELECT DISTINCT ON (city_id)

@@ -10,7 +10,8 @@ WITH cleaned AS (
 )
 SELECT
     dimension,
-    row_number() OVER (PARTITION BY dimension ORDER BY sum(purchase_amount) DESC, city_id, category)::INT AS revenue_rank,
+    row_number() OVER (PARTITION BY dimension ORDER BY sum(purchase_amount) DESC, city_id, category)::INT
+        AS revenue_rank,
     city_id,
     category,
     sum(purchase_amount)::DECIMAL(28, 2) AS revenue,

@@ -16,7 +16,10 @@ LOG2_SKETCH_SIZE = 13
 
 
 def store_merchant_sketches(purchases: DataFrame, path: str) -> DataFrame:
-    """Store a sketch of the merchant ids and the exact transactions of each city and month, and return that table."""
+    """Store a sketch of the merchant ids and the transactions of each city and month in a new table, and return it.
+
+    Later purchases get a table of their own. Their union can be used like one table, as sketches unite at any level.
+    """
     # Sketches skip empty text, so they are given a hash of the id.
     sketch = F.theta_sketch_agg(F.xxhash64("merchant_id"), LOG2_SKETCH_SIZE)
     sketches = (
@@ -24,13 +27,14 @@ def store_merchant_sketches(purchases: DataFrame, path: str) -> DataFrame:
         .groupBy("city_id", "month_start")
         .agg(F.count("*").alias("transactions"), sketch.alias("sketch"))
     )
-    sketches.write.parquet(path, mode="overwrite")
+    sketches.write.parquet(path)
     return purchases.sparkSession.read.schema(sketches.schema).parquet(path)
 
 
 def active_merchants(sketches: DataFrame) -> DataFrame:
     """Estimated merchants and exact transactions by city and month, by either, and in total, as ``grain`` says."""
-    grain = F.concat_ws(",", F.when(F.grouping("city_id") == 0, "city"), F.when(F.grouping("month_start") == 0, "month"))
+    dimensions = {"city": "city_id", "month": "month_start"}
+    grain = F.concat_ws(",", *(F.when(F.grouping(column) == 0, name) for name, column in dimensions.items()))
     merchants = F.theta_sketch_estimate(F.theta_union_agg("sketch", LOG2_SKETCH_SIZE))
     return (
         sketches.cube("city_id", "month_start")

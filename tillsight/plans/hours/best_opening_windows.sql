@@ -1,5 +1,9 @@
 WITH hourly AS (
-    SELECT city_id, coalesce(category, 'Unknown category') AS category, hour(purchase_date) AS hour, sum(purchase_amount) AS total
+    SELECT
+        city_id,
+        coalesce(category, 'Unknown category') AS category,
+        hour(purchase_date) AS hour,
+        sum(purchase_amount) AS total
     FROM purchases
     WHERE city_id IS NOT NULL AND purchase_date IS NOT NULL AND purchase_amount IS NOT NULL
     GROUP BY ALL

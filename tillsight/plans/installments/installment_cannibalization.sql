@@ -1,5 +1,9 @@
 WITH counted AS (
-    SELECT merchant_id, purchase_date::DATE AS day, coalesce(installments > 1, false) AS on_credit, purchase_amount AS amount
+    SELECT
+        merchant_id,
+        purchase_date::DATE AS day,
+        coalesce(installments > 1, false) AS on_credit,
+        purchase_amount AS amount
     FROM purchases
     WHERE merchant_id IS NOT NULL AND purchase_date IS NOT NULL AND purchase_amount IS NOT NULL
 ), adopters AS (

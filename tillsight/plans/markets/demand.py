@@ -1,11 +1,10 @@
 """How the mix of categories differs from city to city."""
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import ratio
+from tillsight.operators.gaps import fill_grid
 from tillsight.operators.neighbours import nearest_by_cosine
 from tillsight.operators.summaries import scalar
 from tillsight.operators.totals import transaction_counts
@@ -13,8 +12,6 @@ from tillsight.plans.cleaning.purchases import prepared
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_purchases
 
-MAX_CATEGORIES = 100_000
-
 
 def city_category_association(purchases: DataFrame) -> DataFrame:
     """One row with Pearson's chi-square and Cramér's V for city against category; null with fewer than two of either.
@@ -51,13 +48,8 @@ def city_category_lift(purchases: DataFrame) -> DataFrame:
     A lift below 1 marks a category as under-served in the city, and 0 as absent from it.
     """
     cells, cities, categories, total = _contingency_table(purchases)
-    market = categories.limit(MAX_CATEGORIES + 1).collect()
-    if len(market) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES:,} categories can't be listed for every city")
     return (
-        cities.select("*", F.explode(F.from_json(F.lit(json.dumps(dict(market))), "map<string, bigint>")))
-        .toDF("city_id", "city_total", "category", "category_total")
-        .join(cells, ["city_id", "category"], "left")
+        fill_grid(cells, cities, categories, ["city_id", "category"])
         .fillna({"transactions": 0})
         .withColumn("city_share", ratio("transactions", "city_total"))
         .withColumn("market_share", ratio("category_total", F.lit(total)))

@@ -67,7 +67,8 @@ def trade_areas(purchases: DataFrame) -> DataFrame:
     """
     sales = as_sales(purchases, "merchant_id", "city_id")
     visits = sales.select("merchant_id", "city_id").distinct()
-    footprints = materialize(visits.groupBy("merchant_id").agg(F.collect_list("city_id").alias("cities")).select("cities"))
+    by_merchant = visits.groupBy("merchant_id").agg(F.collect_list("city_id").alias("cities"))
+    footprints = materialize(by_merchant.select("cities"))
     cities = (
         footprints.select(F.explode("cities").alias("city_id"), (F.size("cities") > 1).alias("is_shared"))
         .groupBy("city_id")

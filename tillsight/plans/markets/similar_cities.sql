@@ -11,7 +11,8 @@ WITH cells AS (
 )
 SELECT
     city_id,
-    row_number() OVER (PARTITION BY city_id ORDER BY round(similarity, 9) DESC, similar_city_id)::INT AS similarity_rank,
+    row_number() OVER (PARTITION BY city_id ORDER BY round(similarity, 9) DESC, similar_city_id)::INT
+        AS similarity_rank,
     similar_city_id,
     similarity
 FROM pairs

@@ -56,6 +56,25 @@ def shared_merchant_names(purchases: DataFrame, merchants: DataFrame) -> DataFra
     )
 
 
+def merchant_id_near_misses(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The selling ids that the directory lists only in another case or with outer spaces, and their sales.
+
+    Correcting ``listed_as``, the smallest such spelling, would give those sales their ``merchant_name``.
+    """
+    folded_id = F.lower(F.trim("merchant_id")).alias("folded_id")
+    names = merchant_names(merchants)
+    spellings = names.groupBy(folded_id).agg(
+        F.min("merchant_id").alias("listed_as"), F.min_by("merchant_name", "merchant_id").alias("merchant_name")
+    )
+    return (
+        sales_totals(prepared(purchases, "merchant_id"), "merchant_id")
+        .join(names, "merchant_id", "left_anti")
+        .select("*", folded_id)
+        .join(spellings, "folded_id")
+        .select("merchant_id", "listed_as", "merchant_name", "transactions", "revenue")
+    )
+
+
 def query_merchant_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """``merchant_lookup_coverage`` on a data folder."""
     return merchant_lookup_coverage(read_purchases(spark, data_dir), read_merchants(spark, data_dir))
@@ -64,3 +83,8 @@ def query_merchant_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFr
 def query_shared_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """``shared_merchant_names`` on a data folder."""
     return shared_merchant_names(read_purchases(spark, data_dir), read_merchants(spark, data_dir))
+
+
+def query_merchant_id_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``merchant_id_near_misses`` on a data folder."""
+    return merchant_id_near_misses(read_purchases(spark, data_dir), read_merchants(spark, data_dir))

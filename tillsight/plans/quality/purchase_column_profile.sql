@@ -1,5 +1,7 @@
 WITH names (column_name) AS (
-    VALUES ('merchant_id'), ('city_id'), ('state_id'), ('category'), ('purchase_amount'), ('purchase_date'), ('installments')
+    VALUES
+        ('merchant_id'), ('city_id'), ('state_id'), ('category'), ('purchase_amount'), ('purchase_date'),
+        ('installments')
 ), counts AS (
     SELECT column_name, value, count(*) AS n
     FROM (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM purchases) ON COLUMNS(*) INTO NAME column_name VALUE value)

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.numbers import money
+from tillsight.functions.numbers import money, ratio
+from tillsight.operators.ranking import with_dominant_value
+from tillsight.operators.totals import sales_totals
+from tillsight.plans.cleaning.purchases import prepared
 from tillsight.schemas import PURCHASE_COLUMNS, require_columns
 from tillsight.sources.tables import read_purchases
 
@@ -46,6 +49,20 @@ def repeated_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
+def city_state_conflicts(purchases: DataFrame) -> DataFrame:
+    """The sales booked to another state than the one that most of their city's purchases name.
+
+    Each such pair gives its merchants an extra row, from few purchases, in the averages by state.
+    """
+    pairs = sales_totals(prepared(purchases, "city_id", "state_id"), "city_id", "state_id")
+    share = ratio("transactions", F.sum("transactions").over(Window.partitionBy("city_id")))
+    return (
+        with_dominant_value(pairs, "city_id", "state_id", "usual_state_id")
+        .select("city_id", "state_id", "usual_state_id", "transactions", "revenue", share.alias("city_share"))
+        .filter(F.col("state_id") != F.col("usual_state_id"))
+    )
+
+
 def query_purchase_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """``column_profile`` of a data folder's purchases."""
     return column_profile(read_purchases(spark, data_dir))
@@ -54,3 +71,8 @@ def query_purchase_column_profile(spark: SparkSession, data_dir: str) -> DataFra
 def query_repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """``repeated_purchases`` on a data folder."""
     return repeated_purchases(read_purchases(spark, data_dir))
+
+
+def query_city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``city_state_conflicts`` on a data folder."""
+    return city_state_conflicts(read_purchases(spark, data_dir))

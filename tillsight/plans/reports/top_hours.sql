@@ -1,5 +1,8 @@
 WITH hourly AS (
-    SELECT coalesce(category, 'Unknown category') AS category, hour(purchase_date) AS hour, sum(purchase_amount) AS revenue
+    SELECT
+        coalesce(category, 'Unknown category') AS category,
+        hour(purchase_date) AS hour,
+        sum(purchase_amount) AS revenue
     FROM purchases
     GROUP BY ALL
 )

@@ -12,7 +12,7 @@ from tillsight.sources.tables import read_merchants, read_purchases
 
 
 def merchant_state_tickets(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
-    """One row per merchant id and state: its mean ticket there, the mean of all the state's purchases, and their ratio."""
+    """For each merchant id and state: its mean ticket there, that of all the state's purchases, and their ratio."""
     amounts = prepared(purchases, "state_id", "purchase_amount")
     states = sales_kpis(amounts, "state_id").select("state_id", F.col("avg_ticket").alias("state_avg_ticket"))
     sellers = with_merchant_name(sales_kpis(having(amounts, "merchant_id"), "merchant_id", "state_id"), merchants)

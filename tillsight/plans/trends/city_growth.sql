@@ -5,7 +5,8 @@ WITH counted AS (
 ), calendar AS (
     SELECT
         city_id,
-        unnest(generate_series(min(month_start), (SELECT max(month_start) FROM counted), INTERVAL 1 MONTH)) AS month_start
+        unnest(generate_series(min(month_start), (SELECT max(month_start) FROM counted), INTERVAL 1 MONTH))
+            AS month_start
     FROM counted
     GROUP BY city_id
 ), monthly AS (

@@ -15,4 +15,5 @@ SELECT
     (later.transactions - earlier.transactions) * earlier.ticket AS volume_effect,
     (later.ticket - earlier.ticket) * later.transactions AS price_effect
 FROM monthly AS later
-JOIN monthly AS earlier ON later.category = earlier.category AND later.month_start = earlier.month_start + INTERVAL 1 MONTH
+JOIN monthly AS earlier
+    ON later.category = earlier.category AND later.month_start = earlier.month_start + INTERVAL 1 MONTH

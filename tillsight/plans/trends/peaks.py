@@ -42,7 +42,8 @@ def daily_revenue_spikes(
         )
         .filter(F.col("trading_days") >= min_trading_days)
         .filter((recent > 0) & (F.col("revenue") * baseline_days > recent * factor))
-        .select("city_id", "sales_day", "transactions", "revenue", ratio(recent, F.lit(baseline_days)).alias("baseline"))
+        .withColumn("baseline", ratio(recent, F.lit(baseline_days)))
+        .select("city_id", "sales_day", "transactions", "revenue", "baseline")
         .withColumn("spike_ratio", ratio("revenue", "baseline"))
     )
 

@@ -5,7 +5,7 @@ WITH split AS (
     SELECT
         *,
         [
-            CASE WHEN field LIKE '"%' THEN replace(regexp_extract(field, '"((?:\\"|[^"])*)', 1), '\"', '"') ELSE field END
+            if(field LIKE '"%', replace(regexp_extract(field, '"((?:\\"|[^"])*)', 1), '\"', '"'), field)
             FOR field IN fields
         ] AS texts,
         regexp_full_match(replace(fields[-1], '\"', ''), '"[^"]*') AS unclosed
@@ -24,7 +24,7 @@ WITH split AS (
         count(try_cast(value AS INT)) FILTER (regexp_full_match(value, '[+-]?[0-9]+')) AS ints,
         count(try_cast(value AS BIGINT)) FILTER (regexp_full_match(value, '[+-]?[0-9]+')) AS bigints,
         count(*) FILTER (regexp_full_match(value, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')) AS doubles,
-        count(try_cast(value AS DATE)) FILTER (regexp_full_match(value, '\d{4}-\d\d-\d\d') AND value >= '0001') AS dates,
+        count(try_cast(value AS DATE)) FILTER (value SIMILAR TO '\d{4}-\d\d-\d\d' AND value >= '0001') AS dates,
         count(*) FILTER (lower(value) IN ('true', 'false')) AS booleans
     FROM cells
     GROUP BY column_name

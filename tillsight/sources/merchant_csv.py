@@ -53,24 +53,46 @@ def parse_merchants(lines: DataFrame) -> DataFrame:
     return chosen.withColumns({name: field_value(F.col(name)) for name in MERCHANT_COLUMNS})
 
 
-def header_gaps(lines: DataFrame) -> DataFrame:
-    """One row per file and required column (``column_name``), with whether the file's header lacks it."""
-    required = _headers(lines).withColumn("column_name", F.explode(F.lit(list(MERCHANT_COLUMNS))))
-    is_missing = ~F.array_contains("column_names", F.col("column_name"))
-    return required.select("file_name", "column_name", is_missing.alias("missing"))
-
-
 def report_header_gaps(lines: DataFrame) -> list[str]:
-    """Log a warning for each required column that some files lack, and return the columns that all files lack."""
-    gaps = header_gaps(lines).groupBy("column_name").agg(
-        F.count("*").alias("files"),
-        F.count_if("missing").alias("lacking"),
-        F.min(F.when(F.col("missing"), F.col("file_name"))).alias("example"),
+    """Log a warning for each required column that some files lack, and return the columns that all files lack.
+
+    ``file_check`` lists every such file.
+    """
+    lacks = ~F.array_contains("column_names", F.col("name"))
+    gaps = (
+        _headers(lines)
+        .withColumn("name", F.explode(F.lit(list(MERCHANT_COLUMNS))))
+        .groupBy("name")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(lacks).alias("lacking"),
+            F.min(F.when(lacks, F.col("file_name"))).alias("example"),
+        )
     )
     found = sorted(gaps.filter(F.col("lacking") > 0).collect())
     for gap in found:
-        log.warning("%d of %d merchant files lack %s, such as %s", gap.lacking, gap.files, gap.column_name, gap.example)
-    return [gap.column_name for gap in found if gap.lacking == gap.files]
+        log.warning("%d of %d merchant files lack %s, such as %s", gap.lacking, gap.files, gap.name, gap.example)
+    return [gap.name for gap in found if gap.lacking == gap.files]
+
+
+def file_check(lines: DataFrame) -> DataFrame:
+    """One row per file: whether it has a header and the required columns, and its records, all and damaged."""
+    headers = _headers(lines).select("file_name", "column_names")
+    counts = _records(lines).groupBy("file_name").agg(F.count("*").alias("n"), F.count_if("well_formed").alias("sound"))
+    has_column = {name: F.coalesce(F.array_contains("column_names", name), F.lit(False)) for name in MERCHANT_COLUMNS}
+    return (
+        lines.select("file_name")
+        .distinct()
+        .join(headers, "file_name", "left")
+        .join(counts, "file_name", "left")
+        .select(
+            "file_name",
+            F.isnotnull("column_names").alias("has_header"),
+            *(present.alias(f"has_{name}") for name, present in has_column.items()),
+            F.zeroifnull("n").alias("records"),
+            F.zeroifnull(F.col("n") - F.col("sound")).alias("damaged_records"),
+        )
+    )
 
 
 def load_merchants(lines: DataFrame) -> DataFrame:
@@ -149,3 +171,8 @@ def query_parsed_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_merchant_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of a data folder's CSV export."""
     return infer_column_types(read_merchant_lines(spark, data_dir))
+
+
+def query_merchant_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state of each file in a data folder's CSV export."""
+    return file_check(read_merchant_lines(spark, data_dir))

@@ -5,7 +5,7 @@ WITH split AS (
     SELECT
         *,
         [
-            CASE WHEN field LIKE '"%' THEN replace(regexp_extract(field, '"((?:\\"|[^"])*)', 1), '\"', '"') ELSE field END
+            if(field LIKE '"%', replace(regexp_extract(field, '"((?:\\"|[^"])*)', 1), '\"', '"'), field)
             FOR field IN fields
         ] AS texts,
         regexp_full_match(replace(fields[-1], '\"', ''), '"[^"]*') AS unclosed

@@ -27,11 +27,11 @@ def shared_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new, empty folder inside the shared folder. It is removed when the application ends."""
-    folder = Folder(spark, shared_dir(spark)).child(f"tillsight-{purpose}-{uuid.uuid4().hex}")
+def scratch_dir(spark: SparkSession, name: str) -> str:
+    """An unused path, in a new folder inside the shared one. That folder is removed when the application ends."""
+    folder = Folder(spark, shared_dir(spark)).child(f"tillsight-{uuid.uuid4().hex}")
     folder.create_for_this_application()
-    return folder.path
+    return f"{folder.path}/{name}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     which later joins decide whether to broadcast.
     """
     spark = frame.sparkSession
-    path = f"{scratch_dir(spark, 'step')}/rows"
+    path = scratch_dir(spark, "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -75,17 +75,14 @@ class StoredTable:
         """The latest applied load of each source."""
         return [Load(*entry) for entry in self._latest().loads.items()]
 
-    def has_applied(self, load: Load) -> bool:
-        """Whether the table already holds the load."""
-        return self._latest().includes(load)
-
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some partitions of it. Later loads don't change the returned frame."""
-        layers = [folders for name, folders in self._latest().layers.items() if partitions is None or name in partitions]
+        stored = self._latest().layers
+        layers = [folders for name, folders in stored.items() if partitions is None or name in partitions]
         settled = self._scan([folders for folders in layers if len(folders) == 1])
         layered = [folders for folders in layers if len(folders) > 1]
         return settled.union(self._combined(self._scan(layered))) if layered else settled

@@ -25,4 +25,4 @@ class EnrichedPurchases(StreamingJob):
         self.table.append(f"{load.source}-{load.number}", enrich_with_names(batch, self._names))
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("month_start", "load_id")
+        return self.table.rows()

@@ -15,7 +15,7 @@ _FIRST_MONDAY = "4 days"
 
 
 class InstallmentExposure(StreamingJob):
-    """Installment sales and their expected default loss per merchant, in windows of ``weeks`` that start each Monday."""
+    """Each merchant's installment sales and expected default loss, in windows of ``weeks`` that start every Monday."""
 
     SCHEMA = "merchant_id string, window_start date, transactions bigint, priced bigint, revenue decimal(28,2)"
 

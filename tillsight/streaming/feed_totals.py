@@ -45,4 +45,5 @@ class FeedTotals(StreamingJob):
 
     def result(self) -> DataFrame:
         revenue = F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue")
-        return self.totals.read().filter(F.col("transactions") > 0).select("sales_day", "category", "transactions", revenue)
+        occupied = self.totals.read().filter(F.col("transactions") > 0)
+        return occupied.select("sales_day", "category", "transactions", revenue)

@@ -42,7 +42,8 @@ class CityHourlyKpis(StreamingJob):
         counted = having(batch, "city_id", "purchase_date")
         late = F.coalesce(F.col("received_at") - F.col("purchase_date") > F.lit(self.allowed_delay), F.lit(False))
         self.late_purchases.append(f"{load.source}-{load.number}", counted.filter(late))
-        self.totals.merge(load, as_totals(counted).withColumns({"hour_start": hour_start("purchase_date"), "late": late}))
+        keys = {"hour_start": hour_start("purchase_date"), "late": late}
+        self.totals.merge(load, as_totals(counted).withColumns(keys))
 
     def result(self) -> DataFrame:
         on_time = ~F.col("late")

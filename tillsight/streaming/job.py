@@ -37,7 +37,7 @@ class StreamingJob(ABC):
     def start(
         self, landing_dir: str, every: str | None = None, max_files_per_batch: int = MAX_FILES_PER_BATCH
     ) -> StreamingQuery:
-        """Start or resume the job. It looks for files at an interval like ``5 minutes``, or else ends once caught up."""
+        """Start or resume the job. It looks for files at an interval like ``5 minutes``, or ends once caught up."""
         source = self.spark.readStream.schema(self.INPUT_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch)
         return (
             # By default, Spark would silently pass over a file whose modification time is a week behind the newest.
