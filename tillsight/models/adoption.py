@@ -134,5 +134,5 @@ def _candidates(purchases: DataFrame, months: int, rates: ProfitModel) -> DataFr
 
 
 def query_installment_added_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``installment_added_profit`` on a data folder."""
+    """Estimate the profit that adopting installments adds in the three months after."""
     return installment_added_profit(read_purchases(spark, data_dir))

@@ -55,5 +55,5 @@ def merchant_dropout_risk(purchases: DataFrame, cutoff: dt.date, days: int = 90)
 
 
 def query_merchant_dropout_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_dropout_risk`` on a data folder, as of 1 December 2024."""
+    """Predict which active merchants make no sale in the 90 days from 1 December 2024."""
     return merchant_dropout_risk(read_purchases(spark, data_dir), BACKTEST_CUTOFF)

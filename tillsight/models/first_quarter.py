@@ -100,5 +100,5 @@ def _market_volume(purchases: DataFrame, cutoff: dt.date, days: int) -> DataFram
 
 
 def query_new_merchant_revenue_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``new_merchant_revenue_range`` on a data folder, for the merchants that start from June to November 2024."""
+    """Predict the first 90 days' revenue of the merchants that start from June to November 2024."""
     return new_merchant_revenue_range(read_purchases(spark, data_dir), BACKTEST_CUTOFF, BACKTEST_LAST_START)

@@ -68,5 +68,5 @@ def _market_forecast(market: pd.Series, month: int) -> float:
 
 
 def query_city_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``city_revenue_forecast`` on a data folder, for December 2024 to February 2025."""
+    """Forecast each city's revenue for December 2024 to February 2025."""
     return city_revenue_forecast(read_purchases(spark, data_dir), BACKTEST_CUTOFF)

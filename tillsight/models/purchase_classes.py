@@ -107,10 +107,10 @@ def _amount_traits() -> dict[str, Column]:
 
 
 def query_unknown_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``unknown_category_model`` on a data folder, checked on the purchases from 2025 on."""
+    """Predict the missing categories, and check the model on the purchases from 2025 on."""
     return unknown_category_model(read_purchases(spark, data_dir), BACKTEST_CUTOFF)
 
 
 def query_installment_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``installment_propensity`` on a data folder, for the purchases from 2025 on."""
+    """Predict which of the purchases from 2025 on are paid in installments."""
     return installment_propensity(read_purchases(spark, data_dir), BACKTEST_CUTOFF)

@@ -81,5 +81,5 @@ def _covering(by_span: np.ndarray) -> np.ndarray:
 
 
 def query_like_for_like_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``like_for_like_seasonality`` on a data folder."""
+    """Estimate each month's demand apart from merchants opening and closing."""
     return like_for_like_seasonality(read_purchases(spark, data_dir))

@@ -48,5 +48,5 @@ def trading_hour_segments(purchases: DataFrame, segments: int = 6, min_purchases
 
 
 def query_trading_hour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``trading_hour_segments`` on a data folder."""
+    """Sort the merchants into six kinds of business by their trading hours."""
     return trading_hour_segments(read_purchases(spark, data_dir))

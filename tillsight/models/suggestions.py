@@ -77,5 +77,5 @@ def _proposal_lists(links: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def query_merchant_city_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_city_suggestions`` on a data folder, as of 1 September 2024."""
+    """Suggest five new cities to each merchant, as of 1 September 2024."""
     return merchant_city_suggestions(read_purchases(spark, data_dir), BACKTEST_CUTOFF)

@@ -65,5 +65,5 @@ def ticket_effects(purchases: DataFrame) -> DataFrame:
 
 
 def query_ticket_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ticket_effects`` on a data folder."""
+    """Estimate how category, installments, weekend and season change the ticket at one merchant."""
     return ticket_effects(read_purchases(spark, data_dir))

@@ -52,5 +52,5 @@ def market_entry_plan(purchases: DataFrame, hours_open: int = 10, rates: ProfitM
 
 
 def query_market_entry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``market_entry_plan`` on a data folder."""
+    """Advise a new merchant on every city, for a ten-hour day."""
     return market_entry_plan(read_purchases(spark, data_dir))

@@ -109,25 +109,25 @@ def installment_share(purchases: DataFrame, rates: ProfitModel = STANDARD_RATES)
 
 
 def query_category_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``category_match_rate`` on a data folder."""
+    """Say how many of the twenty busiest merchants sell what their main city buys most."""
     return category_match_rate(read_purchases(spark, data_dir))
 
 
 def query_market_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``market_recommendations`` on a data folder."""
+    """Shortlist the three cities and two categories with the highest revenue."""
     return market_recommendations(read_purchases(spark, data_dir))
 
 
 def query_seasonal_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``seasonal_uplift`` on a data folder."""
+    """Rank the months by revenue and compare each with the slowest."""
     return seasonal_uplift(read_purchases(spark, data_dir))
 
 
 def query_operating_hours_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``operating_hours_coverage`` on a data folder."""
+    """Compare opening from 8 to 22, 9 to 21 and 10 to 20 by the revenue captured."""
     return operating_hours_coverage(read_purchases(spark, data_dir))
 
 
 def query_installment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``installment_share`` on a data folder."""
+    """Show how common installments are and how much of their profit defaults cost."""
     return installment_share(read_purchases(spark, data_dir))

@@ -54,10 +54,10 @@ def approx_ticket_quantiles(purchases: DataFrame, percents: tuple[int, ...] = (1
 
 
 def query_approx_busiest_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``approx_busiest_merchants`` on a data folder."""
+    """Find the merchants with a hundredth or more of a state's purchases, without counting every merchant."""
     return approx_busiest_merchants(read_purchases(spark, data_dir))
 
 
 def query_approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``approx_ticket_quantiles`` on a data folder."""
+    """Estimate low, typical and high tickets in each city and category, as a price guide."""
     return approx_ticket_quantiles(read_purchases(spark, data_dir))

@@ -17,5 +17,5 @@ def stratified_purchase_sample(purchases: DataFrame, one_in: int = 100, seed: in
 
 
 def query_stratified_purchase_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``stratified_purchase_sample`` on a data folder."""
+    """Draw a weighted sample of one percent in which every city and category occurs."""
     return stratified_purchase_sample(read_purchases(spark, data_dir))

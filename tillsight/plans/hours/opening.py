@@ -50,15 +50,15 @@ def weekday_hour_grid(purchases: DataFrame) -> DataFrame:
 
 
 def query_best_opening_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``best_opening_windows`` on a data folder."""
+    """Find the best 10, 12 and 14 opening hours for each city and category."""
     return best_opening_windows(read_purchases(spark, data_dir))
 
 
 def query_merchant_core_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_core_hours`` on a data folder."""
+    """Find each merchant's shortest opening time that serves four fifths of its purchases."""
     return merchant_core_hours(read_purchases(spark, data_dir))
 
 
 def query_weekday_hour_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``weekday_hour_grid`` on a data folder."""
+    """Lay out each city's revenue by hour and weekday, for planning shifts."""
     return weekday_hour_grid(read_purchases(spark, data_dir))

@@ -72,10 +72,10 @@ def installment_cannibalization(purchases: DataFrame, days: int = 90) -> DataFra
 
 
 def query_installment_ticket_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``installment_ticket_gap`` on a data folder."""
+    """Test in each city and category whether installment tickets differ in size from cash ones."""
     return installment_ticket_gap(read_purchases(spark, data_dir))
 
 
 def query_installment_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``installment_cannibalization`` on a data folder."""
+    """Compare each merchant's cash sales in the 90 days before and from its first installment sale."""
     return installment_cannibalization(read_purchases(spark, data_dir))

@@ -71,10 +71,10 @@ def _real_plans(purchases: DataFrame) -> DataFrame:
 
 
 def query_installment_cash_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``installment_cash_schedule`` on a data folder."""
+    """Give each merchant's installment payments due and open balance, month by month."""
     return installment_cash_schedule(read_purchases(spark, data_dir))
 
 
 def query_installment_monthly_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``installment_monthly_default`` on a data folder."""
+    """Find the plan lengths that stay profitable if buyers can default in every month."""
     return installment_monthly_default(read_purchases(spark, data_dir))

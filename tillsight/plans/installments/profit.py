@@ -60,10 +60,10 @@ def installment_scenarios(
 
 
 def query_merchant_installment_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_installment_profit`` on a data folder."""
+    """Show what installment defaults do to each merchant's margin."""
     return merchant_installment_profit(read_purchases(spark, data_dir))
 
 
 def query_installment_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``installment_scenarios`` on a data folder."""
+    """Test in each city whether installments pay under eighteen sets of assumptions."""
     return installment_scenarios(read_purchases(spark, data_dir))

@@ -42,5 +42,5 @@ def city_competition(purchases: DataFrame) -> DataFrame:
 
 
 def query_city_competition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``city_competition`` on a data folder."""
+    """Measure how crowded and how concentrated each city's market is in each category."""
     return city_competition(read_purchases(spark, data_dir))

@@ -76,15 +76,15 @@ def _contingency_table(purchases: DataFrame) -> tuple[DataFrame, DataFrame, Data
 
 
 def query_city_category_association(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``city_category_association`` on a data folder."""
+    """Measure how strongly the category sold depends on the city."""
     return city_category_association(read_purchases(spark, data_dir))
 
 
 def query_city_category_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``city_category_lift`` on a data folder."""
+    """Show which categories are over- or under-served in each city."""
     return city_category_lift(read_purchases(spark, data_dir))
 
 
 def query_similar_cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``similar_cities`` on a data folder."""
+    """Find for each city the five others whose demand is most alike."""
     return similar_cities(read_purchases(spark, data_dir))

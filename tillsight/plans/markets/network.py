@@ -92,10 +92,10 @@ def trade_areas(purchases: DataFrame) -> DataFrame:
 
 
 def query_expansion_city_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``expansion_city_rank`` on a data folder."""
+    """Score the cities as second locations for a merchant in the city with the highest revenue."""
     return expansion_city_rank(read_purchases(spark, data_dir))
 
 
 def query_trade_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``trade_areas`` on a data folder."""
+    """Divide the cities into the areas within which merchants tend to spread."""
     return trade_areas(read_purchases(spark, data_dir))

@@ -52,5 +52,5 @@ def _at_every_level(cells: DataFrame) -> DataFrame:
 
 
 def query_sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``sales_subtotals`` on a data folder."""
+    """Give the sales at every level of state, city, month and category, for drilling down."""
     return sales_subtotals(read_purchases(spark, data_dir))

@@ -36,5 +36,5 @@ def new_merchant_cohorts(purchases: DataFrame) -> DataFrame:
 
 
 def query_new_merchant_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``new_merchant_cohorts`` on a data folder."""
+    """Follow each month's new merchants through the months after."""
     return new_merchant_cohorts(read_purchases(spark, data_dir))

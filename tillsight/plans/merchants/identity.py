@@ -65,12 +65,12 @@ def merchant_identity_groups(merchants: DataFrame, updates: DataFrame) -> DataFr
 
 
 def query_revenue_by_name_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``revenue_by_name_at_purchase`` on a data folder."""
+    """Credit each purchase to the name that its merchant had at the time."""
     return revenue_by_name_at_purchase(
         read_purchases(spark, data_dir), read_merchants(spark, data_dir), read_merchant_updates(spark, data_dir)
     )
 
 
 def query_merchant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_identity_groups`` on a data folder."""
+    """Group the ids that shared or changed names tie together, as candidates for being one business."""
     return merchant_identity_groups(read_merchants(spark, data_dir), read_merchant_updates(spark, data_dir))

@@ -49,5 +49,5 @@ def merchant_profiles(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def query_merchant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_profiles`` on a data folder."""
+    """Profile every merchant by its size, main city and main category."""
     return merchant_profiles(read_purchases(spark, data_dir), read_merchants(spark, data_dir))

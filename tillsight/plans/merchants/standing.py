@@ -56,10 +56,10 @@ def top_merchant_streaks(purchases: DataFrame, places: int = 5) -> DataFrame:
 
 
 def query_merchant_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_revenue_pareto`` on a data folder."""
+    """Rank all merchants by revenue and mark those that make up four fifths of it."""
     return merchant_revenue_pareto(read_purchases(spark, data_dir))
 
 
 def query_top_merchant_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``top_merchant_streaks`` on a data folder."""
+    """Show how long merchants stay in their city's monthly top five."""
     return top_merchant_streaks(read_purchases(spark, data_dir))

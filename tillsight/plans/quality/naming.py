@@ -76,15 +76,15 @@ def merchant_id_near_misses(purchases: DataFrame, merchants: DataFrame) -> DataF
 
 
 def query_merchant_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_lookup_coverage`` on a data folder."""
+    """Show how much revenue the directory can name, and how many of its merchants never sell."""
     return merchant_lookup_coverage(read_purchases(spark, data_dir), read_merchants(spark, data_dir))
 
 
 def query_shared_merchant_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``shared_merchant_names`` on a data folder."""
+    """List the names that several ids share, and the spread of tickets that pooling them hides."""
     return shared_merchant_names(read_purchases(spark, data_dir), read_merchants(spark, data_dir))
 
 
 def query_merchant_id_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_id_near_misses`` on a data folder."""
+    """Find the selling ids that miss their directory entry by case or spaces alone."""
     return merchant_id_near_misses(read_purchases(spark, data_dir), read_merchants(spark, data_dir))

@@ -64,15 +64,15 @@ def city_state_conflicts(purchases: DataFrame) -> DataFrame:
 
 
 def query_purchase_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``column_profile`` of a data folder's purchases."""
+    """Profile the gaps, variety and skew of each purchase column."""
     return column_profile(read_purchases(spark, data_dir))
 
 
 def query_repeated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``repeated_purchases`` on a data folder."""
+    """Find the purchases recorded more than once and the revenue that they add."""
     return repeated_purchases(read_purchases(spark, data_dir))
 
 
 def query_city_state_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``city_state_conflicts`` on a data folder."""
+    """Find the sales booked to another state than their city's usual one."""
     return city_state_conflicts(read_purchases(spark, data_dir))

@@ -78,10 +78,10 @@ def top_merchants_run_diff(purchases: DataFrame, places: int = 5) -> DataFrame:
 
 
 def query_report_totals_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``report_totals_check`` on a data folder."""
+    """Reconcile the five summary reports with the purchases."""
     return report_totals_check(read_purchases(spark, data_dir))
 
 
 def query_top_merchants_run_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``top_merchants_run_diff`` on a data folder."""
+    """Show where late purchases changed a monthly top five after the month had closed."""
     return top_merchants_run_diff(read_purchases(spark, data_dir))

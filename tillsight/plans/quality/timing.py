@@ -60,10 +60,10 @@ def midnight_stamp_bias(purchases: DataFrame) -> DataFrame:
 
 
 def query_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``month_completeness`` on a data folder."""
+    """Show how complete each month was at its end, and a day, a week and thirty days later."""
     return month_completeness(read_purchases(spark, data_dir))
 
 
 def query_midnight_stamp_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``midnight_stamp_bias`` on a data folder."""
+    """Show how far purchases recorded without a time of day inflate hour 0."""
     return midnight_stamp_bias(read_purchases(spark, data_dir))

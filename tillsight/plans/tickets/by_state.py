@@ -28,5 +28,5 @@ def merchant_state_tickets(purchases: DataFrame, merchants: DataFrame) -> DataFr
 
 
 def query_merchant_state_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``merchant_state_tickets`` on a data folder."""
+    """Compare each merchant's mean ticket in a state with that of the state."""
     return merchant_state_tickets(read_purchases(spark, data_dir), read_merchants(spark, data_dir))

@@ -39,10 +39,10 @@ def ticket_outliers(purchases: DataFrame, spreads: int = 3, min_purchases: int =
 
 
 def query_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ticket_percentiles`` on a data folder."""
+    """Give the exact quartiles and 99th percentile of the tickets in each month and category."""
     return ticket_percentiles(read_purchases(spark, data_dir))
 
 
 def query_ticket_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``ticket_outliers`` on a data folder."""
+    """List the purchases far outside their merchant's usual amounts."""
     return ticket_outliers(read_purchases(spark, data_dir))

@@ -62,10 +62,10 @@ def growth_volume_price_split(purchases: DataFrame) -> DataFrame:
 
 
 def query_city_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``city_growth`` on a data folder."""
+    """Track each city's monthly revenue against the month and the year before."""
     return city_growth(read_purchases(spark, data_dir))
 
 
 def query_growth_volume_price_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``growth_volume_price_split`` on a data folder."""
+    """Split each category's monthly growth into more purchases and larger tickets."""
     return growth_volume_price_split(read_purchases(spark, data_dir))

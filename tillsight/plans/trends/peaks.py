@@ -49,10 +49,10 @@ def daily_revenue_spikes(
 
 
 def query_holiday_season_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``holiday_season_lift`` on a data folder."""
+    """Show how much more a day earns from October to December, by city and category."""
     return holiday_season_lift(read_purchases(spark, data_dir))
 
 
 def query_daily_revenue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``daily_revenue_spikes`` on a data folder."""
+    """Find the days on which a city earned over three times its mean of the four weeks before."""
     return daily_revenue_spikes(read_purchases(spark, data_dir))
