@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.summaries import scalar
 from tillsight.operators.totals import merge_totals
-from tillsight.plans.cleaning.directory import merchant_names
 from tillsight.plans.cleaning.purchases import as_sales
 from tillsight.plans.reports.catalog import TIME_GRAIN, Report, standard_reports
+from tillsight.schemas import MERCHANT_COLUMNS, require_columns
 from tillsight.sources import merchant_csv, report_csv
 from tillsight.sources.scratch import materialize, scratch_dir
 from tillsight.sources.tables import read_merchant_lines, read_merchants, read_purchases, scan_purchases
@@ -52,7 +52,7 @@ def run_reports(
     submitted side by side, so that the short last stages of one don't leave the cluster idle.
     """
     spark = purchases.sparkSession
-    sales, names = as_sales(purchases), merchant_names(merchants)
+    sales, merchants = as_sales(purchases), require_columns(merchants, MERCHANT_COLUMNS, "merchants")
     folder = f"{output_root}/{(run_time or dt.datetime.now()).strftime(RUN_ID_FORMAT)}"
     pending = {
         name: report
@@ -73,10 +73,8 @@ def run_reports(
             return rollups[grain].result() if grain in rollups else sales
 
         def write(name: str, report: Report) -> None:
-            result = report.compute(sales_at(report.grain), stored_names.result() if report.shows_names else None)
-            report.write(result, report.layout, f"{folder}/{name}")
+            report.write(report.compute(sales_at(report.grain), merchants), report.layout, f"{folder}/{name}")
 
-        stored_names = submit(materialize, names) if any(report.shows_names for report in pending.values()) else None
         rollups = {grain: submit(materialize, merge_totals(sales, *grain)) for grain in shared}
         writes = [submit(write, name, report) for name, report in pending.items()]
         records_loaded = scalar(sales_at(TIME_GRAIN), F.sum("transactions")) or 0

@@ -1,6 +1,7 @@
 """Listings and small marker files on any file system that Spark can write to."""
 
 import uuid
+from contextlib import closing
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -32,20 +33,20 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._file_system.open(self._inside(name))
-        try:
+        with closing(self._file_system.open(self._inside(name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
+
+    def first_line(self, name: str) -> str | None:
+        """The first line of a UTF-8 file of any size, or None if the file is empty."""
+        java_io = self.spark._jvm.java.io
+        with closing(self._file_system.open(self._inside(name))) as stream:
+            return java_io.BufferedReader(java_io.InputStreamReader(stream, "UTF-8")).readLine()
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file so that readers see all of it or nothing. An existing file is never replaced."""
         draft = self._inside(f".draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
-        try:
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()
         if self.has(name) or not self._file_system.rename(draft, self._inside(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 

@@ -3,11 +3,13 @@
 import json
 import logging
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.operators.layout import Layout
+from tillsight.operators.summaries import from_pandas
 from tillsight.sources.files import Folder
 from tillsight.sources.scratch import materialize
 
@@ -15,7 +17,6 @@ log = logging.getLogger(__name__)
 
 MAX_SINGLE_FILE_ROWS = 10_000_000
 
-_MAX_COLUMNS = 16
 _RECEIPT = "_COMPLETE"
 # Quotes are doubled as in RFC 4180 and nothing is trimmed. Null is an empty field and empty text is "".
 _DIALECT = {
@@ -68,24 +69,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def describe_reports(spark: SparkSession, parent: str) -> DataFrame:
     """Read back every report folder in ``parent``: ``report``, its ``header``, ``row_count`` and ``data_files``."""
-    fields = [f"field_{number}" for number in range(_MAX_COLUMNS)]
-    schema = ", ".join(f"{field} string" for field in fields)
-    # Read without a header, so that the header is the first record of each file, even of one without rows.
+    listing = []
+    for name in Folder(spark, parent).folders():
+        files = data_files(spark, f"{parent}/{name}")
+        header = Folder(spark, f"{parent}/{name}").first_line(min(files)) if files else None
+        listing.append({"report": name, "header": header, "data_files": len(files)})
     reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    records = reader.csv(parent, schema=schema, header=False)
-    files = (
-        records.select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.concat_ws(",", *fields).alias("record"),
-            F.monotonically_increasing_id().alias("read_order"),
-        )
-        .groupBy("file_path")
-        .agg(F.min_by("record", "read_order").alias("header"), (F.count("*") - 1).alias("row_count"))
-    )
-    return files.groupBy(F.split_part("file_path", F.lit("/"), F.lit(-2)).alias("report")).agg(
-        F.min("header").alias("header"),
-        F.sum("row_count").alias("row_count"),
-        F.count("*").cast("int").alias("data_files"),
+    folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+    # The headers differ from report to report, so they are read as records and taken off the count.
+    records = reader.csv(parent, schema="first_field string", header=False).select(folder_name.alias("report"))
+    return (
+        from_pandas(spark, pd.DataFrame(listing), "report string, header string, data_files int")
+        .join(records.groupBy("report").count(), "report", "left")
+        .select("report", "header", (F.zeroifnull("count") - F.col("data_files")).alias("row_count"), "data_files")
     )
 
 
