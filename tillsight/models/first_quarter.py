@@ -58,7 +58,8 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
         return merchants.withColumn("expected", expected)
 
     surprises = with_expected_size(examples).select((F.col("size") - F.col("expected")).alias("surprise"))
-    spread = exact_percentiles(surprises, [], "surprise", RANGE_PERCENTS).first() or dict.fromkeys(RANGE_PERCENTS, 0.0)
+    percentiles = exact_percentiles(surprises, [], "surprise", RANGE_PERCENTS, resolution=10_000)
+    spread = percentiles.first() or dict.fromkeys(RANGE_PERCENTS, 0.0)
     return with_expected_size(starters.filter(day >= 0)).select(
         "merchant_id",
         "start_day",

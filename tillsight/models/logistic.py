@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.sources.scratch import cached
+from tillsight.sources.scratch import materialize
 
 # Suits features that are flags or logarithms.
 GRID = 0.25
@@ -39,10 +39,10 @@ class LogisticModel:
         cells = cells.agg(F.sum("weight").alias("weight"))
         # One blank example of each class keeps the model defined when a class, or everything, is missing.
         blanks = rows.sparkSession.range(classes, numPartitions=1).toDF("label").withColumn("weight", F.lit(1))
-        training = cells.unionByName(blanks, allowMissingColumns=True).fillna(0.0)
-        assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
-        with cached(assembled.hint("rebalance").sortWithinPartitions("label", *features)) as examples:
-            fitted = LogisticRegression(family="multinomial", weightCol="weight", regParam=PENALTY).fit(examples)
+        training = materialize(cells.unionByName(blanks, allowMissingColumns=True).fillna(0.0))
+        examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
+        regression = LogisticRegression(family="multinomial", weightCol="weight", regParam=PENALTY)
+        fitted = regression.fit(examples.sortWithinPartitions("label", *features))
         return cls(features, fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist())
 
     def predict(self, rows: DataFrame) -> DataFrame:

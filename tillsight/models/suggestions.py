@@ -31,23 +31,31 @@ def merchant_city_suggestions(purchases: DataFrame, cutoff: dt.date, places: int
     """
     early = F.col("purchase_date") < midnight(cutoff)
     counted = prepared(purchases, "merchant_id", "city_id", "purchase_date")
-    visits = materialize(counted.groupBy("merchant_id", "city_id").agg(F.count_if(early).alias("history")))
-    known = visits.filter(F.col("history") > 0)
-    footprints = known.groupBy("merchant_id").agg(F.collect_list("city_id").alias("cities"))
-    lists = materialize(_proposal_lists(shared_merchant_links(footprints), known))
+    visits = counted.groupBy("merchant_id", "city_id").agg(F.count_if(early).alias("history"))
+    is_own = F.col("history") > 0
+    merchants = materialize(
+        visits.groupBy("merchant_id")
+        .agg(
+            F.collect_list(F.when(is_own, F.struct("city_id", "history"))).alias("own"),
+            F.collect_list(F.when(~is_own, F.col("city_id"))).alias("entered_later"),
+            F.sum("history").alias("total"),
+        )
+        .filter(F.col("total") > 0)
+    )
+    lists = materialize(_proposal_lists(merchants.select(F.col("own.city_id").alias("cities"))))
 
+    city = F.col("b")
     candidates = (
-        join_null_safe(_list_lookups(known, places), broadcast_if_small(lists), ["a", "position"])
-        .groupBy("merchant_id", F.col("b").alias("city_id"))
+        join_null_safe(_list_lookups(merchants, places), broadcast_if_small(lists), ["a", "position"])
+        .filter(~F.array_contains("own.city_id", city))
+        .groupBy("merchant_id", city.alias("city_id"), F.array_contains("entered_later", city).alias("entered"))
         .agg(F.max(F.col("say") * F.col("strength")).alias("score"))
-        .join(visits, ["merchant_id", "city_id"], "left")
-        .filter(F.isnull("history") | (F.col("history") == 0))
     )
     best = top_n_per_group(candidates, ["merchant_id"], best_first("score", "city_id"), places, "suggestion_rank")
-    return best.select("merchant_id", "suggestion_rank", "city_id", F.isnotnull("history").alias("entered"))
+    return best.select("merchant_id", "suggestion_rank", "city_id", "entered")
 
 
-def _list_lookups(known: DataFrame, places: int) -> DataFrame:
+def _list_lookups(merchants: DataFrame, places: int) -> DataFrame:
     """For each merchant, the ``position`` values to read in each list ``a``, and that list's ``say``."""
     size = F.size("own")
 
@@ -55,17 +63,18 @@ def _list_lookups(known: DataFrame, places: int) -> DataFrame:
         return F.struct(city.city_id.alias("a"), (city.history / F.col("total")).alias("say"))
 
     market_list = F.struct(F.lit(None).alias("a"), (MARKET_SAY + MARKET_SAY_PER_CITY * (size - 1)).alias("say"))
+    # Shuffling the merchants now spares shuffling their many candidates later.
     return (
-        known.groupBy("merchant_id")
-        .agg(F.collect_list(F.struct("city_id", "history")).alias("own"), F.sum("history").alias("total"))
-        .select("merchant_id", size.alias("k"), F.inline(F.concat(F.transform("own", own_list), F.array(market_list))))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.col("k") + places)))
+        merchants.repartition("merchant_id")
+        .select("*", F.inline(F.concat(F.transform("own", own_list), F.array(market_list))))
+        .withColumn("position", F.explode(F.sequence(F.lit(1), size + places)))
     )
 
 
-def _proposal_lists(links: DataFrame, known: DataFrame) -> DataFrame:
+def _proposal_lists(footprints: DataFrame) -> DataFrame:
     """For each city ``a``, and for the market as null, the cities ``b`` by ``position``, with their ``strength``."""
-    popular = known.groupBy(F.col("city_id").alias("b")).agg(F.count("*").alias("weight"))
+    links = shared_merchant_links(footprints)
+    popular = footprints.select(F.explode("cities").alias("b")).groupBy("b").agg(F.count("*").alias("weight"))
     one_list = Window.partitionBy("a")
     # Rounding keeps the order in which weights were summed from deciding ties.
     strength = F.round(F.col("weight") / F.sum("weight").over(one_list), 10)

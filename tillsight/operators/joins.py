@@ -31,9 +31,10 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 def hot_keys(frame: DataFrame, key: str, share: float = HOT_SHARE) -> list:
     """All non-null keys that hold more than ``share`` of the rows, and possibly others; at most ``1 / share``.
 
-    It takes one pass over the key column with a fixed number of counters per task.
+    It takes one pass over the key column, with one fixed set of counters for each core of the cluster.
     """
-    (keys,) = frame.stat.freqItems([key], share).first()
+    per_core = frame.select(key).coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+    (keys,) = per_core.stat.freqItems([key], share).first()
     return [value for value in keys if value is not None]
 
 

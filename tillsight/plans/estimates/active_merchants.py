@@ -4,9 +4,10 @@ Distinct counts can't be added up, but sketches can be united, so one small tabl
 keep the smallest hashes of a set, which makes an estimate depend on the set alone and not on repeats or row order.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.sketches import sketch_groups
 from tillsight.plans.cleaning.purchases import prepared
 from tillsight.sources.scratch import scratch_dir
 from tillsight.sources.tables import read_purchases
@@ -20,12 +21,13 @@ def store_merchant_sketches(purchases: DataFrame, path: str) -> DataFrame:
 
     Later purchases get a table of their own. Their union can be used like one table, as sketches unite at any level.
     """
-    # Sketches skip empty text, so they are given a hash of the id.
-    sketch = F.theta_sketch_agg(F.xxhash64("merchant_id"), LOG2_SKETCH_SIZE)
-    sketches = (
-        prepared(purchases, "merchant_id", "city_id", "purchase_date")
-        .groupBy("city_id", "month_start")
-        .agg(F.count("*").alias("transactions"), sketch.alias("sketch"))
+    sketches = sketch_groups(
+        prepared(purchases, "merchant_id", "city_id", "purchase_date"),
+        ["city_id", "month_start"],
+        # Sketches skip empty text, so they are given a hash of the id.
+        F.xxhash64("merchant_id"),
+        build=lambda ids: F.theta_sketch_agg(ids, LOG2_SKETCH_SIZE),
+        unite=_unite,
     )
     sketches.write.parquet(path)
     return purchases.sparkSession.read.schema(sketches.schema).parquet(path)
@@ -35,7 +37,7 @@ def active_merchants(sketches: DataFrame) -> DataFrame:
     """Estimated merchants and exact transactions by city and month, by either, and in total, as ``grain`` says."""
     dimensions = {"city": "city_id", "month": "month_start"}
     grain = F.concat_ws(",", *(F.when(F.grouping(column) == 0, name) for name, column in dimensions.items()))
-    merchants = F.theta_sketch_estimate(F.theta_union_agg("sketch", LOG2_SKETCH_SIZE))
+    merchants = F.theta_sketch_estimate(_unite(F.col("sketch")))
     return (
         sketches.cube("city_id", "month_start")
         .agg(grain.alias("grain"), F.sum("transactions").alias("transactions"), merchants.alias("merchants"))
@@ -44,6 +46,10 @@ def active_merchants(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _unite(sketches: Column) -> Column:
+    return F.theta_union_agg(sketches, LOG2_SKETCH_SIZE)
+
+
 def query_active_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch a data folder's purchases into scratch space, and estimate all levels from the stored sketches."""
     return active_merchants(store_merchant_sketches(read_purchases(spark, data_dir), scratch_dir(spark, "sketches")))

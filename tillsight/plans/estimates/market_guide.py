@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.sketches import sketch_groups
 from tillsight.plans.cleaning.purchases import prepared
 from tillsight.schemas import AMOUNT
 from tillsight.sources.tables import read_purchases
@@ -22,13 +23,18 @@ def approx_busiest_merchants(purchases: DataFrame, min_share: float = 0.01) -> D
     """
     cut = 0.9 * min_share
     places = math.ceil(1 / cut)
-    counters = places * COUNTERS_PER_LEADER
-    leaders = F.call_function("approx_top_k", F.col("merchant_id"), F.lit(2 * places), F.lit(counters))
+    counters = F.lit(places * COUNTERS_PER_LEADER)
+    states = sketch_groups(
+        prepared(purchases, "merchant_id", "state_id"),
+        ["state_id"],
+        F.col("merchant_id"),
+        build=lambda ids: F.call_function("approx_top_k_accumulate", ids, counters),
+        unite=lambda sketches: F.call_function("approx_top_k_combine", sketches, counters),
+    )
+    leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * places)))
     return (
-        prepared(purchases, "merchant_id", "state_id")
-        .groupBy("state_id")
-        .agg(leaders.alias("leaders"), F.count("*").alias("state_transactions"))
-        .select("state_id", F.inline("leaders").alias("merchant_id", "transactions"), "state_transactions")
+        states.select("state_id", leaders, "transactions")
+        .toDF("state_id", "merchant_id", "transactions", "state_transactions")
         .filter(F.col("transactions") >= cut * F.col("state_transactions"))
     )
 
@@ -38,19 +44,19 @@ def approx_ticket_quantiles(purchases: DataFrame, percents: tuple[int, ...] = (1
 
     Amounts are sketched as whole cents, which unlike doubles hold the largest of them exactly.
     """
-    cents = F.round(F.col("purchase_amount") * 100).cast("bigint")
-    sketch = F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE)
-    quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([percent / 100 for percent in percents]))
-    amounts = [
-        (F.col("quantiles")[index].cast("decimal(20,0)") / 100).cast(AMOUNT).alias(f"p{percent}")
-        for index, percent in enumerate(percents)
-    ]
-    return (
-        prepared(purchases, "city_id", "purchase_amount")
-        .groupBy("city_id", "category")
-        .agg(F.count("*").alias("transactions"), quantiles.alias("quantiles"))
-        .select("city_id", "category", "transactions", *amounts)
+    markets = sketch_groups(
+        prepared(purchases, "city_id", "purchase_amount"),
+        ["city_id", "category"],
+        F.round(F.col("purchase_amount") * 100).cast("bigint"),
+        build=lambda cents: F.kll_sketch_agg_bigint(cents, QUANTILE_SKETCH_SIZE),
+        unite=lambda sketches: F.kll_merge_agg_bigint(sketches, QUANTILE_SKETCH_SIZE),
     )
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
+    amounts = {
+        f"p{percent}": (F.col("quantiles")[index].cast("decimal(20,0)") / 100).cast(AMOUNT)
+        for index, percent in enumerate(percents)
+    }
+    return markets.withColumn("quantiles", quantiles).withColumns(amounts).drop("sketch", "quantiles")
 
 
 def query_approx_busiest_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

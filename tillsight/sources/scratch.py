@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,13 +42,3 @@ def materialize(frame: DataFrame) -> DataFrame:
     path = scratch_dir(spark, "rows")
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
-
-
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the length of a block. Its lineage stays, so lost partitions are computed again."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()

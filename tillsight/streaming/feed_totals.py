@@ -8,7 +8,6 @@ from tillsight.maintenance.purchase_feed import FeedRecords, latest_versions, re
 from tillsight.operators.totals import merge_totals
 from tillsight.plans.cleaning.purchases import as_sales
 from tillsight.schemas import PURCHASE_FEED
-from tillsight.sources.scratch import cached
 from tillsight.sources.stored_table import Load, StoredTable
 from tillsight.streaming.job import STREAM_LAYERS, StreamingJob
 
@@ -35,13 +34,14 @@ class FeedTotals(StreamingJob):
         )
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        with cached(latest_versions(record_versions(batch))) as arrived:
-            stored = self.records.read(self.records.partitions_of(arrived)).join(arrived, "record_id", "left_semi")
-            withdrawn = as_sales(stored).withColumns({n: -F.col(n) for n in ("transactions", "priced", "revenue")})
-            entered = as_sales(latest_versions(stored.unionByName(arrived)))
-            # The totals go first: their change can only be worked out while the old versions are still stored.
-            self.totals.merge(load, withdrawn.unionByName(entered))
-            self.records.merge(load, arrived)
+        arrived = record_versions(batch)
+        nearby = self.records.read(self.records.partitions_of(arrived))
+        stored = nearby.join(arrived.select("record_id").distinct(), "record_id", "left_semi")
+        withdrawn = as_sales(stored).withColumns({name: -F.col(name) for name in ("transactions", "priced", "revenue")})
+        entered = as_sales(latest_versions(stored.unionByName(arrived)))
+        # The totals go first: their change can only be worked out while the old versions are still stored.
+        self.totals.merge(load, withdrawn.unionByName(entered))
+        self.records.merge(load, arrived)
 
     def result(self) -> DataFrame:
         revenue = F.when(F.col("priced") > 0, F.col("revenue")).alias("revenue")
