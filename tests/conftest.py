@@ -12,6 +12,9 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Thousands of tiny jobs never repay the optimising JIT compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time exposes any step that isn't done in wall-clock time.
             "spark.sql.session.timeZone": "America/New_York",

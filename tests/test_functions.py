@@ -1,3 +1,5 @@
+"""Column expressions. All malformed amounts, dates and lines here are made up for the tests."""
+
 import datetime as dt
 from decimal import Decimal
 
@@ -68,7 +70,6 @@ def test_times_are_read_in_one_shape_only(spark):
 
 
 def test_csv_fields(spark):
-    # Made-up lines, some damaged on purpose.
     cases = {
         "a,,b,": ["a", None, "b", None],
         '"a,b","",c': ["a,b", None, "c"],

@@ -1,3 +1,5 @@
+"""Stored tables under stops, replays and late changes. All rows, unreadable ones too, are made up for the tests."""
+
 import datetime as dt
 from pathlib import Path
 

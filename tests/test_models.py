@@ -75,6 +75,12 @@ class TestInstallmentPropensity:
         results = (purchase_classes.installment_propensity(rows, NEW_YEAR) for rows in (purchases, altered))
         assert_same_predictions(*results, "probability")
 
+    def test_large_track_records_give_the_same_predictions(self, spark, request, awkward_dir):
+        broadcast = purchase_classes.query_installment_propensity(spark, awkward_dir)
+        request.getfixturevalue("as_on_large_data")
+        shuffled = purchase_classes.query_installment_propensity(spark, awkward_dir)
+        assert_same_predictions(broadcast, shuffled, "probability")
+
 
 class TestDropout:
     def test_it_ranks_the_merchants_that_stop(self, spark, medium_dir):

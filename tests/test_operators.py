@@ -66,6 +66,11 @@ def test_lookup_join_spreads_a_key_with_a_third_of_the_rows(spark, as_on_large_d
     assert max(Counter(row[3] for row in joined).values()) < 30_000 / 8
 
 
+def test_lookup_join_without_any_key(spark, as_on_large_data):
+    lookup = frame(spark, "key int, value int", [(1, 2)])
+    assert rows_of(join_lookup(frame(spark, "key int", [(None,)]), lookup, "key")) == [(None, None)]
+
+
 def test_running_totals_continue_across_slices(spark, as_on_large_data):
     chance = random.Random(0)
     rows = [(chance.choice(["hot", "hot", None, f"g{n % 40}"]), n, chance.randint(-5, 5)) for n in range(900)]

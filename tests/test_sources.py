@@ -82,6 +82,13 @@ class TestMerchantFiles:
         inferred = dict(merchant_csv.infer_column_types(lines).select("column_name", "inferred_type").collect())
         assert inferred == {name: name.split("_")[0] for name in columns}
 
+    def test_the_typed_export_has_the_columns_of_all_files(self, spark):
+        lines = lines_of(spark, a=["id,Tills,web.shop", "m1,2,TRUE", "m2,many"], b=["since,ID", "2024-02-29,007"])
+        typed = merchant_csv.typed_merchants(lines)
+        assert typed.dtypes == [("id", "string"), ("since", "date"), ("tills", "int"), ("web.shop", "boolean")]
+        expected = [("m1", None, 2, True), ("m2", None, None, None), ("007", at("2024-02-29").date(), None, None)]
+        assert_same_rows(rows_of(typed), expected)
+
 
 class TestReportFiles:
     @settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))

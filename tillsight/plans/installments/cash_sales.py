@@ -1,11 +1,11 @@
 """Installment sales against cash sales: are they larger, and do they replace them?"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import money_or_zero, ratio, ratio_to_positive, sum_where
+from tillsight.operators.joins import join_lookup
 from tillsight.operators.summaries import scalar
-from tillsight.operators.totals import sales_totals
 from tillsight.plans.cleaning.purchases import prepared
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_purchases
@@ -46,28 +46,32 @@ def installment_cannibalization(purchases: DataFrame, days: int = 90) -> DataFra
     Only merchants count that traded through the whole period before, and whose period after lies within the data.
     """
     counted = prepared(purchases, "merchant_id", "purchase_date", "purchase_amount")
-    daily = sales_totals(counted, "merchant_id", "sales_day", "in_installments")
     on_credit = F.col("in_installments")
-    start_day = F.min(F.when(on_credit, F.col("sales_day"))).over(Window.partitionBy("merchant_id"))
-    offset = F.datediff("sales_day", "start_day")
-    before, after = offset.between(-days, -1), offset.between(0, days - 1)
     merchants = materialize(
-        daily.withColumn("start_day", start_day)
-        .groupBy("merchant_id", "start_day")
-        .agg(
-            money_or_zero(sum_where(before & ~on_credit, "revenue")).alias("cash_before"),
-            money_or_zero(sum_where(after & ~on_credit, "revenue")).alias("cash_after"),
-            money_or_zero(sum_where(after & on_credit, "revenue")).alias("installment_after"),
+        counted.groupBy("merchant_id").agg(
             F.min("sales_day").alias("first_day"),
+            F.min(F.when(on_credit, F.col("sales_day"))).alias("start_day"),
             F.max("sales_day").alias("last_day"),
         )
     )
-    end_of_data = F.lit(scalar(merchants, F.max("last_day")))
-    return (
+    end_of_data = F.lit(scalar(merchants, F.max(F.unix_date("last_day"))))
+    adopters = (
         merchants.filter(F.datediff("start_day", "first_day") >= days)
-        .filter(F.datediff(end_of_data, "start_day") >= days - 1)
+        .filter(F.unix_date("start_day") + days - 1 <= end_of_data)
+        .select("merchant_id", "start_day")
+    )
+
+    offset = F.datediff("sales_day", "start_day")
+    return (
+        join_lookup(counted, adopters, "merchant_id")
+        .filter(offset.between(-days, days - 1))
+        .groupBy("merchant_id", "start_day")
+        .agg(
+            money_or_zero(sum_where(offset < 0)).alias("cash_before"),
+            money_or_zero(sum_where((offset >= 0) & ~on_credit)).alias("cash_after"),
+            money_or_zero(sum_where(on_credit)).alias("installment_after"),
+        )
         .withColumn("cash_ratio", ratio_to_positive("cash_after", "cash_before"))
-        .drop("first_day", "last_day")
     )
 
 

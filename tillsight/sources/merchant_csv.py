@@ -6,6 +6,7 @@ is matched with the header of its own file.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from tillsight.functions import evaluated_once
 from tillsight.functions.csv_fields import field_value, has_unclosed_quote, split_fields
 from tillsight.functions.parsing import matches_whole, parse_day
 from tillsight.operators.joins import join_lookup
+from tillsight.operators.summaries import collect_if_small
 from tillsight.schemas import MERCHANT_COLUMNS, TEXT_LINE_COLUMNS, MissingColumnsError
 from tillsight.sources.file_order import number_records
 from tillsight.sources.scratch import materialize
@@ -21,6 +23,8 @@ from tillsight.sources.tables import read_merchant_lines
 
 log = logging.getLogger(__name__)
 
+MAX_COLUMNS = 1000
+
 _WHOLE_NUMBER = "[+-]?[0-9]++"
 _NUMBER = _WHOLE_NUMBER + r"(\.[0-9]++)?([eE][+-]?[0-9]++)?"
 # The column types short of string, narrowest first, each with the types of the values that it can hold.
@@ -39,18 +43,14 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(numbered.toDF(*TEXT_LINE_COLUMNS))
 
 
-def parse_merchants(lines: DataFrame) -> DataFrame:
-    """One row per data line with its ``merchant_id`` and ``merchant_name``, null where empty or missing.
+def parse_merchants(lines: DataFrame, columns: Sequence[str] = MERCHANT_COLUMNS) -> DataFrame:
+    """One row per data line with its text in each of the lower-case ``columns``, null where empty or missing.
 
     Damaged lines are kept. ``well_formed`` is false for those with an unclosed quote or another number of fields than
     their header. Empty lines, repeated headers and files without a first line are skipped.
     """
-
-    def under_header(name: str) -> Column:
-        return F.get("fields", (F.array_position("column_names", name) - 1).cast("int")).alias(name)
-
-    chosen = _records(lines).select("file_name", "line_no", *map(under_header, MERCHANT_COLUMNS), "well_formed")
-    return chosen.withColumns({name: field_value(F.col(name)) for name in MERCHANT_COLUMNS})
+    values = [_value_under(name).alias(name) for name in columns]
+    return _records(lines).select("file_name", "line_no", *values, "well_formed")
 
 
 def report_header_gaps(lines: DataFrame) -> list[str]:
@@ -146,6 +146,22 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_merchants(lines: DataFrame) -> DataFrame:
+    """One row per data line with every column of the export, in alphabetical order and in its inferred type.
+
+    Only a damaged line can hold a value that doesn't fit its column, and such a value becomes null.
+    """
+    types = collect_if_small(materialize(infer_column_types(lines)), MAX_COLUMNS)
+    if types is None:
+        raise ValueError(f"the merchant files have more than {MAX_COLUMNS} different columns; do they lack headers?")
+    columns = sorted(zip(types["column_name"], types["inferred_type"]))
+    return _records(lines).select(*(_value_under(name).try_cast(kind).alias(name) for name, kind in columns))
+
+
+def _value_under(header_name: str) -> Column:
+    return field_value(F.get("fields", (F.array_position("column_names", header_name) - 1).cast("int")))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     names = F.transform(split_fields("line"), lambda field: F.lower(F.coalesce(field_value(field), F.lit(""))))
     first_lines = lines.filter(F.col("line_no") == 1)
@@ -173,6 +189,11 @@ def query_merchant_column_types(spark: SparkSession, data_dir: str) -> DataFrame
     return infer_column_types(read_merchant_lines(spark, data_dir))
 
 
+def query_typed_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole CSV export of a data folder, with inferred column types."""
+    return typed_merchants(read_merchant_lines(spark, data_dir))
+
+
 def query_merchant_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of each file in a data folder's CSV export."""
     return file_check(read_merchant_lines(spark, data_dir))
