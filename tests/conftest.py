@@ -5,6 +5,12 @@ import pytest
 from tests.builders import write_awkward_tables, write_tables
 from tillsight.session import build_session
 
+# These make small data take the paths of large data: nothing fits a broadcast, and no partitions are merged.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -12,9 +18,6 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            # Thousands of tiny jobs never repay the optimising JIT compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving time exposes any step that isn't done in wall-clock time.
             "spark.sql.session.timeZone": "America/New_York",
@@ -41,8 +44,16 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_large_data(configure):
-    """Make small data take the paths of large data: nothing fits a broadcast, and no partitions are merged."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(LARGE_DATA_SETTINGS)
+
+
+@pytest.fixture(scope="session")
+def large_data_spark(spark):
+    """A second session, which always works as on large data."""
+    session = spark.newSession()
+    for key, value in LARGE_DATA_SETTINGS.items():
+        session.conf.set(key, value)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -24,6 +24,7 @@ from tillsight.operators.ranking import best_first, dominant_value, top_n_per_gr
 from tillsight.operators.running import running_totals
 from tillsight.operators.sessions import merge_stretches, purchase_stretches
 from tillsight.operators.totals import as_totals, merge_totals, sales_totals
+from tillsight.sources.scratch import materialize
 
 
 def test_totals_add_up_in_stages(spark):
@@ -66,6 +67,11 @@ def test_lookup_join_spreads_a_key_with_a_third_of_the_rows(spark, as_on_large_d
     assert max(Counter(row[3] for row in joined).values()) < 30_000 / 8
 
 
+def test_a_stored_lookup_is_not_copied_for_every_join(spark, as_on_large_data):
+    lookup = materialize(frame(spark, "key int, value int", [(1, 2)]))
+    assert join_lookup(frame(spark, "key int", [(1,)]), lookup, "key").inputFiles() == lookup.inputFiles()
+
+
 def test_lookup_join_without_any_key(spark, as_on_large_data):
     lookup = frame(spark, "key int, value int", [(1, 2)])
     assert rows_of(join_lookup(frame(spark, "key int", [(None,)]), lookup, "key")) == [(None, None)]

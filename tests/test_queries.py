@@ -1,6 +1,7 @@
 """Properties that every query must have, and agreement with the SQL definition where there is one."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,15 +15,21 @@ DEFINED = sorted(path.stem for path in PACKAGE_DIR.rglob("*.sql"))
 UNDEFINED = sorted(set(QUERIES) - set(DEFINED))
 
 
-@pytest.mark.parametrize("data", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, data):
-    if data == "awkward_dir":
-        request.getfixturevalue("as_on_large_data")
-    data_dir = request.getfixturevalue(data)
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, sql_definition(name), data_dir)
-    assert not re.search("Cartesian|NestedLoop|EvalPython", result._jdf.queryExecution().executedPlan().toString())
+def test_query_matches_its_definition(spark, large_data_spark, small_dir, awkward_dir, empty_dir, name):
+    def check(session, data_dir):
+        result = QUERIES[name](session, data_dir)
+        assert_matches_sql(result, sql_definition(name), data_dir)
+        assert not re.search("Cartesian|NestedLoop|EvalPython", result._jdf.queryExecution().executedPlan().toString())
+
+    # Small jobs mostly wait, so the three data folders are checked side by side.
+    with ThreadPoolExecutor() as pool:
+        on_sample = pool.submit(check, spark, small_dir)
+        on_awkward = pool.submit(check, large_data_spark, awkward_dir)
+        on_empty = pool.submit(check, spark, empty_dir)
+    on_sample.result()
+    on_awkward.result()
+    on_empty.result()
 
 
 @pytest.mark.parametrize("name", UNDEFINED)

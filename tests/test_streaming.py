@@ -115,3 +115,24 @@ def test_each_installment_sale_lies_in_four_windows_from_monday(run_with_stop):
     revenues = {1: (1, 100), 8: (2, 400), 15: (2, 400), 22: (2, 400), 29: (1, 300)}
     expected = [("m1", dt.date(2024, 1, day), n, revenue, revenue * 0.028625) for day, (n, revenue) in revenues.items()]
     assert_same_rows(rows_of(job.result()), expected)
+
+
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    landing, job = tmp_path / "landing", CityHourlyKpis(spark, f"{tmp_path}/job")
+    landing.mkdir()
+    query = job.start(str(landing), every="100 milliseconds")
+    try:
+        for arrived in (1, 2):
+            table(spark, "purchases", [purchase()]).write.parquet(str(landing), mode="append")
+            # The first call can end with a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert job.result().first().transactions == arrived
+    finally:
+        query.stop()
+
+
+def test_tables_without_their_checkpoint_are_refused(spark, tmp_path):
+    (tmp_path / "totals").mkdir()
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        CityHourlyKpis(spark, str(tmp_path)).start(f"{tmp_path}/landing")

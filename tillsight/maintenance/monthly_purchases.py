@@ -45,6 +45,8 @@ class MonthlyPurchases:
 
     def read(self) -> DataFrame:
         """All rows, in the columns of the first load, with ``month_start`` and ``load_id``."""
+        if not self._folder.has(_SCHEMA_FILE):
+            raise FileNotFoundError(f"nothing has been loaded into {self._folder.path} yet")
         schema = StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
         return self.spark.read.schema(schema).parquet(self._folder.path)
 

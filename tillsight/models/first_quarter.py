@@ -20,7 +20,7 @@ from tillsight.sources.tables import read_purchases
 
 BACKTEST_CUTOFF = dt.date(2024, 6, 1)
 BACKTEST_LAST_START = dt.date(2024, 11, 30)
-RANGE_PERCENTS = {"low": 10, "middle": 50, "high": 90}
+PERCENTILES = {"low": 10, "middle": 50, "high": 90}
 # How many starters it takes for a city or category to get half of its apparent effect.
 EFFECT_PRIOR = 50
 YEAR = 365
@@ -58,15 +58,15 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
         return merchants.withColumn("expected", expected)
 
     surprises = with_expected_size(examples).select((F.col("size") - F.col("expected")).alias("surprise"))
-    percentiles = exact_percentiles(surprises, [], "surprise", RANGE_PERCENTS, resolution=10_000)
-    spread = percentiles.first() or dict.fromkeys(RANGE_PERCENTS, 0.0)
+    percentiles = exact_percentiles(surprises, [], "surprise", PERCENTILES, resolution=10_000)
+    spread = percentiles.first() or dict.fromkeys(PERCENTILES, 0.0)
     return with_expected_size(starters.filter(day >= 0)).select(
         "merchant_id",
         "start_day",
         "city_id",
         "category",
         "actual_revenue",
-        *((F.sinh(F.col("expected") + spread[name]) * F.col("market")).alias(name) for name in RANGE_PERCENTS),
+        *(F.round(F.sinh(F.col("expected") + spread[name]) * F.col("market"), 2).alias(name) for name in PERCENTILES),
     )
 
 

@@ -51,7 +51,7 @@ def city_revenue_forecast(purchases: DataFrame, cutoff: dt.date, months: int = 3
         .select(
             "city_id",
             F.add_months(first_month, "offset").alias("month_start"),
-            F.greatest(F.col("weighted_revenue") * F.col("scale"), F.lit(0.0)).alias("forecast_revenue"),
+            F.greatest(F.round(F.col("weighted_revenue") * F.col("scale"), 2), F.lit(0.0)).alias("forecast_revenue"),
             money_or_zero("revenue").alias("actual_revenue"),
         )
     )

@@ -63,4 +63,5 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _measured(frame: DataFrame) -> DataFrame:
-    return frame if fits_broadcast(frame) else materialize(frame)
+    is_stored = frame._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
+    return frame if is_stored or fits_broadcast(frame) else materialize(frame)

@@ -6,7 +6,6 @@ is matched with the header of its own file.
 """
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,13 +42,13 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return materialize(numbered.toDF(*TEXT_LINE_COLUMNS))
 
 
-def parse_merchants(lines: DataFrame, columns: Sequence[str] = MERCHANT_COLUMNS) -> DataFrame:
-    """One row per data line with its text in each of the lower-case ``columns``, null where empty or missing.
+def parse_merchants(lines: DataFrame) -> DataFrame:
+    """One row per data line with its ``merchant_id`` and ``merchant_name``, null where empty or missing.
 
     Damaged lines are kept. ``well_formed`` is false for those with an unclosed quote or another number of fields than
     their header. Empty lines, repeated headers and files without a first line are skipped.
     """
-    values = [_value_under(name).alias(name) for name in columns]
+    values = [_value_under(name).alias(name) for name in MERCHANT_COLUMNS]
     return _records(lines).select("file_name", "line_no", *values, "well_formed")
 
 

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight import schemas
+from tillsight.sources.files import Folder
 from tillsight.sources.stored_table import Load
 
 MAX_FILES_PER_BATCH = 1000
 # Late rows make nearly every batch touch several months. With layers, only one batch in this many rewrites them.
 STREAM_LAYERS = 16
 
+_CHECKPOINT = "checkpoint"
+
 
 class StreamingJob(ABC):
     """A job that reads the Parquet files arriving in a folder, and folds each batch of them into stored tables.
@@ -38,13 +41,17 @@ class StreamingJob(ABC):
         self, landing_dir: str, every: str | None = None, max_files_per_batch: int = MAX_FILES_PER_BATCH
     ) -> StreamingQuery:
         """Start or resume the job. It looks for files at an interval like ``5 minutes``, or ends once caught up."""
+        stored = Folder(self.spark, self.path).folders()
+        if stored and _CHECKPOINT not in stored:
+            # Batches would be numbered from 0 again, and the tables would take new ones for ones they already hold.
+            raise FileNotFoundError(f"{self.path} has tables but no checkpoint; start the job in a new folder")
         source = self.spark.readStream.schema(self.INPUT_SCHEMA).option("maxFilesPerTrigger", max_files_per_batch)
         return (
             # By default, Spark would silently pass over a file whose modification time is a week behind the newest.
             source.option("maxFileAge", "36500d")
             .parquet(landing_dir)
             .writeStream.foreachBatch(lambda batch, number: self.apply(Load("stream", number), batch))
-            .option("checkpointLocation", f"{self.path}/checkpoint")
+            .option("checkpointLocation", f"{self.path}/{_CHECKPOINT}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
