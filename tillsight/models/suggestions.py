@@ -1,4 +1,9 @@
-"""New cities for each merchant, learned from where other merchants sell."""
+"""New cities for each merchant, learned from where other merchants sell.
+
+Every city has a list of the cities that it shares most merchants with, and the market as a whole has a list of the
+most popular cities. A merchant listens to the market and to its *home* cities, to each in proportion to its purchases
+there. A city's score is the strongest proposal that it gets.
+"""
 
 import datetime as dt
 
@@ -14,7 +19,9 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_purchases
 
 BACKTEST_CUTOFF = dt.date(2024, 9, 1)
-# The say of the market's most popular cities: next to none for a merchant in one city, and more with each further city.
+# A city is a home if it has this share of the merchant's purchases. Stray sales say little about where it goes next.
+HOME_SHARE = 0.1
+# The market's say: next to none for a merchant in one city, and more with each further city.
 MARKET_SAY = 1e-6
 MARKET_SAY_PER_CITY = 0.25
 
@@ -22,66 +29,67 @@ MARKET_SAY_PER_CITY = 0.25
 def merchant_city_suggestions(purchases: DataFrame, cutoff: dt.date, places: int = 5) -> DataFrame:
     """The best ``places`` cities for each merchant among those in which it had not sold before ``cutoff``.
 
-    Each of a merchant's cities proposes the cities that it shares most merchants with, and has a say in proportion
-    to the merchant's purchases there. The market as a whole proposes its most popular cities. A city scores its
-    strongest proposal. ``entered`` tells whether the merchant went on to sell there.
+    ``entered`` tells whether the merchant went on to sell there.
 
-    A merchant with k cities can strike at most k from a list, so nothing below its first ``places + k`` can win, and
-    only those are looked at.
+    A merchant with k cities can strike at most k from a list, so nothing below a list's first ``places + k`` can win,
+    and only those are looked at.
     """
-    early = F.col("purchase_date") < midnight(cutoff)
-    counted = prepared(purchases, "merchant_id", "city_id", "purchase_date")
-    visits = counted.groupBy("merchant_id", "city_id").agg(F.count_if(early).alias("history"))
-    is_own = F.col("history") > 0
-    merchants = materialize(
-        visits.groupBy("merchant_id")
-        .agg(
-            F.collect_list(F.when(is_own, F.struct("city_id", "history"))).alias("own"),
-            F.collect_list(F.when(~is_own, F.col("city_id"))).alias("entered_later"),
-            F.sum("history").alias("total"),
-        )
-        .filter(F.col("total") > 0)
+    merchants = materialize(_footprints(purchases, cutoff))
+    lists = materialize(_proposal_lists(merchants))
+    # Shuffling the merchants now spares shuffling their many candidates later.
+    lookups = (
+        merchants.repartition("merchant_id")
+        .select("merchant_id", "cities", "entered_later", F.inline("advisers"))
+        .withColumn("position", F.explode(F.sequence(F.lit(1), F.size("cities") + places)))
     )
-    lists = materialize(_proposal_lists(merchants.select(F.col("own.city_id").alias("cities"))))
-
-    city = F.col("b")
+    city = F.col("city_id")
     candidates = (
-        join_null_safe(_list_lookups(merchants, places), broadcast_if_small(lists), ["a", "position"])
-        .filter(~F.array_contains("own.city_id", city))
-        .groupBy("merchant_id", city.alias("city_id"), F.array_contains("entered_later", city).alias("entered"))
+        join_null_safe(lookups, broadcast_if_small(lists), ["adviser", "position"])
+        .filter(~F.array_contains("cities", city))
+        .groupBy("merchant_id", city, F.array_contains("entered_later", city).alias("entered"))
         .agg(F.max(F.col("say") * F.col("strength")).alias("score"))
     )
     best = top_n_per_group(candidates, ["merchant_id"], best_first("score", "city_id"), places, "suggestion_rank")
     return best.select("merchant_id", "suggestion_rank", "city_id", "entered")
 
 
-def _list_lookups(merchants: DataFrame, places: int) -> DataFrame:
-    """For each merchant, the ``position`` values to read in each list ``a``, and that list's ``say``."""
-    size = F.size("own")
+def _footprints(purchases: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Each merchant's ``cities`` before the cutoff, those it ``entered_later``, and its ``advisers`` with their say."""
+    counted = prepared(purchases, "merchant_id", "city_id", "purchase_date")
+    early = F.col("purchase_date") < midnight(cutoff)
+    visits = counted.groupBy("merchant_id", "city_id").agg(F.count_if(early).alias("history"))
 
-    def own_list(city: Column) -> Column:
-        return F.struct(city.city_id.alias("a"), (city.history / F.col("total")).alias("say"))
+    def adviser(city: Column, say: Column) -> Column:
+        return F.struct(city.alias("adviser"), say.alias("say"))
 
-    market_list = F.struct(F.lit(None).alias("a"), (MARKET_SAY + MARKET_SAY_PER_CITY * (size - 1)).alias("say"))
-    # Shuffling the merchants now spares shuffling their many candidates later.
+    own = F.transform("own", lambda visit: adviser(visit.city_id, visit.history / F.col("total")))
+    homes = F.filter(own, lambda home: home.say >= HOME_SHARE)
+    market = adviser(F.lit(None), MARKET_SAY + MARKET_SAY_PER_CITY * (F.size("own") - 1))
+    is_own = F.col("history") > 0
     return (
-        merchants.repartition("merchant_id")
-        .select("*", F.inline(F.concat(F.transform("own", own_list), F.array(market_list))))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), size + places)))
+        visits.groupBy("merchant_id")
+        .agg(
+            F.collect_list(F.when(is_own, F.struct("city_id", "history"))).alias("own"),
+            F.collect_list(F.when(~is_own, F.col("city_id"))).alias("entered_later"),
+            F.sum("history").alias("total"),
+        )
+        .filter(F.col("total") > 0)
+        .withColumns({"cities": F.col("own.city_id"), "advisers": F.concat(homes, F.array(market))})
+        .drop("own", "total")
     )
 
 
 def _proposal_lists(footprints: DataFrame) -> DataFrame:
-    """For each city ``a``, and for the market as null, the cities ``b`` by ``position``, with their ``strength``."""
-    links = shared_merchant_links(footprints)
-    popular = footprints.select(F.explode("cities").alias("b")).groupBy("b").agg(F.count("*").alias("weight"))
-    one_list = Window.partitionBy("a")
+    """For each ``adviser``, a city or null for the market, its cities by ``position`` and with their ``strength``."""
+    links = shared_merchant_links(footprints).toDF("adviser", "city_id", "weight")
+    presences = footprints.select(F.explode("cities").alias("city_id"))
+    one_list = Window.partitionBy("adviser")
     # Rounding keeps the order in which weights were summed from deciding ties.
     strength = F.round(F.col("weight") / F.sum("weight").over(one_list), 10)
     return (
-        links.unionByName(popular, allowMissingColumns=True)
-        .select("a", "b", strength.alias("strength"))
-        .withColumn("position", F.row_number().over(one_list.orderBy(*best_first("strength", "b"))))
+        links.unionByName(presences.groupBy("city_id").agg(F.count("*").alias("weight")), allowMissingColumns=True)
+        .select("adviser", "city_id", strength.alias("strength"))
+        .withColumn("position", F.row_number().over(one_list.orderBy(*best_first("strength", "city_id"))))
     )
 
 
