@@ -32,7 +32,8 @@ class MonthlyPurchases:
         if self._finished_loads.has(receipt):
             return False
         rows = purchases.withColumns({"month_start": month_start("purchase_date"), "load_id": F.lit(load_id)})
-        writer = rows.hint("rebalance", "month_start").write.option("partitionOverwriteMode", "dynamic")
+        # Each task writes the months that it holds. Gathering a month first would shuffle every purchase.
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder.path, mode="overwrite", partitionBy=["month_start", "load_id"])
         if not self._folder.has(_SCHEMA_FILE):
             self._folder.publish_text(_SCHEMA_FILE, rows.schema.json())

@@ -10,7 +10,7 @@ from tillsight.operators.running import running_totals
 from tillsight.operators.summaries import scalar
 from tillsight.sources.scratch import materialize
 
-COPIES_PER_TASK = 1_000_000
+COPIES_PER_TASK = 100_000
 
 
 def stratified_sample(

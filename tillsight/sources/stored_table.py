@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tillsight.sources.files import Folder
 
 _PARTITION = "part"
+_SALTS = 8
 
 
 class Load(NamedTuple):
@@ -126,9 +127,10 @@ class StoredTable:
         version = latest.version + 1
         write = f"{version:010d}-{uuid.uuid4().hex}"
         target = self._data.child(write)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        placed.write.parquet(target.path, partitionBy=_PARTITION)
+        # Rebalancing keeps the files few. The salt spreads a large partition over several tasks, and adaptive
+        # execution splits those further if they are still too large.
+        placed = rows.withColumns({_PARTITION: self._partition, "_salt": F.pmod(F.hash(*rows.columns), _SALTS)})
+        placed.hint("rebalance", _PARTITION, "_salt").drop("_salt").write.parquet(target.path, partitionBy=_PARTITION)
 
         layers = {name: folders for name, folders in latest.layers.items() if name not in replaced}
         for folder in target.folders():
