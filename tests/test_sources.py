@@ -43,9 +43,18 @@ class TestMerchantFiles:
     def test_each_file_is_read_by_its_own_header(self, spark, tmp_path):
         (tmp_path / "a.csv").write_bytes("﻿merchant_id,merchant_name\r\nm1,Café\r\n\r\nm2\r\n".encode())
         (tmp_path / "b b.csv").write_text('city,MERCHANT_NAME,Merchant_Id\n1,"x, \\"y\\"",m3\n2,"cut')
-        merchants = merchant_csv.scan_merchants(spark, str(tmp_path)).drop("file_name")
+        numbered = merchant_csv.parse_merchants(merchant_csv.scan_lines(spark, str(tmp_path))).drop("file_name")
         expected = [(2, "m1", "Café", True), (4, "m2", None, False), (2, "m3", 'x, "y"', True), (3, None, "cut", False)]
-        assert_same_rows(rows_of(merchants), expected)
+        assert_same_rows(rows_of(numbered), expected)
+        unnumbered = merchant_csv.scan_merchants(spark, str(tmp_path)).drop("file_name")
+        assert_same_rows(rows_of(unnumbered), [row[1:] for row in expected])
+
+    def test_the_header_reaches_every_split_of_its_file(self, spark, tmp_path, configure, as_on_large_data):
+        configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})
+        rows = [(f"name {number}", f"m{number}") for number in range(200)]
+        (tmp_path / "a.csv").write_text("\n".join(map(",".join, [("merchant_name", "merchant_id"), *rows])))
+        merchants = merchant_csv.scan_merchants(spark, str(tmp_path))
+        assert_same_rows(rows_of(merchants.select("merchant_name", "merchant_id")), rows)
 
     def test_lines_are_numbered_through_the_splits_of_a_file(self, spark, tmp_path, configure):
         configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "1"})

@@ -1,5 +1,6 @@
 """A Spark session for the command line. Library functions work with any session they are given."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark import SparkConf
@@ -15,12 +16,20 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With one class loader for all sessions, the copies that a stream makes of its session share that cache.
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM's own case mapping is enough for header names and ids, and loading ICU's takes seconds on every executor.
+    "spark.sql.icu.caseMappings.enabled": "false",
+}
+# On one machine, Spark's own defaults of 1 GB and 200 shuffle partitions are too little and too many.
+LOCAL_DEFAULTS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": str(os.cpu_count() or 8),
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, it comes from spark-submit, as do sizes and partition counts."""
-    conf = SparkConf().setAppName("tillsight").setAll(list({**DEFAULTS, **(settings or {})}.items()))
+    defaults = {**DEFAULTS, **LOCAL_DEFAULTS} if master and master.startswith("local") else DEFAULTS
+    conf = SparkConf().setAppName("tillsight").setAll(list({**defaults, **(settings or {})}.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -30,3 +30,15 @@ def number_records(scan: DataFrame, name: str, *, per_file: bool) -> DataFrame:
         .join(offsets, _SPLIT)
         .select("file_path", (F.col("_offset") + F.col(name)).alias(name), *scan.columns)
     )
+
+
+def first_records(scan: DataFrame) -> DataFrame:
+    """``file_path`` and the first record of each file, from a frame that comes straight from a file reader."""
+    record = F.struct(*scan.columns).alias("_record")
+    return (
+        scan.filter(F.col("_metadata.file_block_start") == 0)
+        .select("_metadata.file_path", record, F.monotonically_increasing_id().alias("_read_order"))
+        .groupBy("file_path")
+        .agg(F.min_by("_record", "_read_order").alias("_record"))
+        .select("file_path", "_record.*")
+    )

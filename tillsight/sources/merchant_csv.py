@@ -16,7 +16,7 @@ from tillsight.functions.parsing import matches_whole, parse_day
 from tillsight.operators.joins import join_lookup
 from tillsight.operators.summaries import collect_if_small
 from tillsight.schemas import MERCHANT_COLUMNS, TEXT_LINE_COLUMNS, MissingColumnsError
-from tillsight.sources.file_order import number_records
+from tillsight.sources.file_order import first_records, number_records
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_merchant_lines
 
@@ -103,8 +103,15 @@ def load_merchants(lines: DataFrame) -> DataFrame:
 
 
 def scan_merchants(spark: SparkSession, path: str) -> DataFrame:
-    """``load_merchants`` from a headered CSV file, or a directory of them."""
-    return load_merchants(scan_lines(spark, path))
+    """The ids and names in a headered CSV file, or a directory of them, checked as in ``load_merchants``.
+
+    Numbering lines takes a shuffle, so only the headers get their number. ``scan_lines`` numbers them all.
+    """
+    text = spark.read.text(path)
+    headers = materialize(first_records(text)).select("file_path", F.lit(1), "value")
+    # The headers come by again among these lines, and are skipped like any repeated header.
+    unnumbered = text.select("_metadata.file_path", F.lit(None), "value")
+    return load_merchants(headers.union(unnumbered).toDF(*TEXT_LINE_COLUMNS)).drop("line_no")
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
