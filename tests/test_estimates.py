@@ -52,6 +52,12 @@ def test_busiest_merchants_stand_out_among_far_more_than_the_sketch_tracks(spark
     assert {row.state_transactions for row in found} == {200_000}
 
 
+def test_busiest_merchants_of_more_states_than_a_task_keeps_in_memory(spark):
+    purchases = many_purchases(spark, 3000, state_id=F.col("n") % 1500)
+    expected = [(state, "m1", 2, 2) for state in range(1500)]
+    assert_same_rows(rows_of(market_guide.approx_busiest_merchants(purchases)), expected)
+
+
 @BOTH
 def test_busiest_merchants_of_each_state(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -16,7 +16,7 @@ from tests.comparison import assert_same_rows, rows_of
 from tillsight.operators import sampling
 from tillsight.operators.as_of import totals_as_of
 from tillsight.operators.day_windows import richest_windows, shortest_windows
-from tillsight.operators.joins import fits_broadcast, join_lookup, join_null_safe
+from tillsight.operators.joins import broadcast_if_small, fits_broadcast, hot_keys, join_lookup, join_null_safe
 from tillsight.operators.layout import format_thousands
 from tillsight.operators.neighbours import nearest_by_cosine
 from tillsight.operators.percentiles import exact_percentiles
@@ -67,6 +67,24 @@ def test_lookup_join_spreads_a_key_with_a_third_of_the_rows(spark, as_on_large_d
     assert max(Counter(row[3] for row in joined).values()) < 30_000 / 8
 
 
+def test_hot_keys(spark):
+    keys = [None] * 100 + [7] * 100 + list(range(1000, 9000))
+    assert set(hot_keys(frame(spark, "key int", zip(keys)), "key")) == {None, 7}
+    assert hot_keys(spark.range(10_000), "id") == hot_keys(spark.range(0), "id") == []
+
+
+def test_lookup_join_without_hot_keys(spark, as_on_large_data):
+    joined = join_lookup(spark.range(1000), spark.range(500).withColumn("found", F.lit(True)), "id")
+    assert_same_rows(rows_of(joined), [(number, number < 500 or None) for number in range(1000)])
+
+
+@pytest.mark.parametrize("max_bytes, is_broadcast", [(10**6, True), (10, False)])
+def test_a_table_is_broadcast_only_within_its_limit(spark, as_on_large_data, max_bytes, is_broadcast):
+    joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_bytes), "id")
+    assert len(joined.collect()) == 10
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_a_stored_lookup_is_not_copied_for_every_join(spark, as_on_large_data):
     lookup = materialize(frame(spark, "key int, value int", [(1, 2)]))
     assert join_lookup(frame(spark, "key int", [(1,)]), lookup, "key").inputFiles() == lookup.inputFiles()

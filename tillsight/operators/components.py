@@ -36,9 +36,7 @@ def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
-    # The first step goes by the ids themselves, which at once collapses every star around a group's smallest member.
-    orders = {end: F.xxhash64(F.lit(step), end) if step else F.lit(0) for end in ("a", "b")}
-    ends = [F.struct(order.alias("order"), F.col(end).alias("id")) for end, order in orders.items()]
+    ends = [F.struct(F.xxhash64(F.lit(step), end).alias("order"), F.col(end).alias("id")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer").getField("id").alias("component"))
 

@@ -5,52 +5,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.sketches import frequent_values
 from tillsight.sources.scratch import materialize
 
-HOT_SHARE = 0.001
+HOT_SHARE = 0.005
+SMALL_TABLE_BYTES = 16 * 2**20
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``.
+def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
+    """Whether the frame's size is within ``max_bytes``, by default the session's broadcast threshold.
 
-    For a stored table that is its size on disk. For anything else it is Spark's estimate, which errs on the high side.
+    For a stored table that is its size on disk. For anything else it is Spark's estimate, which assumes that filters
+    and aggregates remove no rows.
     """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    if max_bytes is None:
+        max_bytes = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
 
 
-def broadcast_if_small(frame: DataFrame) -> DataFrame:
-    """Prepare the small side of a join: broadcast if it is known or measured to fit, else a stored table.
+def broadcast_if_small(frame: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
+    """Prepare a table that shouldn't grow with the data, such as one row per city, for a join.
 
-    A stored table is shuffled afresh, which lets adaptive execution split the hot keys of the other side.
+    It is broadcast if it is known or measured to fit. If not, it is stored and will be shuffled afresh, which lets
+    adaptive execution split the hot keys of the other side.
     """
-    frame = _measured(frame)
-    return F.broadcast(frame) if fits_broadcast(frame) else frame
+    frame = _measured(frame, max_bytes)
+    return F.broadcast(frame) if fits_broadcast(frame, max_bytes) else frame
 
 
 def hot_keys(frame: DataFrame, key: str, share: float = HOT_SHARE) -> list:
-    """All non-null keys that hold more than ``share`` of the rows, and possibly others; at most ``1 / share``.
-
-    It takes one pass over the key column, with one fixed set of counters for each core of the cluster.
-    """
-    per_core = frame.select(key).coalesce(frame.sparkSession.sparkContext.defaultParallelism)
-    (keys,) = per_core.stat.freqItems([key], share).first()
-    return [value for value in keys if value is not None]
+    """The keys, null included, that hold about ``share`` of the rows or more. There are hardly over ``1 / share``."""
+    return [row[0] for row in frequent_values(frame, [], key, share).collect()]
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """Left-join a ``lookup`` that has one row per ``key``, keeping each of ``rows`` exactly once.
+    """Left-join a ``lookup`` that has one row per ``key`` and may be of any size, keeping each of ``rows`` once.
 
-    A small lookup is broadcast. Otherwise the rows of hot keys and of the null key stay where they are and meet a
-    broadcast of their few lookup rows. Only the rest is shuffled, against the stored lookup, so that adaptive execution
-    can split whatever skew is left. That reads ``rows`` three times, so they should come straight from storage.
-    Aggregated rows have no hot keys and are better off with a plain join.
+    A small lookup is broadcast. Otherwise the rows of hot keys stay where they are and meet a broadcast of their few
+    lookup rows. Only the rest is shuffled, against the stored lookup, so that adaptive execution can split whatever
+    skew is left. That reads ``rows`` up to three times, so they should come straight from storage. Aggregated rows
+    have no hot keys and are better off with a plain join.
     """
     lookup = _measured(lookup)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, "left")
+    keys = hot_keys(rows, key)
+    if not keys:
+        return rows.join(lookup, key, "left")
 
-    is_hot = F.col(key).isNull() | F.col(key).isin(hot_keys(rows, key))
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in keys if value is not None])
     hot = rows.filter(is_hot).join(F.broadcast(lookup.filter(is_hot)), key, "left")
     return hot.unionByName(rows.filter(~is_hot).join(lookup, key, "left"))
 
@@ -62,6 +65,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
-def _measured(frame: DataFrame) -> DataFrame:
+def _measured(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:
     is_stored = frame._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
-    return frame if is_stored or fits_broadcast(frame) else materialize(frame)
+    return frame if is_stored or fits_broadcast(frame, max_bytes) else materialize(frame)

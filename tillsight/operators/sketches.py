@@ -1,11 +1,14 @@
 """Sketches of groups that nearly every task contributes to."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LANES = 256
+# With this many counters for each value that could be frequent, a count is off by under a twentieth of the threshold.
+COUNTERS_PER_VALUE = 50
 
 
 def sketch_groups(
@@ -27,6 +30,32 @@ def sketch_groups(
         frame.select(*group, value.alias("value"), lane)
         .groupBy(*group, "lane")
         .agg(F.count("*").alias("transactions"), build(F.col("value")).alias("sketch"))
-        .groupBy(*group)
+        # Without any key, a task that has no rows would send a blank sketch, which not every kind can be merged with.
+        .groupBy(*group, F.lit(0).alias("all"))
         .agg(F.sum("transactions").alias("transactions"), unite(F.col("sketch")).alias("sketch"))
+        .drop("all")
+    )
+
+
+def frequent_values(frame: DataFrame, group: Sequence[str], column: str, min_share: float) -> DataFrame:
+    """The values of ``column``, null included, that fill ``min_share`` of a group's rows, found with fixed memory.
+
+    ``transactions`` estimates a value's rows and ``group_transactions`` is exact. The cut is made a tenth below the
+    share, so that the sketch's error can't lose a value that reaches it.
+    """
+    cut = 0.9 * min_share
+    places = math.ceil(1 / cut)
+    counters = F.lit(places * COUNTERS_PER_VALUE)
+    groups = sketch_groups(
+        frame,
+        group,
+        F.col(column),
+        build=lambda values: F.call_function("approx_top_k_accumulate", values, counters),
+        unite=lambda sketches: F.call_function("approx_top_k_combine", sketches, counters),
+    )
+    leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * places)))
+    return (
+        groups.select(*group, leaders, "transactions")
+        .toDF(*group, column, "transactions", "group_transactions")
+        .filter(F.col("transactions") >= cut * F.col("group_transactions"))
     )

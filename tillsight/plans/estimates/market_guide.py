@@ -1,42 +1,21 @@
 """A first look at a market, in one pass with fixed memory per group: its large players and its prices."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.sketches import sketch_groups
+from tillsight.operators.sketches import frequent_values, sketch_groups
 from tillsight.plans.cleaning.purchases import prepared
 from tillsight.schemas import AMOUNT
 from tillsight.sources.tables import read_purchases
 
-# With this many counters per possible leader, a frequent-items sketch is off by under a twentieth of the wanted share.
-COUNTERS_PER_LEADER = 50
 # At this size, a KLL sketch is off by less than 0.15% of a group's ranks in 99 cases out of 100.
 QUANTILE_SKETCH_SIZE = 2048
 
 
 def approx_busiest_merchants(purchases: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """The merchants that carry ``min_share`` of a state's purchases or more, with their estimated transactions.
-
-    The cut is made a tenth lower, so that the sketch's error can't lose a merchant that reaches the share.
-    """
-    cut = 0.9 * min_share
-    places = math.ceil(1 / cut)
-    counters = F.lit(places * COUNTERS_PER_LEADER)
-    states = sketch_groups(
-        prepared(purchases, "merchant_id", "state_id"),
-        ["state_id"],
-        F.col("merchant_id"),
-        build=lambda ids: F.call_function("approx_top_k_accumulate", ids, counters),
-        unite=lambda sketches: F.call_function("approx_top_k_combine", sketches, counters),
-    )
-    leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * places)))
-    return (
-        states.select("state_id", leaders, "transactions")
-        .toDF("state_id", "merchant_id", "transactions", "state_transactions")
-        .filter(F.col("transactions") >= cut * F.col("state_transactions"))
-    )
+    """The merchants that carry ``min_share`` of a state's purchases, or nearly, with their estimated transactions."""
+    busiest = frequent_values(prepared(purchases, "merchant_id", "state_id"), ["state_id"], "merchant_id", min_share)
+    return busiest.withColumnRenamed("group_transactions", "state_transactions")
 
 
 def approx_ticket_quantiles(purchases: DataFrame, percents: tuple[int, ...] = (10, 50, 90, 99)) -> DataFrame:

@@ -46,22 +46,18 @@ def merchant_identity_groups(merchants: DataFrame, updates: DataFrame) -> DataFr
     mentions = having(merchants.select(*MERCHANT_COLUMNS).union(updates.select(*MERCHANT_COLUMNS)), "merchant_id")
     bearers = materialize(mentions.select("merchant_id", name.alias("name")).distinct())
 
-    # Tying each bearer of a name to its first bearer connects them all with one edge each.
+    # A name is represented by its smallest bearer, and an id by the smallest representative of its names. Only an id
+    # with several shared names then adds an edge, so a name borne by millions is a single node of the graph.
     first_bearers = having(bearers, "name").groupBy("name").agg(F.min("merchant_id").alias("first_bearer"))
-    edges = join_lookup(bearers, first_bearers, "name").select("merchant_id", "first_bearer").toDF("a", "b")
-    members = connected_components(edges).withColumnRenamed("node", "merchant_id")
+    named = join_lookup(bearers, first_bearers, "name")
+    ties = materialize(named.select("merchant_id", F.coalesce("first_bearer", "merchant_id").alias("tie")))
+    homes = materialize(ties.groupBy("merchant_id").agg(F.min("tie").alias("node")))
+    components = connected_components(join_lookup(ties, homes, "merchant_id").select("tie", "node").toDF("a", "b"))
 
+    placed = join_lookup(homes, components, "node")
+    members = materialize(placed.select("merchant_id", F.coalesce("component", "node").alias("component")))
     groups = members.groupBy("component").agg(F.min("merchant_id").alias("group_id"), F.count("*").alias("group_size"))
-    return (
-        bearers.select("merchant_id")
-        .distinct()
-        .join(join_lookup(members, groups, "component"), "merchant_id", "left")
-        .select(
-            "merchant_id",
-            F.coalesce("group_id", "merchant_id").alias("group_id"),
-            F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        )
-    )
+    return join_lookup(members, groups, "component").drop("component")
 
 
 def query_revenue_by_name_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
