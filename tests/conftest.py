@@ -19,6 +19,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # The recovery tests can make one stage lose its input several times over.
+            "spark.stage.maxConsecutiveAttempts": "50",
             # A zone with daylight saving time exposes any step that isn't done in wall-clock time.
             "spark.sql.session.timeZone": "America/New_York",
         },

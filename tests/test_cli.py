@@ -43,6 +43,12 @@ def test_mistakes_are_explained_and_write_nothing(cli, tmp_path, command, compla
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("option", ["--default-rate 22.9", "--top-hours 0", "--run-id yesterday"])
+def test_impossible_values_are_refused(cli, option):
+    with pytest.raises(SystemExit, match="2"):
+        cli(f"reports --purchases @/purchases --merchants @/merchants.csv --output @/out {option}")
+
+
 def test_list_and_query(cli, spark, tmp_path, small_dir):
     assert "seasonal_uplift" in cli("list")[1]
     cli(f"query installment_share --data {small_dir} --output @/out")

@@ -51,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillsight").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MissingColumnsError, UsageError) as error:
+    except (MissingColumnsError, UsageError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
     return 0
@@ -136,7 +136,22 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 
 def _run_time(run_id: str) -> dt.datetime:
-    return dt.datetime.strptime(run_id, RUN_ID_FORMAT)
+    try:
+        return dt.datetime.strptime(run_id, RUN_ID_FORMAT)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{run_id} is not of the form run_YYYYMMDD_HHMMSS") from None
+
+
+def _share(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a share between 0 and 1")
+    return float(text)
+
+
+def _count(text: str) -> int:
+    if int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text} is not a positive number")
+    return int(text)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -193,7 +208,8 @@ def _add_report_settings(parser: argparse.ArgumentParser) -> None:
         "--max-single-file-rows": (STANDARD_SETTINGS.max_single_file_rows, "split the averages by state beyond this"),
     }
     for flag, (default, meaning) in numbers.items():
-        add(flag, type=type(default), default=default, metavar="N", help=f"{meaning}; default: {default}")
+        kind = _share if isinstance(default, float) else _count
+        add(flag, type=kind, default=default, metavar="N", help=f"{meaning}; default: {default}")
     add("--skip-missing-id", action="store_true", help="don't rank the purchases without an id as a busy merchant")
     add("--separate-namesakes", action="store_true", help="give merchants that share a name their own averages")
     add("--chronological", action="store_true", help="sort months by time instead of alphabetically")

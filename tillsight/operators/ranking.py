@@ -24,8 +24,8 @@ def top_n_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``. Ties never add rows.
 
-    Spark turns the filter into a limit per group on both sides of the shuffle, so a huge group sends at most ``n``
-    rows from each task.
+    For ``n`` up to 1,000, Spark turns the filter into a limit per group on both sides of the shuffle, so a huge group
+    sends at most ``n`` rows from each task.
     """
     position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return frame.withColumn(rank, position).filter(F.col(rank) <= n)
