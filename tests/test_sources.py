@@ -74,6 +74,11 @@ class TestMerchantFiles:
         with pytest.raises(MissingColumnsError, match="merchant_name"):
             merchant_csv.load_merchants(lines_of(spark, bare=["merchant_id,name", "m2,Acme"]))
 
+    def test_an_export_without_any_line_is_an_error(self, spark, tmp_path):
+        (tmp_path / "empty.csv").touch()
+        with pytest.raises(MissingColumnsError, match="merchant_id, merchant_name"):
+            merchant_csv.scan_merchants(spark, str(tmp_path))
+
     def test_one_odd_value_widens_a_column(self, spark):
         columns = {
             "int": ["-2147483648", '"+007"'],

@@ -109,6 +109,8 @@ def scan_merchants(spark: SparkSession, path: str) -> DataFrame:
     """
     text = spark.read.text(path)
     headers = materialize(first_records(text)).select("file_path", F.lit(1), "value")
+    if headers.isEmpty():
+        raise MissingColumnsError(path, MERCHANT_COLUMNS)
     # The headers come by again among these lines, and are skipped like any repeated header.
     unnumbered = text.select("_metadata.file_path", F.lit(None), "value")
     return load_merchants(headers.union(unnumbered).toDF(*TEXT_LINE_COLUMNS)).drop("line_no")
