@@ -203,6 +203,15 @@ def test_floating_point_amounts_and_text_dates_give_the_same_reports(inputs, tmp
     assert files_in(run_reports(loosely_typed, merchants, str(tmp_path)).folder) == EXPECTED_FILES
 
 
+def test_numeric_ids_find_their_names_in_a_text_directory(spark):
+    purchases = table(spark, "purchases", [purchase("7", 20), purchase("8", 10)])
+    purchases = purchases.withColumn("merchant_id", F.col("merchant_id").cast("int"))
+    merchants = table(spark, "merchants", [("7", "Seven"), ("007", "Agent"), ("n/a", "Nobody")])
+    assert sorted(row.merchant_name for row in enrich_purchases(purchases, merchants).collect()) == ["8", "Agent"]
+    leaders = figures.top_merchants(as_sales(purchases), merchants).select("revenue_rank", "merchant_name")
+    assert_same_rows(rows_of(leaders), [(1, "Agent"), (2, "8")])
+
+
 def test_enrichment_passes_extra_columns_through(inputs):
     purchases, merchants = inputs
     extended = purchases.withColumn("till.no", F.lit(4))

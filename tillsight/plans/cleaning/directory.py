@@ -5,6 +5,7 @@ The smallest name wins, so the choice is the same in every run.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillsight.functions.labels import name_or_id
 from tillsight.schemas import MERCHANT_COLUMNS, require_columns
@@ -12,10 +13,18 @@ from tillsight.sources.scratch import scratch_dir
 from tillsight.sources.tables import read_merchants
 
 
-def merchant_names(merchants: DataFrame) -> DataFrame:
-    """One row per non-null id with its smallest non-null name, or null if it has none. Empty text is a name."""
-    listed = require_columns(merchants, MERCHANT_COLUMNS, "merchants").filter(F.col("merchant_id").isNotNull())
-    return listed.groupBy("merchant_id").agg(F.min("merchant_name").alias("merchant_name"))
+def merchant_names(merchants: DataFrame, id_type: DataType | str = "string") -> DataFrame:
+    """One row per non-null id with its smallest non-null name, or null if it has none. Empty text is a name.
+
+    Ids are first converted to ``id_type``, since a CSV export has them as text even where the purchases have numbers.
+    """
+    return (
+        require_columns(merchants, MERCHANT_COLUMNS, "merchants")
+        .withColumn("merchant_id", F.col("merchant_id").try_cast(id_type))
+        .filter(F.isnotnull("merchant_id"))
+        .groupBy("merchant_id")
+        .agg(F.min("merchant_name").alias("merchant_name"))
+    )
 
 
 def with_merchant_name(figures: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -23,7 +32,8 @@ def with_merchant_name(figures: DataFrame, merchants: DataFrame) -> DataFrame:
 
     For single purchases use ``enrich_purchases``, which guards against hot ids.
     """
-    return figures.join(merchant_names(merchants), "merchant_id", "left").withColumn("merchant_name", name_or_id())
+    names = merchant_names(merchants, figures.schema["merchant_id"].dataType)
+    return figures.join(names, "merchant_id", "left").withColumn("merchant_name", name_or_id())
 
 
 def merchant_lookup(merchants: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def enrich_purchases(purchases: DataFrame, merchants: DataFrame) -> DataFrame:
 
     A merchant without a name goes by its id. Extra purchase columns pass through.
     """
-    return enrich_with_names(purchases, merchant_names(merchants))
+    purchases = conform_purchases(purchases)
+    return enrich_with_names(purchases, merchant_names(merchants, purchases.schema["merchant_id"].dataType))
 
 
 def query_enriched_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
