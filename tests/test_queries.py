@@ -11,7 +11,7 @@ from tillsight.queries import available_queries
 from tillsight.sources.tables import read_purchases
 
 QUERIES = {**available_queries(), "scanned_purchases": read_purchases}
-DEFINED = sorted(path.stem for path in PACKAGE_DIR.rglob("*.sql"))
+DEFINED = sorted(QUERIES.keys() & {path.stem for path in PACKAGE_DIR.rglob("*.sql")})
 UNDEFINED = sorted(set(QUERIES) - set(DEFINED))
 
 

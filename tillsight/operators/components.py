@@ -3,7 +3,8 @@
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 In each step every node joins the neighbour, or itself, that comes first in a pseudo-random order. That removes a
 constant share of the nodes whatever the graph looks like, so a chain of a million takes about twenty steps, each on
-a smaller table, where passing labels from neighbour to neighbour would take a million.
+a smaller table, where passing labels from neighbour to neighbour would take a million. The first steps use the order
+of the nodes themselves, which settles cliques, and stars around their smallest node, at once.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillsight.sources.scratch import materialize
 
+_STEPS_IN_NODE_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that ``edges`` (``a``, ``b``) tie to another with a ``component``: one of its members.
@@ -36,8 +39,11 @@ def _without_loops_and_repeats(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
+    node = F.explode(F.array("a", "b")).alias("node")
+    if step < _STEPS_IN_NODE_ORDER:
+        return edges.select(node, "a").groupBy("node").agg(F.min("a").alias("component"))
     ends = [F.struct(F.xxhash64(F.lit(step), end).alias("order"), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+    offers = edges.select(node, F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer").getField("id").alias("component"))
 
 

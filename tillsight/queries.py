@@ -2,21 +2,21 @@
 
 import importlib
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillsight
-
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PREFIX = "query_"
+_PACKAGES = ("tillsight.maintenance", "tillsight.models", "tillsight.plans", "tillsight.sources")
 
 
-def available_queries() -> dict[str, Query]:
-    """Every ``query_<name>`` function in the package. A new one needs no registering."""
+def available_queries(packages: Iterable[str] = _PACKAGES) -> dict[str, Query]:
+    """Every ``query_<name>`` function in the packages, by default those on purchases. None needs registering."""
     found = {}
-    for module in pkgutil.walk_packages(tillsight.__path__, f"{tillsight.__name__}."):
-        members = vars(importlib.import_module(module.name))
-        found.update({name.removeprefix(_PREFIX): query for name, query in members.items() if name.startswith(_PREFIX)})
+    for package in packages:
+        for module in pkgutil.walk_packages(importlib.import_module(package).__path__, f"{package}."):
+            members = vars(importlib.import_module(module.name)).items()
+            found.update({name.removeprefix(_PREFIX): query for name, query in members if name.startswith(_PREFIX)})
     return found

@@ -50,11 +50,19 @@ class Folder:
         if self.has(name) or not self._file_system.rename(draft, self._inside(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    def create_for_this_application(self) -> None:
-        """Create the folder, which must be new, and have it removed when the Spark application ends."""
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system and percent escapes."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
+    def create(self) -> None:
+        """Create the folder, which must be new."""
         if self._file_system.exists(self._location):
             raise FileExistsError(self.path)
         self._file_system.mkdirs(self._location)
+
+    def create_for_this_application(self) -> None:
+        """Create the folder, which must be new, and have it removed when the Spark application ends."""
+        self.create()
         self._file_system.deleteOnExit(self._location)
 
     @cached_property
