@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -92,9 +92,12 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all their bits. The constants are those of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def _as_array(values: Sequence | np.ndarray | pa.Array, kind: pa.DataType) -> pa.Array:

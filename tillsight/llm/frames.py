@@ -44,9 +44,14 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The ``key`` and the ``text`` of every row."""
+    return docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+
+
 def texts_by_key(docs: DataFrame) -> DataFrame:
-    """``key`` and ``text``, once for each key."""
-    return docs.select(document_key().alias("key"), text_or_empty().alias("text")).dropDuplicates(["key"])
+    """Like ``keyed_texts``, with each key once."""
+    return keyed_texts(docs).dropDuplicates(["key"])
 
 
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
