@@ -52,7 +52,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     """Add ``lang_pred``, ``score`` and ``rejected``, judging the whole ``text`` and nothing else.
 
     ``score`` is the share of the runner-up's compressed size that the best language saves, from 0 to 1; a single
-    language competes with no dictionary at all. Ties go to the first language in code point order. A document is
+    language competes with a blank dictionary. Ties go to the first language in code point order. A document is
     ``rejected`` if its score is under ``min_margin``. Without a letter in the text, or without any dictionary, the
     language is ``und``, the score is 0 and the document is rejected.
     """
@@ -99,7 +99,9 @@ class _Classifier:
 
     def _size(self, content: bytes, lang: str | None, level: int) -> int:
         if (lang, level) not in self._compressors:
-            raw = zstandard.ZstdCompressionDict(self._dictionaries.get(lang, b""), zstandard.DICT_TYPE_RAWCONTENT)
+            # The search settings follow a dictionary's size, so the blank one is as long as the others.
+            blank = bytes(max(map(len, self._dictionaries.values())))
+            raw = zstandard.ZstdCompressionDict(self._dictionaries.get(lang, blank), zstandard.DICT_TYPE_RAWCONTENT)
             raw.precompute_compress(level=level)
             self._compressors[lang, level] = zstandard.ZstdCompressor(level=level, dict_data=raw)
         compress = self._compressors[lang, level].compress
