@@ -55,6 +55,11 @@ def test_list_and_query(cli, spark, tmp_path, small_dir):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 2
 
 
+@pytest.mark.parametrize("view, shown", [("files", "merchants.csv"), ("types", "string"), ("rows", "Acme")])
+def test_a_real_export_can_be_inspected(cli, view, shown):
+    assert shown in cli(f"inspect {view} --merchants @/merchants.csv")[1]
+
+
 @pytest.mark.parametrize(
     "kind, source",
     [

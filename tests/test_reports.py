@@ -145,6 +145,21 @@ def test_a_stopped_run_is_finished_without_trusting_damaged_reports(inputs, tmp_
     assert files_in(resumed.folder) == EXPECTED_FILES
 
 
+def test_a_resumed_run_redoes_whatever_other_inputs_or_settings_would_change(inputs, tmp_path):
+    names = ("q2_avg_by_state", "q3_top_hours")
+
+    def resume(purchases, merchants, **settings):
+        reports = {name: standard_reports(ReportSettings(**settings))[name] for name in names}
+        return run_reports(purchases, merchants, str(tmp_path), RUN_TIME, resume=True, reports=reports).written
+
+    purchases, merchants = inputs
+    renamed = merchants.withColumn("merchant_name", F.upper("merchant_name"))
+    assert resume(purchases, merchants) == names
+    assert resume(purchases.repartition(3), renamed) == ("q2_avg_by_state",)
+    assert resume(purchases, renamed, top_hours=1) == ("q3_top_hours",)
+    assert resume(purchases.replace(20, 21, "state_id"), renamed, top_hours=1) == names
+
+
 @pytest.mark.parametrize("column", ["state_id", "merchant_name"])
 def test_a_missing_column_stops_the_run_before_it_writes(inputs, tmp_path, column):
     with pytest.raises(MissingColumnsError, match=column):

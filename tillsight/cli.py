@@ -18,7 +18,7 @@ from tillsight.plans.reports.run import RUN_ID_FORMAT, run_reports_on_files
 from tillsight.queries import available_queries
 from tillsight.schemas import MissingColumnsError
 from tillsight.session import build_session
-from tillsight.sources.merchant_csv import scan_merchants
+from tillsight.sources.merchant_csv import file_check, infer_column_types, scan_lines, scan_merchants, typed_merchants
 from tillsight.sources.stored_table import Load
 from tillsight.streaming.enrichment import EnrichedPurchases
 from tillsight.streaming.exposure import InstallmentExposure
@@ -36,6 +36,7 @@ STREAMING_JOBS = {
     "feed-totals": FeedTotals,
 }
 LOADS = ("typed-feed", "feed-records", "merchant-directory", "sales-rollup", "monthly-purchases")
+MERCHANT_VIEWS = {"files": file_check, "types": infer_column_types, "rows": typed_merchants}
 
 _MERCHANTS_HELP = "CSV file or folder with the merchant directory"
 
@@ -68,7 +69,6 @@ def _run_reports(options: argparse.Namespace) -> None:
         pool_namesakes=not options.separate_namesakes,
         chronological=options.chronological,
         rates=ProfitModel(options.margin, options.default_rate, options.unpaid_share),
-        max_single_file_rows=options.max_single_file_rows,
     )
     run = run_reports_on_files(
         build_session(options.master),
@@ -94,6 +94,11 @@ def _run_query(options: argparse.Namespace) -> None:
     _deliver(query(build_session(options.master), options.data), options.output)
 
 
+def _inspect_merchants(options: argparse.Namespace) -> None:
+    lines = scan_lines(build_session(options.master), options.merchants)
+    _deliver(MERCHANT_VIEWS[options.view](lines), options.output)
+
+
 def _run_load(options: argparse.Namespace) -> None:
     spark = build_session(options.master)
     rows, path, load_id = spark.read.parquet(options.input), options.table, options.load_id
@@ -177,6 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="folder that holds the input tables as <table>.parquet")
     query.add_argument("--output", help=output_help)
 
+    inspect = commands.add_parser("inspect", help="show the files, column types or typed rows of a merchant export")
+    inspect.set_defaults(command=_inspect_merchants)
+    inspect.add_argument("view", choices=MERCHANT_VIEWS)
+    inspect.add_argument("--merchants", required=True, help=_MERCHANTS_HELP)
+    inspect.add_argument("--output", help=output_help)
+
     load = commands.add_parser("load", help="take one delivery into a stored table")
     load.set_defaults(command=_run_load)
     load.add_argument("kind", choices=LOADS)
@@ -205,7 +216,6 @@ def _add_report_settings(parser: argparse.ArgumentParser) -> None:
         "--margin": (STANDARD_RATES.margin, "gross profit as a share of revenue"),
         "--default-rate": (STANDARD_RATES.default_rate, "share of installment plans that default"),
         "--unpaid-share": (STANDARD_RATES.unpaid_share, "share of a plan that is unpaid at its default"),
-        "--max-single-file-rows": (STANDARD_SETTINGS.max_single_file_rows, "split the averages by state beyond this"),
     }
     for flag, (default, meaning) in numbers.items():
         kind = _share if isinstance(default, float) else _count

@@ -5,6 +5,8 @@ A frame of *totals* has any key columns and three additive measures: ``revenue``
 every question at a coarser one, and tasks add them up before the shuffle, so a hot key costs one row per task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +32,8 @@ def as_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
-def merge_totals(totals: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Add up totals to the grain of ``keys``."""
+def merge_totals(totals: DataFrame, *keys: ColumnOrName, also: Sequence[Column] = ()) -> DataFrame:
+    """Add up totals to the grain of ``keys``, computing any further aggregates in the same pass."""
     revenue = F.sum("revenue")
     if totals.schema["revenue"].dataType == MONEY:
         # Every sum widens a decimal by ten digits, which later divisions pay for in decimal places.
@@ -40,6 +42,7 @@ def merge_totals(totals: DataFrame, *keys: ColumnOrName) -> DataFrame:
         revenue.alias("revenue"),
         F.sum("transactions").alias("transactions"),
         F.sum("priced").alias("priced"),
+        *also,
     )
 
 

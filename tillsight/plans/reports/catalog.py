@@ -32,7 +32,6 @@ class ReportSettings:
         pool_namesakes: Whether merchants that share a name get one mean per state.
         chronological: Whether months are sorted by time instead of alphabetically.
         rates: The assumptions behind the profit figures.
-        max_single_file_rows: The size beyond which a report that grows with the data is split into ordered files.
     """
 
     top_merchants: int = 5
@@ -42,7 +41,6 @@ class ReportSettings:
     pool_namesakes: bool = True
     chronological: bool = False
     rates: ProfitModel = STANDARD_RATES
-    max_single_file_rows: int = report_csv.MAX_SINGLE_FILE_ROWS
 
 
 STANDARD_SETTINGS = ReportSettings()
@@ -58,6 +56,7 @@ class Report:
         grain: The dimensions of a rollup that is enough to compute it.
         shows_names: Whether the report needs the merchant directory.
         write: Writes the result in its layout to a folder.
+        read: Reads that folder.
     """
 
     figures: Callable[..., DataFrame]
@@ -65,11 +64,16 @@ class Report:
     grain: tuple[str, ...]
     shows_names: bool = False
     write: Callable[[DataFrame, Layout, str], None] = report_csv.write_single_file
+    read: Callable[..., DataFrame] = report_csv.read_report
 
     def compute(self, sales: DataFrame, merchants: DataFrame | None = None) -> DataFrame:
         """The typed result."""
         return self.figures(sales, merchants) if self.shows_names else self.figures(sales)
 
+    def settings(self) -> str:
+        """A text that differs wherever two variants of a report would."""
+        return repr((getattr(self.figures, "keywords", {}), list(self.layout.order), dict(self.layout.headers)))
+
 
 def standard_reports(settings: ReportSettings = STANDARD_SETTINGS) -> dict[str, Report]:
     """The nine reports by the name of their folder."""
@@ -86,7 +90,8 @@ def standard_reports(settings: ReportSettings = STANDARD_SETTINGS) -> dict[str,
             layouts.AVERAGE_BY_STATE,
             MERCHANT_GRAIN,
             shows_names=True,
-            write=partial(report_csv.write_by_size, max_rows=settings.max_single_file_rows),
+            write=report_csv.write_joined_file,
+            read=report_csv.read_large_report,
         ),
         "q3_top_hours": Report(partial(figures.top_hours, places=settings.top_hours), layouts.TOP_HOURS, TIME_GRAIN),
         "q4_correlation_analysis": Report(
@@ -116,7 +121,7 @@ def publish_report(spark: SparkSession, data_dir: str, name: str, path: str | No
     merchants = read_merchants(spark, data_dir) if report.shows_names else None
     result = report.compute(as_sales(read_purchases(spark, data_dir)), merchants)
     report.write(result, report.layout, path)
-    return report_csv.read_report(spark, path, report.layout.format(result).schema)
+    return report.read(spark, path, report.layout.format(result).schema)
 
 
 def query_top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:

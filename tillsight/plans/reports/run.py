@@ -3,20 +3,20 @@
 import datetime as dt
 import logging
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.summaries import scalar
 from tillsight.operators.totals import merge_totals
 from tillsight.plans.cleaning.purchases import as_sales
 from tillsight.plans.reports.catalog import TIME_GRAIN, Report, standard_reports
-from tillsight.schemas import MERCHANT_COLUMNS, require_columns
+from tillsight.schemas import MERCHANT_COLUMNS, PURCHASE_COLUMNS, require_columns
 from tillsight.sources import merchant_csv, report_csv
+from tillsight.sources.files import Folder
 from tillsight.sources.scratch import materialize, scratch_dir
 from tillsight.sources.tables import read_merchant_lines, read_merchants, read_purchases, scan_purchases
 
@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 RUN_ID_FORMAT = "run_%Y%m%d_%H%M%S"
 
+# The file in which a report's folder notes the inputs and settings that it was made from.
+_ORIGIN = "_ORIGIN"
+
 
 @dataclass(frozen=True)
 class FinishedRun:
@@ -46,7 +49,8 @@ def run_reports(
     """Write ``reports``, by default the standard ones, into the folder of the run at ``run_time``, by default now.
 
     A missing input column stops the run before anything is written. Each report replaces whatever its folder held.
-    With ``resume``, the reports that an earlier attempt at the same run finished are kept and all others are redone.
+    With ``resume``, the reports that an earlier attempt at the same run finished are kept, if it had the same rows
+    and settings. All others are redone.
 
     Reports of the same grain share one stored rollup, so the standard nine read the purchases three times. All are
     submitted side by side, so that the short last stages of one don't leave the cluster idle.
@@ -54,34 +58,52 @@ def run_reports(
     spark = purchases.sparkSession
     sales, merchants = as_sales(purchases), require_columns(merchants, MERCHANT_COLUMNS, "merchants")
     folder = f"{output_root}/{(run_time or dt.datetime.now()).strftime(RUN_ID_FORMAT)}"
-    pending = {
-        name: report
-        for name, report in (standard_reports() if reports is None else reports).items()
-        if not (resume and report_csv.is_complete(spark, f"{folder}/{name}"))
-    }
-    log.info("writing %d reports to %s", len(pending), folder)
-
-    # The record count is one more reader of the smallest rollup.
-    readers = Counter([TIME_GRAIN, *(report.grain for report in pending.values())])
-    shared = [grain for grain, count in readers.items() if count > 1]
-    with ThreadPoolExecutor(len(shared) + len(pending) + 1) as pool:
+    reports = standard_reports() if reports is None else reports
+    log.info("writing reports to %s", folder)
+
+    # The smallest rollup also yields the number of purchases and their checksums.
+    readers = Counter(report.grain for report in reports.values())
+    shared = {grain: merge_totals(sales, *grain) for grain, count in readers.items() if count > 1}
+    shared[TIME_GRAIN] = merge_totals(sales, *TIME_GRAIN, also=_checksums(PURCHASE_COLUMNS))
+    with ThreadPoolExecutor(len(shared) + len(reports) + 2) as pool:
 
         def submit(task: Callable, *arguments) -> Future:
             return pool.submit(inheritable_thread_target(spark)(task), *arguments)
 
-        def sales_at(grain: tuple[str, ...]) -> DataFrame:
-            return rollups[grain].result() if grain in rollups else sales
+        def origin(report: Report) -> str:
+            return repr((report.settings(), purchase_sums.result(), report.shows_names and merchant_sums.result()))
+
+        def is_current(name: str, report: Report) -> bool:
+            own = Folder(spark, f"{folder}/{name}")
+            finished = report_csv.is_complete(spark, own.path) and own.has(_ORIGIN)
+            return finished and own.read_text(_ORIGIN) == origin(report)
 
         def write(name: str, report: Report) -> None:
-            report.write(report.compute(sales_at(report.grain), merchants), report.layout, f"{folder}/{name}")
-
-        rollups = {grain: submit(materialize, merge_totals(sales, *grain)) for grain in shared}
-        writes = [submit(write, name, report) for name, report in pending.items()]
-        records_loaded = scalar(sales_at(TIME_GRAIN), F.sum("transactions")) or 0
-        log.info("loaded %s purchases", f"{records_loaded:,}")
-        for finished in writes:
-            finished.result()
-    return FinishedRun(folder, records_loaded, tuple(pending))
+            source = rollups[report.grain].result() if report.grain in rollups else sales
+            report.write(report.compute(source, merchants), report.layout, f"{folder}/{name}")
+            Folder(spark, f"{folder}/{name}").publish_text(_ORIGIN, origin(report))
+
+        rollups = {TIME_GRAIN: submit(materialize, shared.pop(TIME_GRAIN))}
+        purchase_sums = submit(lambda: _total_checksums(rollups[TIME_GRAIN].result()))
+        merchant_sums = submit(merchants.agg(F.count("*"), *_checksums(MERCHANT_COLUMNS)).first)
+        pending = {name: report for name, report in reports.items() if not (resume and is_current(name, report))}
+        for grain in shared.keys() & {report.grain for report in pending.values()}:
+            rollups[grain] = submit(materialize, shared[grain])
+        for written in [submit(write, name, report) for name, report in pending.items()]:
+            written.result()
+    log.info("loaded %s purchases", f"{purchase_sums.result().rows:,}")
+    return FinishedRun(folder, purchase_sums.result().rows, tuple(pending))
+
+
+def _checksums(columns: Sequence[str]) -> list[Column]:
+    """Aggregates that change with any value but not with the rows' order. The sum notices pairs of equal rows."""
+    row = F.xxhash64(*columns, *map(F.isnull, columns))
+    return [F.bit_xor(row).alias("hash_xor"), F.sum(F.shiftright(row, 44)).alias("hash_sum")]
+
+
+def _total_checksums(rollup: DataFrame) -> Row:
+    rows = F.zeroifnull(F.sum("transactions")).alias("rows")
+    return rollup.agg(rows, F.bit_xor("hash_xor").alias("hash_xor"), F.sum("hash_sum").alias("hash_sum")).first()
 
 
 def run_reports_on_files(

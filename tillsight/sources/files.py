@@ -1,6 +1,7 @@
 """Listings and small marker files on any file system that Spark can write to."""
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from functools import cached_property
 
@@ -50,6 +51,14 @@ class Folder:
         if self.has(name) or not self._file_system.rename(draft, self._inside(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def join_files(self, name: str, head: str, source: "Folder", parts: Iterable[str]) -> None:
+        """Write the file ``name`` as ``head`` and then the files ``parts`` of ``source``, which are streamed."""
+        with closing(self._file_system.create(self._inside(name), True)) as target:
+            target.write(head.encode("utf-8"))
+            for part in parts:
+                with closing(source._file_system.open(source._inside(part))) as stream:
+                    stream.transferTo(target)
+
     def uri(self) -> str:
         """The folder's full address, with the scheme of its file system and percent escapes."""
         return self._file_system.makeQualified(self._location).toUri().toASCIIString()

@@ -1,7 +1,7 @@
 """Report folders: ordered, headered CSV files that read back exactly as they were written."""
 
 import json
-import logging
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +11,7 @@ from pyspark.sql.types import StructType
 from tillsight.operators.layout import Layout
 from tillsight.operators.summaries import from_pandas
 from tillsight.sources.files import Folder
-from tillsight.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
-
-MAX_SINGLE_FILE_ROWS = 10_000_000
+from tillsight.sources.scratch import scratch_dir
 
 _RECEIPT = "_COMPLETE"
 # Quotes are doubled as in RFC 4180 and nothing is trimmed. Null is an empty field and empty text is "".
@@ -26,8 +22,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Spark reads "" as null unless some other text stands for null. This is a Unicode noncharacter, which no text holds.
-_NULL_MARK = chr(0xFDD0)
+# Spark reads "" as null unless some other text stands for null. This one is drawn at random, so no report holds it.
+_NULL_MARK = uuid.uuid4().hex
 
 
 def write_single_file(result: DataFrame, layout: Layout, path: str) -> None:
@@ -40,20 +36,30 @@ def write_ordered_files(result: DataFrame, layout: Layout, path: str) -> None:
     _write(layout.present(result), path)
 
 
-def write_by_size(result: DataFrame, layout: Layout, path: str, max_rows: int = MAX_SINGLE_FILE_ROWS) -> None:
-    """Write a result that grows with the data: as one file up to ``max_rows``, as ordered files beyond that."""
-    result = materialize(result)
-    rows = result.count()
-    if rows <= max_rows:
-        write_single_file(result, layout, path)
-    else:
-        log.warning("%s has %s rows, too many for one task; writing it as several ordered files", path, f"{rows:,}")
-        write_ordered_files(result, layout, path)
+def write_joined_file(result: DataFrame, layout: Layout, path: str) -> None:
+    """Replace the folder's content with one CSV file, for a result of any size.
+
+    All tasks sort and format a range of the rows each. Only the copying of their bytes behind the header is serial.
+    """
+    spark = result.sparkSession
+    parts, folder = Folder(spark, scratch_dir(spark, "parts")), Folder(spark, path)
+    _write_csv(layout.present(result), parts.path, header=False)
+    _write_csv(layout.format(result).limit(0), path)
+    (name,) = data_files(spark, path)
+    folder.join_files(name, folder.read_text(name), parts, sorted(data_files(spark, parts.path), key=_part_number))
+    _mark_complete(spark, path)
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a report folder. Without ``schema`` all columns are text, so that ``0800`` keeps its zero."""
-    return spark.read.csv(path, schema=schema, multiLine=True, nullValue=_NULL_MARK, mode="FAILFAST", **_DIALECT)
+    return _read_csv(spark, path, schema, whole_files=True)
+
+
+def read_large_report(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Like ``read_report``, but with many tasks per file, provided that every line is one record."""
+    line = F.col("value")
+    is_no_record = (F.regexp_count(line, F.lit('"')) % 2 == 1) | line.rlike(r"^[\x00-\x20]*$")
+    return _read_csv(spark, path, schema, not spark.read.text(path, lineSep="\n").filter(is_no_record).isEmpty())
 
 
 def data_files(spark: SparkSession, path: str) -> dict[str, int]:
@@ -85,7 +91,23 @@ def describe_reports(spark: SparkSession, parent: str) -> DataFrame:
     )
 
 
+def _read_csv(spark: SparkSession, path: str, schema: StructType | None, whole_files: bool) -> DataFrame:
+    return spark.read.csv(path, schema=schema, multiLine=whole_files, nullValue=_NULL_MARK, mode="FAILFAST", **_DIALECT)
+
+
 def _write(rows: DataFrame, path: str) -> None:
-    spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", 0).csv(path, mode="overwrite", compression="none", **_DIALECT)
+    _write_csv(rows, path)
+    _mark_complete(rows.sparkSession, path)
+
+
+def _write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
+    dialect = {**_DIALECT, "header": header}
+    rows.write.option("maxRecordsPerFile", 0).csv(path, mode="overwrite", compression="none", **dialect)
+
+
+def _mark_complete(spark: SparkSession, path: str) -> None:
     Folder(spark, path).publish_text(_RECEIPT, json.dumps(data_files(spark, path)))
+
+
+def _part_number(file_name: str) -> int:
+    return int(file_name.split("-")[1])
