@@ -27,6 +27,21 @@ def test_exact_percent_rounds_ties_away_from_zero(spark):
     assert_maps(spark, "decimal(18,2)", lambda part: numbers.exact_percent(part, F.lit(4)), cases)
 
 
+def test_exact_percent_rounds_only_once(spark):
+    cases = {
+        ("123499999.99", "1000000000"): 12.3,
+        ("123500000", "1000000000"): 12.4,
+        ("-123499999.99", "1000000000"): -12.3,
+        ("123500000", "-1000000000"): -12.4,
+        ("49999999999", "100000000000000"): 0.0,
+        ("50000000000", "100000000000000"): 0.1,
+        ("1" + "0" * 25, "3" + "0" * 25): 33.3,
+        ("1", "0"): None,
+    }
+    pairs = frame(spark, "part decimal(28,2), whole decimal(28,2)", [tuple(map(Decimal, pair)) for pair in cases])
+    assert [row[0] for row in pairs.select(numbers.exact_percent("part", "whole")).collect()] == list(cases.values())
+
+
 def test_quotients_are_null_without_a_usable_divisor(spark):
     assert_maps(spark, "int", lambda n: numbers.ratio(F.lit(1), n), {2: 0.5, -2: -0.5, 0: None, None: None})
     assert_maps(spark, "int", lambda n: numbers.ratio_to_positive(F.lit(1), n), {2: 0.5, -2: None, 0: None})

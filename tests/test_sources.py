@@ -2,6 +2,7 @@
 
 import csv
 import logging
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -38,6 +39,11 @@ class TestPurchases:
         assert conformed.columns == table(spark, "purchases", [purchase()]).columns[:-1]
         assert [row[4:] for row in rows_of(conformed)] == [(1.5, at("2024-03-10 02:30"), 2), (None, None, None)]
 
+    def test_amounts_as_text_become_exact_cents_and_never_nan(self, spark):
+        amounts = F.explode(F.lit(["0.1", "0.2", "NaN", "Infinity"]))
+        conformed = conform_purchases(table(spark, "purchases", [purchase()]).withColumn("purchase_amount", amounts))
+        assert conformed.agg(F.sum("purchase_amount")).first()[0] == Decimal("0.30")
+
 
 class TestMerchantFiles:
     def test_each_file_is_read_by_its_own_header(self, spark, tmp_path):
@@ -103,27 +109,41 @@ class TestMerchantFiles:
         expected = [("m1", None, 2, True), ("m2", None, None, None), ("007", at("2024-02-29").date(), None, None)]
         assert_same_rows(rows_of(typed), expected)
 
+    def test_an_export_may_have_any_number_of_columns(self, spark):
+        numbers = [f"{number:04}" for number in range(1001)]
+        typed = merchant_csv.typed_merchants(lines_of(spark, wide=["c" + ",c".join(numbers), ",".join(numbers)]))
+        assert len(typed.columns) == 1001 and rows_of(typed.select("c0000", "c1000")) == [(0, 1000)]
+
 
 class TestReportFiles:
     @settings(max_examples=5, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
     @given(st.lists(st.none() | st.text(' ,"\\\n\r\t#aé\U0001f600', max_size=6), min_size=100, max_size=200))
-    @example([None, "", " ", "NULL", "0800", '""', "a\r\nb", "x" * 10_000])
+    @example([None, "", " ", "NULL", "0800", '""', "a\r\nb", "x" * 10_000, "\ufdd0"])
     def test_any_text_reads_back_unchanged(self, spark, tmp_path, texts):
         rows = frame(spark, "n int, text string", enumerate(texts))
         report_csv.write_single_file(rows, TEXTS, str(tmp_path))
         assert [row.Text for row in report_csv.read_report(spark, str(tmp_path)).collect()] == texts
 
-    @pytest.mark.parametrize("max_rows, several_files", [(500, False), (499, True)])
-    def test_files_in_name_order_give_the_row_order(self, spark, tmp_path, as_on_large_data, max_rows, several_files):
+    @pytest.mark.parametrize("write", [report_csv.write_joined_file, report_csv.write_ordered_files])
+    def test_rows_that_many_tasks_sort_keep_their_order(self, spark, tmp_path, as_on_large_data, write):
         (tmp_path / "stale.csv").write_text("left over")
         rows = spark.range(500).select((499 - F.col("id")).alias("n"), F.lit('a "b", c').alias("text"))
-        report_csv.write_by_size(rows, TEXTS, str(tmp_path), max_rows)
+        write(rows, TEXTS, str(tmp_path))
 
         files = [list(csv.reader(path.read_text().splitlines())) for path in sorted(tmp_path.glob("*.csv"))]
-        assert (len(files) > 1) == several_files
-        assert all(records[0] == ["No", "Text"] for records in files)
+        assert len(files) == (1 if write is report_csv.write_joined_file else 8)
+        assert all(records[0] == ["No", "Text"] for records in files) and report_csv.is_complete(spark, str(tmp_path))
         assert [record for records in files for record in records[1:]] == [[str(n), 'a "b", c'] for n in range(500)]
 
+    @pytest.mark.parametrize("text, in_parallel", [('a\r"b",', True), ("two\nlines", False)])
+    def test_one_large_file_is_read_in_parts_where_that_is_safe(self, spark, tmp_path, configure, text, in_parallel):
+        rows = list(enumerate([None, "", " ", "#", text] * 100))
+        report_csv.write_joined_file(frame(spark, "n int, text string", rows), TEXTS, str(tmp_path))
+        configure({"spark.sql.files.maxPartitionBytes": "1000"})
+        read = report_csv.read_large_report(spark, str(tmp_path), "No int, Text string")
+        assert (read.rdd.getNumPartitions() > 1) == in_parallel
+        assert_same_rows(rows_of(read), rows)
+
 
 class TestScratch:
     def test_it_lies_in_the_configured_folder(self, spark):

@@ -33,8 +33,12 @@ def ratio_to_positive(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
 
 
 def exact_percent(part: ColumnOrName, whole: ColumnOrName, decimals: int = 1) -> Column:
-    """The percentage between two counts or sums of money, rounded half up in decimal arithmetic."""
-    return (F.round(F.try_divide(money(part), money(whole)), decimals + 2) * 100).cast("double")
+    """The percentage between two counts or sums of money, rounded once, with halves going away from zero."""
+    part, whole = money(part), money(whole)
+    # Spark rounds every decimal quotient, so the remainder is taken off before dividing.
+    dividend, divisor = F.abs(part) * (200 * 10**decimals) + F.abs(whole), F.abs(whole) * 2
+    steps = F.try_divide(dividend - F.try_mod(dividend, divisor), divisor)
+    return F.when((part < 0) == (whole < 0), steps).otherwise(-steps).cast("double") / 10**decimals
 
 
 def margin_percent(part: ColumnOrName, whole: ColumnOrName, decimals: int = 1) -> Column:

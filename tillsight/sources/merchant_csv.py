@@ -14,7 +14,6 @@ from tillsight.functions import evaluated_once
 from tillsight.functions.csv_fields import field_value, has_unclosed_quote, split_fields
 from tillsight.functions.parsing import matches_whole, parse_day
 from tillsight.operators.joins import join_lookup
-from tillsight.operators.summaries import collect_if_small
 from tillsight.schemas import MERCHANT_COLUMNS, TEXT_LINE_COLUMNS, MissingColumnsError
 from tillsight.sources.file_order import first_records, number_records
 from tillsight.sources.scratch import materialize
@@ -22,8 +21,6 @@ from tillsight.sources.tables import read_merchant_lines
 
 log = logging.getLogger(__name__)
 
-MAX_COLUMNS = 1000
-
 _WHOLE_NUMBER = "[+-]?[0-9]++"
 _NUMBER = _WHOLE_NUMBER + r"(\.[0-9]++)?([eE][+-]?[0-9]++)?"
 # The column types short of string, narrowest first, each with the types of the values that it can hold.
@@ -159,10 +156,7 @@ def typed_merchants(lines: DataFrame) -> DataFrame:
 
     Only a damaged line can hold a value that doesn't fit its column, and such a value becomes null.
     """
-    types = collect_if_small(materialize(infer_column_types(lines)), MAX_COLUMNS)
-    if types is None:
-        raise ValueError(f"the merchant files have more than {MAX_COLUMNS} different columns; do they lack headers?")
-    columns = sorted(zip(types["column_name"], types["inferred_type"]))
+    columns = sorted(infer_column_types(lines).select("column_name", "inferred_type").collect())
     return _records(lines).select(*(_value_under(name).try_cast(kind).alias(name) for name, kind in columns))
 
 

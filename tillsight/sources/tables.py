@@ -12,12 +12,13 @@ from tillsight import schemas
 def conform_purchases(purchases: DataFrame) -> DataFrame:
     """Check the purchase columns, and convert dates and numbers that are stored as another type.
 
-    Values that can't be converted become null. Numeric columns keep their type and other columns pass through.
+    Amounts as text become exact cents, and values that can't be converted become null. Numeric columns keep their
+    type and other columns pass through.
     """
     purchases = schemas.require_columns(purchases, schemas.PURCHASE_COLUMNS, "purchases")
     expected = {
         "purchase_date": (TimestampNTZType, "timestamp_ntz"),
-        "purchase_amount": (NumericType, "double"),
+        "purchase_amount": (NumericType, schemas.AMOUNT),
         "installments": (NumericType, "int"),
     }
     conversions = {
