@@ -87,17 +87,16 @@ def test_cooccurrence_equals_the_sum_over_all_pairs(spark, max_items):
     assert_same_rows(rows_of(result), [(*pair, weight) for pair, weight in expected.items()])
 
 
-@pytest.mark.parametrize("max_links", [0, 1000], ids=["on cluster", "in memory"])
-def test_pagerank_is_accurate_even_for_tiny_scores(spark, max_links):
+@pytest.mark.parametrize("restart", [0.15, 0.9])
+def test_pagerank_is_accurate_even_for_tiny_scores(spark, restart):
     weights = np.array([[1000, 1, 0, 0], [1, 5, 1, 0], [0, 1, 1, 0], [0, 0, 0, 1]])
     moves = weights / weights.sum(axis=1, keepdims=True)
-    exact = np.linalg.solve(np.eye(4) - 0.1 * moves.T, [0.9, 0, 0, 0])
-    result = personalised_pagerank(frame(spark, LINKS, links_of(weights)), 0, 0.9, 1e-4, max_links)
+    exact = np.linalg.solve(np.eye(4) - (1 - restart) * moves.T, [restart, 0, 0, 0])
+    result = personalised_pagerank(frame(spark, LINKS, links_of(weights)), 0, restart, 1e-4)
     assert dict(rows_of(result)) == pytest.approx(dict(enumerate(exact[:3])), rel=1e-4, abs=0)
 
 
-@pytest.mark.parametrize("max_nodes", [0, 1000], ids=["on cluster", "in memory"])
-def test_communities_recover_cliques_from_a_poor_start(spark, max_nodes):
+def test_communities_recover_cliques_from_a_poor_start(spark):
     cliques = [range(0, 4), range(4, 8), range(8, 12)]
     weights = np.zeros((12, 12))
     for a, b in [(3, 4), (7, 8), *(pair for clique in cliques for pair in combinations(clique, 2))]:
@@ -105,7 +104,7 @@ def test_communities_recover_cliques_from_a_poor_start(spark, max_nodes):
     weights[8, 9] = weights[9, 8] = weights[10, 11] = weights[11, 10] = 2
     start = np.array([0, 0, 0, 1, 1, 1, 1, 1, 2, 2, 3, 3])
     members = frame(spark, "node int, community int", enumerate(start.tolist()))
-    found = sorted(rows_of(communities(frame(spark, LINKS, links_of(weights)), members, 0.001, max_nodes)))
+    found = sorted(rows_of(communities(frame(spark, LINKS, links_of(weights)), members)))
     assert grouped(found) == united(cliques)
     assert_no_step_improves(weights, np.array([label for _, label in found]), start)
 

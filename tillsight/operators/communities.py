@@ -1,124 +1,104 @@
 """Communities of a weighted graph, found by raising its modularity.
 
 As in the Louvain method (Blondel et al., "Fast unfolding of communities in large networks", 2008), there are two
-kinds of step: a node moves to another community or off by itself, or a whole community joins another. They alternate
-until neither helps.
+kinds of move: a node goes to another community or off by itself, or a whole community joins another. At first all
+nodes make their best move at once, for as long as that helps. After that, a round makes only moves that touch
+different communities. Their gains add up, so the search ends.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.ranking import best_first, best_per_group
-from tillsight.operators.summaries import collect_if_small, from_pandas, scalar
+from tillsight.operators.summaries import scalar
 from tillsight.sources.scratch import materialize
 
-MAX_NODES_IN_MEMORY = 2000
-_ROUNDING_NOISE = 1e-12
+# Rounding keeps the order in which weights were summed from deciding between equal gains.
+_DECIMALS = 12
+_MOVE_FIELDS = ("node", "size", "target", "volume", "tie")
+
+
+@dataclass(frozen=True)
+class _Division:
+    """The ``members`` of the communities, and the ``gain`` of every move from ``home`` to a ``target``.
+
+    A move without a ``node`` is that of the whole community.
+    """
+
+    members: DataFrame
+    moves: DataFrame
+    modularity: float
+    best_gain: float
+    rounds: int
 
 
-def communities(
-    links: DataFrame, start: DataFrame, tolerance: float = 0.001, max_nodes_in_memory: int = MAX_NODES_IN_MEMORY
-) -> DataFrame:
+def communities(links: DataFrame, start: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Give each ``node`` a ``community`` number, so that no move or merger raises modularity by over ``tolerance``.
 
     ``links`` (``a``, ``b``, ``weight``) has both directions of each edge and no loops. ``start`` (``node``,
     ``community``) divides the linked nodes in some way, and the result is at least as good as that division.
-
-    A small graph is searched in memory, down to the last gain. A larger one is improved on the cluster.
     """
     links = materialize(links)
-    start = materialize(start.select("node", F.col("community").cast("bigint")))
-    small = collect_if_small(start, max_nodes_in_memory)
-    if small is None:
-        return _search_on_cluster(links, start, tolerance)
-    if small.empty:
-        return start
-    found = _search_in_memory(collect_if_small(links, len(small) ** 2), small.sort_values("node"))
-    return from_pandas(links.sparkSession, found, start.schema.toDDL())
-
-
-def _search_in_memory(links: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-    nodes = pd.Index(start["node"])
-    shares = np.zeros((len(nodes), len(nodes)))
-    shares[nodes.get_indexer(links["a"]), nodes.get_indexer(links["b"])] = links["weight"] / links["weight"].sum()
-
-    def between(labels: np.ndarray) -> np.ndarray:
-        membership = np.eye(labels.max() + 1)[labels]
-        return membership.T @ shares @ membership
-
-    def modularity(labels: np.ndarray) -> float:
-        coarse = between(labels)
-        return np.trace(coarse) - np.sum(coarse.sum(axis=1) ** 2)
-
-    def climb(labels: np.ndarray) -> np.ndarray:
-        while True:
-            moved = _move_each_once(shares, labels)
-            merged = _move_each_once(between(moved), np.arange(moved.max() + 1))[moved]
-            # Mergers can't be undone, so they wait until no single node wants to move.
-            better = next((new for new in (moved, merged) if not np.array_equal(new, labels)), None)
-            if better is None:
-                return labels
-            labels = better
-
-    outcomes = [climb(pd.factorize(start["community"])[0]), climb(np.arange(len(nodes)))]
-    return start.assign(community=max(outcomes, key=modularity))
-
-
-def _move_each_once(shares: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Put each node in turn where it adds most. Labels are numbered in order of appearance, from 0."""
-    labels, degrees, slots = labels.copy(), shares.sum(axis=1), len(labels) + 1
-    for node, degree in enumerate(degrees):
-        own, labels[node] = labels[node], slots
-        pull = np.bincount(labels, shares[node] - degree * degrees)[:slots]
-        labels[node] = pull.argmax() if pull.max() > pull[own] + _ROUNDING_NOISE else own
-    return pd.factorize(labels)[0]
-
-
-def _search_on_cluster(links: DataFrame, members: DataFrame, tolerance: float) -> DataFrame:
-    shares = links.withColumn("weight", F.col("weight") / scalar(links, F.sum("weight")))
-    settled = False
-    while not settled:
-        settled = True
-        for unit in ("node", "community"):
-            units = members.withColumn("unit", F.col(unit))
-            moves = materialize(_independent_moves(shares, units, tolerance))
-            if not moves.isEmpty():
-                settled = False
-                moved = units.join(moves, "unit", "left")
-                members = materialize(moved.select("node", F.coalesce("target", "community").alias("community")))
-    return members
-
-
-def _independent_moves(shares: DataFrame, units: DataFrame, tolerance: float) -> DataFrame:
-    """Worthwhile moves of a ``unit`` to a ``target``. No two touch the same community, so their gains add up."""
-    ends = units.select("node", "community", "unit")
-    ties = (
-        shares.join(ends.toDF("a", "home", "unit"), "a")
-        .join(ends.toDF("b", "target", "other_unit"), "b")
-        .groupBy("unit", "home", "target")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.sum(F.when(F.col("unit") != F.col("other_unit"), F.col("weight")).otherwise(0.0)).alias("tie"),
-        )
-    )
-    ties = materialize(ties)
-    volumes = ties.groupBy("home").agg(F.sum("weight").alias("home_volume"))
-    at_home = F.col("target") == F.col("home")
-    staying = (
-        ties.groupBy("unit", "home")
-        .agg(F.sum("weight").alias("degree"), F.sum(F.when(at_home, F.col("tie")).otherwise(0.0)).alias("home_tie"))
-        .join(volumes, "home")
-        .withColumn("home_pull", F.col("home_tie") - F.col("degree") * (F.col("home_volume") - F.col("degree")))
+    shares = links.withColumn("weight", F.col("weight") / (scalar(links, F.sum("weight")) or 1))
+    degrees = shares.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+    division = _assess(shares, start.select("node", F.col("community").cast("bigint")).join(degrees, "node"), 0)
+
+    while division.best_gain > 0:
+        tried = _after(shares, division, _every_best_move(division.moves))
+        if tried.modularity <= division.modularity + tolerance:
+            break
+        division = tried
+    while division.best_gain > tolerance:
+        division = _after(shares, division, _independent_moves(division.moves, tolerance))
+    return division.members.select("node", "community")
+
+
+def _every_best_move(moves: DataFrame) -> DataFrame:
+    gainful = moves.filter(F.isnotnull("node") & (F.col("gain") > 0))
+    return best_per_group(gainful, ["node"], best_first("gain", "target"))
+
+
+def _independent_moves(moves: DataFrame, tolerance: float) -> DataFrame:
+    """The worthwhile moves that are the best for both communities that they touch."""
+    options = moves.filter(F.col("gain") > tolerance).withColumn("touched", F.explode(F.array("home", "target")))
+    favourites = best_per_group(options, ["touched"], best_first("gain", "node", "home", "target"))
+    return favourites.groupBy("node", "home", "target").count().filter(F.col("count") == 2)
+
+
+def _after(shares: DataFrame, division: _Division, moves: DataFrame) -> _Division:
+    of_nodes = moves.select("node", "target")
+    mergers = moves.filter(F.isnull("node")).select("home", "target").toDF("community", "merged")
+    moved = division.members.join(of_nodes, "node", "left").join(mergers, "community", "left")
+    members = moved.select("node", F.coalesce("target", "merged", "community").alias("community"), "degree")
+    return _assess(shares, members, division.rounds + 1)
+
+
+def _assess(shares: DataFrame, members: DataFrame, rounds: int) -> _Division:
+    members = materialize(members.withColumn("volume", F.sum("degree").over(Window.partitionBy("community"))))
+    from_a = members.select("node", "community", "degree", "volume").toDF("a", "home", "degree", "home_volume")
+    to_b = members.select("node", "community", "volume").toDF("b", "target", "volume")
+
+    def move(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for value, name in zip(values, _MOVE_FIELDS)))
+
+    towards_b = F.col("target"), F.col("volume"), F.col("weight")
+    kinds = F.array(
+        move(F.col("a"), F.col("degree"), *towards_b),
+        move(F.lit(None), F.col("home_volume"), *towards_b),
+        move(F.col("a"), F.col("degree"), F.xxhash64("a", F.lit(rounds)), F.lit(0.0), F.lit(0.0)),
     )
-    elsewhere = ties.filter(~at_home).join(volumes.toDF("target", "volume"), "target").join(staying, ["unit", "home"])
-    alone = staying.withColumns({"target": F.xxhash64("unit", "home"), "tie": F.lit(0.0), "volume": F.lit(0.0)})
-    options = (
-        elsewhere.unionByName(alone, allowMissingColumns=True)
-        .withColumn("gain", 2 * (F.col("tie") - F.col("degree") * F.col("volume") - F.col("home_pull")))
-        .filter(F.col("gain") > tolerance)
-        .withColumn("touched", F.explode(F.array("home", "target")))
+    ties = (
+        shares.join(from_a, "a")
+        .join(to_b, "b")
+        .select("home", "home_volume", F.inline(kinds))
+        .groupBy("node", "home", "target")
+        .agg(F.sum("tie").alias("tie"), *(F.max(name).alias(name) for name in ("size", "volume", "home_volume")))
     )
-    favourites = best_per_group(options, ["touched"], best_first("gain", "unit", "target"))
-    return favourites.groupBy("unit", "target").count().filter(F.col("count") == 2).drop("count")
+    size, tie, stays, is_node = F.col("size"), F.col("tie"), F.col("target") == F.col("home"), F.isnotnull("node")
+    home_tie = F.zeroifnull(F.sum(F.when(stays & is_node, tie)).over(Window.partitionBy("node", "home")))
+    gain = 2 * (tie - size * F.col("volume") - home_tie + size * (F.col("home_volume") - size))
+    moves = materialize(ties.withColumn("gain", F.when(~stays, F.round(gain, _DECIMALS))))
+    figures = [F.sum(F.when(stays & ~is_node, tie - size * size)), F.max("gain")]
+    return _Division(members, moves, *moves.agg(*map(F.zeroifnull, figures)).first(), rounds)

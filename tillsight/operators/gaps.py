@@ -44,8 +44,8 @@ def fill_hours(hourly: DataFrame, group: Sequence[str], days: int = 1) -> DataFr
 def fill_grid(cells: DataFrame, rows: DataFrame, columns: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Complete ``cells`` to one for each of ``rows`` and ``columns``, for a result that has to list them all.
 
-    Nothing is produced beyond the rows of that result, and nothing is broadcast or collected: the rows are dealt
-    into one block per task, and each block is given the columns.
+    This is the Cartesian product of the two, so both must be dimensions that don't grow with the data. Nothing is
+    broadcast or collected: the rows are dealt into one block per task, and each block is given the columns.
     """
     blocks = cells.sparkSession.sparkContext.defaultParallelism
     dealt = rows.withColumn("_block", F.pmod(F.hash(*rows.columns), blocks))

@@ -21,16 +21,20 @@ def nearest_by_cosine(cells: DataFrame, k: int, max_block_items: int = MAX_BLOCK
     ``cells`` holds sparse vectors, one ``weight`` per ``item`` and ``feature``. Similarities that agree to nine
     decimals are tied, and the smaller neighbour wins.
 
-    The items are hashed into blocks that fit into memory. A task multiplies two blocks and passes on only each item's
-    best ``k``, among which the overall best ``k`` must be.
+    Every item is compared with every other. They are hashed into blocks that fit into memory, and into enough of them
+    to give every core a pair. A task multiplies two blocks and passes on only each item's best ``k``, among which the
+    overall best ``k`` must be.
     """
     cells = materialize(cells.select("item", "feature", F.col("weight").cast("double")))
     items, features = cells.agg(F.approx_count_distinct("item"), F.approx_count_distinct("feature")).first()
-    blocks = max(1, math.ceil(items / max_block_items), math.ceil(items * features / MAX_BLOCK_CELLS))
+    for_all_cores = math.isqrt(cells.sparkSession.sparkContext.defaultParallelism) + 1
+    blocks = max(for_all_cores, math.ceil(items / max_block_items), math.ceil(items * features / MAX_BLOCK_CELLS))
+    pair = ["seeker_block", "candidate_block"]
 
     def paired(own: str, other: str) -> DataFrame:
         placed = cells.withColumn(own, F.pmod(F.hash("item"), blocks))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        return placed.repartition(blocks * blocks, *pair)
 
     def best_of_two_blocks(seekers: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         if seekers.empty or candidates.empty:
@@ -49,7 +53,6 @@ def nearest_by_cosine(cells: DataFrame, k: int, max_block_items: int = MAX_BLOCK
         best = pd.DataFrame({"item": left.index[rows], "neighbour": right.index[columns]})
         return best.assign(similarity=similarity[rows, columns], score=score[rows, columns]).query("similarity > 0")
 
-    pair = ["seeker_block", "candidate_block"]
     item_type = cells.schema["item"].dataType.simpleString()
     finalists = (
         paired(*pair)

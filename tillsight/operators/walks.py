@@ -1,65 +1,58 @@
 """Personalised PageRank: where a walker spends its time if it keeps returning to one node."""
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.summaries import collect_if_small, from_pandas
 from tillsight.sources.scratch import materialize
 
-MAX_LINKS_IN_MEMORY = 2_000_000
+STEPS_PER_TABLE = 7
 
 
-def personalised_pagerank(
-    links: DataFrame, home: int, restart: float, tolerance: float, max_links_in_memory: int = MAX_LINKS_IN_MEMORY
-) -> DataFrame:
+def personalised_pagerank(links: DataFrame, home: int, restart: float, tolerance: float) -> DataFrame:
     """The long-run share of steps, ``score``, at each ``node`` that can be reached from ``home``.
 
     At each step the walker returns home with probability ``restart``, or else follows one of its node's ``links``
-    (``a``, ``b``, ``weight``) in proportion to their weights. Every node needs a link, if only to itself.
+    (``a``, ``b``, ``weight``) in proportion to their weights. Every node needs a link, if only to itself, and a link
+    must weigh the same in both directions.
 
-    The score adds up where the walker is 0, 1, 2, ... steps after a return. The sum ends when no new node turns up
-    and all that remains is below ``tolerance`` times the smallest score, which bounds every relative error. That takes
-    over a hundred steps, so a graph small enough is walked in memory, and only a larger one with a job per step.
+    On such a graph each step can safely overshoot by a fixed factor (Golub and Varga, "Chebyshev semi-iterative
+    methods", 1961), which saves about three steps in four. Per unit of a node's weight, no error exceeds the largest
+    change that a plain step makes, divided by ``restart``. The walk ends when that bound is within ``tolerance`` of
+    even the smallest score.
     """
     if not 0 < restart < 1:
         raise ValueError(f"restart must lie strictly between 0 and 1, not {restart}")
-    onward = (1 - restart) * F.col("weight") / F.sum("weight").over(Window.partitionBy("a"))
-    moves = materialize(links.select("a", "b", onward.alias("chance")))
-    schema = f"node {moves.schema['a'].dataType.simpleString()}, score double"
-    small = collect_if_small(moves, max_links_in_memory)
-    if small is not None:
-        return from_pandas(links.sparkSession, _walk_in_memory(small, home, restart, tolerance), schema)
-    start = from_pandas(links.sparkSession, pd.DataFrame({"node": [home], "score": [restart]}), schema)
-    return _walk_on_cluster(moves, start, restart, tolerance)
-
-
-def _walk_in_memory(moves: pd.DataFrame, home: int, restart: float, tolerance: float) -> pd.DataFrame:
-    nodes = pd.Index(moves["a"].unique())
-    source, target, chance = nodes.get_indexer(moves["a"]), nodes.get_indexer(moves["b"]), moves["chance"].to_numpy()
-    score = wave = np.where(nodes == home, restart, 0.0)
-    remaining, reached = 1 - restart, 0
-    while reached < np.count_nonzero(score) or remaining > tolerance * score[score > 0].min():
-        reached = np.count_nonzero(score)
-        wave = np.bincount(target, wave[source] * chance, minlength=len(nodes))
-        score, remaining = score + wave, remaining * (1 - restart)
-    return pd.DataFrame({"node": nodes, "score": score / (1 - remaining)})[score > 0]
-
-
-def _walk_on_cluster(moves: DataFrame, start: DataFrame, restart: float, tolerance: float) -> DataFrame:
-    state = start.withColumn("wave", F.col("score"))
-    remaining, reached, nodes, smallest = 1 - restart, 0, 1, restart
-    while reached < nodes or remaining > tolerance * smallest:
-        arriving = state.join(moves, F.col("node") == F.col("a")).select(
-            F.col("b").alias("node"), (F.col("wave") * F.col("chance")).alias("wave")
-        )
-        state = materialize(
-            state.drop("wave")
-            .unionByName(arriving.withColumn("score", F.col("wave")), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.sum("score").alias("score"), F.zeroifnull(F.sum("wave")).alias("wave"))
-        )
-        reached, remaining = nodes, remaining * (1 - restart)
-        nodes, smallest = state.agg(F.count("*"), F.min("score")).first()
-    return state.select("node", (F.col("score") / (1 - remaining)).alias("score"))
+    degree = F.sum("weight").over(Window.partitionBy("a"))
+    moves = materialize(links.withColumns({"chance": (1 - restart) * F.col("weight") / degree, "degree": degree}))
+    degrees = moves.groupBy("a").agg(F.max("degree").alias("degree"))
+    # A move without a chance carries a node's own values to the next step, so that a step reads the state only once.
+    moves = materialize(moves.drop("degree").unionByName(degrees.withColumn("b", F.col("a")), allowMissingColumns=True))
+
+    overshoot = 2 / (1 + math.sqrt(1 - (1 - restart) ** 2))
+    is_own, is_home = F.isnull("chance"), F.col("node") == home
+    state = moves.filter(is_own).select(F.col("a").alias("node")).filter(is_home)
+    state = state.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0)})
+    while True:
+        for _ in range(STEPS_PER_TABLE):
+            arrived = state.select("node", "guess", "last_guess").join(moves, F.col("node") == F.col("a"))
+            stepped = arrived.groupBy(F.col("b").alias("node")).agg(
+                F.zeroifnull(F.sum(F.col("guess") * F.col("chance"))).alias("score"),
+                *(F.zeroifnull(F.sum(F.when(is_own, F.col(name)))).alias(name) for name in ("guess", "last_guess")),
+                F.max("degree").alias("degree"),
+            )
+            stepped = stepped.withColumn("score", F.col("score") + F.when(is_home, restart).otherwise(0.0))
+            next_guess = overshoot * F.col("score") + (1 - overshoot) * F.col("last_guess")
+            state = stepped.withColumns({"guess": next_guess, "last_guess": F.col("guess")})
+        state = materialize(state)
+        if _is_settled(state, restart * tolerance):
+            return state.select("node", "score")
+
+
+def _is_settled(state: DataFrame, limit: float) -> bool:
+    """Whether no node is new, and every change is within ``limit`` of the smallest score or is mere rounding."""
+    score, change = F.col("score"), F.abs(F.col("score") - F.col("last_guess"))
+    largest_change = F.zeroifnull(F.max(F.when(change > 1e-13 * score, change / F.col("degree"))))
+    is_unsettled = F.bool_or(F.isnull("degree")) | (largest_change > limit * F.min(score / F.col("degree")))
+    return not state.agg(is_unsettled).first()[0]
