@@ -130,8 +130,21 @@ class TestForecast:
         result = forecast.city_revenue_forecast(table(spark, "purchases", rows), dt.date(2024, 12, 1), months=1)
         assert {row.city_id: row.forecast_revenue for row in result.collect()} == pytest.approx({1: 10, 3: 30})
 
+    def test_history_counts_however_old_it_is(self, spark):
+        rows = [purchase(amount=1000, time=dt.datetime(2021 + n // 12, n % 12 + 1, 1)) for n in range(47)]
+        rows.append(purchase(amount=10**6, time="2021-12-01", city=2))
+        result = forecast.city_revenue_forecast(table(spark, "purchases", rows), dt.date(2024, 12, 1), months=1)
+        steady, long_ago = (row.forecast_revenue for row in result.orderBy("city_id").collect())
+        assert long_ago / steady == pytest.approx(1000 * 0.85**36 / sum(0.85**n for n in range(1, 48)), rel=1e-3)
+
 
 class TestNewMerchantRange:
+    def test_it_learns_from_starters_of_any_age(self, spark):
+        rows = [purchase(f"m{n}", 100 * n, "2020-05-01") for n in range(1, 11)] + [purchase("new", time="2024-06-01")]
+        june = dt.date(2024, 6, 1)
+        (row,) = first_quarter.new_merchant_revenue_range(table(spark, "purchases", rows), june, june).collect()
+        assert (row.low, row.middle, row.high) == pytest.approx((100, 500, 900), rel=1e-3)
+
     def test_it_covers_about_four_in_five(self, spark, medium_dir):
         result = first_quarter.query_new_merchant_revenue_range(spark, medium_dir).toPandas().sort_values("merchant_id")
         expected = sql_frame(
@@ -241,12 +254,20 @@ class TestSeasonality:
         assert list(result.open_merchants) == list(is_open.sum(axis=0))
 
     def test_one_small_merchant_is_enough_to_link_two_busy_months(self):
-        by_span = np.array([[10**7, 4], [0, 10**7]])
-        assert seasonality.month_factors(np.array([10**7 + 1, 10**7 + 3]), by_span) == pytest.approx([0.5, 1.5])
-
-    def test_months_that_nothing_links_still_get_finite_factors(self):
-        by_span = np.array([[0, 0, 3], [0, 5, 0], [0, 0, 0]])
-        assert np.isfinite(seasonality.month_factors(np.array([2, 5, 1]), by_span)).all()
+        spans = seasonality.Spans(np.array([0, 0, 1]), np.array([0, 1, 1]), 2)
+        found = seasonality.month_factors(spans, np.array([10**7 + 1, 10**7 + 3]), np.array([10**7, 4, 10**7]))
+        assert found == (pytest.approx([0.5, 1.5]), True)
+
+    def test_thousands_of_months_give_back_their_known_factors(self):
+        true = np.random.default_rng(0).integers(1, 9, 3000)
+        spans = seasonality.Spans(np.arange(2990), np.arange(2990) + 10, 3000)
+        found = seasonality.month_factors(spans, true * spans.covering(np.ones(2990)), spans.within(true))
+        assert found == (pytest.approx(true / true.mean()), True)
+
+    def test_data_without_a_solution_give_finite_factors_and_a_warning(self, spark, caplog):
+        rows = [purchase(name, time=dt.datetime(2024, month, 1)) for name, month in zip("aaba", (1, 1, 2, 3))]
+        factors = seasonality.like_for_like_seasonality(table(spark, "purchases", rows)).toPandas().factor
+        assert np.isfinite(factors).all() and "no seasonal factors fit" in caplog.text
 
 
 @pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])

@@ -13,14 +13,14 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_purchases
 
 BACKTEST_CUTOFF = dt.date(2024, 12, 1)
-REHEARSALS = 4
 
 
-def merchant_dropout_risk(purchases: DataFrame, cutoff: dt.date, days: int = 90) -> DataFrame:
+def merchant_dropout_risk(purchases: DataFrame, cutoff: dt.date, days: int = 90, rehearsals: int = 4) -> DataFrame:
     """For each merchant that sold in the ``days`` before ``cutoff``, the ``risk`` of no sale in as many days from it.
 
-    The model is trained by asking the same question at earlier dates, ``days`` apart, whose outcome was known by the
-    cutoff. It looks at how often, how recently and for how long a merchant has sold. ``dropped_out`` is the outcome.
+    The model is trained by asking the same question at ``rehearsals`` earlier dates, ``days`` apart, whose outcome was
+    known by the cutoff. That bounds its examples at so many per merchant; more reach further back. It looks at how
+    often, how recently and for how long a merchant has sold. ``dropped_out`` is the outcome.
     """
     daily = transaction_counts(prepared(purchases, "merchant_id", "purchase_date"), "merchant_id", "sales_day")
     # How many days before the question a sale was made: 1 on the eve, 0 or less afterwards.
@@ -39,7 +39,7 @@ def merchant_dropout_risk(purchases: DataFrame, cutoff: dt.date, days: int = 90)
     }
     questions = materialize(
         daily.repartition("merchant_id")
-        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(REHEARSALS))))
+        .withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(rehearsals))))
         .groupBy("merchant_id", "periods_back")
         .agg(
             sales_aged(1, days).alias("recent_transactions"),

@@ -8,11 +8,10 @@ remains around it gives the range.
 import datetime as dt
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import broadcast_if_small, join_lookup
-from tillsight.operators.percentiles import exact_percentiles
 from tillsight.operators.summaries import from_pandas, scalar
 from tillsight.plans.cleaning.purchases import prepared
 from tillsight.sources.scratch import materialize
@@ -23,6 +22,8 @@ BACKTEST_LAST_START = dt.date(2024, 11, 30)
 PERCENTILES = {"low": 10, "middle": 50, "high": 90}
 # How many starters it takes for a city or category to get half of its apparent effect.
 EFFECT_PRIOR = 50
+# The starters of a month together count half as much as those of a month so many days later.
+HALF_LIFE_DAYS = 120
 YEAR = 365
 
 
@@ -30,8 +31,9 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
     """For each merchant that starts from ``cutoff`` through ``last_start``, the predicted range of its first revenue.
 
     ``low``, ``middle`` and ``high`` are the 10th, 50th and 90th percentile for its first ``days``, given the day, city
-    and category of its first purchase. They are learned from those who started in the year before the cutoff; first
-    purchases further back are mostly those of older merchants at the beginning of the records.
+    and category of its first purchase. They are learned from all whose first days ended before the cutoff, with the
+    most weight on the latest. A month's weight is shared among its starters, so that the many older merchants whose
+    first purchase merely marks the beginning of the records count for little.
     """
     horizon = (last_start - cutoff).days
     if not 0 <= horizon <= YEAR - days:
@@ -39,17 +41,17 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
     counted = prepared(purchases, "merchant_id", "city_id", "purchase_date", "purchase_amount")
     day = F.col("day")
     first_days = counted.groupBy("merchant_id").agg(F.min("sales_day").alias("start_day"))
-    starts = first_days.withColumn("day", F.datediff("start_day", F.lit(cutoff))).filter(day.between(-YEAR, horizon))
-    # The market table has a row for each day of two years.
-    market = F.broadcast(_market_volume(counted, cutoff, days))
+    starts = first_days.withColumn("day", F.datediff("start_day", F.lit(cutoff))).filter(day <= horizon)
+    market = broadcast_if_small(_market_volume(counted, cutoff, days))
     starters = materialize(_first_sales(counted, starts, days).join(market, "day"))
 
     relative_size = F.asinh(F.col("actual_revenue").cast("double") / F.col("market"))
-    examples = starters.filter(day <= -days).withColumn("size", relative_size)
-    typical = scalar(examples, F.avg("size")) or 0.0
+    examples = materialize(_weighted(starters.filter(day <= -days)).withColumn("size", relative_size))
+    weight = F.col("weight")
+    typical = scalar(examples, F.sum(weight * F.col("size")) / F.sum(weight)) or 0.0
 
     def with_expected_size(merchants: DataFrame) -> DataFrame:
-        effect = F.sum(F.col("size") - typical) / (F.count("*") + EFFECT_PRIOR)
+        effect = F.sum(weight * (F.col("size") - typical)) / (F.sum(weight) + EFFECT_PRIOR)
         expected = F.lit(typical)
         for trait in ("city_id", "category"):
             effects = examples.groupBy(trait).agg(effect.alias(f"{trait}_effect"))
@@ -57,9 +59,7 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
             expected += F.zeroifnull(f"{trait}_effect")
         return merchants.withColumn("expected", expected)
 
-    surprises = with_expected_size(examples).select((F.col("size") - F.col("expected")).alias("surprise"))
-    percentiles = exact_percentiles(surprises, [], "surprise", PERCENTILES, resolution=10_000)
-    spread = percentiles.first() or dict.fromkeys(PERCENTILES, 0.0)
+    spread = _spread(with_expected_size(examples))
     return with_expected_size(starters.filter(day >= 0)).select(
         "merchant_id",
         "start_day",
@@ -70,6 +70,25 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
     )
 
 
+def _weighted(starters: DataFrame) -> DataFrame:
+    """Add each starter's ``weight``, which is 1 on average."""
+    starters = starters.withColumn("month", F.floor(F.col("day") / 30))
+    calendar = Window.partitionBy()
+    recency = F.pow(0.5, (F.max("month").over(calendar) - F.col("month")) * 30 / HALF_LIFE_DAYS)
+    months = starters.groupBy("month").count().withColumn("recency", recency)
+    weight = F.col("recency") / F.sum("recency").over(calendar) * F.sum("count").over(calendar) / F.col("count")
+    return starters.join(broadcast_if_small(months.select("month", weight.alias("weight"))), "month")
+
+
+def _spread(examples: DataFrame) -> Row:
+    """The weighted percentiles of how far sizes lie from their expected ones, to four decimals."""
+    surprise = F.round(F.col("size") - F.col("expected"), 4).alias("surprise")
+    share = F.sum("weight").over(Window.orderBy("surprise")) / F.sum("weight").over(Window.partitionBy())
+    steps = examples.groupBy(surprise).agg(F.sum("weight").alias("weight")).withColumn("share", F.round(share, 9))
+    reached = {name: F.when(F.col("share") >= level / 100, F.col("surprise")) for name, level in PERCENTILES.items()}
+    return steps.agg(*(F.zeroifnull(F.min(value)).alias(name) for name, value in reached.items())).first()
+
+
 def _first_sales(purchases: DataFrame, starts: DataFrame, days: int) -> DataFrame:
     """Add to each start the city and category of the first purchase, and the ``actual_revenue`` in the first days."""
     return (
@@ -85,17 +104,17 @@ def _first_sales(purchases: DataFrame, starts: DataFrame, days: int) -> DataFram
 
 
 def _market_volume(purchases: DataFrame, cutoff: dt.date, days: int) -> DataFrame:
-    """For each ``day`` within a year of the cutoff, the ``market``'s purchases in the ``days`` from it, around 1.
+    """For each ``day`` up to a year after the cutoff, the ``market``'s purchases in the ``days`` from it, around 1.
 
     Days from the cutoff on repeat the year before, scaled by the latest growth.
     """
     day = F.datediff("sales_day", F.lit(cutoff))
-    counts = purchases.filter(day.between(-2 * YEAR, -1)).groupBy(day).count().collect()
-    past = pd.Series(dict(counts), dtype=float).reindex(range(-2 * YEAR, 0))
+    counts = dict(purchases.filter(day < 0).groupBy(day).count().collect())
+    past = pd.Series(counts, dtype=float).reindex(range(min([-YEAR, *counts]), 0))
     growth = past.loc[-days:].mean() / past.loc[-YEAR - days : -YEAR - 1].mean()
-    last_year = (past.loc[-YEAR:] / past.loc[-YEAR:].mean()).fillna(1.0)
-    next_year = last_year.set_axis(range(YEAR)) * (growth if pd.notna(growth) else 1.0)
-    ahead = pd.concat([last_year, next_year]).rolling(days).mean().shift(1 - days).dropna()
+    past = (past / past.loc[-YEAR:].mean()).fillna(1.0)
+    next_year = past.loc[-YEAR:].set_axis(range(YEAR)) * (growth if pd.notna(growth) else 1.0)
+    ahead = pd.concat([past, next_year]).rolling(days).mean().shift(1 - days).dropna()
     volume = pd.DataFrame({"day": ahead.index, "market": ahead})
     return from_pandas(purchases.sparkSession, volume, "day int, market double")
 

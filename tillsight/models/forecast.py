@@ -6,22 +6,22 @@ forecast from last year's months and its growth since, and is then divided among
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_number, month_start
-from tillsight.functions.numbers import money_or_zero, sum_where
+from tillsight.functions.numbers import money_or_zero
 from tillsight.operators.totals import sales_totals
 from tillsight.plans.cleaning.purchases import prepared
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_purchases
 
 BACKTEST_CUTOFF = dt.date(2024, 12, 1)
-HISTORY_MONTHS = 24
-GROWTH_MONTHS = 6
-# In a city's share of the market, a month counts this much of the one after it.
+# All history counts, but a month only this much of the one after it: in a city's share, and in the market's growth.
 SHARE_DECAY = 0.85
+GROWTH_DECAY = 0.7
 
 
 def city_revenue_forecast(purchases: DataFrame, cutoff: dt.date, months: int = 3) -> DataFrame:
@@ -35,14 +35,13 @@ def city_revenue_forecast(purchases: DataFrame, cutoff: dt.date, months: int = 3
     monthly = materialize(sales_totals(counted, "city_id", offset))
     history = monthly.filter(F.col("offset") < 0)
 
-    recent = F.col("offset") >= -HISTORY_MONTHS
-    totals = history.filter(recent).groupBy("offset").agg(F.sum("revenue").cast("double")).collect()
+    totals = history.groupBy("offset").agg(F.sum("revenue").cast("double")).collect()
     market = pd.Series(dict(totals), dtype=float).sort_index()
     weighted_market = sum(revenue * SHARE_DECAY**-month for month, revenue in market.items())
     per_unit = 1 / weighted_market if weighted_market > 0 else 0.0
     scale = [_market_forecast(market, month) * per_unit for month in range(months)]
 
-    weighted = sum_where(recent, F.col("revenue").cast("double") * F.pow(F.lit(SHARE_DECAY), -F.col("offset")))
+    weighted = F.sum(F.col("revenue").cast("double") * F.pow(F.lit(SHARE_DECAY), -F.col("offset")))
     return (
         history.groupBy("city_id")
         .agg(weighted.alias("weighted_revenue"))
@@ -58,15 +57,19 @@ def city_revenue_forecast(purchases: DataFrame, cutoff: dt.date, months: int = 3
 
 
 def _market_forecast(market: pd.Series, month: int) -> float:
-    """The same month a year ago times the growth since; without such a month, the level of the last three."""
+    """The same month a year ago times the growth since; without such a month, the recent level."""
     market = market[market > 0]
     if month - 12 not in market:
-        return float(market.tail(3).mean()) if len(market) else 0.0
-    comparable = [recent for recent in range(-GROWTH_MONTHS, 0) if recent in market and recent - 12 in market]
-    growth = sum(market[m] for m in comparable) / sum(market[m - 12] for m in comparable) if comparable else 1.0
+        return _recent_mean(market) if len(market) else 0.0
+    paired = market[(market.index - 12).isin(market.index)]
+    growth = _recent_mean(paired) / _recent_mean(market[paired.index - 12]) if len(paired) else 1.0
     return float(market[month - 12] * growth)
 
 
+def _recent_mean(by_month: pd.Series) -> float:
+    return float(np.average(by_month, weights=GROWTH_DECAY ** (by_month.index.max() - by_month.index.to_numpy())))
+
+
 def query_city_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each city's revenue for December 2024 to February 2025."""
     return city_revenue_forecast(read_purchases(spark, data_dir), BACKTEST_CUTOFF)

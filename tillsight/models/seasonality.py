@@ -6,34 +6,56 @@ Poisson model in which the levels drop out: all that the factors depend on is th
 bounded by the calendar.
 """
 
+import logging
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators.summaries import collect_if_small, from_pandas
+from tillsight.operators.summaries import from_pandas
 from tillsight.operators.totals import transaction_counts
 from tillsight.plans.cleaning.purchases import prepared
-from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_purchases
 
-MAX_MONTHS = 2400
-MAX_STEPS = 100
-TOLERANCE = 1e-9
+log = logging.getLogger(__name__)
+
+TOLERANCE = 1e-7
+# Where the data admit no solution, some factors run off towards zero. They are given up this far below the others.
+_RUNAWAY_RATIO = 1e-10
 _SCHEMA = "month_start date, transactions bigint, open_merchants bigint, factor double"
 
 
+@dataclass(frozen=True)
+class Spans:
+    """Runs of months, each from its ``first`` through its ``last``, in a calendar of so many ``months``."""
+
+    first: np.ndarray
+    last: np.ndarray
+    months: int
+
+    def within(self, by_month: np.ndarray) -> np.ndarray:
+        """For each span, the sum over its months."""
+        running = np.append(0, by_month.cumsum())
+        return running[self.last + 1] - running[self.first]
+
+    def covering(self, by_span: np.ndarray) -> np.ndarray:
+        """For each month, the sum over the spans that include it."""
+        opening, closing = (np.bincount(edge, by_span, self.months + 1) for edge in (self.first, self.last + 1))
+        return (opening - closing).cumsum()[:-1]
+
+
 def like_for_like_seasonality(purchases: DataFrame) -> DataFrame:
     """For each month with purchases: their number, the open merchants and the month's ``factor``; factors average 1.
 
-    A merchant is open from the month of its first purchase through that of its last.
+    A merchant is open from the month of its first purchase through that of its last. If no factors fit the
+    purchases, a warning is logged and those are returned that came nearest.
     """
     counted = prepared(purchases, "merchant_id", "purchase_date")
-    months = collect_if_small(materialize(transaction_counts(counted, "month_start")), MAX_MONTHS)
-    if months is None:
-        raise ValueError(f"the purchases fall into more than {MAX_MONTHS} different months")
-    months = months.sort_values("month_start")
-    spans = (
+    months = transaction_counts(counted, "month_start").toArrow().to_pandas().sort_values("month_start")
+    by_span = (
         counted.groupBy("merchant_id")
         .agg(F.min("month_start").alias("opened"), F.max("month_start").alias("closed"), F.count("*").alias("rows"))
         .groupBy("opened", "closed")
@@ -41,43 +63,73 @@ def like_for_like_seasonality(purchases: DataFrame) -> DataFrame:
         .toArrow()
         .to_pandas()
     )
-
-    def by_span(measure: str) -> np.ndarray:
-        calendar = pd.Index(months["month_start"])
-        matrix = np.zeros((len(calendar), len(calendar)), dtype=np.int64)
-        matrix[calendar.get_indexer(spans["opened"]), calendar.get_indexer(spans["closed"])] = spans[measure]
-        return matrix
-
-    factors = month_factors(months["transactions"].to_numpy(), by_span("transactions")) if len(months) else []
-    result = months.assign(open_merchants=np.diag(_covering(by_span("merchants"))), factor=factors)
+    calendar = pd.Index(months["month_start"])
+    spans = Spans(calendar.get_indexer(by_span["opened"]), calendar.get_indexer(by_span["closed"]), len(calendar))
+    counts = months["transactions"].to_numpy(), by_span["transactions"].to_numpy()
+    factors, converged = month_factors(spans, *counts) if len(months) else ([], True)
+    if not converged:
+        log.warning("no seasonal factors fit the purchases exactly; some months are linked by too few merchants")
+    result = months.assign(open_merchants=spans.covering(by_span["merchants"]).astype("int64"), factor=factors)
     return from_pandas(purchases.sparkSession, result, _SCHEMA)
 
 
-def month_factors(by_month: np.ndarray, by_span: np.ndarray) -> np.ndarray:
-    """The factors with which the expected purchases match ``by_month``, given the purchases ``by_span[first, last]``.
+def month_factors(spans: Spans, by_month: np.ndarray, by_span: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The factors with which the expected purchases match those ``by_month``, and whether such factors were found.
 
     Newton's method on their logarithms needs a handful of steps, even where few merchants link one month to the next
-    and proportional fitting would crawl.
+    and proportional fitting would crawl. No matrix is formed, so the number of months doesn't matter.
     """
-    factors = np.ones(len(by_month))
-    for _ in range(MAX_STEPS):
-        span_factors = np.where(by_span > 0, np.triu(np.tile(factors, (len(factors), 1))).cumsum(axis=1), 1.0)
-        levels = by_span / span_factors
-        expected = factors * np.diag(_covering(levels))
-        curvature = np.diag(expected) - np.outer(factors, factors) * _covering(levels / span_factors)
-        # The slight damping holds still whatever the data leave undetermined, such as the factors' common scale.
-        step = np.linalg.solve(curvature + 1e-12 * np.diag(by_month), by_month - expected)
-        step -= step.mean()
-        factors = factors * np.exp(step / max(1.0, np.abs(step).max()))
-        if np.abs(step).max() < TOLERANCE:
+    # A span of one month says nothing about the factors, and could drown those that do in rounding errors.
+    is_single = spans.first == spans.last
+    by_month, by_span = by_month - spans.covering(by_span * is_single), by_span * ~is_single
+
+    def likelihood(factors: np.ndarray) -> float:
+        return by_month @ np.log(factors) - by_span @ np.log(spans.within(factors))
+
+    factors = np.ones(spans.months)
+    while factors.min() > _RUNAWAY_RATIO:
+        step = _newton_step(spans, by_month, by_span, factors)
+        longest = np.abs(step).max()
+        # A step is shortened until it helps. If none does, only rounding is left to gain.
+        tries = (factors * np.exp(step / max(1.0, longest) / 2**halvings) for halvings in range(20))
+        better = next((tried for tried in tries if likelihood(tried) > likelihood(factors)), None)
+        if longest < TOLERANCE or better is None:
+            # Near a solution, a step leaves an error of about its own square.
+            converged = longest < 0.01
+            factors = factors * np.exp(step) if converged else factors
+            return factors / factors.mean(), converged
+        factors = better / better.mean()
+    return factors, False
+
+
+def _newton_step(spans: Spans, by_month: np.ndarray, by_span: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    exposure = spans.within(factors)
+    expected = factors * spans.covering(by_span / exposure)
+    # The slight damping holds still whatever the data leave undetermined, such as the factors' common scale.
+    diagonal = np.abs(expected) + 1e-12 * (by_month + 1)
+
+    def curvature(direction: np.ndarray) -> np.ndarray:
+        pull = by_span / exposure**2 * spans.within(factors * direction)
+        return diagonal * direction - factors * spans.covering(pull)
+
+    is_linked = spans.covering(by_span) > 0
+    step = _conjugate_gradients(curvature, (by_month - expected) * is_linked, is_linked / diagonal)
+    return step - step.mean()
+
+
+def _conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Solve ``times(x) = goal`` for a symmetric, positive definite map whose diagonal is roughly ``1 / scale``."""
+    solution, missing, direction = np.zeros_like(goal), goal, goal * scale
+    size = first_size = missing @ direction
+    for _ in range(10 * len(goal)):
+        if size <= max(1e-16 * first_size, 1e-24):
             break
-    return factors / factors.mean()
-
-
-def _covering(by_span: np.ndarray) -> np.ndarray:
-    """For every two months, the sum over the spans that include both."""
-    upper = np.triu(by_span.cumsum(axis=0)[:, ::-1].cumsum(axis=1)[:, ::-1])
-    return upper + np.triu(upper, 1).T
+        bent = times(direction)
+        length = size / (direction @ bent)
+        solution, missing = solution + length * direction, missing - length * bent
+        size, last_size = missing @ (missing * scale), size
+        direction = missing * scale + size / last_size * direction
+    return solution
 
 
 def query_like_for_like_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,96 +1,120 @@
 """New cities for each merchant, learned from where other merchants sell.
 
-Every city has a list of the cities that it shares most merchants with, and the market as a whole has a list of the
-most popular cities. A merchant listens to the market and to its *home* cities, to each in proportion to its purchases
-there. A city's score is the strongest proposal that it gets.
+Every city lists those with which it shares more merchants than their sizes would explain. A merchant hears the lists
+of all its cities, each in proportion to its purchases there, and the market's list of popular cities. A city's score
+is the sum of what they say for it. How much say the market has is tried out inside the history.
 """
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import midnight
-from tillsight.operators.joins import broadcast_if_small, join_null_safe
+from tillsight.operators.joins import broadcast_if_small
 from tillsight.operators.ranking import best_first, top_n_per_group
+from tillsight.operators.summaries import scalar
 from tillsight.plans.cleaning.purchases import prepared
 from tillsight.plans.markets.network import shared_merchant_links
 from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_purchases
 
 BACKTEST_CUTOFF = dt.date(2024, 9, 1)
-# A city is a home if it has this share of the merchant's purchases. Stray sales say little about where it goes next.
-HOME_SHARE = 0.1
-# The market's say: next to none for a merchant in one city, and more with each further city.
-MARKET_SAY = 1e-6
-MARKET_SAY_PER_CITY = 0.25
+# The market's say for each of a merchant's cities beyond the first. Of those that do equally well, the first is taken.
+MARKET_SAYS = (0.0, 0.1, 0.3, 1.0)
+# The say that the market has in any case, so that popularity breaks ties.
+_LEAST_SAY = 1e-6
+# What a merchant looks up: the whole list of a city, or one position on the market's.
+_ADVISERS = "array<struct<of_market:boolean,key:bigint,share:double>>"
+
+
+def merchant_city_suggestions(
+    purchases: DataFrame,
+    cutoff: dt.date,
+    places: int = 5,
+    trial_days: int = 182,
+    market_says: Sequence[float] = MARKET_SAYS,
+) -> DataFrame:
+    """The best ``places`` cities for each merchant among those in which it had not sold before ``cutoff``.
 
+    ``entered`` tells whether the merchant went on to sell there. Of the ``market_says``, that is used which would have
+    helped most merchants in the last ``trial_days`` before the cutoff, going by the purchases before those.
+    """
+    time, trial_start = F.col("purchase_date"), cutoff - dt.timedelta(days=trial_days)
+    visits = materialize(
+        prepared(purchases, "merchant_id", "city_id", "purchase_date")
+        .groupBy("merchant_id", "city_id")
+        .agg(F.count_if(time < midnight(trial_start)).alias("early"), F.count_if(time < midnight(cutoff)).alias("past"))
+    )
+    tried = _suggest(_footprints(visits.filter(F.col("past") > 0), "early"), places, market_says)
+    helped = dict(tried.filter("entered").groupBy("say").agg(F.count_distinct("merchant_id")).collect())
+    best_say = max(market_says, key=lambda say: helped.get(say, 0))
+    best = _suggest(_footprints(visits, "past"), places, [best_say])
+    return best.select("merchant_id", "suggestion_rank", "city_id", "entered")
 
-def merchant_city_suggestions(purchases: DataFrame, cutoff: dt.date, places: int = 5) -> DataFrame:
-    """The best ``places`` cities for each merchant among those in which it had not sold before ``cutoff``.
 
-    ``entered`` tells whether the merchant went on to sell there.
+def _footprints(visits: DataFrame, history: str) -> DataFrame:
+    """Each merchant's ``cities`` with purchases in ``history``, its ``shares`` of them, and those ``entered_later``."""
+    is_own = F.col(history) > 0
+    merchants = visits.groupBy("merchant_id").agg(
+        F.collect_list(F.when(is_own, F.struct("city_id", history))).alias("own"),
+        F.collect_list(F.when(~is_own, F.col("city_id"))).alias("entered_later"),
+        F.sum(history).alias("total"),
+    )
+    shares = F.transform(f"own.{history}", lambda count: count / F.col("total")).alias("shares")
+    known = merchants.filter(F.col("total") > 0)
+    return materialize(known.select("merchant_id", F.col("own.city_id").alias("cities"), shares, "entered_later"))
+
 
-    A merchant with k cities can strike at most k from a list, so nothing below a list's first ``places + k`` can win,
-    and only those are looked at.
+def _suggest(footprints: DataFrame, places: int, market_says: Sequence[float]) -> DataFrame:
+    """The suggestions under each ``say`` of the market.
+
+    A merchant with k cities can strike at most k from the market's list, so a city that no other list has can win only
+    from its first ``places + k``.
     """
-    merchants = materialize(_footprints(purchases, cutoff))
-    lists = materialize(_proposal_lists(merchants))
+    market = broadcast_if_small(materialize(_popularity(footprints)))
     # Shuffling the merchants now spares shuffling their many candidates later.
-    lookups = (
-        merchants.repartition("merchant_id")
-        .select("merchant_id", "cities", "entered_later", F.inline("advisers"))
-        .withColumn("position", F.explode(F.sequence(F.lit(1), F.size("cities") + places)))
-    )
-    city = F.col("city_id")
+    merchants, city = footprints.repartition("merchant_id"), F.col("city_id")
+    own = F.zip_with("cities", "shares", lambda key, share: F.struct(F.lit(False), key.cast("bigint"), share))
+    positions = F.sequence(F.lit(1).cast("bigint"), F.size("cities") + places)
+    popular = F.transform(positions, lambda key: F.struct(F.lit(True), key, F.lit(0.0)))
+    advisers = F.concat(own.cast(_ADVISERS), popular.cast(_ADVISERS))
+    lists = _affinities(footprints).select(F.lit(False).alias("of_market"), "key", "city_id", "strength")
+    lists = lists.union(market.select(F.lit(True), "position", "city_id", F.lit(0.0)))
+
     candidates = (
-        join_null_safe(lookups, broadcast_if_small(lists), ["adviser", "position"])
+        merchants.select("merchant_id", "cities", "entered_later", F.inline(advisers))
+        .join(broadcast_if_small(materialize(lists)), ["of_market", "key"])
         .filter(~F.array_contains("cities", city))
         .groupBy("merchant_id", city, F.array_contains("entered_later", city).alias("entered"))
-        .agg(F.max(F.col("say") * F.col("strength")).alias("score"))
+        .agg(F.sum(F.col("share") * F.col("strength")).alias("affinity"), F.max(F.size("cities") - 1).alias("spread"))
+        .join(market, "city_id")
+        .withColumn("say", F.explode(F.lit(list(market_says))))
     )
-    best = top_n_per_group(candidates, ["merchant_id"], best_first("score", "city_id"), places, "suggestion_rank")
-    return best.select("merchant_id", "suggestion_rank", "city_id", "entered")
-
-
-def _footprints(purchases: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Each merchant's ``cities`` before the cutoff, those it ``entered_later``, and its ``advisers`` with their say."""
-    counted = prepared(purchases, "merchant_id", "city_id", "purchase_date")
-    early = F.col("purchase_date") < midnight(cutoff)
-    visits = counted.groupBy("merchant_id", "city_id").agg(F.count_if(early).alias("history"))
-
-    def adviser(city: Column, say: Column) -> Column:
-        return F.struct(city.alias("adviser"), say.alias("say"))
-
-    own = F.transform("own", lambda visit: adviser(visit.city_id, visit.history / F.col("total")))
-    homes = F.filter(own, lambda home: home.say >= HOME_SHARE)
-    market = adviser(F.lit(None), MARKET_SAY + MARKET_SAY_PER_CITY * (F.size("own") - 1))
-    is_own = F.col("history") > 0
-    return (
-        visits.groupBy("merchant_id")
-        .agg(
-            F.collect_list(F.when(is_own, F.struct("city_id", "history"))).alias("own"),
-            F.collect_list(F.when(~is_own, F.col("city_id"))).alias("entered_later"),
-            F.sum("history").alias("total"),
-        )
-        .filter(F.col("total") > 0)
-        .withColumns({"cities": F.col("own.city_id"), "advisers": F.concat(homes, F.array(market))})
-        .drop("own", "total")
+    # Rounding keeps the order in which strengths were summed from deciding ties.
+    score = F.rint(F.col("affinity") * 1e9) / 1e9 + (_LEAST_SAY + F.col("say") * F.col("spread")) * F.col("popularity")
+    return top_n_per_group(candidates, ["merchant_id", "say"], best_first(score, "city_id"), places, "suggestion_rank")
+
+
+def _popularity(footprints: DataFrame) -> DataFrame:
+    """Each city's share of all merchants' presences, and its ``position`` by that."""
+    cities = footprints.select(F.explode("cities").alias("city_id")).groupBy("city_id").count()
+    return cities.select(
+        "city_id",
+        (F.col("count") / F.sum("count").over(Window.partitionBy())).alias("popularity"),
+        F.row_number().over(Window.orderBy(*best_first("count", "city_id"))).alias("position"),
     )
 
 
-def _proposal_lists(footprints: DataFrame) -> DataFrame:
-    """For each ``adviser``, a city or null for the market, its cities by ``position`` and with their ``strength``."""
-    links = shared_merchant_links(footprints).toDF("adviser", "city_id", "weight")
-    presences = footprints.select(F.explode("cities").alias("city_id"))
-    one_list = Window.partitionBy("adviser")
-    # Rounding keeps the order in which weights were summed from deciding ties.
-    strength = F.round(F.col("weight") / F.sum("weight").over(one_list), 10)
-    return (
-        links.unionByName(presences.groupBy("city_id").agg(F.count("*").alias("weight")), allowMissingColumns=True)
-        .select("adviser", "city_id", strength.alias("strength"))
-        .withColumn("position", F.row_number().over(one_list.orderBy(*best_first("strength", "city_id"))))
-    )
+def _affinities(footprints: DataFrame) -> DataFrame:
+    """For each city as ``key``, how the weight of its links beyond chance is shared out, as ``strength``."""
+    links = materialize(shared_merchant_links(footprints))
+    sizes = [F.sum("weight").over(Window.partitionBy(end)) for end in ("a", "b")]
+    by_chance = sizes[0] * sizes[1] / (scalar(links, F.sum("weight")) or 1)
+    close = links.withColumn("excess", F.round(F.col("weight") - by_chance, 9)).filter(F.col("excess") > 0)
+    strength = F.col("excess") / F.sum("excess").over(Window.partitionBy("a"))
+    return close.select(F.col("a").alias("key"), F.col("b").alias("city_id"), strength.alias("strength"))
 
 
 def query_merchant_city_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Small results that leave or enter the cluster: one value, or a number of rows that is checked."""
+"""Small results that leave or enter the cluster."""
 
 import pandas as pd
 import pyarrow as pa
@@ -10,11 +10,6 @@ def scalar(frame: DataFrame, aggregate: Column):
     return frame.agg(aggregate).first()[0]
 
 
-def collect_if_small(frame: DataFrame, max_rows: int) -> pd.DataFrame | None:
-    """All rows of a stored summary, or None if it has more than ``max_rows``."""
-    return frame.toArrow().to_pandas() if frame.count() <= max_rows else None
-
-
 def from_pandas(spark: SparkSession, summary: pd.DataFrame, schema: str) -> DataFrame:
     """A small local result as a DataFrame. It travels as Arrow, so reading it starts no Python workers."""
     return spark.createDataFrame(pa.Table.from_pandas(summary, preserve_index=False), schema)
