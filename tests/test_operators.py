@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, purchase, table
 from tests.comparison import assert_same_rows, rows_of
 from tillsight.operators import sampling
-from tillsight.operators.as_of import totals_as_of
+from tillsight.operators.as_of import coarsen_times, totals_as_of
 from tillsight.operators.day_windows import richest_windows, shortest_windows
 from tillsight.operators.joins import broadcast_if_small, fits_broadcast, hot_keys, join_lookup, join_null_safe
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.operators.layout import format_thousands
 from tillsight.operators.neighbours import nearest_by_cosine
 from tillsight.operators.percentiles import exact_percentiles
@@ -129,9 +130,32 @@ def test_percentiles_are_exact_from_cents_to_sixteen_digits(spark, resolution):
     assert_same_rows(rows_of(result), expected)
 
 
-def test_as_of_totals_with_several_changes_a_day(spark):
+@pytest.mark.parametrize("words, most_others", [(1, 9000), (1000, 5)])
+def test_a_key_filter_loses_no_key_however_full_it_is(spark, words, most_others):
+    rows = spark.range(10_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    wanted = F.isnull("key") | (F.col("key") < 1000)
+    passed = KeyFilter(rows.filter(wanted), words).narrow(rows, ["key"])
+    assert passed.filter(wanted).count() == 1000 and passed.count() <= 1000 + most_others
+
+
+def test_times_stay_exact_only_in_the_hour_of_a_change(spark):
+    coarse = {
+        ("a", "2024-03-10 02:10"): "2024-03-10 02:10",
+        ("a", "2024-03-10 03:10"): "2024-03-10 03:00",
+        ("a", "2024-04-10 02:10"): "2024-04-01",
+        ("a", None): None,
+        ("b", "2024-03-10 02:10"): None,
+    }
+    rows = frame(spark, "k string, t timestamp_ntz", [(key, at(time)) for key, time in coarse])
+    result = coarsen_times(rows, frame(spark, "k string, t timestamp_ntz", [("a", at("2024-03-10 02:30"))]), "k", "t")
+    assert_same_rows(rows_of(result), [(key, at(time)) for (key, _), time in coarse.items()])
+    assert "hashpartitioning" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("minutes", [10, 180])
+def test_as_of_totals_with_changes_close_together(spark, minutes):
     chance = random.Random(2)
-    times = [None, *(at("2024-01-01") + dt.timedelta(hours=3 * n) for n in range(80))]
+    times = [None, *(at("2024-01-01") + dt.timedelta(minutes=minutes * n) for n in range(80))]
     moments = [(key, time) for key in "ab" for time in times]
     sales = chance.sample(moments, 90)
     changes = [("a", None, "start"), *((*moment, chance.choice("xyz")) for moment in chance.sample(moments[1:], 35))]

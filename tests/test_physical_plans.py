@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillsight.plans.cleaning.directory import merchant_names
 from tillsight.plans.cleaning.purchases import as_sales
@@ -58,3 +59,48 @@ def test_branches_share_their_scans_and_shuffles(spark, small_dir, final_plan, n
     plan = final_plan(available_queries()[name](spark, small_dir))
     assert plan.count("FileScan") == scans
     assert len(re.findall(r"- Exchange ", plan)) <= shuffles
+
+
+@pytest.fixture
+def shuffles_of(spark, medium_dir, as_on_large_data, monkeypatch):
+    """Run a query on 50,000 purchases, and give the rows and columns of every shuffle, stored steps included."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def visit(node) -> None:
+        if node.nodeName() == "Exchange":
+            shuffles.append((node.metrics().apply("shuffleRecordsWritten").value(), node.output().size()))
+        if node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            visit(node.plan())
+        for place in range(node.children().size()):
+            visit(node.children().apply(place))
+
+    def measure(frame) -> None:
+        frame._jdf.queryExecution().toRdd().count()
+        visit(frame._jdf.queryExecution().executedPlan())
+
+    def measure_and_write(writer, *arguments, **options) -> None:
+        measure(writer._df)
+        write(writer, *arguments, **options)
+
+    def run(name: str) -> list[tuple[int, int]]:
+        monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+        measure(available_queries()[name](spark, medium_dir))
+        return sorted(shuffles, reverse=True)
+
+    return run
+
+
+def test_the_sample_shuffles_only_hashes_of_all_purchases(shuffles_of):
+    (_, columns), (next_most_rows, _), *_ = shuffles_of("stratified_purchase_sample")
+    assert columns <= 3 and next_most_rows < 25_000
+
+
+def test_outliers_shuffle_the_amounts_once_and_those_of_the_hot_merchant_never(shuffles_of):
+    (most_rows, _), (next_most_rows, _), *_ = shuffles_of("ticket_outliers")
+    assert most_rows < 44_000 and next_most_rows < 5000
+
+
+def test_most_purchases_are_summed_before_their_names_are_looked_up(shuffles_of):
+    assert shuffles_of("revenue_by_name_at_purchase")[0][0] < 15_000

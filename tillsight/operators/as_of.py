@@ -3,35 +3,55 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.dates import day_of
+from tillsight.functions.dates import hour_start, month_start
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.operators.totals import merge_totals
 
 
+def coarsen_times(rows: DataFrame, changes: DataFrame, key: str, time: str) -> DataFrame:
+    """Move each row's ``time`` back as far as it can go without passing a change of its key, and without a shuffle.
+
+    That is to null if the key never changes, or else to the start of a month or an hour in which it doesn't. Most rows
+    can then be summed before ``totals_as_of`` sorts them.
+    """
+    periods = [F.lit(None), month_start(time), hour_start(time)]
+    starts = [period.cast("timestamp_ntz") for period in periods]
+    levels = [F.struct(F.lit(level).alias("level"), start.alias("start")) for level, start in enumerate(starts)]
+    name = F.col(key).try_cast(rows.schema[key].dataType)
+    changed = KeyFilter(changes.filter(F.isnotnull(time)).select(name, F.inline(F.array(*levels))))
+
+    marked, coarsest = rows, F.col(time)
+    for level, start in reversed(list(enumerate(starts))):
+        marked = changed.mark(marked, [key, F.lit(level), start], f"_changes_{level}")
+        coarsest = F.when(F.col(f"_changes_{level}"), coarsest).otherwise(start)
+    return marked.withColumn(time, coarsest).select(*rows.columns)
+
+
 def totals_as_of(totals: DataFrame, changes: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Give totals the ``value`` of their key's latest change that is not after their ``time``, or null without one.
 
     Both frames have at most one row per key and time, and a change's value is never null. A null time lies before all
-    others, so a change without a time sets the starting value. The result is totals by key, day and value.
+    others, so a change without a time sets the starting value. The result is totals by key, hour and value.
 
-    Sales and changes are sorted into one timeline instead of being paired, and the timeline is cut into days so that
-    a hot key is spread over many tasks. What a day can't settle, its sales before its first change, is settled from
-    the closing values of the earlier days, which takes two rows per key and day at most.
+    Sales and changes are sorted into one timeline instead of being paired, and the timeline is cut into hours so that
+    a hot key is spread over many tasks. What an hour can't settle, its sales before its first change, is settled from
+    the closing values of the earlier hours, which takes two rows per key and hour at most.
     """
-    in_day = Window.partitionBy(key, "day").orderBy(time, F.asc_nulls_last(value))
+    in_hour = Window.partitionBy(key, "hour").orderBy(time, F.asc_nulls_last(value))
     latest = F.last(value, ignorenulls=True)
     timeline = (
         totals.unionByName(changes, allowMissingColumns=True)
-        .withColumn("day", day_of(time))
-        .withColumn("closing", latest.over(in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-        .withColumn(value, latest.over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .withColumn("hour", hour_start(time))
+        .withColumn("closing", latest.over(in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+        .withColumn(value, latest.over(in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     )
 
-    # A value that came and went within a day carries nothing over, so its rows stay out of the key's partition.
+    # A value that came and went within an hour carries nothing over, so its rows stay out of the key's partition.
     passing_value = F.when(F.col(value) != F.col("closing"), F.col(value))
-    across_days = Window.partitionBy(key, passing_value).orderBy("day", F.asc_nulls_first(value))
-    carried = F.last("closing", ignorenulls=True).over(across_days.rowsBetween(Window.unboundedPreceding, -1))
+    across_hours = Window.partitionBy(key, passing_value).orderBy("hour", F.asc_nulls_first(value))
+    carried = F.last("closing", ignorenulls=True).over(across_hours.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        merge_totals(timeline, key, "day", value, "closing")
+        merge_totals(timeline, key, "hour", value, "closing")
         .withColumn(value, F.coalesce(value, carried))
         .filter(F.isnotnull("transactions"))
         .drop("closing")

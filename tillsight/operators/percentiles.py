@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import fits_broadcast, join_null_safe
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.sources.scratch import materialize
 
 
@@ -45,6 +46,8 @@ def exact_percentiles(
     )
     if fits_broadcast(wanted_bands):
         banded = join_null_safe(banded, F.broadcast(wanted_bands), cell, "left_semi")
+    else:
+        banded = KeyFilter(wanted_bands.select(*cell)).narrow(banded, cell)
 
     values = join_null_safe(banded.groupBy(*cell, value).count(), wanted_bands, cell)
     position = F.col("below") + F.sum("count").over(Window.partitionBy(*cell).orderBy(value))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.joins import broadcast_if_small, join_null_safe
+from tillsight.operators.key_filter import KeyFilter
 from tillsight.operators.running import running_totals
 from tillsight.operators.summaries import scalar
 from tillsight.sources.scratch import materialize
@@ -23,14 +24,24 @@ def stratified_sample(
     Every row gets a lot, a hash of the seed, its values and its number among identical rows, and the lowest lots win.
     Only a shortlist is ranked: the lots below a bound that lies ``headroom`` standard deviations above the expected
     last winner. Should that leave a stratum short, the draw is repeated with a higher bound, to the same result.
+
+    Whole rows are shuffled only once they are on the shortlist. Identical rows are counted by their hashes alone.
     """
     sizes = frame.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     sizes = materialize(sizes.withColumn("_quota", F.ceil(F.col("stratum_rows") / one_in)))
 
-    lot = F.xxhash64(F.lit(seed), "_copy", *frame.columns, *(F.isnull(name) for name in frame.columns))
-    lots = join_null_safe(_number_copies(frame), broadcast_if_small(sizes), strata).withColumn("_lot", lot)
     bound = (F.col("_quota") + headroom * F.sqrt("_quota") + headroom**2) / F.col("stratum_rows")
-    shortlist = materialize(lots.filter(F.col("_lot") / 2.0**64 + 0.5 <= bound))
+    values = F.xxhash64(F.lit(seed), *frame.columns, *(F.isnull(name) for name in frame.columns))
+    rows = join_null_safe(frame, broadcast_if_small(sizes), strata).withColumns({"_hash": values, "_bound": bound})
+    lot = F.xxhash64("_hash", "_copy")
+    is_shortlisted = lot / 2.0**64 + 0.5 <= F.col("_bound")
+
+    later_copies = materialize(_later_copies(rows.select("_hash", "_bound")).filter(is_shortlisted).drop("_bound"))
+    rows = KeyFilter(later_copies.select("_hash")).mark(rows, ["_hash"], "_is_copied")
+    rows = rows.withColumn("_copy", F.lit(1).cast("bigint"))
+    firsts = materialize(rows.filter(is_shortlisted | F.col("_is_copied")).distinct())
+    shortlist = firsts.filter(is_shortlisted).unionByName(firsts.drop("_copy").join(later_copies, "_hash"))
+    shortlist = shortlist.withColumn("_lot", lot)
 
     ranked = running_totals(shortlist, ["_lot", "_copy", *frame.columns], {"_place": F.lit(1)}, strata)
     drawn = ranked.filter(F.col("_place") <= F.col("_quota"))
@@ -39,13 +50,13 @@ def stratified_sample(
     return drawn.select(*frame.columns, "stratum_rows", (F.col("stratum_rows") / F.col("_quota")).alias("weight"))
 
 
-def _number_copies(frame: DataFrame) -> DataFrame:
-    """Number identical rows from 1 in ``_copy``. They are counted and written out anew, never gathered in one task."""
-    counted = frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies"))
+def _later_copies(frame: DataFrame) -> DataFrame:
+    """The repeats of each row, numbered from 2 in ``_copy``. They are counted and written out anew, never gathered."""
+    counted = materialize(frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies")).filter("_copies > 1"))
     many = F.col("_copies") > COPIES_PER_TASK
-    run_starts = F.explode(F.sequence(F.lit(1), "_copies", F.lit(COPIES_PER_TASK)))
+    run_starts = F.explode(F.sequence(F.lit(2), "_copies", F.lit(COPIES_PER_TASK)))
     tasks = frame.sparkSession.sparkContext.defaultParallelism
     spread = counted.filter(many).withColumn("_first", run_starts).repartition(tasks, "_first", *frame.columns)
-    runs = counted.filter(~many).withColumn("_first", F.lit(1)).unionByName(spread)
+    runs = counted.filter(~many).withColumn("_first", F.lit(2)).unionByName(spread)
     run = F.sequence("_first", F.least("_copies", F.col("_first") + COPIES_PER_TASK - 1))
     return runs.select(*frame.columns, F.explode(run).alias("_copy"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.labels import name_or_id
-from tillsight.operators.as_of import totals_as_of
+from tillsight.operators.as_of import coarsen_times, totals_as_of
 from tillsight.operators.components import connected_components
 from tillsight.operators.joins import join_lookup
 from tillsight.operators.totals import merge_totals, sales_totals
@@ -30,7 +30,9 @@ def revenue_by_name_at_purchase(purchases: DataFrame, merchants: DataFrame, upda
         .agg(F.max_by(new_name, "update_id").alias("merchant_name"))
     )
     changes = renames.unionByName(having(merchant_names(merchants), "merchant_name"), allowMissingColumns=True)
-    sales = sales_totals(prepared(purchases, "merchant_id"), "merchant_id", F.col("purchase_date").alias("time"))
+    timed = prepared(purchases, "merchant_id").withColumnRenamed("purchase_date", "time")
+    timed = coarsen_times(timed.select("merchant_id", "time", "purchase_amount"), renames, "merchant_id", "time")
+    sales = sales_totals(timed, "merchant_id", "time")
     named = totals_as_of(sales, changes, "merchant_id", "time", "merchant_name")
     totals = merge_totals(named, "merchant_id", name_or_id().alias("merchant_name"))
     return totals.select("merchant_id", "merchant_name", "transactions", "revenue")

@@ -1,13 +1,19 @@
 """What a mean ticket hides."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.operators.joins import join_lookup
+from tillsight.operators.joins import broadcast_if_small
 from tillsight.operators.percentiles import exact_percentiles
+from tillsight.operators.summaries import scalar
 from tillsight.plans.cleaning.purchases import prepared
+from tillsight.sources.scratch import materialize
 from tillsight.sources.tables import read_purchases
 
+_QUARTILES = {"lower_quartile": 25, "upper_quartile": 75}
+
 
 def ticket_percentiles(purchases: DataFrame, percents: tuple[int, ...] = (25, 50, 75, 99)) -> DataFrame:
     """Exact percentiles of the amounts in each month and category. Each is an amount that was really paid."""
@@ -21,21 +27,40 @@ def ticket_outliers(purchases: DataFrame, spreads: int = 3, min_purchases: int =
     """The purchases that lie more than ``spreads`` interquartile ranges outside their merchant's quartiles.
 
     Merchants with fewer than ``min_purchases`` amounts have no usual range and so no outliers.
+
+    The amounts of an ordinary merchant are shuffled once, and ranked and judged in one window. Those of a large one,
+    which has more than a few times the square root of all, stay where they are. So no window is large, and neither is
+    the number of large merchants.
     """
     amounts = prepared(purchases, "merchant_id", "purchase_amount")
     amounts = amounts.select("merchant_id", "purchase_date", "purchase_amount")
-    quartiles = exact_percentiles(
-        amounts,
-        ["merchant_id"],
-        "purchase_amount",
-        {"lower_quartile": 25, "upper_quartile": 75},
-        min_rows=min_purchases,
-        resolution=4,
+    sizes = materialize(amounts.groupBy("merchant_id").count())
+    is_large = F.col("count") > 4 * math.isqrt(scalar(sizes, F.sum("count")) or 0)
+    large = broadcast_if_small(materialize(sizes.filter(is_large).select("merchant_id")))
+    with_quartiles = _quartiles_by_window(amounts.join(large, "merchant_id", "anti"), min_purchases).unionByName(
+        _quartiles_by_bands(materialize(amounts.join(large, "merchant_id", "semi")), min_purchases)
     )
     amount, lower, upper = F.col("purchase_amount"), F.col("lower_quartile"), F.col("upper_quartile")
     tolerance = (upper - lower) * spreads
     side = F.when(amount > upper + tolerance, "high").when(amount < lower - tolerance, "low")
-    return join_lookup(amounts, quartiles.drop("n"), "merchant_id").withColumn("side", side).filter(F.isnotnull("side"))
+    return with_quartiles.withColumn("side", side).filter(F.isnotnull("side"))
+
+
+def _quartiles_by_window(amounts: DataFrame, min_purchases: int) -> DataFrame:
+    merchant = Window.partitionBy("merchant_id")
+    position = F.row_number().over(merchant.orderBy("purchase_amount"))
+    ranked = amounts.withColumn("position", position).withColumn("n", F.count("*").over(merchant))
+    quartiles = [
+        F.min(F.when(F.col("position") * 100.0 >= F.col("n") * percent, F.col("purchase_amount"))).over(merchant)
+        for percent in _QUARTILES.values()
+    ]
+    judged = ranked.filter(F.col("n") >= min_purchases).withColumns(dict(zip(_QUARTILES, quartiles)))
+    return judged.drop("position", "n")
+
+
+def _quartiles_by_bands(amounts: DataFrame, min_purchases: int) -> DataFrame:
+    quartiles = exact_percentiles(amounts, ["merchant_id"], "purchase_amount", _QUARTILES, min_purchases)
+    return amounts.join(broadcast_if_small(quartiles.drop("n")), "merchant_id")
 
 
 def query_ticket_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
