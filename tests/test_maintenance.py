@@ -15,6 +15,7 @@ from tillsight.maintenance.sales_rollup import SalesRollup
 from tillsight.plans.cleaning.directory import write_merchant_lookup
 from tillsight.plans.reports import figures, layouts
 from tillsight.schemas import MissingColumnsError
+from tillsight.sources import stored_table
 from tillsight.sources.files import Folder
 from tillsight.sources.stored_table import Load
 from tillsight.sources.tables import read_merchants, read_purchases
@@ -99,16 +100,35 @@ def test_the_directory_ends_the_same_in_any_order(spark, tmp_path, order):
     assert_same_rows(rows_of(directory.current()), expected)
 
 
+def test_a_hundred_updates_write_a_hundred_rows_and_leave_the_export_in_place(spark, tmp_path):
+    directory = MerchantDirectory(spark, str(tmp_path))
+    directory.start_from(table(spark, "merchants", [(f"m{n}", "old") for n in range(1000)]))
+    export = set(directory.read().inputFiles())
+    updates = [(n, f"m{n}", "new", False, at("2024-01-01")) for n in range(100)]
+    directory.apply_updates(Load("log"), table(spark, "merchant_updates", updates))
+    files = set(directory.read().inputFiles())
+    assert export < files and spark.read.parquet(*files - export).count() == 100
+    assert dict(directory.current().groupBy("merchant_name").count().collect()) == {"old": 900, "new": 100}
+
+
 class TestRollup:
+    def test_commits_stay_small_and_old_loads_are_still_known(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(stored_table, "RECENT_SOURCES", 1)
+        rollup, rows = SalesRollup(spark, str(tmp_path)), table(spark, "purchases", [purchase()])
+        loads = [Load("a/1"), Load("b"), Load("a/1"), Load("a/1", 1), Load("b")]
+        assert [rollup.add_delivery(load, rows) for load in loads] == [True, True, False, True, False]
+        assert sorted(rollup.applied_loads()) == [Load("a/1", 1), Load("b")]
+        assert '"b"' not in max(tmp_path.glob("commits/*.json")).read_text()
+
     def test_each_delivery_counts_once_and_other_months_stay_in_place(self, spark, tmp_path):
         first = table(spark, "purchases", [purchase(None, None, None, city=None), purchase(time="2024-01-02")])
         second = table(spark, "purchases", [purchase(None, 5, None, city=None)] * 2)
-        rollup = SalesRollup(spark, str(tmp_path))
+        rollup = SalesRollup(spark, str(tmp_path), max_layers=1)
         rollup.add_delivery(Load("first"), first)
         before = rollup.read()
         stop_before_publishing(lambda: rollup.add_delivery(Load("second"), second))
 
-        rollup = SalesRollup(spark, str(tmp_path))
+        rollup = SalesRollup(spark, str(tmp_path), max_layers=1)
         applied = [rollup.add_delivery(Load(name), second) for name in ("second", "second", "first")]
         assert applied == [True, False, False]
         assert rollup.applied_loads() == [Load("first"), Load("second")]
@@ -144,6 +164,7 @@ def test_a_monthly_refresh_touches_only_months_with_new_rows(spark, tmp_path):
     before = files()
 
     stop_before_publishing(lambda: stored.refresh("late/1", late, merchants))
+    assert stored.read().count() == 2
     assert stored.refresh("late/1", late, merchants)
     after = files()
     assert not stored.refresh("late/1", late, merchants)

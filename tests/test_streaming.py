@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, feed_row, purchase, table, write_rows
 from tests.comparison import assert_same_rows, rows_of
+from tillsight.maintenance import purchase_feed
 from tillsight.sources.files import Folder
-from tillsight.streaming import sessions
+from tillsight.sources.stored_table import Load
+from tillsight.streaming import leaders, sessions
 from tillsight.streaming.enrichment import EnrichedPurchases
 from tillsight.streaming.exposure import InstallmentExposure
 from tillsight.streaming.feed_totals import FeedTotals
@@ -85,6 +87,34 @@ def test_a_refund_brings_back_a_merchant_that_was_off_the_list(spark, run_with_s
     assert_same_rows(rows_of(job.result()), expected)
 
 
+def inputs_of(monkeypatch, module, name: str) -> list:
+    """The frames that a function is called with from now on."""
+    frames, function = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda rows, *more: frames.append(rows) or function(rows, *more))
+    return frames
+
+
+def test_one_late_purchase_has_only_its_month_and_city_ranked_anew(spark, tmp_path, monkeypatch):
+    job = TopMerchants(spark, str(tmp_path), table(spark, "merchants", []))
+    rows = [purchase("a", time=f"2024-0{month}-01", city=city) for month in (1, 2) for city in (1, 2, 3)]
+    job.apply(Load("stream", 0), table(spark, "purchases", rows))
+    ranked = inputs_of(monkeypatch, leaders, "monthly_leaders")
+    job.apply(Load("stream", 1), table(spark, "purchases", [purchase("b", 99, city=2)]))
+    assert {(row.month_start.month, row.city_id) for row in ranked[0].collect()} == {(1, 2)}
+    places = sorted((row.revenue_rank, row.merchant_id) for row in job.result().collect())
+    assert places == [(1, "a")] * 5 + [(1, "b"), (2, "a")]
+
+
+def test_a_resent_record_has_only_its_own_versions_combined(spark, tmp_path, monkeypatch):
+    combined = inputs_of(monkeypatch, purchase_feed, "latest_versions")
+    job = FeedTotals(spark, str(tmp_path))
+    for number, records in enumerate([range(50), range(50, 100), [7]]):
+        combined.clear()
+        job.apply(Load("stream", number), table(spark, "purchase_feed", [feed_row(n, number) for n in records]))
+    assert [rows.count() for rows in combined] == [1, 1]
+    assert job.result().first().transactions == 100
+
+
 @pytest.mark.parametrize("commits_before_stop", [0, 1])
 def test_corrections_take_earlier_versions_out_of_the_feed_totals(run_with_stop, commits_before_stop):
     files = [

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillsight.plans.cleaning.directory import merchant_names
 from tillsight.plans.cleaning.purchases import having
 from tillsight.schemas import MERCHANT_UPDATE_COLUMNS, require_columns
-from tillsight.sources.stored_table import Load, StoredTable
+from tillsight.sources.stored_table import LAYERS, Load, StoredTable
 
 
 class MerchantDirectory(StoredTable):
@@ -18,8 +18,9 @@ class MerchantDirectory(StoredTable):
 
     SCHEMA = "merchant_id string, merchant_name string, update_id bigint, changed_at timestamp_ntz, removed boolean"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        super().__init__(spark, path, self.SCHEMA, F.pmod(F.xxhash64("merchant_id"), buckets), _latest_entries)
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16, max_layers: int = LAYERS):
+        bucket = F.pmod(F.xxhash64("merchant_id"), buckets)
+        super().__init__(spark, path, self.SCHEMA, bucket, _latest_entries, max_layers)
 
     def start_from(self, merchants: DataFrame) -> bool:
         """Enter an export of the directory, each id under its smallest name. Any change overrides these entries."""

@@ -1,7 +1,7 @@
 """Single purchases stored by month, in a plain folder layout that any Parquet reader understands."""
 
 import json
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,11 +45,12 @@ class MonthlyPurchases:
         return self.append(load_id, enrich_purchases(purchases, merchants))
 
     def read(self) -> DataFrame:
-        """All rows, in the columns of the first load, with ``month_start`` and ``load_id``."""
+        """The rows of all finished loads, in the columns of the first one, with ``month_start`` and ``load_id``."""
         if not self._folder.has(_SCHEMA_FILE):
             raise FileNotFoundError(f"nothing has been loaded into {self._folder.path} yet")
         schema = StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
-        return self.spark.read.schema(schema).parquet(self._folder.path)
+        finished = [unquote(receipt) for receipt in self._finished_loads.files()]
+        return self.spark.read.schema(schema).parquet(self._folder.path).filter(F.col("load_id").isin(finished))
 
     def rows(self) -> DataFrame:
         """All rows as they were appended, without the columns of the folder layout."""

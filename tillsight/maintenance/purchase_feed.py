@@ -7,7 +7,7 @@ from tillsight.functions.parsing import parse_amount, parse_time
 from tillsight.maintenance.monthly_purchases import MonthlyPurchases
 from tillsight.schemas import PURCHASE_COLUMNS, PURCHASE_FEED, require_columns
 from tillsight.sources.scratch import scratch_dir
-from tillsight.sources.stored_table import Load, StoredTable
+from tillsight.sources.stored_table import LAYERS, Load, StoredTable
 from tillsight.sources.tables import read_purchase_feed
 
 ORIGINAL_TEXT = ("amount_text", "date_text")
@@ -79,7 +79,7 @@ class FeedRecords(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ids_per_run: int = 10**7, partitions: int = 1024, max_layers: int = 1
+        self, spark: SparkSession, path: str, ids_per_run: int = 10**7, partitions: int = 1024, max_layers: int = LAYERS
     ):
         run = F.call_function("div", F.col("record_id"), F.lit(ids_per_run))
         super().__init__(spark, path, self.SCHEMA, F.pmod(run, partitions), latest_versions, max_layers)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.totals import merge_totals
 from tillsight.plans.cleaning.purchases import as_sales
-from tillsight.sources.stored_table import Load, StoredTable
+from tillsight.sources.stored_table import LAYERS, Load, StoredTable
 
 GRAIN = ("merchant_id", "month_start", "city_id", "state_id", "category")
 
@@ -18,8 +18,9 @@ class SalesRollup(StoredTable):
         transactions bigint, priced bigint, revenue decimal(28,2)
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, self.SCHEMA, F.col("month_start"), lambda totals: merge_totals(totals, *GRAIN))
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = LAYERS):
+        month = F.col("month_start")
+        super().__init__(spark, path, self.SCHEMA, month, lambda totals: merge_totals(totals, *GRAIN), max_layers)
 
     def add_delivery(self, load: Load, purchases: DataFrame) -> bool:
         """Add purchases to the totals of the months they fall in. A delivery that was added before is skipped."""

@@ -1,7 +1,7 @@
 """Parquet tables that take changes atomically, and each load only once.
 
 A load writes its rows into a new folder and then publishes a small commit file, which lists the folders that make up
-each partition and the loads applied so far. Until that file appears readers see the previous table, so a load that
+each partition and the latest loads applied. Until that file appears readers see the previous table, so a load that
 stops halfway can simply be run again. No file is ever changed or removed. There is one writer at a time.
 """
 
@@ -11,7 +11,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ from pyspark.sql.types import StructType
 
 from tillsight.sources.files import Folder
 
+# With layers, a small load writes only its own rows, and only one load in this many rewrites a partition.
+LAYERS = 16
+# A commit names so many sources. Those that it no longer has room for leave an empty file each.
+RECENT_SOURCES = 64
+
 _PARTITION = "part"
 _SALTS = 8
 
@@ -36,9 +41,6 @@ class _Commit:
     loads: dict[str, int] = field(default_factory=dict)
     layers: dict[str, list[str]] = field(default_factory=dict)
 
-    def includes(self, load: Load) -> bool:
-        return load.source in self.loads and self.loads[load.source] >= load.number
-
 
 class StoredTable:
     """A partitioned table whose rows can be merged with later ones.
@@ -68,30 +70,38 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema)
         self._data = Folder(spark, path).child("data")
         self._commits = Folder(spark, path).child("commits")
+        self._earlier_loads = Folder(spark, path).child("loads")
         self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
         self._combine = combine
         self._max_layers = max_layers
 
     def applied_loads(self) -> list[Load]:
         """The latest applied load of each source."""
-        return [Load(*entry) for entry in self._latest().loads.items()]
+        earlier = (unquote(name.removeprefix("source=")) for name in self._earlier_loads.folders())
+        loads = {source: max(numbers) for source in earlier if (numbers := self._earlier_numbers(source))}
+        return [Load(*entry) for entry in (loads | self._latest().loads).items()]
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions into which ``rows`` fall."""
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or some partitions of it. Later loads don't change the returned frame."""
+    def read(
+        self, partitions: Collection[str] | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The table as it is now, or some partitions of it. Later loads don't change the returned frame.
+
+        ``only`` selects rows by their key. It comes before layers are combined, so no other rows are shuffled.
+        """
         stored = self._latest().layers
         layers = [folders for name, folders in stored.items() if partitions is None or name in partitions]
-        settled = self._scan([folders for folders in layers if len(folders) == 1])
+        settled = only(self._scan([folders for folders in layers if len(folders) == 1])).to(self.schema)
         layered = [folders for folders in layers if len(folders) > 1]
-        return settled.union(self._combined(self._scan(layered))) if layered else settled
+        return settled.union(self._combined(only(self._scan(layered)))) if layered else settled
 
     def merge(self, load: Load, changes: DataFrame) -> bool:
         """Combine ``changes`` with the stored rows. Returns False, and does nothing, if the load was applied before."""
         latest = self._latest()
-        if latest.includes(load):
+        if self._includes(latest, load):
             return False
         changes = changes.to(self.schema)
         full = {name for name, folders in latest.layers.items() if len(folders) >= self._max_layers}
@@ -103,7 +113,7 @@ class StoredTable:
     def replace(self, load: Load, partitions: Collection[str], rows: DataFrame) -> bool:
         """Make ``rows`` the whole content of ``partitions``. Returns False if the load was applied before."""
         latest = self._latest()
-        if latest.includes(load):
+        if self._includes(latest, load):
             return False
         self._commit(latest, load, rows.to(self.schema), partitions)
         return True
@@ -114,6 +124,24 @@ class StoredTable:
         present = (f"{write}/{name}" for write in self._data.folders() for name in self._data.child(write).folders())
         return [f"{self._data.path}/{folder}" for folder in present if folder not in used]
 
+    def _includes(self, latest: _Commit, load: Load) -> bool:
+        applied = [latest.loads[load.source]] if load.source in latest.loads else self._earlier_numbers(load.source)
+        return any(number >= load.number for number in applied)
+
+    def _receipts(self, source: str) -> Folder:
+        return self._earlier_loads.child(f"source={quote(source, safe='')}")
+
+    def _earlier_numbers(self, source: str) -> list[int]:
+        return [int(name) for name in self._receipts(source).files() if not name.startswith(".")]
+
+    def _recent_loads(self, latest: _Commit, load: Load) -> dict[str, int]:
+        """The loads for the next commit to name, oldest first. The others get their receipts before it is written."""
+        loads = [*(entry for entry in latest.loads.items() if entry[0] != load.source), load]
+        for source, number in loads[:-RECENT_SOURCES]:
+            if not self._receipts(source).has(str(number)):
+                self._receipts(source).publish_text(str(number), "")
+        return dict(loads[-RECENT_SOURCES:])
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         return self._combine(rows).to(self.schema)
 
@@ -136,7 +164,7 @@ class StoredTable:
         for folder in target.folders():
             name = unquote(folder.removeprefix(f"{_PARTITION}="))
             layers[name] = [*layers.get(name, []), f"{write}/{folder}"]
-        commit = _Commit(version, {**latest.loads, load.source: load.number}, layers)
+        commit = _Commit(version, self._recent_loads(latest, load), layers)
         self._commits.publish_text(_commit_file(version), json.dumps(asdict(commit)))
 
     def _latest(self) -> _Commit:

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.dates import month_start
 from tillsight.maintenance.purchase_feed import FeedRecords, latest_versions, record_versions
+from tillsight.operators.joins import broadcast_if_small
 from tillsight.operators.totals import merge_totals
 from tillsight.plans.cleaning.purchases import as_sales
 from tillsight.schemas import PURCHASE_FEED
+from tillsight.sources.scratch import materialize
 from tillsight.sources.stored_table import Load, StoredTable
 from tillsight.streaming.job import STREAM_LAYERS, StreamingJob
 
@@ -35,8 +37,9 @@ class FeedTotals(StreamingJob):
 
     def apply(self, load: Load, batch: DataFrame) -> None:
         arrived = record_versions(batch)
-        nearby = self.records.read(self.records.partitions_of(arrived))
-        stored = nearby.join(arrived.select("record_id").distinct(), "record_id", "left_semi")
+        ids = broadcast_if_small(arrived.select("record_id").distinct())
+        nearby = self.records.partitions_of(arrived)
+        stored = materialize(self.records.read(nearby, only=lambda rows: rows.join(ids, "record_id", "semi")))
         withdrawn = as_sales(stored).withColumns({name: -F.col(name) for name in ("transactions", "priced", "revenue")})
         entered = as_sales(latest_versions(stored.unionByName(arrived)))
         # The totals go first: their change can only be worked out while the old versions are still stored.

@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight import schemas
 from tillsight.sources.files import Folder
-from tillsight.sources.stored_table import Load
+from tillsight.sources.stored_table import LAYERS, Load
 
 MAX_FILES_PER_BATCH = 1000
 # Late rows make nearly every batch touch several months. With layers, only one batch in this many rewrites them.
-STREAM_LAYERS = 16
+STREAM_LAYERS = LAYERS
 
 _CHECKPOINT = "checkpoint"
 

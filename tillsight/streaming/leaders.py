@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.joins import broadcast_if_small
 from tillsight.operators.totals import merge_totals
 from tillsight.plans.cleaning.directory import merchant_names, with_merchant_name
 from tillsight.plans.cleaning.purchases import as_sales
@@ -11,12 +12,14 @@ from tillsight.sources.scratch import materialize
 from tillsight.sources.stored_table import Load, StoredTable
 from tillsight.streaming.job import STREAM_LAYERS, StreamingJob
 
+_MARKET = ["month_start", "city_id"]
+
 
 class TopMerchants(StreamingJob):
     """Keeps a stored ranking of the first ``places`` merchants by revenue per month and city.
 
     A refund can drop a leader behind any other merchant, so the totals of all merchants are kept too. Each batch is
-    added to them, and only the months that it touches are ranked anew.
+    added to them, and only the pairs of month and city that it touches are ranked anew.
     """
 
     TOTALS_SCHEMA = """
@@ -45,8 +48,11 @@ class TopMerchants(StreamingJob):
         sales = as_sales(batch, "merchant_id", "city_id", "purchase_date")
         self.totals.merge(load, sales)
         months = self.totals.partitions_of(sales)
-        leaders = monthly_leaders(self.totals.read(months), self.places)
-        self.ranking.replace(load, months, with_merchant_name(leaders, self._names))
+        touched = broadcast_if_small(materialize(sales.select(*_MARKET).distinct()))
+        totals = self.totals.read(months, only=lambda rows: rows.join(touched, _MARKET, "semi"))
+        ranked_anew = with_merchant_name(monthly_leaders(totals, self.places), self._names)
+        unchanged = self.ranking.read(months, only=lambda rows: rows.join(touched, _MARKET, "anti"))
+        self.ranking.replace(load, months, unchanged.union(ranked_anew.to(unchanged.schema)))
 
     def result(self) -> DataFrame:
         return self.ranking.read()
