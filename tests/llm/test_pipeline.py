@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, documents, edited, odd_rows, prose, table
+from tillsight.llm.__main__ import main
 from tillsight.llm.frames import stored
 from tillsight.queries import available_queries
 
@@ -46,3 +47,14 @@ def test_the_pipeline_takes_an_empty_table(spark, empty_tables):
 @pytest.mark.parametrize("name", ["archived_pages", "paragraph_removals", "quality_verdicts", "repeat_removals"])
 def test_the_other_operators_take_empty_tables(spark, empty_tables, name):
     assert QUERIES[name](spark, empty_tables).collect() == []
+
+
+@pytest.mark.parametrize("name", ["near_duplicate_classes", "paragraph_removals", "repeat_removals", "source_mix"])
+def test_a_table_without_a_single_word(spark, tmp_path, name):
+    table(spark, DOCUMENTS, [(1, None), (2, ""), (None, None)]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert len(QUERIES[name](spark, str(tmp_path)).collect()) == 3
+
+
+def test_the_command_line_writes_a_result(spark, small_dir, tmp_path):
+    main(["token_round_trip", "--data", small_dir, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).filter("n_tokens > 0").count() > 0

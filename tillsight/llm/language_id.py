@@ -12,6 +12,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions import evaluated_once
 from tillsight.llm.batches import bound_batches
 from tillsight.llm.frames import text_or_empty, with_fields
 from tillsight.llm.tables import read_documents
@@ -56,7 +57,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     ``rejected`` if its score is under ``min_margin``. Without a letter in the text, or without any dictionary, the
     language is ``und``, the score is 0 and the document is rejected.
     """
-    return with_fields(docs, _verdict(docs.sparkSession, dictionaries, min_margin))
+    return with_fields(docs, evaluated_once(_verdict(docs.sparkSession, dictionaries, min_margin)))
 
 
 def keep_identified(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:

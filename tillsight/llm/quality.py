@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.functions import evaluated_once
 from tillsight.llm import quantile_sketch
 from tillsight.llm.frames import WORD, attach, let, stored, text_or_empty, with_fields
 from tillsight.llm.tables import read_documents
@@ -71,7 +72,8 @@ def measure(docs: DataFrame) -> DataFrame:
         return F.struct(*(values[name].cast("long").alias(name) for name in COUNTS))
 
     all_words = F.regexp_extract_all(text, F.lit(WORD), 0)
-    measured = with_fields(docs, let(all_words, lambda words: let(lines, lambda worded: counts(words, worded))))
+    all_counts = let(all_words, lambda words: let(lines, lambda worded: counts(words, worded)))
+    measured = with_fields(docs, evaluated_once(all_counts))
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive)
 
