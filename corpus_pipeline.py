@@ -4,12 +4,15 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on ``docs`` alone. All but
 given. A stage without input rows has no output rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import byte_bpe, exact_dedup, jaccard_join, language_id, mixing
 from tillsight.llm.frames import stored, text_or_empty
 from tillsight.llm.tables import read_documents
+from tillsight.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and tokenize a corpus.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the tokens as Parquet")
+    parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    options = parser.parse_args()
+    run(build_session(options.master), options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
