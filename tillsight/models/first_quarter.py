@@ -46,7 +46,7 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
     starters = materialize(_first_sales(counted, starts, days).join(market, "day"))
 
     relative_size = F.asinh(F.col("actual_revenue").cast("double") / F.col("market"))
-    examples = materialize(_weighted(starters.filter(day <= -days)).withColumn("size", relative_size))
+    examples = materialize(_weighted(starters.filter(day <= -days), -days).withColumn("size", relative_size))
     weight = F.col("weight")
     typical = scalar(examples, F.sum(weight * F.col("size")) / F.sum(weight)) or 0.0
 
@@ -70,14 +70,14 @@ def new_merchant_revenue_range(purchases: DataFrame, cutoff: dt.date, last_start
     )
 
 
-def _weighted(starters: DataFrame) -> DataFrame:
-    """Add each starter's ``weight``, which is 1 on average."""
-    starters = starters.withColumn("month", F.floor(F.col("day") / 30))
+def _weighted(starters: DataFrame, last_day: int) -> DataFrame:
+    """Add each starter's ``weight``, which is 1 on average. Months of 30 days are counted back from ``last_day``."""
+    starters = starters.withColumn("age", F.floor((last_day - F.col("day")) / 30))
     calendar = Window.partitionBy()
-    recency = F.pow(0.5, (F.max("month").over(calendar) - F.col("month")) * 30 / HALF_LIFE_DAYS)
-    months = starters.groupBy("month").count().withColumn("recency", recency)
+    recency = F.pow(0.5, (F.col("age") - F.min("age").over(calendar)) * 30 / HALF_LIFE_DAYS)
+    months = starters.groupBy("age").count().withColumn("recency", recency)
     weight = F.col("recency") / F.sum("recency").over(calendar) * F.sum("count").over(calendar) / F.col("count")
-    return starters.join(broadcast_if_small(months.select("month", weight.alias("weight"))), "month")
+    return starters.join(broadcast_if_small(months.select("age", weight.alias("weight"))), "age")
 
 
 def _spread(examples: DataFrame) -> Row:
