@@ -36,12 +36,14 @@ def stratified_sample(
     lot = F.xxhash64("_hash", "_copy")
     is_shortlisted = lot / 2.0**64 + 0.5 <= F.col("_bound")
 
-    later_copies = materialize(_later_copies(rows.select("_hash", "_bound")).filter(is_shortlisted).drop("_bound"))
+    # The next power of two stands in for the bound while all rows are counted, as it compresses to nearly nothing.
+    narrow = rows.select("_hash", F.pow(2, F.ceil(F.log2("_bound"))).alias("_bound"))
+    later_copies = materialize(_later_copies(narrow).filter(is_shortlisted).drop("_bound"))
     rows = KeyFilter(later_copies.select("_hash")).mark(rows, ["_hash"], "_is_copied")
     rows = rows.withColumn("_copy", F.lit(1).cast("bigint"))
     firsts = materialize(rows.filter(is_shortlisted | F.col("_is_copied")).distinct())
-    shortlist = firsts.filter(is_shortlisted).unionByName(firsts.drop("_copy").join(later_copies, "_hash"))
-    shortlist = shortlist.withColumn("_lot", lot)
+    shortlist = firsts.unionByName(firsts.drop("_copy").join(later_copies, "_hash")).filter(is_shortlisted)
+    shortlist = shortlist.withColumn("_lot", lot).drop("_hash", "_bound", "_is_copied")
 
     ranked = running_totals(shortlist, ["_lot", "_copy", *frame.columns], {"_place": F.lit(1)}, strata)
     drawn = ranked.filter(F.col("_place") <= F.col("_quota"))
