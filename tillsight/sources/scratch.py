@@ -13,15 +13,17 @@ SHARED_DIR_SETTING = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary one for as long as it runs.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_DIR_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_DIR_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillsight-"))
+    folder = Folder(spark, f"file:{tempfile.gettempdir()}/tillsight-{uuid.uuid4().hex}")
+    folder.create_for_this_application()
+    context.setCheckpointDir(folder.path)
     return context.getCheckpointDir()
 
 
