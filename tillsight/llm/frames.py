@@ -25,7 +25,9 @@ def document_key(*also: str) -> Column:
 
     It depends on nothing but the row, so it is the same in every scan and after every retry.
     """
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64(text_or_empty(), *also).alias("content"))
+    fields = {"id": F.col("doc_id"), "content": F.xxhash64(text_or_empty(), *also)}
+    # The fields are made nullable, as those of a stored key are. A join would otherwise cast, and so shuffle again.
+    return F.struct(*(F.nullif(value, F.lit(None)).alias(name) for name, value in fields.items()))
 
 
 def by_smallest_id(key: Column, *then: Column) -> Column:
