@@ -6,9 +6,10 @@ from hypothesis import strategies as st
 
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 from tests.llm.brute_force import component_of, neighbours, shingle_set
-from tests.llm.corpora import documents, edited, odd_rows, prose, words
+from tests.llm.corpora import documents, edited, odd_rows, prose, table, words
 from tillsight.definitions import sql_definition
-from tillsight.llm.chosen_path import ChosenPath
+from tillsight.llm.chosen_path import ChosenPath, candidate_edges
+from tillsight.llm.frames import stored
 from tillsight.llm.jaccard_join import near_duplicate_classes, query_near_duplicate_classes
 from tillsight.llm.shingles import Shingles
 
@@ -65,3 +66,15 @@ def test_classes_and_link_counts_equal_brute_force_with_crowded_buckets_and_many
 def test_query_matches_its_definition(spark, small_dir):
     result = query_near_duplicate_classes(spark, small_dir)
     assert_matches_sql(result, sql_definition("near_duplicate_classes"), small_dir)
+
+
+def test_the_search_reaches_its_recall_on_pairs_just_at_the_threshold(spark):
+    # A shared passage keeps the buckets large, so that they have to be split several times.
+    texts = [f"{prose(0, 44)} {prose(1 + node // 2, (60, 40)[node % 2])}" for node in range(1000)]
+    search = ChosenPath(small_bucket=8)
+    signatures = Shingles.of(pa.array(texts)).signatures(search.signature_size, search.seed)
+    rows = [(node, signature.tobytes()) for node, signature in enumerate(signatures)]
+    nodes = stored(table(spark, "node long, signature binary", rows))
+    edges = set(rows_of(candidate_edges(nodes, search)))
+    assert sum((node, node + 1) in edges for node in range(0, 1000, 2)) >= search.recall * 500
+    assert len(edges) <= 505

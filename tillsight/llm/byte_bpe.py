@@ -77,7 +77,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """Add ``token_ids``, the ids of the whole ``text``. A null or empty text has none."""
+    """Add ``token_ids``, the ids of the whole ``text``, however long. A null or empty text has none.
+
+    Bytes that aren't UTF-8 count as U+FFFD. All rows and columns stay, except an earlier column of that name.
+    """
 
     @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:

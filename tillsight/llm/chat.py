@@ -50,7 +50,8 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role``, and ``text`` or typed ``parts``. With both, the text comes first.
 
     A null text, role or list of parts is empty, and null is a ``conv_id`` like any other. Turns go by ``turn``, null
-    last, then by role and content; a repeated row is a further turn.
+    last, then by role and content; a repeated row is a further turn. Other columns are ignored, and no turns give no
+    rows.
 
     Returns segments, ordered within their ``conv_id`` by ``block`` and ``segment``. Each has the ``text`` of whole
     turns, the ``loss_spans`` and ``attachments`` in order, at code points of that text, and ``n_tokens`` with the

@@ -55,7 +55,8 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     ``score`` is the share of the runner-up's compressed size that the best language saves, from 0 to 1; a single
     language competes with a blank dictionary. Ties go to the first language in code point order. A document is
     ``rejected`` if its score is under ``min_margin``. Without a letter in the text, or without any dictionary, the
-    language is ``und``, the score is 0 and the document is rejected.
+    language is ``und``, the score is 0 and the document is rejected. All rows and columns stay, except earlier columns
+    of those three names.
     """
     return with_fields(docs, evaluated_once(_verdict(docs.sparkSession, dictionaries, min_margin)))
 

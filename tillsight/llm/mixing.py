@@ -95,7 +95,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     """Plan a mix of ``docs`` by ``weights``, which has one ``weight`` per ``source``.
 
     Null is a source like any other. A source without a positive weight is left out, and a document without words is
-    never taken. If the sources can't fill the volume within ``max_passes``, the mix is smaller.
+    never taken. If the sources can't fill the volume within ``max_passes``, the mix is smaller, and without documents
+    it is empty. Repeated rows count and are drawn separately, and columns other than id, text and source are ignored.
     """
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     sized = docs.select(document_key("source").alias("key"), "source", size.alias("size"))
@@ -194,8 +195,8 @@ def _with_offsets(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
 
 def _excerpt(stretches: Column) -> Column:
     def cut(words: Column) -> Column:
-        parts = F.transform(stretches, lambda at: F.slice(words, at["start"] + 1, at["stop"] - at["start"]))
-        return F.array_join(F.flatten(parts), "")
+        places = F.flatten(F.transform(stretches, lambda stretch: F.sequence(stretch["start"], stretch["stop"] - 1)))
+        return F.array_join(F.transform(places, lambda place: words[place]), "")
 
     return let(F.regexp_extract_all("text", F.lit(f"{WORD}{SPACE}*"), 0), cut)
 

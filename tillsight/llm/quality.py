@@ -54,7 +54,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an earlier one. ``n_repeat_words`` counts
     the words in five-word windows that occur more than once. ``base_failed`` marks what no source can excuse: under
-    ten words, or over a fifth of them repeated.
+    ten words, or over a fifth of them repeated. All rows and columns stay, except earlier columns of those names.
     """
     text = text_or_empty()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -109,7 +109,8 @@ def judge(
 ) -> DataFrame:
     """Add ``failed_signals``, those more than ``reach`` spreads outside their group's quartiles, and ``kept``.
 
-    A document is kept unless it fails a signal or ``base_failed``. In a group without quartiles it fails no signal.
+    A document is kept unless it fails a signal or ``base_failed``. In a group without quartiles it fails no signal,
+    and neither does a value that lies just on a fence. Repeated rows count in the quartiles and get the same verdict.
     """
 
     def failure(signal: Signal, usual: Column) -> Column:

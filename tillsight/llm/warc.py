@@ -40,6 +40,7 @@ def write_pages(
     The payload is the html in UTF-8, empty for null. Of equal payloads of ``min_revisit_bytes`` or more, one with the
     smallest id, null last, is a response and the others are revisits of it. A null url is ``about:blank``, and a null
     id is left out. The date is now unless given. With ``gzip_level`` None, the files aren't compressed.
+    Repeated rows get a record each, other columns are ignored, and without pages the folder stays empty.
 
     Each task writes one file, under a hidden name until it is whole, so a task that runs twice leaves one file.
     """
