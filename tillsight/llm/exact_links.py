@@ -3,6 +3,9 @@
 Candidates come as groups, never as pairs. A group of any size is cut into blocks, and each pair of blocks is a tile of
 bounded size, in which one matrix product gives all overlaps. A tile returns one row per member, so links are counted
 and components are kept without any pair being listed.
+
+A large group is mostly one text in many slight variants. So its members are first compared with a typical one. Those
+close enough to it form a *core* whose links follow from that alone, and only the others need tiles.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import Columns, flat_bytes, map_batches, map_groups
@@ -39,19 +42,21 @@ def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_batches(texts.select("node", "copies", "text"), shingle, "node long, copies long, shingles binary")
 
 
-def exact_links(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Find the links of at least ``threshold`` within groups.
+def exact_links(members: DataFrame, sets: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Count the links of at least ``threshold`` within groups.
 
     ``members`` has ``group``, its number of ``blocks``, and ``node``. ``sets`` has each node's ``shingles`` and its
-    number of ``copies``. For every tile in which a ``node`` has links, the result gives the copies that it is linked
-    to as ``links``, and as ``root`` the smallest node that it is connected with there.
+    number of ``copies``. Over a ``node``'s rows of the result, ``links`` adds up to the copies that it is linked to,
+    and each ``root`` is a node that it is connected with.
+
+    One minus the similarity is a metric, so all that lie within half the allowed distance of one set are linked.
     """
-    dealt = members.join(sets, "node").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tile = [F.col("group"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
-    tiles = dealt.select(*tile, "block", "node", "copies", "shingles")
-    check = partial(_check_tiles, threshold=threshold)
-    return stored(map_groups(tiles, ["group", "low", "high"], ["node"], check, "node long, root long, links long"))
+    return _check_groups(members, sets, threshold, (1 + threshold) / 2, block_rows)
+
+
+def linking_edges(members: DataFrame, sets: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Edges ``a``, ``b`` with the same components as the ``exact_links``. Without counts, cores are twice as wide."""
+    return _check_groups(members, sets, threshold, threshold, block_rows).select("root", "node").toDF("a", "b")
 
 
 def linked_groups(members: np.ndarray, is_linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[list[int]]:
@@ -71,6 +76,66 @@ def linked_groups(members: np.ndarray, is_linked: Callable[[int, np.ndarray], np
             yield group
 
 
+def _check_groups(
+    members: DataFrame, sets: DataFrame, threshold: float, core_similarity: float, block_rows: int
+) -> DataFrame:
+    sets, large = stored(sets), members.filter(F.col("blocks") > 1)
+    small = members.filter(F.col("blocks") == 1).select("group", "node", F.lit(0).alias("block"), "blocks")
+    if large.isEmpty():
+        return _check_blocks(small, sets, threshold)
+    placed = _place_around_cores(large.join(sets, "node"), core_similarity, block_rows)
+    cores = placed.filter("in_core").select("node", "root", (F.col("all_copies") - F.col("copies")).alias("links"))
+    tiled = _check_blocks(small.union(placed.select(*small.columns)), sets, threshold)
+    return tiled.union(cores.filter(F.col("links") > 0))
+
+
+def _place_around_cores(members: DataFrame, core_similarity: float, block_rows: int) -> DataFrame:
+    """Give each member its ``block``, and the number of ``blocks`` that it must meet. A core's blocks come last."""
+
+    def measure(batch: pa.RecordBatch) -> Columns:
+        pairs = zip(batch["shingles"].to_pylist(), batch["typical"].fill_null(b"").to_pylist())
+        in_core = [_similarity(np.frombuffer(own + typical, np.uint64)) >= core_similarity for own, typical in pairs]
+        sizes = np.diff(flat_bytes(batch["shingles"])[1]) // 8
+        return {name: batch[name] for name in ("group", "node", "copies")} | {"size": sizes, "in_core": in_core}
+
+    block = F.pmod(F.xxhash64("node"), "blocks")
+    one_block = members.filter(block == 0)
+    typical = stored(map_groups(one_block, ["group"], ["node"], _typical, "group long, typical binary"))
+    schema = "group long, node long, copies long, size long, in_core boolean"
+    measured = stored(map_batches(members.join(typical, "group", "left"), measure, schema))
+
+    parts = measured.groupBy("group", "in_core").agg(
+        blocks_needed(block_rows).alias("blocks"), F.sum("copies").alias("all_copies"), F.min("node").alias("root")
+    )
+    in_core, whole_group = F.col("in_core"), Window.partitionBy("group")
+    outer_blocks = F.zeroifnull(F.sum(F.when(~in_core, F.col("blocks"))).over(whole_group))
+    first_block = F.when(in_core, outer_blocks).otherwise(0)
+    to_meet = F.when(in_core, outer_blocks).otherwise(F.sum("blocks").over(whole_group))
+    placed = measured.join(stored(parts.withColumns({"first": first_block, "to_meet": to_meet})), ["group", "in_core"])
+    return placed.withColumns({"block": F.col("first") + block, "blocks": F.col("to_meet")})
+
+
+def _typical(rows: pa.RecordBatch, groups: np.ndarray) -> Columns:
+    """Each group's set that is most like the shingles that over half of its sets hold."""
+    content, byte_bounds = flat_bytes(rows["shingles"])
+    shingles, bounds, chosen = content.view(np.uint64), byte_bounds // 8, []
+    for start, stop in pairwise(groups):
+        _, kinds, counts = np.unique(shingles[bounds[start] : bounds[stop]], return_inverse=True, return_counts=True)
+        is_usual = 2 * counts > stop - start
+        held = np.add.reduceat(is_usual[kinds], bounds[start:stop] - bounds[start], dtype=np.int64)
+        chosen.append(start + np.argmax(held / (np.diff(bounds[start : stop + 1]) + is_usual.sum() - held)))
+    return {"group": rows["group"].take(chosen), "typical": rows["shingles"].take(chosen)}
+
+
+def _check_blocks(placed: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    dealt = placed.filter(F.col("blocks") > 0).join(sets, "node")
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    tile = [F.col("group"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")]
+    tiles = dealt.select(*tile, "block", "node", "copies", "shingles")
+    check = partial(_check_tiles, threshold=threshold)
+    return stored(map_groups(tiles, ["group", "low", "high"], ["node"], check, "node long, root long, links long"))
+
+
 def _check_tiles(rows: pa.RecordBatch, tiles: np.ndarray, threshold: float) -> dict[str, np.ndarray]:
     content, byte_bounds = flat_bytes(rows["shingles"])
     shingles, bounds = content.view(np.uint64), byte_bounds // 8

@@ -4,8 +4,6 @@
 2. A chosen-path search on the variants' signatures connects candidates into groups.
 3. Within each group, the shingle sets are compared exactly. No reported link is false.
 4. The components of the links are the classes.
-
-Only step 3 grows with the square of a group, because every link is counted, and it is spread over tiles.
 """
 
 import pyarrow as pa
@@ -45,7 +43,7 @@ def near_duplicate_classes(
     blocks = stored(candidates.groupBy("group").agg(blocks_needed(block_rows).alias("blocks")))
     members = candidates.select("group", "node").join(blocks, "group")
     sets = shingle_sets(candidates.join(texts_by_key(docs), "key"), shingle_words)
-    links = exact_links(members, sets, search.threshold)
+    links = exact_links(members, sets, search.threshold, block_rows)
 
     described = signed.select("key", "digest").join(stored(_describe_classes(variants, links)), "digest")
     return described.select(

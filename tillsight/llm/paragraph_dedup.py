@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import Columns, map_batches, scramble, type_of
-from tillsight.llm.exact_links import BLOCK_ROWS, blocks_needed, exact_links, shingle_sets
+from tillsight.llm.exact_links import BLOCK_ROWS, blocks_needed, linking_edges, shingle_sets
 from tillsight.llm.frames import attach, by_smallest_id, document_key, keyed_texts, stored, texts_by_key
 from tillsight.llm.paragraphs import inner_paragraphs, long_lines
 from tillsight.llm.shingles import SHINGLE_WORDS, SIMILARITY, Shingles
@@ -70,8 +70,7 @@ def repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) -> DataFr
 
     members = stored(_collisions(variants, banding))
     sets = shingle_sets(_paragraph_texts(docs, variants.join(members, "node", "semi")), banding.shingle_words)
-    links = exact_links(members, sets, banding.threshold)
-    components = connected_components(links.select("root", "node").toDF("a", "b"))
+    components = connected_components(linking_edges(members, sets, banding.threshold, banding.block_rows))
 
     repeated = variants.join(components, "node", "left").filter(F.col("component").isNotNull() | (F.col("copies") > 1))
     repeated = stored(repeated.select("digest", "key", "start", "stop", F.coalesce("component", "node").alias("class")))
