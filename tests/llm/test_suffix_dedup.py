@@ -1,4 +1,5 @@
 import os
+import random
 import re
 from collections import Counter
 
@@ -59,13 +60,16 @@ def test_every_window_is_in_one_piece_and_equal_windows_share_their_anchor(texts
     assert len(anchored) == len(dict(anchored))
 
 
-@pytest.mark.parametrize("shard_bytes", [2**19, 600], ids=["roomy shards", "crowded anchors"])
-def test_spans_equal_brute_force(spark, shard_bytes):
+@pytest.mark.parametrize("shard_bytes, batch_rows", [(2**19, 10_000), (600, 17)], ids=["packed shards", "crowded"])
+def test_spans_equal_brute_force(spark, configure, shard_bytes, batch_rows):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
     base, passage, digits = prose(1, 90, "cc"), prose(2, 9), "".join(map(str, range(100, 160)))
     texts = [
         *(edited(base, at) for at in range(0, 90, 9)),
         *[base] * 20,
         *(f"{prose(100 + number, 12)} {passage} {prose(200 + number, 12)}" for number in range(60)),
+        # With so few words, most anchors are shared and few windows are, and each text lies in many shards.
+        *(" ".join(random.Random(number).choices(["one", "two", "six", "ten"], k=60)) for number in range(30)),
         # Just long enough, one byte short, overlapping itself, and repeated only across the end of a document.
         *(f"<{digits[:40]}>", f"({digits[:40]})", f"<{digits[50:89]}>", f"({digits[50:89]})", "z" * 41, "y" * 40),
         *(digits[100:140], digits[100:120], digits[120:140], "xy" * 3000),

@@ -6,8 +6,8 @@ occurrences of a window then meet, and the result is exactly that of one array o
 
 Counting comes first, and keeps the shards small. A piece whose anchor occurs once can hold no repeat. Identical pieces
 enter their shard once, and need none if all their anchor's pieces are such copies. Rare anchors that first occur near
-each other share a shard, where their overlapping pieces join up again. The pieces of an anchor that is too common for
-any shard are cut anew, on longer anchors.
+each other share a shard, where consecutive pieces join up again. The pieces of an anchor that is too common for any
+shard are cut anew, on longer anchors.
 """
 
 from functools import partial
@@ -83,7 +83,7 @@ def _repeats(texts: DataFrame, window: int, anchor_bytes: int, shard_bytes: int)
     shard = F.when(is_crowded, None).when(F.count("*") <= _RARE_KINDS, first_seen).otherwise(F.col("anchor"))
     anchors = kinds.groupBy("anchor").agg(F.every("copied").alias("settled"), shard.alias("shard"))
     anchors = stored(anchors.filter(~F.col("settled")))
-    contents = stored(_fetch(texts, kinds.join(anchors, "anchor")))
+    contents = stored(_fetch(texts, kinds.join(anchors, "anchor"), window))
 
     has_shard = F.col("shard").isNotNull()
     search = partial(_search_shards, window=window)
@@ -108,10 +108,16 @@ def _cut(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> Columns:
     }
 
 
-def _fetch(texts: DataFrame, pieces: DataFrame) -> DataFrame:
-    """The ``content`` that each ``shard`` needs of each text, touching every text once."""
-    needs = pieces.groupBy("key", "shard").agg(united_spans().alias("spans"))
-    labelled = F.transform("spans", lambda span: span.withField("shard", F.col("shard")))
+def _fetch(texts: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
+    """The ``content`` that each ``shard`` needs of each text, touching every text once.
+
+    Pieces join up only where their windows follow each other. A window that came twice would pass for a repeat.
+    """
+    windows = pieces.withColumn("stop", F.col("stop") - (window - 1))
+    needs = windows.groupBy("key", "shard").agg(united_spans().alias("spans"))
+    labelled = F.transform(
+        "spans", lambda span: span.withField("stop", span["stop"] + (window - 1)).withField("shard", F.col("shard"))
+    )
     wanted = needs.groupBy("key").agg(F.flatten(F.collect_list(labelled)).alias("spans"))
     found = wanted.join(texts.dropDuplicates(["key"]), "key")
     return found.select("key", F.inline(with_content(F.col("content"), F.col("spans"))))
