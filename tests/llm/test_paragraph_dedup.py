@@ -12,6 +12,8 @@ ROWS = [
     (2, f"Title\n{prose(11, 40)}\n{SHARED.upper()}\nThe end"),
     (3, f"{edited(SHARED, 40)}\n{prose(12, 40)}"),
     (4, f"{prose(13, 30)}\n\n{prose(13, 30)}\n{prose(14, 27)}\n{prose(14, 27)}"),
+    *((doc_id, f"{prose(15, 90)} {prose(16, 50, 'bb')} {prose(17, 90)}") for doc_id in (5, 6)),
+    (7, f"{prose(18, 90)} {prose(16, 50, 'bb')}"),
     *((100 + at, edited(HOT, at)) for at in range(100)),
     *((200 + at, text) for at, text in enumerate(CHAIN)),
     *((300 + at, f"{prose(300 + at, 90)} {PASSAGES[at % 25]} {prose(400 + at, 90)}") for at in range(75)),
@@ -58,6 +60,11 @@ def test_fifty_words_pasted_into_a_line_are_found_and_their_surroundings_stay(te
         assert left == PASSAGES[at].split() if at < 25 else len(left) <= 50 - 28
 
 
+def test_a_passage_is_found_even_where_its_first_line_is_copied_as_a_whole(texts):
+    assert (len(texts[5].split()), texts[6]) == (230, "")
+    assert texts[7].startswith(prose(18, 90)) and len(texts[7].split()) <= 140 - 28
+
+
 def test_odd_rows_keep_their_texts_and_columns(cleaned):
     assert len(cleaned) == len(ROWS) and all(row[name] == "extra" for row in cleaned for name in CLASHING_NAMES)
     found = {(row.doc_id, row.text) for row in cleaned if row.doc_id not in range(1000)}

@@ -1,9 +1,9 @@
 """Finding the paragraphs of texts, also those that were pasted into the middle of another.
 
 Every line is a paragraph. But a pasted passage often has no line breaks around it, and its line as a whole resembles
-no other. Such an *inner paragraph* shows as a stretch of excerpts that occur elsewhere too. Only excerpts that begin or
-end with their smallest shingle are counted (Edgar, "Syncmers are more sensitive than minimizers", 2021). That choice
-doesn't depend on the surroundings, so a passage is cut out alike wherever it stands.
+no other. Such an *inner paragraph* shows as a stretch of excerpts that all recur in the same documents. Only excerpts
+that begin or end with their smallest shingle are counted (Edgar, "Syncmers are more sensitive than minimizers", 2021).
+That choice doesn't depend on the surroundings, so a passage is cut out alike wherever it stands.
 """
 
 from typing import NamedTuple
@@ -65,8 +65,11 @@ def inner_paragraphs(texts: DataFrame, excerpt_words: int, shingle_words: int) -
         }
 
     excerpts = stored(map_batches(texts, sample, f"key {type_of(texts, 'key')}, start int, stop int, excerpt long"))
-    shared = stored(excerpts.groupBy("excerpt").count().filter(F.col("count") > 1))
-    return excerpts.join(shared, "excerpt", "semi").groupBy("key").agg(united_spans().alias("spans"))
+    holders = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("key")))
+    shared = excerpts.groupBy("excerpt").agg(F.when(F.count("*") > 1, holders).alias("holders"))
+    stretches = excerpts.join(stored(shared.filter(F.col("holders").isNotNull())), "excerpt").groupBy("key", "holders")
+    by_holders = stretches.agg(united_spans().alias("spans"))
+    return by_holders.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def _excerpts(shingles: Shingles, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
