@@ -42,7 +42,8 @@ def stratified_sample(
     rows = KeyFilter(later_copies.select("_hash")).mark(rows, ["_hash"], "_is_copied")
     rows = rows.withColumn("_copy", F.lit(1).cast("bigint"))
     firsts = materialize(rows.filter(is_shortlisted | F.col("_is_copied")).distinct())
-    shortlist = firsts.unionByName(firsts.drop("_copy").join(later_copies, "_hash")).filter(is_shortlisted)
+    others = firsts.filter("_is_copied").drop("_copy").join(later_copies, "_hash")
+    shortlist = firsts.unionByName(others).filter(is_shortlisted)
     shortlist = shortlist.withColumn("_lot", lot).drop("_hash", "_bound", "_is_copied")
 
     ranked = running_totals(shortlist, ["_lot", "_copy", *frame.columns], {"_place": F.lit(1)}, strata)
