@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from dataclasses import replace
 from fractions import Fraction
@@ -88,3 +89,9 @@ def test_sources_without_weight_are_left_out_even_if_the_mix_stays_short(spark,
     weights = table(spark, "source string, weight int", [("a", 3), (None, 1), ("b", 0), ("absent", 9)])
     for row in plan_mix(docs, weights, replace(SETTINGS, max_passes=3)).taken().collect():
         assert row.taken == (3 * row.size if row.source in ("a", None) else 0)
+
+
+def test_the_seats_are_never_broadcast(docs, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    plan = plan_mix(docs, repeating_weights(docs), SETTINGS).spans._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[place#\d+, block#", plan)

@@ -104,7 +104,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     sources = broadcast_if_small(stored(_source_targets(sized, weights, settings)))
     documents = join_null_safe(sized, sources, ["source"])
     quotas = stored(apportion(sources, settings.shard_blocks)).join(sources, "place")
-    spans = _block_contents(documents, settings).join(_select_blocks(quotas, settings), ["place", "block"])
+    # Seats and bids grow with the corpus but unfold from tiny tables. Left to its estimate, Spark would broadcast them.
+    seats = _select_blocks(quotas, settings).hint("merge")
+    spans = _block_contents(documents, settings).join(seats, ["place", "block"])
     return Mix(documents, quotas.select("shard", "source", "quota"), spans)
 
 
@@ -190,7 +192,7 @@ def _with_offsets(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     bases = stored(lanes.select(*groups, "lane", base.alias("base")))
     in_lane = Window.partitionBy(*groups, "lane").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.col("base") + F.sum("size").over(in_lane) - F.col("size")
-    return rows.join(bases, [*groups, "lane"]).withColumn("offset", offset)
+    return rows.join(bases.hint("merge"), [*groups, "lane"]).withColumn("offset", offset)
 
 
 def _excerpt(stretches: Column) -> Column:
