@@ -4,6 +4,7 @@ Each language has a Zstandard dictionary that is nothing but text in that langua
 of them, and the language that makes it smallest wins. The margin over the runner-up says how clear the choice is.
 """
 
+import math
 import string
 from collections.abc import Iterator, Mapping
 
@@ -32,7 +33,7 @@ _VERDICT = pa.struct([("lang_pred", pa.string()), ("score", pa.float64()), ("rej
 def fit_dictionaries(
     labelled: DataFrame, sample_docs: int = 800, excerpt_chars: int = 192, seed: int = 0
 ) -> dict[str, bytes]:
-    """Make a dictionary for each non-null ``lang`` from the middle of ``sample_docs`` of its documents.
+    """Make a dictionary for each non-null ``lang`` from the middle of up to ``sample_docs`` of its documents.
 
     At most ``sample_docs * excerpt_chars`` characters are collected per language. Texts without a letter aren't used.
     """
@@ -42,9 +43,11 @@ def fit_dictionaries(
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
         F.make_valid_utf8(F.substring("text", middle + 1, excerpt_chars)).alias("excerpt"),
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
+    # Each language is sampled in several lanes, so that no task receives the candidates of all the others.
+    lanes = math.isqrt(sample_docs)
+    place = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(lanes))).orderBy("draw", "excerpt"))
     samples: dict[str, set[bytes]] = {}
-    for row in excerpts.withColumn("place", place).filter(F.col("place") <= sample_docs).collect():
+    for row in excerpts.withColumn("place", place).filter(F.col("place") <= sample_docs // lanes).collect():
         samples.setdefault(row.lang, set()).add(_normalise(row.excerpt))
     return {lang: b" ".join(sorted(sample)) for lang, sample in samples.items()}
 
