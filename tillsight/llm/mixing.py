@@ -101,9 +101,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSet
     size = F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
     sized = docs.select(document_key("source").alias("key"), "source", size.alias("size"))
     sized = stored(sized.withColumn("row", F.monotonically_increasing_id()))
-    sources = broadcast_if_small(stored(_source_targets(sized, weights, settings)))
-    documents = join_null_safe(sized, sources, ["source"])
-    quotas = stored(apportion(sources, settings.shard_blocks)).join(sources, "place")
+    sources = stored(_source_targets(sized, weights, settings))
+    documents = join_null_safe(sized, broadcast_if_small(sources), ["source"])
+    quotas = stored(apportion(sources, settings.shard_blocks)).join(broadcast_if_small(sources), "place")
     # Seats and bids grow with the corpus but unfold from tiny tables. Left to its estimate, Spark would broadcast them.
     seats = _select_blocks(quotas, settings).hint("merge")
     spans = _block_contents(documents, settings).join(seats, ["place", "block"])
