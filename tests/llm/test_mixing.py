@@ -8,6 +8,7 @@ import pytest
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.brute_force import split_words
 from tests.llm.corpora import documents, odd_rows, prose, table
+from tillsight.llm.frames import stored
 from tillsight.llm.mixing import MixSettings, apportion, plan_mix, repeating_weights
 
 SOURCES = ["hot"] * 9 + ["B", "a", "b", "c", "～", "😀", None]
@@ -91,7 +92,10 @@ def test_sources_without_weight_are_left_out_even_if_the_mix_stays_short(spark,
         assert row.taken == (3 * row.size if row.source in ("a", None) else 0)
 
 
-def test_the_seats_are_never_broadcast(docs, configure):
+def test_neither_bids_nor_seats_are_broadcast(docs, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
-    plan = plan_mix(docs, repeating_weights(docs), SETTINGS).spans._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"SortMergeJoin \[place#\d+, block#", plan)
+    steps = []
+    monkeypatch.setattr("tillsight.llm.mixing.stored", lambda frame: steps.append(frame) or stored(frame))
+    spans = plan_mix(docs, repeating_weights(docs), SETTINGS).spans
+    plans = "".join(frame._jdf.queryExecution().executedPlan().toString() for frame in [*steps, spans])
+    assert set(re.findall(r"(\w+Join) \[[^\]]*(?:lane|block)#", plans)) == {"SortMergeJoin"}
