@@ -65,6 +65,18 @@ def test_odd_and_long_conversations_read_back_from_bounded_segments(spark, token
     assert_same_rows([row[:5] for row in rows_of(audit_conversations(segments))], expected)
 
 
+def test_only_a_conversation_in_one_segment_is_whole(spark, tokenizer):
+    numbers = {1: [0, 1], 2: [8, 9], 3: [0, 8], 4: [0, None], 5: [0, 1, 2, 3, 4, 5], None: [0]}
+    rows = [(conv_id, turn, "user", "hello") for conv_id, own in numbers.items() for turn in own]
+    segments = format_conversations(table(spark, TURNS, rows), tokenizer, block_turns=8, segment_chars=100)
+    assert sorted(row.conv_id for row in segments.collect() if row.is_whole) == [1, 2]
+
+    audits = audit_conversations(segments)
+    assert_same_rows([row[:2] for row in audits.collect()], [(key, len(own)) for key, own in numbers.items()])
+    plan = audits._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("MapInArrow") == 3, "whole and split conversations should share one formatting of the turns"
+
+
 def test_a_very_long_turn_and_no_turns(spark, tokenizer):
     turns = table(spark, TURNS, [(1, 0, "assistant", prose(1, 200_000))])
     assert audit_conversations(format_conversations(turns, tokenizer)).first().loss_sha256 == sha256(prose(1, 200_000))

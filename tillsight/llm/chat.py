@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.functions import evaluated_once
 from tillsight.llm.batches import Columns, map_batches, map_partitions, type_of
 from tillsight.llm.byte_bpe import Tokenizer
 from tillsight.llm.chat_template import TokenCosts, format_turn, parse_turns, unescape
@@ -56,9 +57,11 @@ def format_conversations(
     Returns segments, ordered within their ``conv_id`` by ``block`` and ``segment``. Each has the ``text`` of whole
     turns, the ``loss_spans`` and ``attachments`` in order, at code points of that text, and ``n_tokens`` with the
     attachments expanded. A block holds ``block_turns`` turn numbers, and is cut about every ``segment_chars``.
+    ``is_whole`` marks the only segment of a conversation whose id and turn numbers are not null.
     """
-    formatted = _format_turns(turns, tokenizer, costs).withColumn("block", F.floor(F.col("turn") / block_turns))
-    in_order = Window.partitionBy("conv_id", "block").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    block, in_block = F.floor(F.col("turn") / block_turns), Window.partitionBy("conv_id", "block")
+    formatted = _format_turns(turns, tokenizer, costs).withColumn("block", block)
+    in_order = in_block.orderBy(F.asc_nulls_last("turn"), "role", "text")
     before = F.sum(F.length("text")).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - F.length("text")
     placed = formatted.withColumn("before", before).withColumn("segment", F.floor(F.col("before") / segment_chars))
     gathered = placed.groupBy("conv_id", "block", "segment").agg(
@@ -68,7 +71,11 @@ def format_conversations(
     )
     text = F.array_join(F.col("turns.text"), "").alias("text")
     positioned = [_moved("loss_spans", ["start", "stop"]), _moved("attachments", ["start"])]
-    return gathered.select("conv_id", "block", "segment", text, *positioned, "n_tokens")
+    counted = gathered.withColumn("n_segments", F.count("*").over(in_block))
+    marked = counted.join(_sole_blocks(turns, block), ["conv_id", "block"], "left")
+    # A filter on this column must stay above the shuffle, so that whole and split conversations can share it.
+    is_whole = evaluated_once(F.col("is_sole").isNotNull() & (F.col("n_segments") == 1)).alias("is_whole")
+    return marked.select("conv_id", "block", "segment", text, *positioned, "n_tokens", is_whole)
 
 
 def audit_conversations(segments: DataFrame) -> DataFrame:
@@ -76,7 +83,8 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256``, over each turn's role and content with a line break after both;
     ``loss_chars`` and ``loss_sha256``, of the unescaped text under the loss spans; ``formatted_chars``, ``n_tokens``
-    and ``n_attachments``. A digest can't be computed in parts, so segments stream through it one after the other.
+    and ``n_attachments``. A whole conversation is read where it lies. A digest can't be computed in parts, so the
+    segments of any other are brought together and stream through it one after the other.
     """
 
     def audit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -85,8 +93,16 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
         while some := list(islice(audits, _AUDITS_PER_BATCH)):
             yield {name: [audit[name] for audit in some] for name in some[0]}
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "segment")
-    return map_partitions(ordered, audit_all, _schema({"conv_id": type_of(segments, "conv_id"), **_AUDIT}))
+    whole, split = segments.filter("is_whole"), segments.filter(~F.col("is_whole"))
+    ordered = split.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "segment")
+    schema = _schema({"conv_id": type_of(segments, "conv_id"), **_AUDIT})
+    return map_partitions(whole, audit_all, schema).union(map_partitions(ordered, audit_all, schema))
+
+
+def _sole_blocks(turns: DataFrame, block: Column) -> DataFrame:
+    """The ``conv_id`` and ``block`` of the conversations that lie in one block, found without reading their texts."""
+    is_sole = F.every(block.isNotNull()) & (F.min(block) == F.max(block))
+    return turns.groupBy("conv_id").agg(F.min(block).alias("block"), is_sole.alias("is_sole")).filter("is_sole")
 
 
 def _format_turns(turns: DataFrame, tokenizer: Tokenizer, costs: TokenCosts) -> DataFrame:
