@@ -4,6 +4,12 @@ from tests.llm.brute_force import component_of, neighbours
 from tests.llm.corpora import CLASHING_NAMES, documents, edited, odd_rows, prose, words
 from tillsight.llm.paragraph_dedup import Banding, remove_repeated_paragraphs
 
+
+def wrapped(text: str, width: int) -> str:
+    found = text.split()
+    return "\n".join(" ".join(found[at : at + width]) for at in range(0, len(found), width))
+
+
 SHARED, HOT = prose(1, 80, "cc"), prose(2, 100)
 PASSAGES = [prose(500 + number, 50, "bb") for number in range(25)]
 CHAIN = [" ".join(words(3, 300)[start : start + 100]) for start in range(0, 200, 8)]
@@ -14,6 +20,7 @@ ROWS = [
     (4, f"{prose(13, 30)}\n\n{prose(13, 30)}\n{prose(14, 27)}\n{prose(14, 27)}"),
     *((doc_id, f"{prose(15, 90)} {prose(16, 50, 'bb')} {prose(17, 90)}") for doc_id in (5, 6)),
     (7, f"{prose(18, 90)} {prose(16, 50, 'bb')}"),
+    *((10 + at, wrapped(prose(20, 60), width)) for at, width in enumerate((10, 10, 1, 7, 30, 60))),
     *((100 + at, edited(HOT, at)) for at in range(100)),
     *((200 + at, text) for at, text in enumerate(CHAIN)),
     *((300 + at, f"{prose(300 + at, 90)} {PASSAGES[at % 25]} {prose(400 + at, 90)}") for at in range(75)),
@@ -65,6 +72,11 @@ def test_a_passage_is_found_even_where_its_first_line_is_copied_as_a_whole(texts
     assert texts[7].startswith(prose(18, 90)) and len(texts[7].split()) <= 140 - 28
 
 
+def test_a_passage_of_short_lines_is_found_however_it_is_wrapped(texts):
+    assert texts[10] == wrapped(prose(20, 60), 10)
+    assert all(len(texts[doc_id].split()) <= 60 - 28 for doc_id in range(11, 16))
+
+
 def test_odd_rows_keep_their_texts_and_columns(cleaned):
     assert len(cleaned) == len(ROWS) and all(row[name] == "extra" for row in cleaned for name in CLASHING_NAMES)
     found = {(row.doc_id, row.text) for row in cleaned if row.doc_id not in range(1000)}

@@ -49,18 +49,22 @@ def long_lines(texts: pa.Array, min_words: int) -> Lines:
 def inner_paragraphs(texts: DataFrame, excerpt_words: int, shingle_words: int) -> DataFrame:
     """For each ``key`` whose ``text`` has any, the byte ``spans`` of its inner paragraphs.
 
-    A repeated passage is sure to give one if it has ``2 * excerpt_words - shingle_words - 1`` words within a line.
+    A repeated passage is sure to give one if it has ``2 * excerpt_words - shingle_words - 1`` words, on any lines.
     Under ``excerpt_words`` of its words are left out at either end.
     """
 
     def sample(batch: pa.RecordBatch) -> Columns:
-        lines = long_lines(batch["text"], excerpt_words)
-        shingles = Shingles.of(lines.texts, shingle_words)
+        content, bounds = flat_bytes(batch["text"])
+        word_starts, word_stops = find_words(content, bounds)
+        shingles = Shingles.of(batch["text"], shingle_words)
         owners, words, last_words, hashes = _excerpts(shingles, excerpt_words - shingle_words + 1)
+        first_words = np.searchsorted(word_starts, bounds)
+        whole = np.diff(first_words)[owners] >= excerpt_words
+        owners, words, last_words, hashes = owners[whole], words[whole], last_words[whole], hashes[whole]
         return {
-            "key": batch["key"].take(lines.rows[owners]),
-            "start": lines.word_starts[lines.first_words[owners] + words],
-            "stop": lines.word_stops[lines.first_words[owners] + last_words + excerpt_words - 1],
+            "key": batch["key"].take(owners),
+            "start": word_starts[first_words[owners] + words] - bounds[owners],
+            "stop": word_stops[first_words[owners] + last_words + excerpt_words - 1] - bounds[owners],
             "excerpt": hashes.view(np.int64),
         }
 
