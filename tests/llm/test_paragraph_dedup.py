@@ -13,6 +13,10 @@ def wrapped(text: str, width: int) -> str:
 SHARED, HOT = prose(1, 80, "cc"), prose(2, 100)
 PASSAGES = [prose(500 + number, 50, "bb") for number in range(25)]
 CHAIN = [" ".join(words(3, 300)[start : start + 100]) for start in range(0, 200, 8)]
+ORIGINALS = [prose(600 + number, 60, "bb") for number in range(30)]
+# Made-up edits for the test: a word is replaced, dropped, or replaced by two.
+REVISIONS = [edited(text, at).replace(f"x{at}", ("x", "", "x y")[at % 3]) for at, text in enumerate(ORIGINALS, 15)]
+SHORTEST, REFRAIN = words(21, 28, "cc"), prose(22, 7, "cc")
 ROWS = [
     (1, f"Title\n{SHARED}\n{prose(10, 40)}"),
     (2, f"Title\n{prose(11, 40)}\n{SHARED.upper()}\nThe end"),
@@ -24,6 +28,15 @@ ROWS = [
     *((100 + at, edited(HOT, at)) for at in range(100)),
     *((200 + at, text) for at, text in enumerate(CHAIN)),
     *((300 + at, f"{prose(300 + at, 90)} {PASSAGES[at % 25]} {prose(400 + at, 90)}") for at in range(75)),
+    *((400 + at, f"{prose(700 + at, 90)} a{at} {text} z{at} {prose(800 + at, 90)}")
+      for at, text in enumerate(ORIGINALS + REVISIONS)),
+    *((20 + at, f"a{at} {' '.join(part)} z{at} {prose(30 + at, 40)}")
+      for at, part in enumerate([SHORTEST[:-1], SHORTEST[1:], SHORTEST, SHORTEST])),
+    (30, f"{REFRAIN}\n" * 21),
+    (31, f"{prose(40, 90)} {edited(ORIGINALS[0], 21, 41)} {prose(41, 90)}"),
+    (40, prose(42, 300)),
+    *((41 + at, " ".join(words(42, 300)[8 * at : 8 * at + 100])) for at in range(25)),
+    (70, f"once {prose(43, 60)} {prose(43, 60)}"),
     *odd_rows(),
 ]
 
@@ -74,7 +87,37 @@ def test_a_passage_is_found_even_where_its_first_line_is_copied_as_a_whole(texts
 
 def test_a_passage_of_short_lines_is_found_however_it_is_wrapped(texts):
     assert texts[10] == wrapped(prose(20, 60), 10)
-    assert all(len(texts[doc_id].split()) <= 60 - 28 for doc_id in range(11, 16))
+    assert [texts[doc_id] for doc_id in range(11, 16)] == [""] * 5
+
+
+def test_a_pasted_passage_goes_to_its_very_ends(texts):
+    for at in range(25, 75):
+        assert texts[300 + at] == f"{prose(300 + at, 90)}  {prose(400 + at, 90)}"
+
+
+def test_an_edited_passage_inside_a_line_goes_whole_and_its_original_stays(texts):
+    for at, left in enumerate(ORIGINALS + [""] * len(REVISIONS)):
+        assert texts[400 + at] == f"{prose(700 + at, 90)} a{at} {left} z{at} {prose(800 + at, 90)}"
+
+
+def test_a_passage_edited_to_below_the_threshold_stays(texts):
+    assert texts[31] == f"{prose(40, 90)} {edited(ORIGINALS[0], 21, 41)} {prose(41, 90)}"
+
+
+def test_the_shortest_passage_is_found_though_all_its_parts_occur_earlier_elsewhere(texts):
+    assert [len(texts[20 + at].split()) - 42 for at in range(4)] == [27, 27, 28, 0]
+
+
+def test_of_a_short_line_repeated_over_and_over_one_paragraph_stays(texts):
+    assert texts[30].split() == REFRAIN.split() * 4
+
+
+def test_a_passage_goes_from_the_line_that_already_has_it(texts):
+    assert texts[70] == f"once {prose(43, 60)} "
+
+
+def test_a_text_stays_whole_when_later_ones_copy_overlapping_parts_of_it(texts):
+    assert [texts[40 + at] for at in range(26)] == [prose(42, 300)] + [""] * 25
 
 
 def test_odd_rows_keep_their_texts_and_columns(cleaned):

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillsight.sources.scratch import materialize
+from tillsight.sources.files import Folder
+from tillsight.sources.scratch import materialize, scratch_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
@@ -46,6 +47,17 @@ def stored(frame: DataFrame) -> DataFrame:
         return materialize(frame)
 
 
+@contextmanager
+def briefly_stored(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like ``stored``, but the table is removed after the block, so whatever is made of it must be stored within."""
+    spark = frame.sparkSession
+    with Folder(spark, scratch_dir(spark, "brief")).temporary_child() as folder:
+        path = folder.child("rows").path
+        with _setting(spark, _FREE_SHUFFLE_FILES, "true"):
+            frame.write.parquet(path)
+        yield spark.read.schema(frame.schema).parquet(path)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``key`` and the ``text`` of every row."""
     return docs.select(document_key().alias("key"), text_or_empty().alias("text"))

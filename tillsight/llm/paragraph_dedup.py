@@ -4,7 +4,7 @@
    common one costs nothing more.
 2. Each variant's MinHash signature is cut into bands. Variants that agree in a band collide in a bucket.
 3. Within each bucket, the shingle sets are compared exactly. Buckets with the same members are checked once.
-4. Of each component of the verified links, the first paragraph stays and all others go.
+4. Of each component of the verified links, the first paragraph stays and all other lines and copies go.
 """
 
 from dataclasses import dataclass
@@ -16,10 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.llm.alignment import Alignment
 from tillsight.llm.batches import Columns, map_batches, scramble, type_of
 from tillsight.llm.exact_links import BLOCK_ROWS, blocks_needed, linking_edges, shingle_sets
-from tillsight.llm.frames import attach, by_smallest_id, document_key, keyed_texts, stored, texts_by_key
-from tillsight.llm.paragraphs import inner_paragraphs, long_lines
+from tillsight.llm.frames import attach, briefly_stored, by_smallest_id, document_key, keyed_texts, stored, texts_by_key
+from tillsight.llm.paragraphs import cut_paragraphs, inner_paragraphs
 from tillsight.llm.shingles import SHINGLE_WORDS, SIMILARITY, Shingles
 from tillsight.llm.spans import united_spans, with_content, without_spans
 from tillsight.llm.tables import read_documents
@@ -30,8 +31,8 @@ from tillsight.operators.components import connected_components
 class Banding:
     """Settings of the search. ``recall`` is the chance that a pair just at the ``threshold`` collides.
 
-    Paragraphs under ``min_words`` are left alone: headings and short sentences repeat without having been copied. With
-    the default, a passage of 50 words is sure to be found even in the middle of a line.
+    Paragraphs under ``min_words`` are left alone: headings and short sentences repeat without having been copied. An
+    exact copy of that many words is sure to be found, even in the middle of a line or over several short ones.
     """
 
     threshold: float = SIMILARITY
@@ -59,16 +60,18 @@ def repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) -> DataFr
     """The paragraphs to remove, by document ``key``, ``start`` and ``stop`` byte, each with the one ``kept`` instead.
 
     Case and spacing are ignored. The first of a component is that in the document with the smallest id, null last, and
-    there the earliest. Rows that are equal in id and text are one document.
+    there the one that ends first. Rows that are equal in id and text are one document.
     """
-    paragraphs = stored(_banded_paragraphs(docs, banding))
-    order = by_smallest_id(F.col("key"), F.col("start"), -F.col("stop"))
+    order = by_smallest_id(F.col("key"), F.col("stop"), F.col("start"))
     first = F.min_by(F.struct("key", "start", "stop"), order).alias("kept")
     alike = [F.first(name).alias(name) for name in ("size", "bands")]
-    variants = paragraphs.groupBy("digest").agg(first, F.count("*").alias("copies"), *alike)
-    variants = stored(variants.select("kept.*", "*", F.monotonically_increasing_id().alias("node")).drop("kept"))
+    with briefly_stored(_banded_paragraphs(docs, banding)) as banded:
+        paragraphs = stored(banded.drop("size", "bands"))
+        merged = banded.groupBy("digest").agg(first, F.count("*").alias("copies"), *alike)
+        merged = merged.select("kept.*", "*", F.monotonically_increasing_id().alias("node")).drop("kept")
+        with briefly_stored(merged) as merged:
+            variants, members = stored(merged.drop("bands")), stored(_collisions(merged, banding))
 
-    members = stored(_collisions(variants, banding))
     sets = shingle_sets(_paragraph_texts(docs, variants.join(members, "node", "semi")), banding.shingle_words)
     components = connected_components(linking_edges(members, sets, banding.threshold, banding.block_rows))
 
@@ -76,7 +79,8 @@ def repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) -> DataFr
     repeated = stored(repeated.select("digest", "key", "start", "stop", F.coalesce("component", "node").alias("class")))
     verdicts = repeated.join(stored(repeated.groupBy("class").agg(first)), "class").select("digest", "kept")
     is_part_of_kept = (F.col("key") == F.col("kept.key")) & (F.col("start") < F.col("kept.stop"))
-    return paragraphs.join(verdicts, "digest").filter(~is_part_of_kept).select("key", "start", "stop", "kept")
+    judged = paragraphs.filter("removable").join(verdicts, "digest")
+    return judged.filter(~is_part_of_kept).select("key", "start", "stop", "kept")
 
 
 def remove_repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) -> DataFrame:
@@ -98,24 +102,25 @@ def remove_repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) ->
 
 def _banded_paragraphs(docs: DataFrame, banding: Banding) -> DataFrame:
     texts = keyed_texts(docs)
-    inner = stored(inner_paragraphs(texts, banding.min_words, banding.shingle_words))
-    texts = texts.join(inner, "key", "left").withColumn("spans", with_content(F.col("text"), F.col("spans")))
-    schema = f"key {type_of(texts, 'key')}, start int, stop int, digest binary, size long, bands array<long>"
+    inner = inner_paragraphs(texts, Alignment(banding.min_words, banding.shingle_words, banding.threshold))
+    texts = texts.join(inner, "key", "left")
+    schema = f"key {type_of(texts, 'key')}, start int, stop int, removable boolean"
+    schema += ", digest binary, size long, bands array<long>"
     return map_batches(texts, partial(_band, banding=banding), schema)
 
 
 def _band(batch: pa.RecordBatch, banding: Banding) -> Columns:
-    lines, inner = long_lines(batch["text"], banding.min_words), batch["spans"].flatten()
-    texts = pa.concat_arrays([lines.texts, inner.field("content").cast(pa.large_binary()).view(pa.large_string())])
-    shingles, (bands, rows) = Shingles.of(texts, banding.shingle_words), banding.tune()
+    paragraphs = cut_paragraphs(batch["text"], batch["spans"], banding.min_words)
+    shingles, (bands, rows) = Shingles.of(paragraphs.texts, banding.shingle_words), banding.tune()
     signatures = shingles.signatures(bands * rows, banding.seed).reshape(-1, bands, rows)
     buckets = np.arange(bands, dtype=np.uint64) << np.uint64(32)
     for row in range(rows):
         buckets = scramble(buckets + signatures[:, :, row])
     return {
-        "key": batch["key"].take(np.append(lines.rows, batch["spans"].value_parent_indices())),
-        "start": np.append(lines.starts, inner.field("start")),
-        "stop": np.append(lines.stops, inner.field("stop")),
+        "key": batch["key"].take(paragraphs.rows),
+        "start": paragraphs.starts,
+        "stop": paragraphs.stops,
+        "removable": paragraphs.removable,
         "digest": shingles.digests(),
         "size": shingles.counts(),
         "bands": pa.FixedSizeListArray.from_arrays(buckets.ravel().view(np.int64), bands),

@@ -1,90 +1,219 @@
-"""Finding the paragraphs of texts, also those that were pasted into the middle of another.
+"""Finding the paragraphs of texts, also those that were pasted into a line or wrapped over several.
 
-Every line is a paragraph. But a pasted passage often has no line breaks around it, and its line as a whole resembles
-no other. Such an *inner paragraph* shows as a stretch of excerpts that all recur in the same documents. Only excerpts
-that begin or end with their smallest shingle are counted (Edgar, "Syncmers are more sensitive than minimizers", 2021).
-That choice doesn't depend on the surroundings, so a passage is cut out alike wherever it stands.
+Every long line is a paragraph. So is every passage that repeats, wherever its line breaks are: an *inner paragraph*.
+
+1. Short excerpts are sampled as *seeds*: the smallest of every few in a row (Schleimer and others, "Winnowing", 2003).
+   Any two copies of a passage, exact or edited, share one.
+2. A seed's surroundings are matched with the first that equal them. Where a seed has differing surroundings, all their
+   windows are matched instead, so every window of a paragraph's length that occurred before gets a *source*.
+3. From its matches, a passage is followed to its ends in the text and in its source, and is cut out of both.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import Columns, flat_bytes, map_batches, type_of
-from tillsight.llm.frames import stored
+from tillsight.llm.alignment import Alignment
+from tillsight.llm.batches import Columns, flat_bytes, map_batches, ranges, scramble, type_of
+from tillsight.llm.frames import briefly_stored, by_smallest_id, stored
 from tillsight.llm.pieces import sliding_minima
 from tillsight.llm.shingles import Shingles, find_words
 from tillsight.llm.spans import united_spans
 
+_BASE = 0xD1342543DE82EF95
+
 
-class Lines(NamedTuple):
-    """Lines of a batch of texts, each with its line break. Offsets count bytes from the start of their own text."""
+class Paragraphs(NamedTuple):
+    """Parts of a batch of texts. Offsets count bytes from the start of their own text.
+
+    A part that was cut out only as the source of a later passage is there to be compared with, and isn't ``removable``.
+    """
 
     rows: np.ndarray
     starts: np.ndarray
     stops: np.ndarray
+    removable: np.ndarray
     texts: pa.Array
-    first_words: np.ndarray
-    word_starts: np.ndarray
-    word_stops: np.ndarray
 
 
-def long_lines(texts: pa.Array, min_words: int) -> Lines:
-    """The lines with at least ``min_words``, with the number of each one's first word among all words of the batch."""
+def cut_paragraphs(texts: pa.Array, inner: pa.Array, min_words: int) -> Paragraphs:
+    """The lines with at least ``min_words`` and the ``inner`` spans of words. Whole lines include their line break."""
     content, bounds = flat_bytes(texts)
     word_starts, word_stops = find_words(content, bounds)
     edges = np.union1d(bounds, np.flatnonzero(content == ord("\n")) + 1)
     first_words = np.searchsorted(word_starts, edges)
-    chosen = np.flatnonzero(np.diff(first_words) >= min_words)
-    lines = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(content)).take(chosen)
-    rows = np.searchsorted(bounds, edges[chosen], side="right") - 1
-    origins = np.repeat(bounds[:-1], np.diff(np.searchsorted(word_starts, bounds)))
-    starts, stops = edges[chosen] - bounds[rows], edges[chosen + 1] - bounds[rows]
-    return Lines(rows, starts, stops, lines, first_words[chosen], word_starts - origins, word_stops - origins)
-
-
-def inner_paragraphs(texts: DataFrame, excerpt_words: int, shingle_words: int) -> DataFrame:
-    """For each ``key`` whose ``text`` has any, the byte ``spans`` of its inner paragraphs.
-
-    A repeated passage is sure to give one if it has ``2 * excerpt_words - shingle_words - 1`` words, on any lines.
-    Under ``excerpt_words`` of its words are left out at either end.
+    long = np.flatnonzero(np.diff(first_words) >= min_words)
+
+    _, first, last = _flat_spans(inner, np.searchsorted(word_starts, bounds))
+    top, bottom = np.searchsorted(edges, word_starts[first], "right") - 1, np.searchsorted(edges, word_stops[last - 1])
+    is_whole = (first_words[top] == first) & (first_words[bottom] == last)
+    starts = np.append(edges[long], np.where(is_whole, edges[top], word_starts[first]))
+    stops = np.append(edges[long + 1], np.where(is_whole, edges[bottom], word_stops[last - 1]))
+    removable = np.append(np.ones(len(long), bool), inner.flatten().field("is_copy").to_numpy(zero_copy_only=False))
+    starts, stops, removable = np.unique(np.column_stack([starts, stops, removable]), axis=0).T
+
+    rows = np.searchsorted(bounds, starts, side="right") - 1
+    parts = pa.array([content[start:stop].tobytes() for start, stop in zip(starts, stops)], pa.large_binary())
+    return Paragraphs(rows, starts - bounds[rows], stops - bounds[rows], removable > 0, parts.view(pa.large_string()))
+
+
+def inner_paragraphs(texts: DataFrame, alignment: Alignment) -> DataFrame:
+    """For each ``key`` whose ``text`` has any, the ``spans`` of its inner paragraphs, counted in words."""
+    requests = _source_requests(texts, alignment)
+    wanted = requests.groupBy(F.col("source").alias("key")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    parts = _over_texts(texts, wanted, partial(_parts, alignment=alignment), "shingles binary")
+    answers = requests.join(parts.withColumnRenamed("key", "source"), ["source", "start", "stop"])
+    sources = answers.groupBy("key").agg(
+        F.collect_list(F.struct("source", "start", "shingles", "matches")).alias("from")
+    )
+    with briefly_stored(sources) as sources:
+        passages = _over_texts(texts, sources, partial(_passages, alignment=alignment), "is_copy boolean")
+        return stored(passages.groupBy("key").agg(F.collect_set(F.struct("start", "stop", "is_copy")).alias("spans")))
+
+
+def _source_requests(texts: DataFrame, alignment: Alignment) -> DataFrame:
+    schema = f"key {type_of(texts, 'key')}, start int, stop int, seed long, content long"
+    with (
+        _repeated(map_batches(texts, partial(_seeds, alignment=alignment), schema), "seed") as seeds,
+        briefly_stored(_firsts(seeds, "seed", "content")) as surroundings,
+    ):
+        differing = surroundings.join(_recurring(surroundings, "seed"), "seed", "semi").select("first.*")
+        wanted = stored(differing.groupBy("key").agg(united_spans().alias("spans")))
+        all_windows = _over_texts(texts, wanted, partial(_windows, alignment=alignment), "content long")
+        with _repeated(all_windows, "content") as windows, briefly_stored(_firsts(windows, "content")) as firsts:
+            return stored(_with_margins(_matches(seeds, surroundings).union(_matches(windows, firsts)), alignment))
+
+
+def _over_texts(
+    texts: DataFrame, wanted: DataFrame, function: Callable[[pa.RecordBatch], Columns], column: str
+) -> DataFrame:
+    """The spans, each with one more ``column``, that ``function`` makes of the ``wanted`` rows and their texts."""
+    schema = f"key {type_of(texts, 'key')}, start int, stop int, {column}"
+    return map_batches(wanted.join(texts.dropDuplicates(["key"]), "key"), function, schema)
+
+
+@contextmanager
+def _repeated(rows: DataFrame, column: str) -> Iterator[DataFrame]:
+    """Store the rows that share their ``column`` for the block. The far more numerous others are freed before it."""
+    with ExitStack() as tables:
+        with briefly_stored(rows) as rows, briefly_stored(_recurring(rows, column)) as values:
+            repeated = tables.enter_context(briefly_stored(rows.join(values, column, "semi")))
+        yield repeated
+
+
+def _recurring(rows: DataFrame, column: str) -> DataFrame:
+    return rows.groupBy(column).count().filter(F.col("count") > 1).select(column)
+
+
+def _firsts(places: DataFrame, *keys: str) -> DataFrame:
+    order = by_smallest_id(F.col("key"), F.col("start"))
+    return places.groupBy(*keys).agg(F.min_by(F.struct("key", "start", "stop"), order).alias("first"))
+
+
+def _matches(places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Each later place, with the ``source`` that has its content first, and the ``shift`` between the two places."""
+    paired = places.join(firsts, firsts.drop("first").columns)
+    shift = F.col("start") - F.col("first.start")
+    later = paired.filter((F.col("key") != F.col("first.key")) | (shift != 0))
+    return later.select("key", "start", "stop", F.col("first.key").alias("source"), shift.alias("shift"))
+
+
+def _with_margins(matches: DataFrame, alignment: Alignment) -> DataFrame:
+    """The parts of each ``source`` that a text must be compared with, and the ``matches`` in each.
+
+    The longer a match, the more edited text it can carry over the threshold, so its margins grow with it.
     """
-
-    def sample(batch: pa.RecordBatch) -> Columns:
-        content, bounds = flat_bytes(batch["text"])
-        word_starts, word_stops = find_words(content, bounds)
-        shingles = Shingles.of(batch["text"], shingle_words)
-        owners, words, last_words, hashes = _excerpts(shingles, excerpt_words - shingle_words + 1)
-        first_words = np.searchsorted(word_starts, bounds)
-        whole = np.diff(first_words)[owners] >= excerpt_words
-        owners, words, last_words, hashes = owners[whole], words[whole], last_words[whole], hashes[whole]
-        return {
-            "key": batch["key"].take(owners),
-            "start": word_starts[first_words[owners] + words] - bounds[owners],
-            "stop": word_stops[first_words[owners] + last_words + excerpt_words - 1] - bounds[owners],
-            "excerpt": hashes.view(np.int64),
-        }
-
-    excerpts = stored(map_batches(texts, sample, f"key {type_of(texts, 'key')}, start int, stop int, excerpt long"))
-    holders = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("key")))
-    shared = excerpts.groupBy("excerpt").agg(F.when(F.count("*") > 1, holders).alias("holders"))
-    stretches = excerpts.join(stored(shared.filter(F.col("holders").isNotNull())), "excerpt").groupBy("key", "holders")
-    by_holders = stretches.agg(united_spans().alias("spans"))
-    return by_holders.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
-
-
-def _excerpts(shingles: Shingles, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sample runs of ``width`` shingles. Equal ones in a row count as one: its line, first and last start, and hash."""
-    hashes, bounds = shingles.hashes, shingles.bounds
-    least = sliding_minima(hashes, width)
-    starts = np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[width - 1 :]))
-    owners = np.searchsorted(bounds, starts, side="right") - 1
-    inside = starts + width <= bounds[owners + 1]
-    starts, owners, totals = starts[inside], owners[inside], np.cumsum(np.append(np.uint64(0), hashes))
-    sums, words = totals[starts + width] - totals[starts], starts - bounds[owners]
-    is_new = np.ones(len(sums), bool)
-    is_new[1:] = (sums[1:] != sums[:-1]) | (owners[1:] != owners[:-1])
-    return owners[is_new], words[is_new], words[np.roll(is_new, -1)], sums[is_new]
+    runs = matches.groupBy("key", "source", "shift").agg(united_spans().alias("spans"))
+    runs = runs.select("key", "source", "shift", F.inline("spans"))
+    margin = 2 * (F.col("stop") - F.col("start") + alignment.min_words)
+    start = F.greatest(F.col("start") - F.col("shift") - margin, F.lit(0))
+    stop = F.col("stop") - F.col("shift") + margin
+    runs = runs.withColumns({"match": F.struct("start", "stop", "shift"), "start": start, "stop": stop})
+    pairs = runs.groupBy("key", "source").agg(united_spans().alias("spans"), F.collect_list("match").alias("matches"))
+
+    def with_matches(span: Column) -> Column:
+        inside = F.filter("matches", lambda run: (run["start"] - run["shift"]).between(span["start"], span["stop"]))
+        return span.withField("matches", inside)
+
+    return pairs.select("key", "source", F.inline(F.transform("spans", with_matches)))
+
+
+def _seeds(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
+    """Each ``seed``, with the span and ``content`` of its surroundings: all shortest passages that would hold it."""
+    shingles, length = Shingles.of(batch["text"], alignment.shingle_words), max(alignment.sure_run // 4, 1)
+    bounds, hashed, choices = shingles.bounds, _span_hasher(shingles), alignment.sure_run - length + 1
+    places = np.arange(bounds[-1])
+    excerpts = hashed(places, np.minimum(places + length, bounds[-1]))
+    least = sliding_minima(np.pad(excerpts, (0, choices - 1)), choices)
+    least[places + alignment.sure_run > np.repeat(bounds[1:], shingles.counts())] = 0
+    chosen = np.flatnonzero(excerpts == ~sliding_minima(~np.pad(least, (choices - 1, 0)), choices))
+    rows = np.searchsorted(bounds, chosen, side="right") - 1
+    # A text without words has one shingle all the same, which is zero.
+    is_long = (shingles.counts()[rows] >= alignment.min_shingles) & (shingles.hashes[chosen] != 0)
+    chosen, rows = chosen[is_long], rows[is_long]
+    starts = np.maximum(chosen + length - alignment.min_shingles, bounds[rows])
+    stops = np.minimum(chosen + alignment.min_shingles, bounds[rows + 1])
+    spans = {"key": batch["key"].take(rows), "start": starts - bounds[rows], "stop": stops - bounds[rows]}
+    return spans | {"seed": excerpts[chosen].view(np.int64), "content": hashed(starts, stops).view(np.int64)}
+
+
+def _windows(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
+    """All windows within ``spans`` that are as long as the shortest passage, or as the run that edited copies share."""
+    shingles = Shingles.of(batch["text"], alignment.shingle_words)
+    owners, first, last = _flat_spans(batch["spans"], shingles.bounds)
+    found = []
+    for width in {alignment.sure_run, alignment.min_shingles}:
+        counts = np.maximum(last - first - width + 1, 0)
+        starts = ranges(first, counts)
+        found.append([np.repeat(owners, counts), starts, starts + width])
+    rows, starts, stops = np.concatenate(found, axis=1)
+    origins, content = shingles.bounds[rows], _span_hasher(shingles)(starts, stops).view(np.int64)
+    return {"key": batch["key"].take(rows), "start": starts - origins, "stop": stops - origins, "content": content}
+
+
+def _parts(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
+    """The ``shingles`` of each span, which may reach beyond the end of its text."""
+    spans, rows = batch["spans"].flatten(), batch["spans"].value_parent_indices().to_numpy()
+    texts, starts, stops = list(_hashes(batch, alignment)), spans.field("start"), spans.field("stop")
+    parts = [texts[row][start:stop].tobytes() for row, start, stop in zip(rows, starts.to_numpy(), stops.to_numpy())]
+    return {"key": batch["key"].take(rows), "start": starts, "stop": stops, "shingles": parts}
+
+
+def _passages(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
+    """The words that each text has ``from`` its sources, and their words there."""
+    keys, starts, stops, overhang = [], [], [], alignment.shingle_words - 1
+    for key, text, parts in zip(batch["key"].to_pylist(), _hashes(batch, alignment), batch["from"].to_pylist()):
+        for part in parts:
+            source, origin = np.frombuffer(part["shingles"], np.uint64), part["start"]
+            matches = [(run["start"], run["stop"], run["shift"] + origin) for run in part["matches"]]
+            for own, other in alignment.passages(text, source, matches, origin if part["source"] == key else None):
+                keys += key, part["source"]
+                starts += own[0], origin + other[0]
+                stops += own[1] + overhang, origin + other[1] + overhang
+    return {"key": keys, "start": starts, "stop": stops, "is_copy": np.arange(len(keys)) % 2 == 0}
+
+
+def _hashes(batch: pa.RecordBatch, alignment: Alignment) -> Iterator[np.ndarray]:
+    shingles = Shingles.of(batch["text"], alignment.shingle_words)
+    return (shingles.hashes[start:stop] for start, stop in pairwise(shingles.bounds))
+
+
+def _flat_spans(spans: pa.Array, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row of each span, and its start and stop where the rows lie end to end."""
+    rows, flat = spans.value_parent_indices().to_numpy(), spans.flatten()
+    return rows, bounds[rows] + flat.field("start").to_numpy(), bounds[rows] + flat.field("stop").to_numpy()
+
+
+def _span_hasher(shingles: Shingles) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes spans of the shingles by their content alone, in constant time each."""
+    count = len(shingles.hashes)
+    powers, inverses = (np.cumprod(np.full(count, base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64)))
+    totals = np.append(np.uint64(0), np.cumsum(shingles.hashes * powers))
+    return lambda starts, stops: scramble((totals[stops] - totals[starts]) * inverses[starts])

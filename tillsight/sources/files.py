@@ -1,8 +1,8 @@
 """Listings and small marker files on any file system that Spark can write to."""
 
 import uuid
-from collections.abc import Iterable
-from contextlib import closing
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -74,6 +74,16 @@ class Folder:
         self.create()
         self._file_system.deleteOnExit(self._location)
 
+    @contextmanager
+    def temporary_child(self) -> Iterator["Folder"]:
+        """Create a new subfolder with a random name, and remove it after the block."""
+        child = self.child(uuid.uuid4().hex)
+        child.create()
+        try:
+            yield child
+        finally:
+            child._file_system.delete(child._location, True)
+
     @cached_property
     def _location(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
