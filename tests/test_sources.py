@@ -144,6 +144,23 @@ class TestReportFiles:
         assert (read.rdd.getNumPartitions() > 1) == in_parallel
         assert_same_rows(rows_of(read), rows)
 
+    @pytest.mark.parametrize("text", ['a\r"b",', 'two\n"lines"', "long\n\n" * 400], ids=["line", "lines", "splits"])
+    def test_one_large_file_is_counted_in_parts(self, spark, tmp_path, configure, text):
+        rows = list(enumerate(([None, "", " ", "#"] * 50 + [text]) * 10))
+        report_csv.write_joined_file(frame(spark, "n int, text string", rows), TEXTS, str(tmp_path / "texts"))
+        configure({"spark.sql.files.maxPartitionBytes": "500"})
+        context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+        context.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+        try:
+            (described,) = report_csv.describe_reports(spark, str(tmp_path)).collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(tmp_path)))
+        stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+        (size,) = report_csv.data_files(spark, str(tmp_path / "texts")).values()
+        assert described.row_count == len(rows)
+        assert max(stage.numTasks for stage in stages) >= size // 500
+
 
 class TestScratch:
     def test_it_lies_in_the_configured_folder(self, spark):

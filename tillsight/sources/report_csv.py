@@ -4,7 +4,7 @@ import json
 import uuid
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -80,17 +80,37 @@ def describe_reports(spark: SparkSession, parent: str) -> DataFrame:
         files = data_files(spark, f"{parent}/{name}")
         header = Folder(spark, f"{parent}/{name}").first_line(min(files)) if files else None
         listing.append({"report": name, "header": header, "data_files": len(files)})
-    reader = spark.read.options(**_DIALECT, multiLine=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    folder_name = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-    # The headers differ from report to report, so they are read as records and taken off the count.
-    records = reader.csv(parent, schema="first_field string", header=False).select(folder_name.alias("report"))
     return (
         from_pandas(spark, pd.DataFrame(listing), "report string, header string, data_files int")
-        .join(records.groupBy("report").count(), "report", "left")
+        .join(_count_records(spark, parent), "report", "left")
         .select("report", "header", (F.zeroifnull("count") - F.col("data_files")).alias("row_count"), "data_files")
     )
 
 
+def _count_records(spark: SparkSession, parent: str) -> DataFrame:
+    """The ``count`` of each ``report``'s records, headers included, with many tasks per file.
+
+    A line ends a record unless it ends within quotes, and that changes at each line with an odd number of them. Each
+    split is counted as if it began outside quotes. Where those before it say otherwise, its other lines count instead.
+    """
+    lines = spark.read.text(parent, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("line"),
+        (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("turns"),
+    )
+    splits = lines.groupBy("file_path", "file_block_start").agg(
+        F.count("*").alias("lines"),
+        (F.max("line") + 1).alias("end"),
+        F.sort_array(F.collect_list(F.when(F.col("turns"), F.col("line"))), asc=False).alias("turns"),
+    )
+    quoted = F.aggregate("turns", F.lit(0).cast("long"), lambda later, turn: F.col("end") - turn - later)
+    earlier = Window.partitionBy("file_path").orderBy("file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    records = F.when(F.sum(F.size("turns")).over(earlier) % 2 == 1, quoted).otherwise(F.col("lines") - quoted)
+    counted = splits.select(F.split_part("file_path", F.lit("/"), F.lit(-2)).alias("report"), records.alias("records"))
+    return counted.groupBy("report").agg(F.sum("records").alias("count"))
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType | None, whole_files: bool) -> DataFrame:
     return spark.read.csv(path, schema=schema, multiLine=whole_files, nullValue=_NULL_MARK, mode="FAILFAST", **_DIALECT)
 
