@@ -10,7 +10,6 @@ Every long line is a paragraph. So is every passage that repeats, wherever its l
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,13 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.alignment import Alignment
-from tillsight.llm.batches import Columns, flat_bytes, map_batches, ranges, scramble, type_of
+from tillsight.llm.batches import Columns, flat_bytes, map_batches, map_groups, ranges, scramble, type_of
+from tillsight.llm.first_places import as_records, binary_slices, matching_runs, unite_spans
 from tillsight.llm.frames import briefly_stored, by_smallest_id, stored
 from tillsight.llm.pieces import sliding_minima
 from tillsight.llm.shingles import Shingles, find_words
-from tillsight.llm.spans import united_spans
 
 _BASE = 0xD1342543DE82EF95
+_RUN = np.dtype([("start", "i4"), ("stop", "i4"), ("shift", "i4")])
 
 
 class Paragraphs(NamedTuple):
@@ -79,70 +79,54 @@ def inner_paragraphs(texts: DataFrame, alignment: Alignment) -> DataFrame:
 
 
 def _source_requests(texts: DataFrame, alignment: Alignment) -> DataFrame:
-    schema = f"key {type_of(texts, 'key')}, start int, stop int, seed long, content long"
-    with (
-        _repeated(map_batches(texts, partial(_seeds, alignment=alignment), schema), "seed") as seeds,
-        briefly_stored(_firsts(seeds, "seed", "content")) as surroundings,
-    ):
-        differing = surroundings.join(_recurring(surroundings, "seed"), "seed", "semi").select("first.*")
-        wanted = stored(differing.groupBy("key").agg(united_spans().alias("spans")))
-        all_windows = _over_texts(texts, wanted, partial(_windows, alignment=alignment), "content long")
-        with _repeated(all_windows, "content") as windows, briefly_stored(_firsts(windows, "content")) as firsts:
-            return stored(_with_margins(_matches(seeds, surroundings).union(_matches(windows, firsts)), alignment))
+    """What each text needs of its sources. During the search, texts go by numbers in the order of their keys."""
+    sizes = stored(texts.groupBy("key").agg(F.max(F.octet_length("text")).alias("size")))
+    in_order = sizes.orderBy(by_smallest_id(F.col("key")))
+    numbers = stored(in_order.select("key", F.monotonically_increasing_id().alias("number")))
 
+    def runs(wanted: DataFrame, find_places: Callable[..., Columns], expected: int) -> DataFrame:
+        return stored(matching_runs(_with_texts(wanted, texts), partial(find_places, alignment=alignment), expected))
 
-def _over_texts(
-    texts: DataFrame, wanted: DataFrame, function: Callable[[pa.RecordBatch], Columns], column: str
-) -> DataFrame:
-    """The spans, each with one more ``column``, that ``function`` makes of the ``wanted`` rows and their texts."""
-    schema = f"key {type_of(texts, 'key')}, start int, stop int, {column}"
-    return map_batches(wanted.join(texts.dropDuplicates(["key"]), "key"), function, schema)
-
+    seeds = runs(numbers, _seeds, _total(sizes, F.col("size")) // (2 * alignment.sure_run))
+    is_own_source = (F.col("number") == F.col("source")) & (F.col("shift") == 0)
+    differing = seeds.filter(is_own_source)
+    wanted = differing.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    windows = runs(wanted.join(numbers, "number"), _windows, 2 * _total(differing, F.col("stop") - F.col("start")))
 
-@contextmanager
-def _repeated(rows: DataFrame, column: str) -> Iterator[DataFrame]:
-    """Store the rows that share their ``column`` for the block. The far more numerous others are freed before it."""
-    with ExitStack() as tables:
-        with briefly_stored(rows) as rows, briefly_stored(_recurring(rows, column)) as values:
-            repeated = tables.enter_context(briefly_stored(rows.join(values, column, "semi")))
-        yield repeated
+    matches, schema = seeds.filter(~is_own_source).union(windows), "number long, source long, start int, stop int"
+    widen = partial(_with_margins, alignment=alignment)
+    requests = map_groups(matches, ["number", "source"], [], widen, f"{schema}, matches binary")
+    requests = requests.join(numbers, "number").join(numbers.toDF("source_key", "source"), "source")
+    return stored(requests.select("key", F.col("source_key").alias("source"), "start", "stop", "matches"))
 
 
-def _recurring(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).count().filter(F.col("count") > 1).select(column)
+def _total(frame: DataFrame, values: Column) -> int:
+    return frame.agg(F.sum(values)).first()[0] or 0
 
 
-def _firsts(places: DataFrame, *keys: str) -> DataFrame:
-    order = by_smallest_id(F.col("key"), F.col("start"))
-    return places.groupBy(*keys).agg(F.min_by(F.struct("key", "start", "stop"), order).alias("first"))
+def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    return wanted.join(texts.dropDuplicates(["key"]), "key")
 
 
-def _matches(places: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Each later place, with the ``source`` that has its content first, and the ``shift`` between the two places."""
-    paired = places.join(firsts, firsts.drop("first").columns)
-    shift = F.col("start") - F.col("first.start")
-    later = paired.filter((F.col("key") != F.col("first.key")) | (shift != 0))
-    return later.select("key", "start", "stop", F.col("first.key").alias("source"), shift.alias("shift"))
+def _over_texts(
+    texts: DataFrame, wanted: DataFrame, function: Callable[[pa.RecordBatch], Columns], column: str
+) -> DataFrame:
+    """The spans, each with one more ``column``, that ``function`` makes of the ``wanted`` rows and their texts."""
+    schema = f"key {type_of(texts, 'key')}, start int, stop int, {column}"
+    return map_batches(_with_texts(wanted, texts), function, schema)
 
 
-def _with_margins(matches: DataFrame, alignment: Alignment) -> DataFrame:
+def _with_margins(matches: pa.RecordBatch, _: np.ndarray, alignment: Alignment) -> Columns:
     """The parts of each ``source`` that a text must be compared with, and the ``matches`` in each.
 
     The longer a match, the more edited text it can carry over the threshold, so its margins grow with it.
     """
-    runs = matches.groupBy("key", "source", "shift").agg(united_spans().alias("spans"))
-    runs = runs.select("key", "source", "shift", F.inline("spans"))
-    margin = 2 * (F.col("stop") - F.col("start") + alignment.min_words)
-    start = F.greatest(F.col("start") - F.col("shift") - margin, F.lit(0))
-    stop = F.col("stop") - F.col("shift") + margin
-    runs = runs.withColumns({"match": F.struct("start", "stop", "shift"), "start": start, "stop": stop})
-    pairs = runs.groupBy("key", "source").agg(united_spans().alias("spans"), F.collect_list("match").alias("matches"))
-
-    def with_matches(span: Column) -> Column:
-        inside = F.filter("matches", lambda run: (run["start"] - run["shift"]).between(span["start"], span["stop"]))
-        return span.withField("matches", inside)
-
-    return pairs.select("key", "source", F.inline(F.transform("spans", with_matches)))
+    labels = {name: matches[name].to_numpy() for name in ("number", "source", "shift")}
+    runs = unite_spans(labels, matches["start"].to_numpy(), matches["stop"].to_numpy())[0]
+    margins = 2 * (runs["stop"] - runs["start"] + alignment.min_words)
+    starts, stops = np.maximum(runs["start"] - runs["shift"] - margins, 0), runs["stop"] - runs["shift"] + margins
+    parts, order, bounds = unite_spans({name: runs[name] for name in ("number", "source")}, starts, stops)
+    return parts | {"matches": binary_slices(as_records(_RUN, runs).take(order), bounds)}
 
 
 def _seeds(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
@@ -160,8 +144,8 @@ def _seeds(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
     chosen, rows = chosen[is_long], rows[is_long]
     starts = np.maximum(chosen + length - alignment.min_shingles, bounds[rows])
     stops = np.minimum(chosen + alignment.min_shingles, bounds[rows + 1])
-    spans = {"key": batch["key"].take(rows), "start": starts - bounds[rows], "stop": stops - bounds[rows]}
-    return spans | {"seed": excerpts[chosen].view(np.int64), "content": hashed(starts, stops).view(np.int64)}
+    spans = {"number": batch["number"].to_numpy()[rows], "start": starts - bounds[rows], "stop": stops - bounds[rows]}
+    return spans | {"seed": excerpts[chosen], "content": hashed(starts, stops) + scramble(excerpts[chosen])}
 
 
 def _windows(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
@@ -174,8 +158,9 @@ def _windows(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
         starts = ranges(first, counts)
         found.append([np.repeat(owners, counts), starts, starts + width])
     rows, starts, stops = np.concatenate(found, axis=1)
-    origins, content = shingles.bounds[rows], _span_hasher(shingles)(starts, stops).view(np.int64)
-    return {"key": batch["key"].take(rows), "start": starts - origins, "stop": stops - origins, "content": content}
+    origins, content = shingles.bounds[rows], _span_hasher(shingles)(starts, stops)
+    spans = {"number": batch["number"].to_numpy()[rows], "start": starts - origins, "stop": stops - origins}
+    return spans | {"seed": content, "content": content}
 
 
 def _parts(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
@@ -192,7 +177,8 @@ def _passages(batch: pa.RecordBatch, alignment: Alignment) -> Columns:
     for key, text, parts in zip(batch["key"].to_pylist(), _hashes(batch, alignment), batch["from"].to_pylist()):
         for part in parts:
             source, origin = np.frombuffer(part["shingles"], np.uint64), part["start"]
-            matches = [(run["start"], run["stop"], run["shift"] + origin) for run in part["matches"]]
+            runs = np.frombuffer(part["matches"], _RUN).tolist()
+            matches = [(start, stop, shift + origin) for start, stop, shift in runs]
             for own, other in alignment.passages(text, source, matches, origin if part["source"] == key else None):
                 keys += key, part["source"]
                 starts += own[0], origin + other[0]
