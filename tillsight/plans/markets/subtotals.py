@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.operators.counting import ROWS_PER_TASK, group_counts, tasks_needed
 from tillsight.operators.joins import join_null_safe
 from tillsight.operators.totals import average_ticket, merge_totals, sales_totals
 from tillsight.plans.cleaning.purchases import having, prepared
@@ -17,19 +18,22 @@ LEVELS = [
 ]
 
 
-def sales_subtotals(purchases: DataFrame) -> DataFrame:
+def sales_subtotals(purchases: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Transactions, exact distinct merchants, revenue and mean ticket at twelve levels, named in ``grain``.
 
     A dimension outside a row's level is null, and so is one that the purchases lack; ``grain`` tells the two apart.
 
     Grouping sets with a distinct count would shuffle twelve copies of the data. Here the sums are rolled up from the
     finest level. For the merchants, each one's cells, whose number the dimensions bound, meet in one task, which
-    reduces them to one row per level and group; those rows are then simply counted.
+    reduces them to one row per level and group; those rows are then simply counted. There is a task for every
+    ``rows_per_task`` purchases, so what one task holds doesn't grow with them.
     """
     columns = list(DIMENSIONS.values())
     purchases = prepared(purchases)
     sums = merge_totals(_at_every_level(sales_totals(purchases, *columns)), "level", *columns)
-    cells = having(purchases, "merchant_id").select("merchant_id", *columns).distinct().repartition("merchant_id")
+    tasks = tasks_needed(purchases, rows_per_task)
+    cells = group_counts(having(purchases, "merchant_id"), [["merchant_id", *columns]], tasks)
+    cells = cells.select("group.*").repartition(tasks, "merchant_id")
     merchants = _at_every_level(cells).distinct().groupBy("level", *columns).count()
     return join_null_safe(sums, merchants, ["level", *columns], "left").select(
         F.get(F.lit([",".join(level) or "total" for level in LEVELS]), "level").alias("grain"),
