@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.numbers import money, ratio
+from tillsight.operators.counting import ROWS_PER_TASK, group_counts, tasks_needed
 from tillsight.operators.ranking import with_dominant_value
 from tillsight.operators.totals import sales_totals
 from tillsight.plans.cleaning.purchases import prepared
@@ -13,17 +14,18 @@ from tillsight.schemas import PURCHASE_COLUMNS, require_columns
 from tillsight.sources.tables import read_purchases
 
 
-def column_profile(frame: DataFrame, columns: Sequence[str] = PURCHASE_COLUMNS) -> DataFrame:
+def column_profile(
+    frame: DataFrame, columns: Sequence[str] = PURCHASE_COLUMNS, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """One row per column: all rows, its nulls, its exact number of values, and the rows of its most frequent value.
 
-    One pass counts the values of all columns, each in its own type.
+    One pass counts the values of all columns, each in its own type. Dates and amounts hardly repeat, so there is a task
+    for every ``rows_per_task`` rows to hold their values.
     """
-    name = F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
-    values = (
-        frame.groupingSets([[column] for column in columns], *columns)
-        .agg(name.alias("column_name"), F.count("*").alias("rows"))
-        .select("column_name", "rows", F.greatest(F.lit(False), *map(F.isnotnull, columns)).alias("is_value"))
-    )
+    counts = group_counts(frame, [[column] for column in columns], tasks_needed(frame, rows_per_task))
+    is_value = F.greatest(F.lit(False), *(F.col("group")[column].isNotNull() for column in columns))
+    name = F.get(F.lit(list(columns)), F.col("grouping").cast("int"))
+    values = counts.select(name.alias("column_name"), "rows", is_value.alias("is_value"))
     profile = values.groupBy("column_name").agg(
         F.sum("rows").alias("total_rows"),
         F.sum(F.when(~F.col("is_value"), F.col("rows"))).alias("null_rows"),
