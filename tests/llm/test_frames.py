@@ -1,6 +1,9 @@
+import pytest
+
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpora import documents
-from tillsight.llm.frames import keyed_texts, select_documents, stored, texts_by_key
+from tillsight.llm.frames import bucketed_texts, keyed_texts, select_documents, stored, texts_by_key
+from tillsight.sources.files import Folder
 
 
 def test_selecting_keeps_one_row_per_key_and_shuffles_each_side_once(spark):
@@ -11,3 +14,24 @@ def test_selecting_keeps_one_row_per_key_and_shuffles_each_side_once(spark):
     selected = select_documents(docs, keys)
     assert selected.dtypes == docs.dtypes
     assert_same_rows([row[:3] for row in rows_of(selected)], [(1, "a", "x"), (1, "b", "z"), (None, None, "x")])
+
+
+def test_buckets_grow_with_the_texts_and_nothing_of_them_is_left_after_a_failure(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    settings, tables = session.conf.getAll, session.catalog.listTables()
+    docs = documents(session, [(at, "x" * 500) for at in range(100)])
+    with pytest.raises(OSError, match="stopped"), bucketed_texts(docs) as texts:
+        files = texts.inputFiles()
+        assert len(files) == 5
+        assert_same_rows(rows_of(texts.select("key.id", "text")), rows_of(docs.select("doc_id", "text")))
+        raise OSError("stopped")
+    assert not Folder(session, files[0].rpartition("/")[0]).files()
+    assert (session.conf.getAll, session.catalog.listTables()) == (settings, tables)
+
+
+def test_a_small_corpus_gets_few_buckets_however_many_partitions_the_session_has(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "2000"})
+    with bucketed_texts(documents(spark, [(at, "x") for at in range(2000)])) as texts:
+        assert len(texts.inputFiles()) == spark.sparkContext.defaultParallelism

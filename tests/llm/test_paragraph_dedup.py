@@ -1,5 +1,9 @@
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.brute_force import component_of, neighbours
 from tests.llm.corpora import CLASHING_NAMES, documents, edited, odd_rows, prose, words
 from tillsight.llm.paragraph_dedup import Banding, remove_repeated_paragraphs
@@ -125,3 +129,28 @@ def test_odd_rows_keep_their_texts_and_columns(cleaned):
     found = {(row.doc_id, row.text) for row in cleaned if row.doc_id not in range(1000)}
     # The one copy among them has no id, and so comes last.
     assert found == {row[:2] for row in odd_rows()} - {(None, prose(9007, 70))} | {(None, "")}
+
+
+def test_repeated_rows_are_one_document_and_each_of_them_is_returned(spark):
+    staying = [(1, SHARED), (2, HOT), (3, None), (3, ""), (None, None)]
+    cleaned = remove_repeated_paragraphs(documents(spark, [*staying, (2, SHARED), (None, HOT)] * 2))
+    assert_same_rows(rows_of(cleaned.select("doc_id", "text")), [*staying, (2, ""), (None, "")] * 2)
+
+
+def test_no_documents_give_no_rows(spark):
+    assert remove_repeated_paragraphs(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("partitions", ["3", "500"], ids=["one per bucket", "more than buckets"])
+def test_no_step_of_the_search_shuffles_the_texts_again(spark, configure, monkeypatch, capsys, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path):
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    remove_repeated_paragraphs(documents(spark, ROWS[:3]))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "text#" in columns]

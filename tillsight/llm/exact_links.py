paragraph_dedup: shuffle the texts once for the whole search

Symptom: Removing repeated paragraphs shuffled 9,111 MB for 0.51 GB of documents, 17.9 times its input.
Evidence: Seven stages each wrote all texts (566 MB) to join them with a little data on the same key, and the source passages moved again (299 MB) to meet them.
Fix: The texts go once into a scratch table bucketed by key, with a bucket count that follows their size, and six joins bring their rows to it; a repeated row is now cut into paragraphs once.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1206 -> 900 s, shuffle 9.60 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 8.36 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 287 -> 202 MB; at 6 GB of input CPU 7410 -> 6877 s, shuffle 122.54 -> 85.12 GB, spill 0.29 -> 0.29 GB, read 75.04 -> 84.20 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 781 -> 753 s, shuffle 3.49 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.62 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -33,13 +33,14 @@ def blocks_needed(block_rows: int = BLOCK_ROWS) -> Column:
 
 
 def shingle_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
-    """Replace the ``text`` of each ``node`` and its ``copies`` by its set of ``shingles``."""
+    """Replace the ``text`` of each ``node`` and its ``copies`` by its set of ``shingles``, and store the result."""
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         sets = Shingles.of(batch["text"], shingle_words).sets()
         return {"node": batch["node"], "copies": batch["copies"], "shingles": sets}
 
-    return map_batches(texts.select("node", "copies", "text"), shingle, "node long, copies long, shingles binary")
+    schema = "node long, copies long, shingles binary"
+    return stored(map_batches(texts.select("node", "copies", "text"), shingle, schema))
 
 
 def exact_links(members: DataFrame, sets: DataFrame, threshold: float, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -79,7 +80,7 @@ def linked_groups(members: np.ndarray, is_linked: Callable[[int, np.ndarray], np
 def _check_groups(
     members: DataFrame, sets: DataFrame, threshold: float, core_similarity: float, block_rows: int
 ) -> DataFrame:
-    sets, large = stored(sets), members.filter(F.col("blocks") > 1)
+    large = members.filter(F.col("blocks") > 1)
     small = members.filter(F.col("blocks") == 1).select("group", "node", F.lit(0).alias("block"), "blocks")
     if large.isEmpty():
         return _check_blocks(small, sets, threshold)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ADVISED_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -68,6 +70,33 @@ def texts_by_key(docs: DataFrame) -> DataFrame:
     return keyed_texts(docs).dropDuplicates(["key"])
 
 
+@contextmanager
+def bucketed_texts(docs: DataFrame) -> Iterator[DataFrame]:
+    """``texts_by_key`` as a table bucketed by ``key``, so that joins with rows put ``alongside`` it move no text.
+
+    The table is removed after the block, so whatever is made of it must be stored within.
+    """
+    spark, texts, name = docs.sparkSession, texts_by_key(docs), f"tillsight_texts_{uuid.uuid4().hex}"
+    with Folder(spark, scratch_dir(spark, "texts")).temporary_child() as folder:
+        try:
+            _write_buckets(texts, name, folder.child("rows").path, _buckets_needed(docs))
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def alongside(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Deal ``rows`` by ``key`` into the buckets of ``texts``, if it has any. They can be grouped and joined there."""
+    layout = texts._jdf.queryExecution().sparkPlan().outputPartitioning()
+    has_buckets = layout.getClass().getSimpleName() == "HashPartitioning"
+    return rows.repartition(layout.numPartitions(), "key") if has_buckets else rows
+
+
+def total(frame: DataFrame, values: Column) -> int:
+    """The sum of ``values`` over all rows, which is zero without any."""
+    return frame.agg(F.sum(values)).first()[0] or 0
+
+
 def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     """Add each field of ``struct`` as a column."""
     name = _unused_name()
@@ -111,6 +140,29 @@ def select_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.drop(finding)
 
 
+def _buckets_needed(docs: DataFrame) -> int:
+    """About as many as a shuffle of the texts would have tasks, and enough that none is larger than an input split."""
+    spark, size = docs.sparkSession, total(docs, F.octet_length("text"))
+    settings = spark._jsparkSession.sessionState().conf()
+    advised = spark._jvm.org.apache.spark.util.Utils.byteStringAsBytes(spark.conf.get(_ADVISED_TASK_SIZE))
+    tasks = min(max(ceil(size / advised), spark.sparkContext.defaultParallelism), settings.numShufflePartitions())
+    return max(tasks, ceil(size / settings.filesMaxPartitionBytes()))
+
+
+def _write_buckets(grouped: DataFrame, name: str, path: str, buckets: int) -> None:
+    """Make a table of rows that are ``grouped`` by ``key``. Each partition of that shuffle is one bucket's file."""
+    spark = grouped.sparkSession
+    with (
+        _setting(spark, "spark.sql.shuffle.partitions", str(buckets)),
+        _setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        _setting(spark, "spark.sql.sources.bucketing.maxBuckets", str(buckets)),
+        # With a writer to spare, a task doesn't sort its rows by bucket first.
+        _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"),
+        _setting(spark, _FREE_SHUFFLE_FILES, "true"),
+    ):
+        grouped.write.bucketBy(buckets, "key").saveAsTable(name, "parquet", path=path)
+
+
 def _unused_name() -> str:
     return f"_{uuid.uuid4().int}"
 

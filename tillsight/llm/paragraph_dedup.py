@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillsight.llm.alignment import Alignment
 from tillsight.llm.batches import Columns, map_batches, scramble, type_of
 from tillsight.llm.exact_links import BLOCK_ROWS, blocks_needed, linking_edges, shingle_sets
-from tillsight.llm.frames import attach, briefly_stored, by_smallest_id, document_key, keyed_texts, stored, texts_by_key
+from tillsight.llm.frames import alongside, attach, briefly_stored, bucketed_texts, by_smallest_id, document_key, stored
 from tillsight.llm.paragraphs import cut_paragraphs, inner_paragraphs
 from tillsight.llm.shingles import SHINGLE_WORDS, SIMILARITY, Shingles
 from tillsight.llm.spans import united_spans, with_content, without_spans
@@ -65,14 +65,15 @@ def repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) -> DataFr
     order = by_smallest_id(F.col("key"), F.col("stop"), F.col("start"))
     first = F.min_by(F.struct("key", "start", "stop"), order).alias("kept")
     alike = [F.first(name).alias(name) for name in ("size", "bands")]
-    with briefly_stored(_banded_paragraphs(docs, banding)) as banded:
-        paragraphs = stored(banded.drop("size", "bands"))
-        merged = banded.groupBy("digest").agg(first, F.count("*").alias("copies"), *alike)
-        merged = merged.select("kept.*", "*", F.monotonically_increasing_id().alias("node")).drop("kept")
-        with briefly_stored(merged) as merged:
-            variants, members = stored(merged.drop("bands")), stored(_collisions(merged, banding))
-
-    sets = shingle_sets(_paragraph_texts(docs, variants.join(members, "node", "semi")), banding.shingle_words)
+    with bucketed_texts(docs) as texts:
+        with briefly_stored(_banded_paragraphs(texts, banding)) as banded:
+            paragraphs = stored(banded.drop("size", "bands"))
+            merged = banded.groupBy("digest").agg(first, F.count("*").alias("copies"), *alike)
+            merged = merged.select("kept.*", "*", F.monotonically_increasing_id().alias("node")).drop("kept")
+            with briefly_stored(merged) as merged:
+                variants, members = stored(merged.drop("bands")), stored(_collisions(merged, banding))
+        sets = shingle_sets(_paragraph_texts(texts, variants.join(members, "node", "semi")), banding.shingle_words)
+
     components = connected_components(linking_edges(members, sets, banding.threshold, banding.block_rows))
 
     repeated = variants.join(components, "node", "left").filter(F.col("component").isNotNull() | (F.col("copies") > 1))
@@ -100,8 +101,7 @@ def remove_repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) ->
     return attach(docs, document_key(), removals, cleaned)
 
 
-def _banded_paragraphs(docs: DataFrame, banding: Banding) -> DataFrame:
-    texts = keyed_texts(docs)
+def _banded_paragraphs(texts: DataFrame, banding: Banding) -> DataFrame:
     inner = inner_paragraphs(texts, Alignment(banding.min_words, banding.shingle_words, banding.threshold))
     texts = texts.join(inner, "key", "left")
     schema = f"key {type_of(texts, 'key')}, start int, stop int, removable boolean"
@@ -139,9 +139,10 @@ def _collisions(variants: DataFrame, banding: Banding) -> DataFrame:
     return entries.join(stored(groups), "bucket").select("group", "blocks", "node")
 
 
-def _paragraph_texts(docs: DataFrame, variants: DataFrame) -> DataFrame:
-    wanted = variants.groupBy("key").agg(F.collect_list(F.struct("start", "stop", "node", "copies")).alias("spans"))
-    found = wanted.join(texts_by_key(docs), "key").select(F.inline(with_content(F.col("text"), F.col("spans"))))
+def _paragraph_texts(texts: DataFrame, variants: DataFrame) -> DataFrame:
+    spans = F.collect_list(F.struct("start", "stop", "node", "copies")).alias("spans")
+    wanted = alongside(variants, texts).groupBy("key").agg(spans)
+    found = wanted.join(texts, "key").select(F.inline(with_content(F.col("text"), F.col("spans"))))
     return found.select("node", "copies", F.col("content").cast("string").alias("text"))
 
 

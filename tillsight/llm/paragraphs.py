@@ -16,13 +16,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.alignment import Alignment
 from tillsight.llm.batches import Columns, flat_bytes, map_batches, map_groups, ranges, scramble, type_of
 from tillsight.llm.first_places import as_records, binary_slices, matching_runs, unite_spans
-from tillsight.llm.frames import briefly_stored, by_smallest_id, stored
+from tillsight.llm.frames import alongside, by_smallest_id, stored, total
 from tillsight.llm.pieces import sliding_minima
 from tillsight.llm.shingles import Shingles, find_words
 
@@ -65,33 +65,34 @@ def cut_paragraphs(texts: pa.Array, inner: pa.Array, min_words: int) -> Paragrap
 
 
 def inner_paragraphs(texts: DataFrame, alignment: Alignment) -> DataFrame:
-    """For each ``key`` whose ``text`` has any, the ``spans`` of its inner paragraphs, counted in words."""
+    """For each ``key`` whose ``text`` has any, the ``spans`` of its inner paragraphs, counted in words.
+
+    ``texts`` has one row per key. It is joined four times, which costs least if it comes from ``bucketed_texts``.
+    """
     requests = _source_requests(texts, alignment)
     wanted = requests.groupBy(F.col("source").alias("key")).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     parts = _over_texts(texts, wanted, partial(_parts, alignment=alignment), "shingles binary")
     answers = requests.join(parts.withColumnRenamed("key", "source"), ["source", "start", "stop"])
-    sources = answers.groupBy("key").agg(
+    sources = alongside(answers, texts).groupBy("key").agg(
         F.collect_list(F.struct("source", "start", "shingles", "matches")).alias("from")
     )
-    with briefly_stored(sources) as sources:
-        passages = _over_texts(texts, sources, partial(_passages, alignment=alignment), "is_copy boolean")
-        return stored(passages.groupBy("key").agg(F.collect_set(F.struct("start", "stop", "is_copy")).alias("spans")))
+    passages = _over_texts(texts, sources, partial(_passages, alignment=alignment), "is_copy boolean")
+    return stored(passages.groupBy("key").agg(F.collect_set(F.struct("start", "stop", "is_copy")).alias("spans")))
 
 
 def _source_requests(texts: DataFrame, alignment: Alignment) -> DataFrame:
     """What each text needs of its sources. During the search, texts go by numbers in the order of their keys."""
-    sizes = stored(texts.groupBy("key").agg(F.max(F.octet_length("text")).alias("size")))
-    in_order = sizes.orderBy(by_smallest_id(F.col("key")))
+    in_order = texts.select("key").orderBy(by_smallest_id(F.col("key")))
     numbers = stored(in_order.select("key", F.monotonically_increasing_id().alias("number")))
 
     def runs(wanted: DataFrame, find_places: Callable[..., Columns], expected: int) -> DataFrame:
         return stored(matching_runs(_with_texts(wanted, texts), partial(find_places, alignment=alignment), expected))
 
-    seeds = runs(numbers, _seeds, _total(sizes, F.col("size")) // (2 * alignment.sure_run))
+    seeds = runs(numbers, _seeds, total(texts, F.octet_length("text")) // (2 * alignment.sure_run))
     is_own_source = (F.col("number") == F.col("source")) & (F.col("shift") == 0)
     differing = seeds.filter(is_own_source)
     wanted = differing.groupBy("number").agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    windows = runs(wanted.join(numbers, "number"), _windows, 2 * _total(differing, F.col("stop") - F.col("start")))
+    windows = runs(wanted.join(numbers, "number"), _windows, 2 * total(differing, F.col("stop") - F.col("start")))
 
     matches, schema = seeds.filter(~is_own_source).union(windows), "number long, source long, start int, stop int"
     widen = partial(_with_margins, alignment=alignment)
@@ -100,12 +101,8 @@ def _source_requests(texts: DataFrame, alignment: Alignment) -> DataFrame:
     return stored(requests.select("key", F.col("source_key").alias("source"), "start", "stop", "matches"))
 
 
-def _total(frame: DataFrame, values: Column) -> int:
-    return frame.agg(F.sum(values)).first()[0] or 0
-
-
 def _with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    return wanted.join(texts.dropDuplicates(["key"]), "key")
+    return alongside(wanted, texts).join(texts, "key")
 
 
 def _over_texts(
