@@ -138,6 +138,19 @@ def test_a_late_purchase_unites_sessions_across_a_month_end(run_with_stop, monke
     assert_same_rows(rows_of(job.result()), expected)
 
 
+def test_sessions_of_several_batches_are_read_in_one_scan_and_one_shuffle(spark, tmp_path):
+    job, times = sessions.TradingSessions(spark, str(tmp_path)), ["2024-01-15 12:00", "2024-01-15 16:00", "2024-03-01"]
+    incomplete = [purchase(None), purchase(city=None), purchase(time=None)]
+    noon, afternoon, unpriced = purchase(time=times[0]), purchase(time=times[1]), purchase(amount=None, time=times[2])
+    assert job.result().isEmpty()
+    for number, rows in enumerate([[noon, unpriced, *incomplete], [], [noon, afternoon]]):
+        job.apply(Load("stream", number), table(spark, "purchases", rows))
+    expected = [("m1", 1, at(times[0]), at(times[1]), 3, 30), ("m1", 1, at(times[2]), at(times[2]), 1, None)]
+    assert_same_rows(rows_of(job.result()), expected)
+    plan = job.result()._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_each_installment_sale_lies_in_four_windows_from_monday(run_with_stop):
     sunday = purchase("m1", 100, "2024-01-28 23:59:59", installments=2)
     monday = purchase("m1", 300, "2024-01-29", installments=9)

@@ -86,14 +86,20 @@ class StoredTable:
         return [row[0] for row in rows.select(self._partition).distinct().collect()]
 
     def read(
-        self, partitions: Collection[str] | None = None, only: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        partitions: Collection[str] | None = None,
+        only: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        combined: bool = True,
     ) -> DataFrame:
         """The table as it is now, or some partitions of it. Later loads don't change the returned frame.
 
-        ``only`` selects rows by their key. It comes before layers are combined, so no other rows are shuffled.
+        ``only`` selects rows by their key. It comes before layers are combined, so no other rows are shuffled. A reader
+        that unites the rows of each key anyway needn't have them ``combined`` first.
         """
         stored = self._latest().layers
         layers = [folders for name, folders in stored.items() if partitions is None or name in partitions]
+        if not combined:
+            return only(self._scan(layers)).to(self.schema)
         settled = only(self._scan([folders for folders in layers if len(folders) == 1])).to(self.schema)
         layered = [folders for folders in layers if len(folders) > 1]
         return settled.union(self._combined(only(self._scan(layered)))) if layered else settled

@@ -41,7 +41,8 @@ class TradingSessions(StreamingJob):
         self.sessions.merge(load, purchase_stretches(having(batch, *SHOP, "purchase_date"), SHOP, self.max_pause))
 
     def result(self) -> DataFrame:
-        return merge_stretches(self.sessions.read(), SHOP, self.max_pause)
+        # The merge across months also unites the layers within each.
+        return merge_stretches(self.sessions.read(combined=False), SHOP, self.max_pause)
 
     def _merge_within_months(self, stretches: DataFrame) -> DataFrame:
         by_month = stretches.withColumn("month", month_start("session_start"))
