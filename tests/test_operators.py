@@ -179,6 +179,19 @@ def test_a_pause_of_exactly_the_limit_keeps_a_session_open(spark):
     assert_same_rows(rows_of(sessions), [(1, first, second, 3, 30), (1, third, third, 1, 10)])
 
 
+def test_each_session_has_its_own_totals_and_no_revenue_without_an_amount(spark):
+    def hours(key, start, end, *totals):
+        return key, *(hour and at("2024-01-15") + dt.timedelta(hours=hour) for hour in (start, end)), *totals
+
+    unpriced, apart = [(1, 1, 1, 1, None), (1, 30, 30, 2, None)], [(1, 40, 41, 1, 7), (None, 1, 1, 1, 3)]
+    nested = [(1, 10, 25, 4, 5), (1, 10, 10, 1, None), (1, 20, 20, 1, -5)]
+    undated = [(2, None, None, 1, 1), (2, None, None, 1, 1), (2, 5, 5, 1, 1)]
+    columns = "key int, session_start timestamp_ntz, session_end timestamp_ntz, transactions bigint, revenue int"
+    stretches = frame(spark, columns, [hours(*row) for row in unpriced + apart + nested + undated])
+    expected = [hours(*row) for row in [*unpriced, *apart, (1, 10, 25, 6, 0), (2, 5, 5, 3, 3)]]
+    assert_same_rows(rows_of(merge_stretches(stretches, ["key"], dt.timedelta(hours=4))), expected)
+
+
 def test_richest_window_may_pass_midnight_or_avoid_all_refunds(spark):
     hourly = frame(spark, "g string, hour int, revenue int", [("night", 23, 5), ("night", 1, 5), ("refunds", 1, -5)])
     best = richest_windows(hourly, ["g"], [3]).select("g", "open_hour", "revenue")

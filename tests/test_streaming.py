@@ -7,6 +7,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.builders import at, feed_row, purchase, table, write_rows
 from tests.comparison import assert_same_rows, rows_of
@@ -90,7 +91,7 @@ def test_a_refund_brings_back_a_merchant_that_was_off_the_list(spark, run_with_s
 def inputs_of(monkeypatch, module, name: str) -> list:
     """The frames that a function is called with from now on."""
     frames, function = [], getattr(module, name)
-    monkeypatch.setattr(module, name, lambda rows, *more: frames.append(rows) or function(rows, *more))
+    monkeypatch.setattr(module, name, lambda rows, *more, **kw: frames.append(rows) or function(rows, *more, **kw))
     return frames
 
 
@@ -151,6 +152,14 @@ def test_sessions_of_several_batches_are_read_in_one_scan_and_one_shuffle(spark,
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
 
 
+def test_merged_sessions_are_stored_without_another_shuffle(spark, tmp_path, monkeypatch):
+    writers = inputs_of(monkeypatch, DataFrameWriter, "parquet")
+    sessions.TradingSessions(spark, str(tmp_path)).apply(Load("stream"), table(spark, "purchases", [purchase()] * 2))
+    plan = writers[0]._df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2
+    assert "Aggregate" not in plan.partition("Exchange")[0]
+
+
 def test_each_installment_sale_lies_in_four_windows_from_monday(run_with_stop):
     sunday = purchase("m1", 100, "2024-01-28 23:59:59", installments=2)
     monday = purchase("m1", 300, "2024-01-29", installments=9)

@@ -7,7 +7,7 @@ new purchases can be merged into stored sessions without going back to the old p
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.dates import time_slot
@@ -32,18 +32,32 @@ def purchase_stretches(purchases: DataFrame, keys: Sequence[str], max_pause: dt.
 
 
 def merge_stretches(stretches: DataFrame, keys: Sequence[str], max_pause: dt.timedelta) -> DataFrame:
-    """Unite the stretches of a key that overlap or lie at most ``max_pause`` apart."""
+    """Unite the stretches of a key that overlap or lie at most ``max_pause`` apart.
+
+    The last stretch of each session is kept with the key's running totals, and the session's own totals are their
+    growth since the session before. That takes one sort, and no table of all sessions in memory.
+    """
     by_start = Window.partitionBy(*keys).orderBy("session_start")
-    reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        stretches.withColumn("after_pause", F.col("session_start") - reached > F.lit(max_pause))
-        .withColumn("session_no", F.count_if("after_pause").over(by_start))
-        .groupBy(*keys, "session_no")
-        .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.sum("transactions").alias("transactions"),
-            money(F.sum("revenue")).alias("revenue"),
-        )
-        .drop("session_no")
+    so_far = by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = stretches.select(
+        *keys,
+        "session_start",
+        F.min("session_start").over(so_far).alias("first_start"),
+        F.lead("session_start").over(by_start).alias("next_start"),
+        F.lead(F.lit(False), default=True).over(by_start).alias("is_last"),
+        F.max("session_end").over(so_far).alias("reached"),
+        F.sum("transactions").over(so_far).alias("transactions_so_far"),
+        F.sum("revenue").over(so_far).alias("revenue_so_far"),
+        F.count("revenue").over(so_far).alias("priced_so_far"),
+    )
+
+    def growth(total: str) -> Column:
+        return F.col(total) - F.zeroifnull(F.lag(total).over(by_start))
+
+    return running.filter(F.col("is_last") | (F.col("next_start") - F.col("reached") > F.lit(max_pause))).select(
+        *keys,
+        F.coalesce(F.lag("next_start").over(by_start), "first_start").alias("session_start"),
+        F.col("reached").alias("session_end"),
+        growth("transactions_so_far").alias("transactions"),
+        F.when(growth("priced_so_far") > 0, money(growth("revenue_so_far"))).alias("revenue"),
     )

@@ -55,6 +55,8 @@ class StoredTable:
         max_layers: How many loads a partition may hold side by side before the next one rewrites it. With 1, every
             load rewrites the partitions that it touches and reading is a plain scan. More suits small, frequent
             loads: most of them only write their own rows, and readers combine the layers.
+        rebalance: Whether to shuffle a load's rows by partition before writing them. Without that, each task writes a
+            file for every partition that it has rows for, which suits a ``combine`` that has just shuffled them all.
     """
 
     def __init__(
@@ -65,6 +67,7 @@ class StoredTable:
         partition: Column,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         max_layers: int = 1,
+        rebalance: bool = True,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
@@ -74,6 +77,7 @@ class StoredTable:
         self._partition = F.coalesce(partition.cast("string"), F.lit("none"))
         self._combine = combine
         self._max_layers = max_layers
+        self._rebalance = rebalance
 
     def applied_loads(self) -> list[Load]:
         """The latest applied load of each source."""
@@ -161,10 +165,13 @@ class StoredTable:
         version = latest.version + 1
         write = f"{version:010d}-{uuid.uuid4().hex}"
         target = self._data.child(write)
-        # Rebalancing keeps the files few. The salt spreads a large partition over several tasks, and adaptive
-        # execution splits those further if they are still too large.
-        placed = rows.withColumns({_PARTITION: self._partition, "_salt": F.pmod(F.hash(*rows.columns), _SALTS)})
-        placed.hint("rebalance", _PARTITION, "_salt").drop("_salt").write.parquet(target.path, partitionBy=_PARTITION)
+        placed = rows.withColumn(_PARTITION, self._partition)
+        if self._rebalance:
+            # Rebalancing keeps the files few. The salt spreads a large partition over several tasks, and adaptive
+            # execution splits those further if they are still too large.
+            salted = placed.withColumn("_salt", F.pmod(F.hash(*rows.columns), _SALTS))
+            placed = salted.hint("rebalance", _PARTITION, "_salt").drop("_salt")
+        placed.write.parquet(target.path, partitionBy=_PARTITION)
 
         layers = {name: folders for name, folders in latest.layers.items() if name not in replaced}
         for folder in target.folders():

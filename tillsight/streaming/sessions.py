@@ -35,6 +35,7 @@ class TradingSessions(StreamingJob):
             partition=month_start("session_start"),
             combine=self._merge_within_months,
             max_layers=STREAM_LAYERS,
+            rebalance=False,
         )
 
     def apply(self, load: Load, batch: DataFrame) -> None:
