@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from collections import Counter
 from decimal import Decimal
 from itertools import count
 
@@ -61,6 +62,26 @@ def test_enriched_purchases_are_stored_exactly_once(spark, run_with_stop):
     assert_same_rows(rows_of(job.result()), [cleaned, cleaned, (*bare, None, None, None)])
 
 
+@pytest.mark.parametrize(
+    "repeats, listed, reads",
+    [(100, 10, 2), (1000, 10, 3), (100, 50_000, 3)],
+    ids=["few hot rows", "many hot rows", "directory larger than the batch"],
+)
+def test_a_batch_is_read_once_for_its_join_unless_that_takes_more_memory(
+    spark, as_on_large_data, tmp_path, repeats, listed, reads
+):
+    ids = [f"m{number}" for number in range(2000)] + ["m1", "unlisted", None] * repeats
+    write_rows(tmp_path / "landing" / "0.parquet", "purchases", map(purchase, ids))
+    merchants = spark.range(listed).selectExpr("'m' || id AS merchant_id", "'Shop ' || id AS merchant_name")
+    job = EnrichedPurchases(spark, f"{tmp_path}/job", merchants)
+    query = job.start(f"{tmp_path}/landing")
+    query.awaitTermination()
+    names = dict(rows_of(merchants))
+    named = rows_of(job.result().select("merchant_id", "merchant_name"))
+    assert Counter(named) == Counter((merchant, names.get(merchant, merchant)) for merchant in ids)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == reads * len(ids)
+
+
 def test_hourly_figures_keep_late_purchases_apart(run_with_stop):
     hour = "2024-03-10 02:"
     on_time = purchase(amount=4, time=hour + "30", received="2024-03-11 02:30")

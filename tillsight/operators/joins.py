@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.sketches import frequent_values
@@ -10,6 +10,20 @@ from tillsight.sources.scratch import materialize
 
 HOT_SHARE = 0.005
 SMALL_TABLE_BYTES = 16 * 2**20
+# Salting hot keys may make a shuffle up to a third larger. More of their rows are better left in place.
+MAX_SALTED_SHARE = 0.25
+
+_SALT = "_salt"
+# Salts fall into partitions at random, so it takes many to fill them evenly.
+_SALTS_PER_PARTITION = 32
+
+
+class HotKeys(list):
+    """A list of keys, with the ``share`` of all rows that they hold together."""
+
+    def __init__(self, keys: Sequence, share: float):
+        super().__init__(keys)
+        self.share = share
 
 
 def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
@@ -20,7 +34,7 @@ def fits_broadcast(frame: DataFrame, max_bytes: int | None = None) -> bool:
     """
     if max_bytes is None:
         max_bytes = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= max_bytes
+    return _size(frame) <= max_bytes
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) -> DataFrame:
@@ -33,18 +47,22 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = SMALL_TABLE_BYTES) ->
     return F.broadcast(frame) if fits_broadcast(frame, max_bytes) else frame
 
 
-def hot_keys(frame: DataFrame, key: str, share: float = HOT_SHARE) -> list:
+def hot_keys(frame: DataFrame, key: str, share: float = HOT_SHARE) -> HotKeys:
     """The keys, null included, that hold about ``share`` of the rows or more. There are hardly over ``1 / share``."""
-    return [row[0] for row in frequent_values(frame, [], key, share).collect()]
+    found = frequent_values(frame, [], key, share).collect()
+    return HotKeys([row[0] for row in found], sum(count / total for _, count, total in found))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, may_salt: bool = False) -> DataFrame:
     """Left-join a ``lookup`` that has one row per ``key`` and may be of any size, keeping each of ``rows`` once.
 
     A small lookup is broadcast. Otherwise the rows of hot keys stay where they are and meet a broadcast of their few
     lookup rows. Only the rest is shuffled, against the stored lookup, so that adaptive execution can split whatever
     skew is left. That reads ``rows`` up to three times, so they should come straight from storage. Aggregated rows
     have no hot keys and are better off with a plain join.
+
+    ``may_salt`` saves one of those reads: hot keys are spread over all partitions and shuffled with the rest. That is
+    done only if they hold few of the rows, and if the lookup is small enough to be hashed so that no rows are sorted.
     """
     lookup = _measured(lookup)
     if fits_broadcast(lookup):
@@ -54,6 +72,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
         return rows.join(lookup, key, "left")
 
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in keys if value is not None])
+    if may_salt and keys.share <= MAX_SALTED_SHARE and _fits_hash_join(rows, lookup):
+        return _join_salted(rows, lookup, key, is_hot)
     hot = rows.filter(is_hot).join(F.broadcast(lookup.filter(is_hot)), key, "left")
     return hot.unionByName(rows.filter(~is_hot).join(lookup, key, "left"))
 
@@ -65,6 +85,27 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(twins), condition, how).drop(*twins.values())
 
 
+def _fits_hash_join(rows: DataFrame, lookup: DataFrame) -> bool:
+    """Whether the lookup is the smaller side, and each task's part of it a small table. A hash table can't spill."""
+    return _size(lookup) <= min(_size(rows), _shuffle_partitions(rows) * SMALL_TABLE_BYTES)
+
+
+def _join_salted(rows: DataFrame, lookup: DataFrame, key: str, is_hot: Column) -> DataFrame:
+    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    # Dealing by position also spreads equal rows. Rows from storage have the same position when a task is run again.
+    salted = rows.withColumn(_SALT, F.when(is_hot, F.monotonically_increasing_id() % salts).otherwise(0))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copies.hint("shuffle_hash"), [key, _SALT], "left").drop(_SALT)
+
+
+def _shuffle_partitions(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def _size(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _measured(frame: DataFrame, max_bytes: int | None = None) -> DataFrame:
     is_stored = frame._jdf.queryExecution().optimizedPlan().nodeName() == "LogicalRelation"
     return frame if is_stored or fits_broadcast(frame, max_bytes) else materialize(frame)

@@ -40,11 +40,14 @@ def as_sales(purchases: DataFrame, *required: str) -> DataFrame:
     return as_totals(prepared(purchases, *required))
 
 
-def enrich_with_names(purchases: DataFrame, names: DataFrame) -> DataFrame:
-    """``enrich_purchases`` for a lookup that already has one row per id, as ``merchant_names`` makes it."""
+def enrich_with_names(purchases: DataFrame, names: DataFrame, may_salt: bool = False) -> DataFrame:
+    """``enrich_purchases`` for a lookup that already has one row per id, as ``merchant_names`` makes it.
+
+    ``may_salt`` is passed on to ``join_lookup``.
+    """
     purchases = conform_purchases(purchases).drop("merchant_name", "month_year", "hour")
     return (
-        join_lookup(purchases, names, "merchant_id")
+        join_lookup(purchases, names, "merchant_id", may_salt)
         .withColumn("category", fill_category())
         .select(
             *(f"`{name.replace('`', '``')}`" for name in purchases.columns),

@@ -22,7 +22,8 @@ class EnrichedPurchases(StreamingJob):
         self._names = materialize(merchant_names(merchants))
 
     def apply(self, load: Load, batch: DataFrame) -> None:
-        self.table.append(f"{load.source}-{load.number}", enrich_with_names(batch, self._names))
+        # No filter reaches the files behind a batch, so each read of it decodes all its rows and columns.
+        self.table.append(f"{load.source}-{load.number}", enrich_with_names(batch, self._names, may_salt=True))
 
     def result(self) -> DataFrame:
         return self.table.rows()
