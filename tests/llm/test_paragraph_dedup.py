@@ -154,3 +154,5 @@ def test_no_step_of_the_search_shuffles_the_texts_again(spark, configure, monkey
     remove_repeated_paragraphs(documents(spark, ROWS[:3]))
     shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     assert shuffled and not [columns for columns in shuffled if "text#" in columns]
+    # A text with many paragraphs to compare gets them as lists, not one row each.
+    assert not [columns for columns in shuffled if re.search(r"^\[5\]: \[node#\w+, key#.*copies#", columns)]

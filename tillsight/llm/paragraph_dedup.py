paragraph_dedup: gather a text's paragraphs before they go to its bucket

Symptom: A bucket with a much-copied text received one row for each paragraph to compare.
Evidence: On the hot-key input, the largest task of that join read 2,790 rows and the median task 169.
Fix: The paragraphs are gathered into lists first, as they were before the texts were bucketed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1206 -> 900 s, shuffle 9.60 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 7.41 -> 8.36 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 287 -> 202 MB; at 6 GB of input CPU 7410 -> 6877 s, shuffle 122.54 -> 85.12 GB, spill 0.29 -> 0.29 GB, read 75.04 -> 84.20 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 0.6 GB of input CPU 781 -> 753 s, shuffle 3.49 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.62 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -141,7 +141,7 @@ def _collisions(variants: DataFrame, banding: Banding) -> DataFrame:
 
 def _paragraph_texts(texts: DataFrame, variants: DataFrame) -> DataFrame:
     spans = F.collect_list(F.struct("start", "stop", "node", "copies")).alias("spans")
-    wanted = alongside(variants, texts).groupBy("key").agg(spans)
+    wanted = alongside(variants.groupBy("key").agg(spans), texts)
     found = wanted.join(texts, "key").select(F.inline(with_content(F.col("text"), F.col("spans"))))
     return found.select("node", "copies", F.col("content").cast("string").alias("text"))
 
